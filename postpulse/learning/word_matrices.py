@@ -1,0 +1,69 @@
+"""The two numpy steps of topic discovery. Both run inside tasks, on matrices no larger than a vocabulary squared."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+# A task hands on its sums as soon as it holds those of this many languages.
+_LANGUAGES_HELD = 64
+_ROTATION_STEPS = 50
+
+
+def cooccurrence_sums(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+    """From posts as `(language, numbers)`, give `(language, a, b, weight)` for the words that occur together.
+
+    Each word of a post shares out a weight of 1 among the others, so a long post does not drown the short ones.
+    """
+    sums: dict[str, np.ndarray] = {}
+
+    def hand_on():
+        while sums:
+            language, matrix = sums.popitem()
+            a, b = np.nonzero(np.triu(matrix, 1))
+            yield pd.DataFrame({"language": language, "a": a, "b": b, "weight": matrix[a, b]})
+
+    for batch in batches:
+        for language, posts in batch.groupby("language")["numbers"]:
+            lengths = posts.map(len).to_numpy()
+            present = np.zeros((len(posts), words), dtype=np.float32)
+            post = np.repeat(np.arange(len(posts)), lengths)
+            present[post, np.concatenate(posts.to_list())] = (lengths[post] - 1) ** -0.5
+            sums[language] = sums.get(language, 0) + (present.T @ present).astype(np.float64)
+            if len(sums) >= _LANGUAGES_HELD:
+                yield from hand_on()
+    yield from hand_on()
+
+
+def _varimax(loadings: np.ndarray) -> np.ndarray:
+    """Rotate factors so that each word loads on as few of them as possible (Kaiser, 1958)."""
+    rotated = loadings
+    for _ in range(_ROTATION_STEPS):
+        left, _, right = np.linalg.svd(loadings.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
+        rotated = loadings @ left @ right
+    return rotated * np.sign((rotated**3).sum(axis=0))
+
+
+def word_themes(pairs: pd.DataFrame, max_themes: int) -> pd.DataFrame:
+    """From one language's summed pairs, give `(language, number, topic, strength)` for each word of a theme.
+
+    Themes are the leading eigenvectors of how much more often words meet than their frequencies explain, as far as
+    they are at least half as strong as the first. A word joins the theme it loads on most, if it stands out there.
+    """
+    numbers, ends = np.unique(pairs[["a", "b"]].to_numpy(), return_inverse=True)
+    together = np.zeros((len(numbers), len(numbers)))
+    together[tuple(ends.reshape(-1, 2).T)] = pairs["weight"]
+    together += together.T
+    frequency = together.sum(axis=1)
+    chance = np.outer(frequency, frequency)
+    excess = (together - chance / frequency.sum()) / np.sqrt(chance)
+    np.fill_diagonal(excess, 0)
+
+    values, vectors = np.linalg.eigh(excess)
+    count = int(np.clip((values >= values[-1] / 2).sum(), 1, max_themes))
+    loadings = _varimax(vectors[:, -count:])
+    themes = pd.DataFrame({"number": numbers, "factor": loadings.argmax(axis=1), "strength": loadings.max(axis=1)})
+    themes = themes[themes["strength"] > 1.5 / np.sqrt(len(numbers))]
+    commonest_word = themes.groupby("factor")["number"].transform("min")
+    themes = themes.assign(language=pairs["language"].iloc[0], topic=commonest_word.rank(method="dense").astype(int))
+    return themes[["language", "number", "topic", "strength"]]
