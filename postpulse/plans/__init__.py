@@ -9,6 +9,9 @@ from importlib import resources
 
 _SQL = resources.files(__name__) / "sql"
 
+# The names of the queries that have a statement.
+STATED = frozenset(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())
+
 
 def plain_sql(name: str) -> str:
     """The DuckDB statement of a query's result. `${other}` in a file stands for the subquery in `sql/shared`."""

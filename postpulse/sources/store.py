@@ -76,6 +76,10 @@ class Store:
         root = Location(spark, scratch.new_folder(spark, "store"))
         return cls(spark, root.path, root.name.replace("-", "_"))
 
+    def exists(self) -> bool:
+        """Whether a store has been created at this place."""
+        return self._home.exists()
+
     def table(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, (self._home / name).path, SPECS[name])
 
