@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 WORD = r"[\p{L}\p{N}_]"
 NON_WORD = r"[^\p{L}\p{N}_]"
 
-# Characters of the scripts that are written without spaces (Thai, kana, Han), and word characters of all others.
-_UNSPACED = r"[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff]"
-_SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}_&&[^{_UNSPACED}]]"
+# The scripts that are written without spaces: Thai, kana and Han.
+_UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff"
 
 # The HTML anchor in a post's source; its group is the client name.
 CLIENT_ANCHOR = "<a href.*?>(.*)</a>"
 
-# A whole-word match. The left edge consumes a character because Java's lookbehind misreads letters beyond U+FFFF.
+# Java looks behind by whole characters only in a pattern that itself holds one beyond U+FFFF, hence the bold A.
+_NO_WORD_BEFORE = "(?<![\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}])"
+
+# These go around a literal to match it as a whole word. The literal is tried first because it fails fastest.
 # Without the Unicode flag, (?i) folds ASCII letters only.
-_WORD_START = rf"(?i)(?:^|{NON_WORD})(?:"
-_WORD_END = rf")(?!{WORD})"
+_MENTION_START = "(?i)(?=(?:"
+_MENTION_END = f")(?!{WORD})){_NO_WORD_BEFORE}"
 
 
 def platform(source: Column | str) -> Column:
@@ -43,19 +45,44 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def folded_words(text: Column | str) -> Column:
-    """The runs of word characters in a text with ASCII letters lower-cased, and '' at an edge that is no word."""
-    return F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), f"{NON_WORD}+")
+def fold_ascii(text: Column | str) -> Column:
+    """A text with its ASCII letters lower-cased and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def folded_words(text: Column | str, among: Iterable[str] | None = None) -> Column:
+    """The runs of word characters in a text, with ASCII letters lower-cased. '' may be among them.
+
+    Asking only for those `among` a short list is several times faster than splitting the text.
+    """
+    if among is None:
+        return F.split(fold_ascii(text), f"{NON_WORD}+")
+    wanted = f"(?i)(?:^|{NON_WORD})({_any_of(word for word in among if word)})(?!{WORD})"
+    return F.transform(F.regexp_extract_all(text, F.lit(wanted), 1), fold_ascii)
+
+
+def _any_of(literals: Iterable[str]) -> str:
+    return "|".join(map(re.escape, literals))
 
 
 def mentions_any(text: Column, keywords: Iterable[str]) -> Column:
     """Whether a text holds one of the keywords literally, ignoring ASCII case, with no word character adjacent."""
-    return text.rlike(_WORD_START + "|".join(map(re.escape, keywords)) + _WORD_END)
+    return text.rlike(_MENTION_START + _any_of(keywords) + _MENTION_END)
 
 
 def mention_pattern(term: Column) -> Column:
     """The regular expression that applies the rule of `mentions_any` to a term held in a column."""
-    return F.concat(F.lit(_WORD_START), F.regexp_replace(term, r"\p{Punct}", r"\\$0"), F.lit(_WORD_END))
+    return F.concat(F.lit(_MENTION_START), F.regexp_replace(term, r"\p{Punct}", r"\\$0"), F.lit(_MENTION_END))
+
+
+def json_may_mention(json: Column, keywords: Iterable[str]) -> Column:
+    """A test of unparsed JSON that holds whenever one of its strings mentions a keyword, and seldom otherwise.
+
+    JSON spells an ASCII letter or digit out or gives its code in an escape, so each keyword's longest run of those
+    is looked for. A keyword without any, or an empty list, lets everything pass.
+    """
+    runs = [max(re.findall("[A-Za-z0-9]*", keyword), key=len) for keyword in keywords]
+    return json.rlike(rf"(?i){_any_of(runs)}|\\u00[3-7]")
 
 
 def content_tokens(text: Column | str) -> Column:
@@ -63,6 +90,9 @@ def content_tokens(text: Column | str) -> Column:
 
     Scripts written without spaces have no words to split off, so they give overlapping runs of three characters.
     """
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"https?://\S+|@\w+|&\w+;", " ")
-    token = rf"(?=({_UNSPACED}{{3}}|{_SPACED}+|\p{{So}}))(?:{_SPACED}+|.)"
-    return F.array_distinct(F.regexp_extract_all(plain, F.lit(token), 1))
+    plain = F.coalesce(text, F.lit(""))
+    skipped = r"https?://\S++|@\w++|&\w++;"
+    word = rf"(?:[a-z0-9_]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++"
+    words = F.regexp_extract_all(F.lower(plain), F.lit(rf" ?(?:{skipped}|({word}|\p{{So}}))"), 1)
+    triples = F.regexp_extract_all(plain, F.lit(f"(?=([{_UNSPACED}]{{3}}))."), 1)
+    return F.array_union(F.array_remove(words, ""), triples)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.graphs.components import connected_components
-from postpulse.graphs.network import both_ways, relabel
-from postpulse.operators.shuffles import lookup, overall
+from postpulse.graphs.network import both_ways, contract, hubs, relabel
+from postpulse.operators.shuffles import HotKeys, lookup, overall
 from postpulse.sources import scratch
 from postpulse.sources.scratch import Saved
 
@@ -35,14 +35,14 @@ def _modularity(nodes: Saved) -> float:
     return nodes.figures["inside"] / total - nodes.figures["squares"] / total**2
 
 
-def _sweep(graph: Saved, nodes: DataFrame, total: int) -> DataFrame:
+def _sweep(graph: Saved, busy_nodes: HotKeys, nodes: DataFrame, total: int) -> DataFrame:
     """Move every node to the neighbouring community that gains most modularity, if any gains more than its own."""
-    size = graph.size
-    to_others = relabel(graph.rows.where(F.col("src") != F.col("dst")), "dst", nodes, size)
+    to_others = relabel(graph.rows.where(F.col("src") != F.col("dst")), "dst", nodes, busy_nodes)
     staying = nodes.select(F.col("node").alias("src"), F.col("label").alias("dst"), F.lit(0).alias("weight"))
-    communities = nodes.groupBy(F.col("label").alias("dst")).agg(F.sum("degree").alias("volume"), F.count("*").alias("n"))
-    options = lookup(_summed(to_others.unionByName(staying)), communities, "dst", size=size)
-    options = lookup(options.withColumnRenamed("src", "node"), nodes, "node", size=size)
+    volumes = nodes.groupBy(F.col("label").alias("dst")).agg(F.sum("degree").alias("volume"), F.count("*").alias("n"))
+    busy_communities = HotKeys.among(nodes, "label", graph.size, weight="degree")
+    options = lookup(_summed(to_others.unionByName(staying)), volumes, "dst", busy_communities)
+    options = lookup(options.withColumnRenamed("src", "node"), nodes, "node", busy_nodes)
 
     is_own = F.col("dst") == F.col("label")
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
@@ -65,27 +65,27 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """
     graph = scratch.save(_summed(both_ways(edges)), "graph")
     nodes = _lone_nodes(graph)
-    members, size = nodes.rows.select("node", "label"), nodes.size
+    members = nodes
     while graph.size:
-        moved = None
+        busy_nodes, total, moved = hubs(graph, "src"), nodes.figures["total"], None
         for _ in range(_SWEEPS_PER_LEVEL):
-            current = (moved or nodes).rows
-            moved = scratch.save(_sweep(graph, current, nodes.figures["total"]), "moves", replaces=moved)
-        contracted = relabel(relabel(graph.rows, "src", moved.rows, graph.size), "dst", moved.rows, graph.size)
-        graph = scratch.save(_summed(contracted), "graph", replaces=graph)
+            moved = scratch.save(_sweep(graph, busy_nodes, (moved or nodes).rows, total), "moves", replaces=moved)
+        graph = scratch.save(_summed(contract(graph, moved.rows)), "graph", replaces=graph)
         merged = _lone_nodes(graph)
         gain = _modularity(merged) - _modularity(nodes)
         if gain > 0:
-            members, nodes = relabel(members, "label", moved.rows, size), merged
+            regrouped = relabel(members.rows.select("node", "label"), "label", moved.rows, hubs(members, "label"))
+            members, nodes = scratch.save(regrouped, "members", replaces=members), merged
+        moved.discard()
         if gain < min_gain:
             break
 
     summary = (
-        members.groupBy("label")
+        members.rows.groupBy("label")
         .agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
         .join(nodes.rows.select("label", (F.col("inside") / F.col("degree")).alias("cohesion")), "label")
     )
-    described = lookup(members, summary, "label", size=size)
+    described = lookup(members.rows, summary, "label", hubs(members, "label"))
     return described.select(F.col("node").alias("account_id"), "community_id", "community_size", "cohesion")
 
 
@@ -95,4 +95,4 @@ def main_conversation_communities(edges: DataFrame) -> DataFrame:
     components = connected_components(links.rows)
     largest = overall(components, F.min(F.struct(-F.col("component_size"), "component_id"))["component_id"])
     main = components.where(F.col("component_id") == largest).select(F.col("account_id").alias("src"))
-    return communities(lookup(links.rows, main, "src", "left_semi", links.size))
+    return communities(lookup(links.rows, main, "src", hubs(links, "src"), "left_semi"))

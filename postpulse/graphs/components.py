@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.graphs.forests import trace_roots
-from postpulse.graphs.network import relabel
-from postpulse.operators.shuffles import lookup
+from postpulse.graphs.network import contract, hubs, relabel
+from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.sources import scratch
 
 
@@ -23,24 +23,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so the graph at least halves every two passes, however long its paths are.
     """
     links = scratch.save(_downhill(edges), "links")
-    size = links.size
     merged = links.rows.limit(0).select(F.col("src").alias("node"), F.col("dst").alias("label"))
     passes = []
     while links.size:
         hooks = links.rows.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
         roots = trace_roots(hooks).select("node", F.col("root").alias("label"))
-        passes.append((roots, links.size))
-        contracted = relabel(relabel(links.rows, "src", roots, links.size), "dst", roots, links.size)
-        links = scratch.save(_downhill(contracted), "links", replaces=links)
+        passes.append((roots, HotKeys.among(roots, "label", links.size)))
+        links = scratch.save(_downhill(contract(links, roots)), "links", replaces=links)
 
     # Going back from the last pass touches the nodes of each pass only once.
-    for roots, nodes in reversed(passes):
-        merged = relabel(roots, "label", merged, nodes).unionByName(merged)
-    members = scratch.save(merged, "components").rows
-    sizes = members.groupBy("label").agg((F.count("*") + 1).alias("component_size"))
+    for roots, large_trees in reversed(passes):
+        merged = relabel(roots, "label", merged, large_trees).unionByName(merged)
+    members = scratch.save(merged, "components", replaces=links)
+    sizes = members.rows.groupBy("label").agg((F.count("*") + 1).alias("component_size"))
     least = sizes.withColumn("node", F.col("label"))
     return (
-        lookup(members, sizes, "label", size=size)
+        lookup(members.rows, sizes, "label", hubs(members, "label"))
         .unionByName(least)
         .select(F.col("node").alias("account_id"), F.col("label").alias("component_id"), "component_size")
     )

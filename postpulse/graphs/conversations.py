@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.labels import type_tests
 from postpulse.graphs.forests import trace_roots
-from postpulse.operators.shuffles import lookup
+from postpulse.graphs.network import hubs
+from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.operators.statuses import first_deliveries
 from postpulse.schemas import QUOTE
 from postpulse.sources import scratch
@@ -16,18 +17,18 @@ def reply_threads(statuses: DataFrame) -> DataFrame:
 
     All three are null for a status whose parents lead into a cycle.
     """
-    posts = first_deliveries(statuses, parent=F.col("in_reply_to_status_id")).select(F.col("id").alias("node"), "parent")
-    saved = scratch.save(posts, "posts")
-    posts, size = saved.rows, saved.size
-    collected = posts.select(F.col("node").alias("parent"))
-    links = lookup(posts.where(F.col("parent").isNotNull()), collected, "parent", "left_semi", size)
-    replies = trace_roots(links)
+    parents = first_deliveries(statuses, parent=F.col("in_reply_to_status_id"))
+    posts = scratch.save(parents.select(F.col("id").alias("node"), "parent"), "posts")
+    collected = posts.rows.select(F.col("node").alias("parent"))
+    links = scratch.save(lookup(posts.rows, collected, "parent", hubs(posts, "parent"), "left_semi"), "links")
+    replies = trace_roots(links.rows)
     sizes = replies.groupBy("root").agg((F.count("*") + 1).alias("thread_size"))
+    traced = lookup(replies, sizes, "root", HotKeys.among(replies, "root", links.size))
 
     # Whatever has a link but was not traced is caught in a cycle, and keeps the nulls of the outer join.
-    linked = links.select("node").join(lookup(replies, sizes, "root", size=size), "node", "left")
+    linked = links.rows.select("node").join(traced, "node", "left")
     roots = (
-        posts.join(links, "node", "left_anti")
+        posts.rows.join(links.rows, "node", "left_anti")
         .select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
         .join(sizes, "root", "left")
         .fillna({"thread_size": 1})

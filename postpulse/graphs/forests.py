@@ -5,30 +5,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators import shuffles
+from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.sources import scratch
 
-# With few nodes left, a pass costs little beyond its launch, so each pass then takes several jumps.
-_JUMPS_WHEN_SMALL = 3
+# Once no more nodes than this are on their way, the ancestors they ask for, one short row each, are broadcast.
+BROADCAST_NODES = 200_000
+# A jump then needs no shuffle, so a pass takes several.
+_BROADCAST_JUMPS = 7
 
 
-def _jump(nodes: DataFrame, progress: DataFrame, size: int) -> DataFrame:
+def _jump(nodes: DataFrame, ancestors: DataFrame, hot: HotKeys) -> DataFrame:
     """Move each unfinished node on by as far as its current ancestor has got."""
-    ahead = progress.select(
-        F.col("node").alias("_via"),
-        F.struct("root", "depth", "done").alias("_ahead"),
-    )
-    # A finished node looks itself up, which keeps the members of a large tree from meeting at its root.
-    asking = nodes.withColumn("_via", F.when(F.col("done"), F.col("node")).otherwise(F.col("root")))
     moves = ~F.col("done") & F.col("_ahead").isNotNull()
-    moved = shuffles.lookup(asking, ahead, "_via", "left", size).withColumns(
+    moved = lookup(nodes, ancestors, "root", hot, "left").withColumns(
         {
             "root": F.when(moves, F.col("_ahead.root")).otherwise(F.col("root")),
             "depth": F.col("depth") + F.when(moves, F.col("_ahead.depth")).otherwise(0),
             "done": ~moves | F.col("_ahead.done"),
         }
     )
-    return moved.select(*nodes.columns)
+    return moved.drop("_ahead")
+
+
+def _advance(nodes: DataFrame, count: int, progress: DataFrame) -> DataFrame:
+    """One pass over the `count` unfinished nodes, given the `progress` of all nodes."""
+    ancestors = progress.select(F.col("node").alias("root"), F.struct("root", "depth", "done").alias("_ahead"))
+    if count > BROADCAST_NODES:
+        return _jump(nodes, ancestors, HotKeys.among(nodes, "root", count))
+    # A jump leads either to the end or to where another unfinished node points, so these serve every jump of the pass.
+    asked_for = F.broadcast(ancestors.join(F.broadcast(nodes.select("root")), "root", "left_semi"))
+    for _ in range(_BROADCAST_JUMPS):
+        nodes = _jump(nodes, asked_for, HotKeys({}))
+    return nodes
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -48,10 +56,8 @@ def trace_roots(links: DataFrame) -> DataFrame:
     finished: list[DataFrame] = []
     while left := latest.figures["unfinished"]:
         progress = reduce(DataFrame.unionByName, finished, latest.rows)
-        nodes = latest.rows.where(~F.col("done"))
-        for _ in range(1 if left > shuffles.HOT_KEY_ROWS else _JUMPS_WHEN_SMALL):
-            nodes = _jump(nodes, progress, left)
-        previous, latest = latest, scratch.save(nodes, "links", unfinished=unfinished)
+        advanced = _advance(latest.rows.where(~F.col("done")), left, progress)
+        previous, latest = latest, scratch.save(advanced, "links", unfinished=unfinished)
         if previous.size > left:
             finished.append(previous.rows.where("done"))
         else:

@@ -1,14 +1,13 @@
 """Weighted PageRank of the reply network."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.shuffles import Salt, lookup
+from postpulse.graphs.network import hubs
+from postpulse.operators.shuffles import lookup
 from postpulse.session import cached
 from postpulse.sources import scratch
 
-_STEPS_PER_SAVE = 5
-
 
 def _account_totals(edges: DataFrame) -> DataFrame:
     """`(node, sent, received)`: each account's outgoing and incoming weight."""
@@ -17,68 +16,37 @@ def _account_totals(edges: DataFrame) -> DataFrame:
     return edges.select(ends).groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
 
 
-def _entries(rows: DataFrame, source: str | None, target: str | None, factor: Column) -> DataFrame:
-    """Entries of the transition matrix. None stands for the pool, which is told from account 0 by its flag."""
-    pool = F.lit(0).cast("bigint")
-    return rows.select(
-        (F.col(source) if source else pool).alias("node"),
-        F.lit(source is None).alias("is_pool"),
-        (F.col(target) if target else pool).alias("target"),
-        F.lit(target is None).alias("to_pool"),
-        factor.alias("factor"),
-    )
-
-
-def _transitions(edges: scratch.Saved, accounts: scratch.Saved, damping: float) -> DataFrame:
-    """The sparse matrix that takes the scores of one step to those of the next.
-
-    All accounts get an equal part of a pool, made of the undamped mass and the scores of accounts that reply to no one.
-    Adding that up would take a job of its own in every step. But the next step's pool is linear in this step's scores
-    and pool, so it travels as one more node, and a step is a single join and sum.
-    """
-    count, silent = accounts.size, accounts.figures["silent"]
-    senders = accounts.rows.select(F.col("node").alias("src"), "sent")
-    targets = accounts.rows.select(F.col("node").alias("dst"), (F.col("sent") == 0).alias("to_silent"))
-    shares = lookup(lookup(edges.rows, senders, "src", size=edges.size), targets, "dst", size=edges.size)
-    share = damping * F.col("weight") / F.col("sent")
-    return (
-        _entries(shares, "src", "dst", share)
-        .unionByName(_entries(accounts.rows, None, "node", F.lit(1 / count)))
-        .unionByName(_entries(accounts.rows, "node", None, F.lit(1 - damping)))
-        .unionByName(_entries(shares.where("to_silent"), "src", None, damping * share))
-        .unionByName(_entries(edges.rows.sparkSession.range(1), None, None, F.lit(damping * silent / count)))
-    )
-
-
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """`(account_id, score, replies_received)` after exactly `steps` steps from equal scores. Scores sum to 1.
 
-    The matrix is partitioned and sorted once, with hot sources salted, so that a step moves only the scores.
+    A score is a `base` that all accounts get, plus what the account `earned` along its incoming edges. Whatever was
+    not earned, because it was damped or its holder replies to no one, is shared out as the next base. The total that
+    this takes is measured while a step is saved, so a step is one join and one sum.
+
+    The edges are partitioned and sorted once, with prolific repliers salted, and a step moves only the scores.
     """
-    spark = edges.sparkSession
     links = scratch.save(edges, "edges")
-    accounts = scratch.save(_account_totals(links.rows), "accounts", silent=F.count_if(F.col("sent") == 0))
-    scores = accounts.rows.select("node", F.lit(False).alias("is_pool"), F.lit(1 / (accounts.size or 1)).alias("score"))
+    accounts = scratch.save(_account_totals(links.rows), "accounts")
+    prolific, sender = hubs(links, "src"), ["node", "lane"]
+    shares = lookup(links.rows.withColumnRenamed("src", "node"), accounts.rows, "node", prolific).select(
+        "node", prolific.own_lane("node", "dst").alias("lane"), "dst", (F.col("weight") / F.col("sent")).alias("share")
+    )
 
-    if accounts.size:
-        first_pool = 1 - damping + damping * accounts.figures["silent"] / accounts.size
-        scores = scores.union(spark.range(1).select("id", F.lit(True), F.lit(first_pool)))
-        saved = scratch.save(_transitions(links, accounts, damping), "transitions")
-        salt, source = Salt(saved.rows, "node", saved.size), ["node", "is_pool", "lane"]
-        matrix = saved.rows.withColumn("lane", salt.own_lane("target")).repartition(*source)
-        with cached(matrix.sortWithinPartitions(*source)) as matrix:
-            stored = None
-            for step in range(1, steps + 1):
-                scores = (
-                    matrix.join(scores.withColumn("lane", salt.every_lane()), source)
-                    .groupBy(F.col("target").alias("node"), F.col("to_pool").alias("is_pool"))
-                    .agg(F.sum(F.col("factor") * F.col("score")).alias("score"))
-                )
-                if step % _STEPS_PER_SAVE == 0 or step == steps:
-                    stored = scratch.save(scores, "scores", replaces=stored)
-                    scores = stored.rows
-        saved.discard()
+    def score(total_earned):
+        base = (1 - total_earned) / (accounts.size or 1)
+        return base + F.coalesce("earned", F.lit(0.0))
+
+    earnings, total, saved = accounts.rows.select("node", F.lit(0.0).alias("earned")), 0.0, None
+    with cached(shares.repartition(*sender).sortWithinPartitions(*sender)) as shares:
+        for _ in range(steps if links.size else 0):
+            step = (
+                shares.join(earnings.withColumn("lane", prolific.every_lane("node")), sender, "left")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(damping * F.col("share") * score(total)).alias("earned"))
+            )
+            saved = scratch.save(step, "scores", replaces=saved, total=F.sum("earned"))
+            earnings, total = saved.rows, saved.figures["total"]
     links.discard()
-
-    ranked = scores.where(~F.col("is_pool")).join(accounts.rows, "node")
-    return ranked.select(F.col("node").alias("account_id"), "score", F.col("received").alias("replies_received"))
+    return accounts.rows.join(earnings, "node", "left").select(
+        F.col("node").alias("account_id"), score(total).alias("score"), F.col("received").alias("replies_received")
+    )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.shuffles import lookup
+from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.operators.statuses import first_deliveries
+from postpulse.sources.scratch import Saved
 
 
 def reply_edges(statuses: DataFrame) -> DataFrame:
@@ -19,8 +20,18 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("src", "dst")))
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame, size: int | None = None) -> DataFrame:
+def hubs(table: Saved, column: str) -> HotKeys:
+    """The nodes that fill so much of a saved table's column that a join on it has to spread them."""
+    return HotKeys.among(table.rows, column, table.size)
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys) -> DataFrame:
     """Replace the nodes in a column by their entry in `(node, label)`. A node without an entry stays."""
     entries = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    labelled = lookup(rows, entries, column, "left", size).withColumn(column, F.coalesce("_label", column))
+    labelled = lookup(rows, entries, column, hot, "left").withColumn(column, F.coalesce("_label", column))
     return labelled.select(*rows.columns)
+
+
+def contract(edges: Saved, labels: DataFrame) -> DataFrame:
+    """The edges with both ends replaced by their entry in `(node, label)`."""
+    return relabel(relabel(edges.rows, "src", labels, hubs(edges, "src")), "dst", labels, hubs(edges, "dst"))

@@ -9,7 +9,7 @@ from postpulse.operators.statuses import flatten_statuses
 from postpulse.operators.wire import encode_tweets
 from postpulse.schemas import FEED_LINE, STATUS, STRING, TWEET, with_fields
 from postpulse.sources import scratch
-from postpulse.sources.keyed import KeyedTable, TableSpec
+from postpulse.sources.keyed import KeyedTable, TableSpec, latest_rows
 from postpulse.sources.logs import MessageLog
 from postpulse.sources.partitioned import PartitionedTable
 
@@ -34,10 +34,10 @@ def load_lines(lines: DataFrame, path: str) -> DataFrame:
 
 def backfill_tweets(statuses: DataFrame, path: str) -> DataFrame:
     """Make the table at `path` hold every status as a flat tweet, from its latest delivery, in one folder per day."""
-    spec = TableSpec(TWEET, key=("tweet_id",), version=("created",), time="created")
-    archive = KeyedTable(statuses.sparkSession, path, spec)
-    archive.load(archive.resolve(flatten_statuses(statuses)))
-    return archive.read().withColumn("day", utc_day("created"))
+    day = utc_day("created")
+    archive = PartitionedTable(statuses.sparkSession, path, TWEET, "day", day)
+    archive.replace(latest_rows(flatten_statuses(statuses), ["tweet_id"], ["created"]), archive.partitions())
+    return archive.scan().withColumn("day", day)
 
 
 def compact_and_report(table: KeyedTable) -> DataFrame:

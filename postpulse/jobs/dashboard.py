@@ -1,14 +1,15 @@
 """The minute refresh, and the run that takes raw statuses all the way to it."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import as_utc, instant
 from postpulse.operators.feeds import FEEDS, REFRESH_PERIOD, feed_rows, lookback_start
-from postpulse.schemas import BIGINT, STRING, TIMESTAMP, record
+from postpulse.schemas import FEED_ROW, TIMESTAMP, with_fields
 from postpulse.sources.files import Location
 from postpulse.sources.logs import FileLog
 from postpulse.sources.partitioned import PartitionedTable
@@ -16,35 +17,86 @@ from postpulse.sources.store import Store, Tables
 from postpulse.streaming.collector import DEFAULT_KEYWORDS, collect_statuses
 from postpulse.streaming.consumer import consume
 
-SNAPSHOT = record(as_of=TIMESTAMP, feed=STRING, category=STRING, timestamp=TIMESTAMP, count=BIGINT)
+SNAPSHOT = with_fields(FEED_ROW, as_of=TIMESTAMP)
 
 
-def current_feeds(store: Tables, as_of: datetime | None = None, lookback: timedelta = REFRESH_PERIOD) -> DataFrame:
-    """The four feeds from the store's current contents. Those with a lookback ask the store for recent rows only."""
+def all_time_feed(store: Store, name: str, totals_path: str) -> DataFrame:
+    """The platform or language feed, without reading all of its series at every refresh.
+
+    The files that a compaction wrote for a day never change, so they are counted once, and the counts are kept at
+    `totals_path` under the day and its revision. Only the days with upserts since are counted every time.
+    """
+    series = store.table(FEEDS[name].table)
+    folders, scan = series.folders(), series.files.scan
+    unsettled = feed_rows(name, series.resolve(scan(folders.unsettled)))
+    if not folders.settled:
+        return unsettled
+
+    revisions = {day: f"{day}.{folder.value}" for day, folder in folders.settled.items()}
+    revision_of = F.map_from_arrays(F.lit(list(revisions)), F.lit(list(revisions.values())))
+    totals = PartitionedTable(store.spark, totals_path, FEED_ROW, "revision", revision_of[F.col("day")])
+    counted = totals.partitions()
+    if new_days := [day for day, revision in revisions.items() if revision not in counted]:
+        rows = scan(folders.compacted[day] for day in new_days).withColumn("day", series.day.cast("string"))
+        totals.replace(feed_rows(name, rows, "day"), [revisions[day] for day in new_days])
+        counted = totals.partitions()
+    return (
+        totals.scan(counted[revision] for revision in revisions.values())
+        .unionByName(unsettled)
+        .groupBy("feed", "category")
+        .agg(F.max("timestamp").alias("timestamp"), F.sum("count").alias("count"))
+    )
+
+
+def current_feeds(
+    store: Tables, as_of: datetime | None = None, lookback: timedelta = REFRESH_PERIOD, totals: str | None = None
+) -> DataFrame:
+    """The four feeds from the store's current contents.
+
+    Those with a lookback ask for recent rows only. For the others, a `Store`'s daily counts are kept below `totals`.
+    """
     since = lookback_start(as_of, lookback)
-    return feed_rows({name: store.read(feed.table, since if feed.recent_only else None) for name, feed in FEEDS.items()})
+
+    def one_feed(name: str) -> DataFrame:
+        feed = FEEDS[name]
+        if feed.recent_only:
+            return feed_rows(name, store.read(feed.table, since))
+        if totals and isinstance(store, Store):
+            return all_time_feed(store, name, f"{totals}/{name}")
+        return feed_rows(name, store.read(feed.table))
+
+    return reduce(DataFrame.unionByName, map(one_feed, FEEDS))
 
 
 def refresh(
     store: Tables, results: str, as_of: datetime | None = None, lookback: timedelta = REFRESH_PERIOD
 ) -> DataFrame:
-    """Write the feeds to the table at `results` as the snapshot of `as_of`, by default now, and return that snapshot.
+    """Write the feeds to the table `<results>/snapshots` under `as_of`, by default now, and return that snapshot.
 
     Refreshing the same `as_of` again replaces its snapshot and leaves the others alone.
     """
     as_of = as_utc(as_of or datetime.now(UTC))
-    feeds = current_feeds(store, as_of, lookback)
+    feeds = current_feeds(store, as_of, lookback, totals=f"{results}/daily-totals")
     name = as_of.strftime("%Y%m%dT%H%M%S.%fZ")
-    snapshots = PartitionedTable(feeds.sparkSession, results, SNAPSHOT, "snapshot", F.lit(name))
-    snapshots.replace(feeds.withColumn("as_of", instant(as_of)))
+    snapshots = _snapshots(feeds.sparkSession, results)
+    snapshots.replace(feeds.withColumns({"as_of": instant(as_of), "snapshot": F.lit(name)}))
     return snapshots.scan([snapshots.root / f"snapshot={name}"]).drop("as_of")
 
 
+def read_snapshots(spark: SparkSession, results: str) -> DataFrame:
+    """The feed rows of every refresh so far, each with its `as_of`: the points that the time charts have drawn."""
+    return _snapshots(spark, results).scan()
+
+
+def _snapshots(spark: SparkSession, results: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{results}/snapshots", SNAPSHOT, "snapshot", F.col("snapshot"))
+
+
 def run_all_stages(
     statuses: DataFrame,
     store: Store,
     folder: str,
-    keywords: Iterable[str] = DEFAULT_KEYWORDS,
+    keywords: Sequence[str] = DEFAULT_KEYWORDS,
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Collect a stream of statuses into a log, consume the log into the store, and refresh the dashboard.
@@ -56,4 +108,4 @@ def run_all_stages(
     log = FileLog(store.spark, (home / "log").path)
     collect_statuses(statuses, log, (home / "collector-progress").path, keywords).awaitTermination()
     consume(log, store).awaitTermination()
-    return refresh(store, (home / "snapshots").path, as_of)
+    return refresh(store, home.path, as_of)

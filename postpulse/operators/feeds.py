@@ -1,8 +1,7 @@
 """The dashboard's four feeds, and the freshness rule and percentages applied to them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,7 +23,10 @@ class Feed(NamedTuple):
     recent_only: bool
 
 
-TYPES_FEED, TOTAL_FEED, PLATFORM_FEED, LANGUAGE_FEED = "types_data", "tweet_count_data", "platform_data", "language_data"
+TYPES_FEED = "types_data"
+TOTAL_FEED = "tweet_count_data"
+PLATFORM_FEED = "platform_data"
+LANGUAGE_FEED = "language_data"
 FEEDS = {
     TYPES_FEED: Feed("tweet_types", "type", recent_only=True),
     TOTAL_FEED: Feed("tweets", None, recent_only=True),
@@ -52,16 +54,12 @@ def latest_counts(rows: DataFrame, *categories: str) -> DataFrame:
     return counts.select("timestamp", *categories, "count")
 
 
-def feed_rows(inputs: Mapping[str, DataFrame]) -> DataFrame:
-    """`(feed, category, timestamp, count)` for each feed name in `inputs`, from the rows that the feed covers."""
-
-    def one_feed(name, rows):
-        column = FEEDS[name].category
-        counts = latest_counts(rows, column) if column else latest_counts(rows)
-        category = F.col(column) if column else F.lit(None).cast("string")
-        return counts.select(F.lit(name).alias("feed"), category.alias("category"), "timestamp", "count")
-
-    return reduce(DataFrame.unionByName, (one_feed(name, rows) for name, rows in inputs.items()))
+def feed_rows(name: str, rows: DataFrame, *more_groups: str) -> DataFrame:
+    """`(feed, category, timestamp, count)` of one feed from the rows that it covers, further split by `more_groups`."""
+    column = FEEDS[name].category
+    counts = latest_counts(rows, column, *more_groups) if column else latest_counts(rows, *more_groups)
+    category = F.col(column) if column else F.lit(None).cast("string")
+    return counts.select(F.lit(name).alias("feed"), category.alias("category"), "timestamp", "count", *more_groups)
 
 
 def expire_stale(feeds: DataFrame, viewed_at: Sequence[datetime], max_age: timedelta = REFRESH_PERIOD) -> DataFrame:

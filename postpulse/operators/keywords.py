@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import NON_WORD, folded_words, mention_pattern
 from postpulse.operators.statuses import first_deliveries
 
-# A list with more characters than this is joined by shuffle instead of being sent to every executor.
-BROADCAST_CHARACTERS = 1_000_000
+# A list within both limits is short: it is sent to every executor, and texts are searched for its words only.
+SHORT_LIST_TERMS = 200
+SHORT_LIST_CHARACTERS = 100_000
 
 
 @dataclass(frozen=True)
 class TermList:
-    """The usable terms of a keyword table, prepared for matching.
+    """The usable terms of a keyword table of any length, prepared for matching.
 
     A text can only hold a term if the term's longest word is one of the text's words. Matching is therefore an
     equi-join on that word, whose cost does not grow with the list. Only phrases and terms with punctuation are then
@@ -22,23 +23,31 @@ class TermList:
     """
 
     terms: DataFrame
-    size: int
+    # The words that the terms are filed under, if the list is short.
+    words: frozenset[str] | None
 
     @classmethod
     def of(cls, track_terms: DataFrame) -> "TermList":
         """Trim the terms of a `(term_id, term)` table and leave out null and empty ones."""
         term = F.col("term")
         usable = track_terms.select("term_id", F.trim(term).alias("term")).where(term != "")
-        size, characters = usable.select(F.count("*"), F.coalesce(F.sum(F.length(term)), F.lit(0))).first()
         by_length = F.transform(folded_words(term), lambda word: F.struct(F.length(word), word.alias("word")))
         terms = usable.withColumns(
             {"_word": F.array_max(by_length)["word"], "_pattern": F.when(term.rlike(NON_WORD), mention_pattern(term))}
         )
-        return cls(F.broadcast(terms) if characters <= BROADCAST_CHARACTERS else terms, size)
+        probe = terms.select("_word", F.length(term)).take(SHORT_LIST_TERMS + 1)
+        if len(probe) > SHORT_LIST_TERMS or sum(length for _, length in probe) > SHORT_LIST_CHARACTERS:
+            return cls(terms, None)
+        return cls(F.broadcast(terms), frozenset(word for word, _ in probe))
+
+    @property
+    def is_empty(self) -> bool:
+        return self.words == frozenset()
 
     def match(self, posts: DataFrame, text: str) -> DataFrame:
         """Repeat each post, from a batch or a stream, once per `term_id` and `term` that its text mentions."""
-        words = posts.withColumn("_word", F.explode(F.array_union(folded_words(text), F.array(F.lit("")))))
+        candidates = folded_words(text, among=None if self.words is None else sorted(self.words))
+        words = posts.withColumn("_word", F.explode(F.array_union(candidates, F.array(F.lit("")))))
         confirmed = F.col("_pattern").isNull() | F.regexp_like(text, "_pattern")
         return words.join(self.terms, "_word").where(confirmed).select(*posts.columns, "term_id", "term")
 
@@ -46,6 +55,6 @@ class TermList:
 def keyword_hits(statuses: DataFrame, track_terms: DataFrame) -> DataFrame:
     """`(id, term_id, term)` for each status and term it mentions. Without a usable term, every status passes once."""
     terms, posts = TermList.of(track_terms), first_deliveries(statuses, "text")
-    if not terms.size:
+    if terms.is_empty:
         return posts.select("id", F.lit(None).cast("bigint").alias("term_id"), F.lit(None).cast("string").alias("term"))
     return terms.match(posts, "text").select("id", "term_id", "term")

@@ -17,7 +17,7 @@ from postpulse.operators.wire import accepted_tweets
 from postpulse.schemas import STRING, WIRE_TWEET
 
 # One log partition can hold most of the messages, so it is worked on in runs of this many offsets.
-OFFSETS_PER_BLOCK = 65_536
+OFFSETS_PER_BLOCK = 16_384
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
 

@@ -1,53 +1,69 @@
 """Joins and shuffles that hold up when one key has a large share of the rows."""
 
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this would hold up the task that gets it.
-HOT_KEY_ROWS = 500_000
-# Only the heaviest keys are salted. Any other key has less than a thousandth of the rows and is joined as it is.
-SALTED_KEYS = 1000
-
-
-def hot_keys(rows: DataFrame, key: str, size: int | None = None) -> list:
-    """The values of `key` with too many rows for one task. A known small `size` of `rows` saves the counting."""
-    if size is not None and size <= HOT_KEY_ROWS:
-        return []
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-    return [row[key] for row in counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()]
-
-
-def _lane_count(rows: DataFrame) -> int:
-    return 4 * rows.sparkSession.sparkContext.defaultParallelism
+# A key with more rows than this is spread over several tasks.
+HOT_KEY_ROWS = 100_000
+# Only the heaviest keys are spread. Any other key has less than a thousandth of the rows and is joined as it is.
+MOST_HOT_KEYS = 1000
+# A sample in which a hot key shows up about this often is enough to notice it.
+_SIGHTINGS = 100
 
 
-class Salt:
-    """Spreads the rows of hot keys over lanes, and copies the rows they are joined with to every lane."""
-
-    def __init__(self, facts: DataFrame, key: str, size: int | None = None):
-        self.keys = hot_keys(facts, key, size)
-        self.is_hot = F.col(key).isin(self.keys)
-        self.lanes = _lane_count(facts)
-
-    def own_lane(self, *columns: str) -> Column:
-        """A fact's lane. It comes from the row's contents, so a task that is run again sends rows the same way."""
-        return F.when(self.is_hot, F.pmod(F.hash(*columns), F.lit(self.lanes))).otherwise(0)
-
-    def every_lane(self) -> Column:
-        """A generator of the lanes in which a key's facts can be."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.is_hot, self.lanes - 1).otherwise(0)))
+@dataclass(frozen=True)
+class HotKeys:
+    """The key values with too many rows for one task, each with the number of lanes that its rows are spread over.
 
+    They decide only how work is divided. A key that is missed or wrongly included changes no result.
+    """
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", size: int | None = None) -> DataFrame:
-    """Join facts to a dimension with few rows per key, salting the keys that are hot among the facts.
+    lanes: Mapping[Any, int]
+
+    @classmethod
+    def among(cls, rows: DataFrame, key: str, size: int, weight: str | None = None) -> "HotKeys":
+        """Find the hot values of `key` in at most `size` rows, or in rows that each stand for `weight` of that many."""
+        if size <= HOT_KEY_ROWS:
+            return cls({})
+        if weight:
+            counts = rows.groupBy(key).agg(F.sum(weight).alias("rows"))
+        else:
+            fraction = min(1.0, _SIGHTINGS / HOT_KEY_ROWS)
+            counts = rows.select(key).sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("rows"))
+        hot = counts.where(F.col(key).isNotNull() & (F.col("rows") > HOT_KEY_ROWS))
+        heaviest = hot.orderBy(F.desc("rows")).limit(MOST_HOT_KEYS).collect()
+        most_lanes = 4 * rows.sparkSession.sparkContext.defaultParallelism
+        return cls({value: min(most_lanes, math.ceil(4 * count / HOT_KEY_ROWS)) for value, count in heaviest})
+
+    def own_lane(self, key: str, *columns: str) -> Column:
+        """A row's lane. It comes from the row's `columns`, so a task that is run again sends rows the same way."""
+        return F.pmod(F.hash(*columns), self._lane_count(key))
+
+    def every_lane(self, key: str) -> Column:
+        """A generator of the lanes in which the rows of a key can be."""
+        return F.explode(F.sequence(F.lit(0), self._lane_count(key) - 1))
+
+    def _lane_count(self, key: str) -> Column:
+        if not self.lanes:
+            return F.lit(1)
+        by_value = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
+        return F.when(F.col(key).isin(list(self.lanes)), by_value[F.col(key)]).otherwise(1)
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join facts to a dimension with few rows per key, salting the keys that are `hot` among the facts.
 
     Neither side has to be small. `how` is any join that keeps only rows of `facts`: inner, left, semi or anti.
     """
-    salt = Salt(facts, key, size)
-    if not salt.keys:
+    if not hot.lanes:
         return facts.join(dimension, key, how)
-    salted = facts.withColumn("_lane", salt.own_lane(*facts.columns))
-    return salted.join(dimension.withColumn("_lane", salt.every_lane()), [key, "_lane"], how).drop("_lane")
+    salted = facts.withColumn("_lane", hot.own_lane(key, *facts.columns))
+    return salted.join(dimension.withColumn("_lane", hot.every_lane(key)), [key, "_lane"], how).drop("_lane")
 
 
 def shared(rows: DataFrame, *keys: str) -> DataFrame:

@@ -18,7 +18,7 @@ AS_OF = datetime(2024, 1, 5, tzinfo=UTC)
 
 def refresh_dashboard(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write a snapshot of the four feeds from the stored tables and return it."""
-    return refresh(Dataset(spark, folder), f"{scratch.new_folder(spark, 'dashboard')}/snapshots", as_of)
+    return refresh(Dataset(spark, folder), scratch.new_folder(spark, "dashboard"), as_of)
 
 
 def statuses_to_dashboard(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

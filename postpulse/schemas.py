@@ -75,6 +75,8 @@ TWEET_TYPE = record(created=TIMESTAMP, type=STRING)
 PLATFORM_TYPE = record(created=TIMESTAMP, platform=STRING)
 LANGUAGE = record(created=TIMESTAMP, language=STRING)
 
+FEED_ROW = record(feed=STRING, category=STRING, timestamp=TIMESTAMP, count=BIGINT)
+
 TRACK_TERM = record(term_id=BIGINT, term=STRING)
 STATUS_LABEL = record(status_id=BIGINT, sentiment=STRING)
 AUTHOR_LABEL = record(author_id=BIGINT, automated=BOOLEAN)

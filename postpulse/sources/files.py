@@ -21,6 +21,11 @@ class Location:
     def name(self) -> str:
         return posixpath.basename(self.path.rstrip("/"))
 
+    @property
+    def value(self) -> str:
+        """What follows the = in the name of a partition folder."""
+        return self.name.partition("=")[2]
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, posixpath.dirname(self.path.rstrip("/")))

@@ -1,33 +1,46 @@
 """Primary keys on Parquet: writes append versions, reads pick the winner, compaction makes that permanent."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions.times import as_utc, instant, utc_day
+from postpulse.sources.files import Location
 from postpulse.sources.partitioned import PartitionedTable
 
 # The name that Spark gives the partition of rows without a day.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# The keys of up to this many upserted rows are broadcast, so that a read does not shuffle the compacted rows.
+BROADCAST_UPSERTS = 1_000_000
+
+_OPEN = "open"
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """The layout of a keyed table.
 
-    Of the rows with one `key`, the greatest in the `version` columns is current, or the least where a column's name is
-    given with a leading minus. Nulls always lose. Without version columns, rows with one key must be equal. Rows are
-    partitioned by the UTC day of `time`.
+    Attributes:
+        schema: The stored columns.
+        key: The columns that identify a row.
+        version: Of the rows with one key, the greatest in these columns is current, or the least where a name has a
+            leading minus. Nulls always lose. Without version columns, rows with one key must be equal.
+        time: The column by whose UTC day the rows are partitioned.
+        deleted: An SQL condition for versions that take their key out of the table.
     """
 
     schema: StructType
     key: tuple[str, ...]
     version: tuple[str, ...] = ()
     time: str | None = None
+    deleted: str | None = None
 
     @property
     def keys_stay_in_day(self) -> bool:
@@ -35,6 +48,23 @@ class TableSpec:
         return self.time is None or self.time in self.key or not self.version
 
 
+class Folders(NamedTuple):
+    """By day, the folder that the last compaction wrote, which never changes, and the one with the upserts since."""
+
+    compacted: dict[str, Location]
+    upserted: dict[str, Location]
+
+    @property
+    def settled(self) -> dict[str, Location]:
+        """The compacted folders of the days without upserts."""
+        return {day: folder for day, folder in self.compacted.items() if day not in self.upserted}
+
+    @property
+    def unsettled(self) -> list[Location]:
+        """Both folders of the days with upserts."""
+        return [*self.upserted.values(), *(self.compacted[day] for day in self.upserted if day in self.compacted)]
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's current row, as `TableSpec` defines it.
 
@@ -48,7 +78,7 @@ def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) ->
 
 
 class KeyedTable:
-    """A day-partitioned table with one current row per key.
+    """A table with one current row per key, in folders named `day=<day>/revision=<revision>`.
 
     An upsert costs as much as its batch, whatever the table holds. The winner depends only on the rows, so writing
     a batch twice, in part or out of order changes nothing.
@@ -61,12 +91,25 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, each replacing any lesser version of its key."""
-        self.files.append(rows)
+        self.files.append(rows, revision=_OPEN)
+
+    def stage(self, rows: DataFrame, days: Iterable[str]) -> str:
+        """Write aside current rows that are to be the whole contents of some days, for `files.commit`."""
+        return self.files.stage(rows, days, revision=f"r{uuid.uuid4().hex}")
 
     def load(self, rows: DataFrame) -> None:
         """Make `rows`, whose keys must be unique, the table's whole contents. Columns they lack are null."""
         absent = {f.name: F.lit(None).cast(f.dataType) for f in self.spec.schema if f.name not in rows.columns}
-        self.files.replace(rows.withColumns(absent), self.files.partitions())
+        self.files.commit(self.stage(rows.withColumns(absent), self.files.partitions()))
+
+    def folders(self, first_day: date | None = None) -> Folders:
+        """Where the table's rows lie, in all days or in those from `first_day` on."""
+        found = Folders({}, {})
+        for day, home in self.files.partitions().items():
+            if first_day is None or _within(day, first_day, date.max):
+                for folder in home.glob("revision=*"):
+                    (found.upserted if folder.value == _OPEN else found.compacted)[day] = folder
+        return found
 
     def versions(self, days: Iterable[date | str] | None = None) -> DataFrame:
         """Every stored row of the given days, or of all, superseded and repeated ones included."""
@@ -77,35 +120,32 @@ class KeyedTable:
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The current row of each key among some versions."""
-        return latest_rows(versions, self.spec.key, self.spec.version)
+        current = latest_rows(versions, self.spec.key, self.spec.version)
+        return current.where(~F.expr(self.spec.deleted)) if self.spec.deleted else current
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The current rows, or with `since` those whose time is at or after it.
 
-        Earlier days are not listed, and days with no upsert since their compaction are not shuffled. That holds for a
-        table whose keys can change day only while it is fully compacted; otherwise the keys with a recent version are
-        looked up in all days.
+        Days before `since` are not read and days without upserts are not shuffled, unless an upsert in one day can
+        supersede a row in another.
         """
-        folders, appended = self.files.partitions(), self.files.appended()
-        days = {day for day in folders if not since or (day != UNDATED and day >= str(as_utc(since).date()))}
+        folders, scan = self.folders(as_utc(since).date() if since else None), self.files.scan
         in_period = F.col(self.spec.time) >= instant(since) if since else F.lit(True)
-
-        def scan(chosen):
-            return self.files.scan(folders[day] for day in sorted(chosen)).where(in_period)
-
-        if not appended:
-            return scan(days)
         if self.spec.keys_stay_in_day:
-            current, settled = self.resolve(scan(days & appended.keys())), days - appended.keys()
-            return current.unionByName(scan(settled)) if settled else current
-        versions = self.files.scan(folders.values())
-        if since:
-            versions = self._with_keys(versions, scan(days), "left_semi")
-        return self.resolve(versions).where(in_period)
+            unsettled = self.resolve(scan(folders.unsettled).where(in_period))
+            return unsettled.unionByName(scan(folders.settled.values()).where(in_period))
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that some rows fall in."""
-        return {str(day or UNDATED) for (day,) in rows.select(self.day).distinct().collect()}
+        compacted, upserted = (scan(side.values()).where(in_period) for side in folders)
+        if not (self.folders() if since else folders).upserted:
+            return compacted
+        if since:
+            candidates = self._keys(compacted.unionByName(upserted))
+            return self.resolve(self._join(self.versions(), candidates, "left_semi")).where(in_period)
+        if not folders.compacted or upserted.count() > BROADCAST_UPSERTS:
+            return self.resolve(compacted.unionByName(upserted))
+        keys = F.broadcast(self._keys(upserted))
+        contested = self._join(compacted, keys, "left_semi").unionByName(upserted)
+        return self._join(compacted, keys, "left_anti").unionByName(self.resolve(contested))
 
     def compact(self, keep: Column | None = None) -> None:
         """Rewrite the days that upserts have touched into few files without superseded rows.
@@ -113,31 +153,42 @@ class KeyedTable:
         Versions of those days that fail `keep` are dropped before the winners are chosen.
         """
         self.files.recover()
-        days = self._unsettled_days()
+        days = self._days_to_compact()
         if days:
             versions = self.versions(days)
-            self.files.replace(self.resolve(versions if keep is None else versions.where(keep)), days)
+            self.files.commit(self.stage(self.resolve(versions if keep is None else versions.where(keep)), days))
 
-    def delete_keys(self, keys: DataFrame) -> None:
-        """Remove every version of some keys, rewriting only the days that hold one."""
+    def delete_keys(self, rows: DataFrame) -> None:
+        """Remove every version of the keys in `rows`, rewriting only the days that hold one."""
         self.compact()
-        days = self.days_of(self._with_keys(self.versions(), keys, "left_semi"))
+        keys = self._keys(rows)
+        days = self.days_of(self._join(self.versions(), keys, "left_semi"))
         if days:
-            self.files.replace(self._with_keys(self.versions(days), keys, "left_anti"), days)
+            self.files.commit(self.stage(self._join(self.versions(days), keys, "left_anti"), days))
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that some rows fall in."""
+        return {str(day or UNDATED) for (day,) in rows.select(self.day).distinct().collect()}
 
     def days_between(self, first: date = date.min, last: date = date.max) -> set[str]:
         """The partitions from one day to another, both included."""
-        return {day for day in self.files.partitions() if day != UNDATED and str(first) <= day <= str(last)}
+        return {day for day in self.files.partitions() if _within(day, first, last)}
 
-    def _unsettled_days(self) -> set[str]:
+    def _days_to_compact(self) -> set[str]:
         """The days with upserted rows, and those holding a row that one of them may supersede."""
-        appended = self.files.appended()
-        others = self.files.partitions().keys() - appended.keys()
-        if self.spec.keys_stay_in_day or not appended or not others:
-            return set(appended)
-        rivals = self._with_keys(self.versions(others), self.files.scan(appended.values()), "left_semi")
-        return set(appended) | self.days_of(rivals)
-
-    def _with_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.select(*(F.col(name).alias(f"_{name}") for name in self.spec.key)).distinct()
-        return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.spec.key], how)
+        folders, scan = self.folders(), self.files.scan
+        days = set(folders.upserted)
+        if self.spec.keys_stay_in_day or not days or not folders.settled:
+            return days
+        keys = self._keys(scan(folders.upserted.values()))
+        return days | self.days_of(self._join(scan(folders.settled.values()), keys, "left_semi"))
+
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(name).alias(f"_{name}") for name in self.spec.key)).distinct()
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.spec.key], how)
+
+
+def _within(day: str, first: date, last: date) -> bool:
+    return day != UNDATED and str(first) <= day <= str(last)

@@ -17,13 +17,14 @@ from postpulse.sources.files import Location
 
 logger = logging.getLogger(__name__)
 
-_APPENDED = "appended"
 _READY = "_READY"
 
 
 class PartitionedTable:
     """Rows of `schema` in one folder per `value`, named `<column>=<value>`. One writer at a time.
 
+    Keyword arguments of the writing methods name a further level of folders inside each partition.
+
     Replaced folders are kept in `<path>.superseded` for the owner of the storage to dispose of, except in a scratch
     folder of this run, where they are deleted at once.
     """
@@ -40,38 +41,35 @@ class PartitionedTable:
     def partitions(self) -> dict[str, Location]:
         """Map each partition's value to its current folder."""
         homes = [self.root, *self._unfinished_swaps()]
-        return {self._value_of(folder): folder for home in homes for folder in home.glob(f"{self.column}=*")}
-
-    def appended(self) -> dict[str, Location]:
-        """Map the partitions appended to since they were last replaced to the folders that hold those rows."""
-        return {self._value_of(folder.parent): folder for folder in self.root.glob(f"{self.column}=*/{_APPENDED}=*")}
+        return {folder.value: folder for home in homes for folder in home.glob(f"{self.column}=*")}
 
     def scan(self, folders: Iterable[Location] | None = None) -> DataFrame:
         """The rows in some of the table's folders, by default in all."""
         paths = [folder.pattern for folder in (self.partitions().values() if folders is None else folders)]
+        if not paths:
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(self.schema)))).limit(0)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **inner: str) -> None:
         """Add rows without reading or rewriting any."""
         self.recover()
-        marked = self._arranged(rows).withColumn(_APPENDED, F.lit(True))
-        marked.write.mode("append").partitionBy(self.column, _APPENDED).parquet(self.root.path)
+        self._write(rows, self.root, inner)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), **inner: str) -> None:
         """Make `rows` the whole contents of the partitions they fall in, and of `partitions` even if none do."""
-        self.commit(self.stage(rows, partitions))
+        self.commit(self.stage(rows, partitions, **inner))
 
-    def stage(self, rows: DataFrame, partitions: Iterable[str] = ()) -> str:
+    def stage(self, rows: DataFrame, partitions: Iterable[str] = (), **inner: str) -> str:
         """Write a replacement aside and return its name. The table does not change until it is committed."""
-        self.recover()
         stage = self.staged / uuid.uuid4().hex
-        self._arranged(rows).write.partitionBy(self.column).parquet(stage.path)
+        self._write(rows, stage, inner)
         for value in partitions:
             (stage / f"{self.column}={value}").make_folder()
         return stage.name
 
     def commit(self, stage: str) -> None:
         """Let a staged replacement take effect. It does so as a whole, the moment its marker exists."""
+        self.recover()
         (self.staged / stage / _READY).touch()
         self.recover()
 
@@ -79,18 +77,8 @@ class PartitionedTable:
         """The names of the replacements that were begun but never took effect."""
         return [stage.name for stage in self.staged.glob("*") if not (stage / _READY).exists()]
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into well-sized files. Rebalancing splits a busy partition over many tasks."""
-        return rows.select(*self.schema.names, self.value.alias(self.column)).hint("rebalance", self.column)
-
-    def _value_of(self, folder: Location) -> str:
-        return folder.name.removeprefix(f"{self.column}=")
-
-    def _unfinished_swaps(self) -> list[Location]:
-        return [marker.parent for marker in self.staged.glob(f"*/{_READY}")]
-
     def recover(self) -> None:
-        """Swap in the partitions of any replacement that was completely written."""
+        """Swap in the partitions of a replacement that was committed but is not yet in place."""
         for stage in self._unfinished_swaps():
             previous = self.superseded / stage.name
             for folder in stage.glob(f"{self.column}=*"):
@@ -101,3 +89,12 @@ class PartitionedTable:
             stage.move_to(previous / "_stage")
             if not scratch.discard(previous):
                 logger.info("The files replaced in %s are kept in %s", self.root.path, previous.path)
+
+    def _write(self, rows: DataFrame, home: Location, inner: dict[str, str]) -> None:
+        """Gather each partition's rows into well-sized files. Rebalancing splits a busy partition over many tasks."""
+        arranged = rows.select(*self.schema.names, self.value.alias(self.column)).hint("rebalance", self.column)
+        labelled = arranged.withColumns({name: F.lit(value) for name, value in inner.items()})
+        labelled.write.mode("append").partitionBy(self.column, *inner).parquet(home.path)
+
+    def _unfinished_swaps(self) -> list[Location]:
+        return [marker.parent for marker in self.staged.glob(f"*/{_READY}")]

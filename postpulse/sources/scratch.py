@@ -5,6 +5,8 @@ What is written there outlives any executor. These folders are also the only pla
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,14 +41,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def discard(location: Location) -> bool:
     """Delete a path if it lies in a folder that `new_folder` made in this process. Say whether it did."""
-    target = location.qualified() + "/"
-    if not any(target.startswith(folder + "/") for folder in tuple(_made_by_this_run)):
+    target = location.qualified()
+    if not any(f"{target}/".startswith(f"{folder}/") for folder in tuple(_made_by_this_run)):
         return False
     system, path = location.hadoop()
     system.delete(path, True)
+    _made_by_this_run.discard(target)
     return True
 
 
+@contextmanager
+def cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that `new_folder` makes during the block at its end. Results that read them die with them."""
+    earlier = set(_made_by_this_run)
+    try:
+        yield
+    finally:
+        for folder in _made_by_this_run - earlier:
+            discard(Location(spark, folder))
+
+
 class Saved(NamedTuple):
     """An intermediate table: its rows, their number, and any figures measured while it was written."""
 
@@ -58,7 +72,6 @@ class Saved(NamedTuple):
     def discard(self) -> None:
         """Free the table's space. Its rows cannot be read afterwards."""
         discard(self.location)
-        _made_by_this_run.discard(self.location.path)
 
 
 def save(rows: DataFrame, purpose: str, replaces: Saved | None = None, **figures: Column) -> Saved:

@@ -109,6 +109,13 @@ class Store:
             )
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.namespace}.{name} AS {_current_rows(versions, spec)}")
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL on the tables as they are now, naming them `<namespace>.<table>`."""
+        self.create()
+        for name in CONSUMED_TABLES:
+            self.spark.catalog.refreshTable(f"{self.namespace}.{name}_versions")
+        return self.spark.sql(statement)
+
     def reset(self) -> None:
         """Drop the tables, forget their writers' progress, and create them again empty. Stop the writers first."""
         self._create_namespace()

@@ -4,13 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.functions.times import HOUR, micros, shift, slot, utc_day
 from postpulse.operators.ordered import with_trailing_sums
 from postpulse.schemas import BIGINT, TIMESTAMP, record
 from postpulse.sources.keyed import KeyedTable, TableSpec
-from postpulse.streaming.runner import StreamJob, compaction_due
+from postpulse.streaming.runner import RevisingJob, compaction_due
 
 _RETWEET = record(original_id=BIGINT, id=BIGINT, posted_at=TIMESTAMP)
 _ALERT = record(original_id=BIGINT, alert_at=TIMESTAMP, pace=BIGINT)
@@ -28,7 +27,7 @@ def first_alerts(retweets: DataFrame, period: timedelta, min_pace: int) -> DataF
     )
 
 
-class ViralAlerts(StreamJob):
+class ViralAlerts(RevisingJob):
     """Keeps the alerts of a stream of statuses current, however late a retweet arrives.
 
     A batch stores its retweets and looks again only at the periods around them, for the posts they concern. More
@@ -43,23 +42,21 @@ class ViralAlerts(StreamJob):
         alerts = TableSpec(_ALERT, key=("original_id",), version=("-alert_at", "pace"))
         self.alerts = KeyedTable(spark, (self.folder / "alerts").path, alerts)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        retweets = stream.select(F.col("retweeted_status.id").alias("original_id"), "id", "posted_at").dropna()
-        return retweets.writeStream.foreachBatch(self.apply)
+    def events(self, stream: DataFrame) -> DataFrame:
+        return stream.select(F.col("retweeted_status.id").alias("original_id"), "id", "posted_at").dropna()
 
-    def apply(self, retweets: DataFrame, batch_id: int) -> None:
-        """Take one batch of `(original_id, id, posted_at)` rows into the stored alerts."""
+    def apply(self, events: DataFrame, batch_id: int) -> None:
         if compaction_due(batch_id, self.compact_every):
             self.retweets.compact()
             self.alerts.compact()
-        first_day, last_day = retweets.select(
+        first_day, last_day = events.select(
             utc_day(shift(F.min("posted_at"), -self.period)), utc_day(shift(F.max("posted_at"), self.period))
         ).first()
         if first_day is None:
             return
-        self.retweets.upsert(retweets)
+        self.retweets.upsert(events)
         period = slot("posted_at", self.period)
-        touched = retweets.select("original_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+        touched = events.select("original_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
         stored = self.retweets.versions(self.retweets.days_between(first_day, last_day)).withColumn("period", period)
         nearby = stored.join(touched.distinct(), touched.columns, "left_semi")
         self.alerts.upsert(first_alerts(nearby, self.period, self.min_pace))

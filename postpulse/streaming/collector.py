@@ -1,10 +1,12 @@
 """The collector: publish the statuses that mention a keyword to the message log."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.functions.text import json_may_mention
 from postpulse.operators.feed import parse_statuses
 from postpulse.operators.statuses import flatten_statuses, track_keywords
 from postpulse.operators.wire import encode_tweets
@@ -15,7 +17,7 @@ DEFAULT_KEYWORDS = ("iPhone",)
 
 
 def collect_statuses(
-    source: DataFrame, target: MessageLog, progress: str, keywords: Iterable[str] = DEFAULT_KEYWORDS, live: bool = False
+    source: DataFrame, target: MessageLog, progress: str, keywords: Sequence[str] = DEFAULT_KEYWORDS, live: bool = False
 ) -> StreamingQuery:
     """Publish one message for each matching status of a stream, repeats included.
 
@@ -26,7 +28,11 @@ def collect_statuses(
 
 
 def collect_feed(
-    source: DataFrame, target: MessageLog, progress: str, keywords: Iterable[str] = DEFAULT_KEYWORDS, live: bool = False
+    source: DataFrame, target: MessageLog, progress: str, keywords: Sequence[str] = DEFAULT_KEYWORDS, live: bool = False
 ) -> StreamingQuery:
-    """Run the collector on a stream of landed feed lines, passing over every line that is not a status."""
-    return collect_statuses(parse_statuses(source), target, progress, keywords, live)
+    """Run the collector on a stream of landed feed lines, passing over every line that is not a status.
+
+    Parsing costs far more than searching, so lines that cannot mention a keyword are dropped unparsed.
+    """
+    candidates = source.where(json_may_mention(F.col("line"), keywords))
+    return collect_statuses(parse_statuses(candidates), target, progress, keywords, live)

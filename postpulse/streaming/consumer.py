@@ -1,6 +1,7 @@
 """The consumer: decode the message log once and keep the store's tables up to date from it."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from postpulse.schemas import LOG_POSITION
 from postpulse.session import cached, run_together
 from postpulse.sources.logs import MessageSource
 from postpulse.sources.store import CONSUMED_TABLES, QUARANTINE, RECEIPTS, Store
-from postpulse.streaming.runner import compaction_due, start
+from postpulse.streaming.runner import LastBatch, compaction_due, start
+
+logger = logging.getLogger(__name__)
 
 
 def _table_rows(decoded: DataFrame, table: str, run: int | None) -> DataFrame:
@@ -26,22 +29,31 @@ def _table_rows(decoded: DataFrame, table: str, run: int | None) -> DataFrame:
 
 
 def store_batch(
-    store: Store, messages: DataFrame, tables: Sequence[str] = CONSUMED_TABLES, run: int | None = None
+    store: Store,
+    messages: DataFrame,
+    tables: Sequence[str] = CONSUMED_TABLES,
+    run: int | None = None,
+    on_stored: Callable[[str], None] | None = None,
 ) -> None:
-    """Upsert one batch of messages into the tables, side by side. Raises if any write fails.
+    """Upsert one batch of messages into the tables, side by side, calling `on_stored` with each that is done.
 
-    Storing a batch again changes no table, so a failure is repaired by repeating the whole batch.
+    Raises if any write fails. Storing a batch again changes no table's rows, so a failure is repaired by repeating it.
     """
-    targets = [*tables, RECEIPTS] if run is not None else tables
-    decoded = decode_tweets(messages)
-    if len(targets) == 1:
-        store.table(targets[0]).upsert(_table_rows(decoded, targets[0], run))
+
+    def write(decoded: DataFrame, table: str) -> None:
+        store.table(table).upsert(_table_rows(decoded, table, run))
+        if on_stored:
+            on_stored(table)
+
+    if len(tables) == 1:
+        write(decode_tweets(messages), tables[0])
         return
     only_rejected_payloads = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-    with cached(decoded.withColumn("msg_value", only_rejected_payloads).drop("msg_key")) as kept:
-        if kept.count():
-            writes = [partial(store.table(name).upsert, _table_rows(kept, name, run)) for name in targets]
-            run_together(store.spark, writes)
+    with cached(decode_tweets(messages).withColumn("msg_value", only_rejected_payloads).drop("msg_key")) as decoded:
+        received, unusable = decoded.select(F.count("*"), F.count("reason")).first()
+        if received:
+            run_together(store.spark, [partial(write, decoded, table) for table in tables])
+        logger.info("Consumed %d messages, of which %d were unusable", received, unusable)
 
 
 def consume(
@@ -72,12 +84,18 @@ def consume(
     else:
         store.create(tables)
 
+    progress = store.progress("-".join(sorted(tables)))
+    targets = tables if run is None else [*tables, RECEIPTS]
+    last_batch = {table: LastBatch(store.spark, progress, table) for table in targets}
+
     def apply(messages: DataFrame, batch_id: int) -> None:
         if compaction_due(batch_id, compact_every):
-            run_together(store.spark, [store.table(name).compact for name in tables])
-        store_batch(store, messages, tables, run)
+            run_together(store.spark, [store.table(table).compact for table in targets])
+        # A batch that is replayed after a failure is written only to the tables that it had not reached.
+        pending = [table for table in targets if not last_batch[table].was(batch_id)]
+        store_batch(store, messages, pending, run, on_stored=lambda table: last_batch[table].advance_to(batch_id))
 
-    return start(log.subscribe().writeStream.foreachBatch(apply), store.progress("-".join(sorted(tables))), live)
+    return start(log.subscribe().writeStream.foreachBatch(apply), progress, live)
 
 
 def delivery_report(store: Store) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from postpulse.functions.times import interval
 from postpulse.schemas import BIGINT, with_fields
-from postpulse.session import is_single_machine, unless_set
+from postpulse.session import cached, is_single_machine, unless_set
 from postpulse.sources.files import Location
 from postpulse.sources.keyed import KeyedTable, TableSpec
 
@@ -25,6 +26,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,6 +42,23 @@ def compaction_due(batch_id: int, every: int | None) -> bool:
     return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
+class LastBatch:
+    """The last batch of a stream that reached a table, noted as the name of a file among the stream's progress."""
+
+    def __init__(self, spark: SparkSession, progress: str, table: str):
+        self.folder = Location(spark, progress) / "stored" / table
+
+    def was(self, batch_id: int) -> bool:
+        return (self.folder / str(batch_id)).exists()
+
+    def advance_to(self, batch_id: int) -> None:
+        mark = self.folder / str(batch_id)
+        if earlier := self.folder.glob("[0-9]*"):
+            earlier[0].move_to(mark)
+        else:
+            mark.touch()
+
+
 class StreamJob(ABC):
     """A streaming job whose results, state and progress all live in `folder`. Starting it there again resumes it."""
 
@@ -94,16 +114,39 @@ class AppendingJob(StreamJob):
         return self.spark.read.schema(self.schema).parquet((self.folder / "result").make_folder().path)
 
 
+class RevisingJob(StreamJob):
+    """A job that accepts rows however late they are.
+
+    No watermark could bound a state store, so what the job remembers lies in day-partitioned tables, and a batch reads
+    and revises only the part that it can affect.
+    """
+
+    @abstractmethod
+    def events(self, stream: DataFrame) -> DataFrame:
+        """The few columns of the stream that the job needs."""
+
+    @abstractmethod
+    def apply(self, events: DataFrame, batch_id: int) -> None:
+        """Take one batch into the stored tables. Applying it again must change nothing."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        def apply_cached(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self.apply(batch, batch_id)
+
+        return self.events(stream).writeStream.foreachBatch(apply_cached)
+
+
 class RunningTable:
     """A keyed table that a stream revises, the latest batch winning.
 
     A batch that builds on stored rows reads them as they were before it, so replaying it writes the same rows again.
     """
 
-    def __init__(self, job: StreamJob, name: str, schema: StructType, key: tuple[str, ...], time: str | None = None):
-        spec = TableSpec(with_fields(schema, batch_id=BIGINT), key, ("batch_id",), time)
+    def __init__(self, job: StreamJob, name: str, spec: TableSpec):
+        versioned = replace(spec, schema=with_fields(spec.schema, batch_id=BIGINT), version=("batch_id",))
         self.job = job
-        self.table = KeyedTable(job.spark, (job.folder / name).path, spec)
+        self.table = KeyedTable(job.spark, (job.folder / name).path, versioned)
 
     def prepare(self, batch_id: int) -> None:
         """Compact the table when it is due, leaving out what a failed attempt at this batch wrote."""

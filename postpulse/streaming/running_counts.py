@@ -9,7 +9,8 @@ from postpulse.functions.times import HOUR, floor_time
 from postpulse.operators.feeds import LANGUAGE_FEED, PLATFORM_FEED, latest_counts
 from postpulse.operators.keywords import TermList
 from postpulse.operators.wire import accepted_tweets
-from postpulse.schemas import BIGINT, STRING, TIMESTAMP, record
+from postpulse.schemas import BIGINT, FEED_ROW, TIMESTAMP, record
+from postpulse.sources.keyed import TableSpec
 from postpulse.streaming.runner import RunningTable, StreamJob
 
 
@@ -18,8 +19,7 @@ class CategoryTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = record(feed=STRING, category=STRING, timestamp=TIMESTAMP, count=BIGINT)
-        self.totals = RunningTable(self, "totals", schema, key=("feed", "category"))
+        self.totals = RunningTable(self, "totals", TableSpec(FEED_ROW, key=("feed", "category")))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         categories = F.create_map(F.lit(PLATFORM_FEED), platform("source"), F.lit(LANGUAGE_FEED), F.col("language"))
@@ -38,7 +38,7 @@ class KeywordCounts(StreamJob):
         self.track_terms = track_terms
         # The row with a null term_id counts all tweets of its hour.
         schema = record(hour_start=TIMESTAMP, term_id=BIGINT, mentions=BIGINT)
-        self.counts = RunningTable(self, "counts", schema, key=("hour_start", "term_id"), time="hour_start")
+        self.counts = RunningTable(self, "counts", TableSpec(schema, key=("hour_start", "term_id"), time="hour_start"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.where(F.col("created").isNotNull())

@@ -1,18 +1,23 @@
 """Sessions of activity per account, kept current as posts stream in, in any order."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from postpulse.functions.times import MINUTE, micros, micros_between, shift, slot, utc_day
+from postpulse.functions.times import MINUTE, micros, micros_between, slot
 from postpulse.schemas import BIGINT, TIMESTAMP, record
-from postpulse.sources import scratch
-from postpulse.streaming.runner import RunningTable, StreamJob
+from postpulse.session import cached, run_together
+from postpulse.sources.keyed import TableSpec
+from postpulse.streaming.runner import RevisingJob, RunningTable
 
+POST = record(author_id=BIGINT, id=BIGINT, posted_at=TIMESTAMP)
 SESSION = record(author_id=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP, posts=BIGINT)
 
+_POSTS = TableSpec(POST, key=tuple(POST.names), time="posted_at")
+_SESSIONS = TableSpec(SESSION, ("author_id", "session_start", "session_end"), time="session_end", deleted="posts = 0")
+
 
 def session_pieces(posts: DataFrame, gap: timedelta) -> DataFrame:
     """Sum up each account's posts per period of length `gap`. Such posts are always in one session.
@@ -48,35 +53,35 @@ def revise_sessions(stored: DataFrame, pieces: DataFrame, gap: timedelta) -> Dat
     return changed.select("author_id", F.inline(revisions)).where(F.col("posts").isNotNull())
 
 
-class AuthorSessions(StreamJob):
+class AuthorSessions(RevisingJob):
     """Groups each account's posts into sessions separated by more than `gap`. Open sessions are included.
 
-    Spark's session windows would have to drop late posts or emit every session in every batch. Here the stream's
-    state only filters out redeliveries, and a batch revises just the stored sessions that its posts can touch.
+    Spark's session windows would have to drop late posts or emit every session in every batch. Here a batch looks
+    for redeliveries among the stored posts of its own days, and revises just the sessions that its new posts touch.
     """
 
-    large_state = True
-
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 30 * MINUTE):
         super().__init__(spark, folder)
         self.gap = gap
-        key = ("author_id", "session_start", "session_end")
-        self.sessions = RunningTable(self, "sessions", SESSION, key, time="session_end")
+        self.posts = RunningTable(self, "posts", _POSTS)
+        self.sessions = RunningTable(self, "sessions", _SESSIONS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        posts = stream.select("author_id", "id", "posted_at").dropna().dropDuplicates()
-        return posts.writeStream.foreachBatch(self.apply)
+    def events(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*POST.names).dropna()
 
-    def apply(self, posts: DataFrame, batch_id: int) -> None:
-        """Take one batch of posts not seen before into the stored sessions."""
+    def apply(self, events: DataFrame, batch_id: int) -> None:
+        self.posts.prepare(batch_id)
         self.sessions.prepare(batch_id)
-        reaches_back_to = F.min(utc_day(shift("session_start", -self.gap)))
-        pieces = scratch.save(session_pieces(posts, self.gap), "session-pieces", first_day=reaches_back_to)
-        if pieces.size:
-            days = self.sessions.table.days_between(pieces.figures["first_day"])
-            stored = self.sessions.before(batch_id, pieces.rows.select("author_id"), days).where(F.col("posts") > 0)
-            self.sessions.put(revise_sessions(stored, pieces.rows, self.gap), batch_id)
-        pieces.discard()
+        days = self.posts.table.days_of(events)
+        if not days:
+            return
+        posts = events.distinct()
+        within_reach = self.sessions.table.days_between((datetime.fromisoformat(min(days)) - self.gap).date())
+        stored = self.sessions.before(batch_id, events.select("author_id").distinct(), within_reach)
+        with cached(posts.join(self.posts.before(batch_id, posts, days), POST.names, "left_anti")) as new_posts:
+            revised = revise_sessions(stored, session_pieces(new_posts, self.gap), self.gap)
+            writes = [partial(self.posts.put, new_posts, batch_id), partial(self.sessions.put, revised, batch_id)]
+            run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().where(F.col("posts") > 0)
+        return self.sessions.read()

@@ -4,15 +4,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from postpulse.functions.times import MINUTE, floor_time
 from postpulse.schemas import BIGINT, TIMESTAMP, record
 from postpulse.session import cached, run_together
-from postpulse.streaming.runner import RunningTable, StreamJob
+from postpulse.sources.keyed import TableSpec
+from postpulse.streaming.runner import RevisingJob, RunningTable
 
+_COUNTED = TableSpec(record(id=BIGINT, minute=TIMESTAMP), key=("id",), time="minute")
+_MINUTES = TableSpec(record(minute=TIMESTAMP, ids=BIGINT, deliveries=BIGINT), key=("minute",), time="minute")
 
-class TweetTimeline(StreamJob):
+
+class TweetTimeline(RevisingJob):
     """Counts each status id once, in the minute of its earliest delivery; all other rows are that minute's repeats.
 
     An earlier delivery can arrive later, and a count must then be taken back, which a streaming aggregation cannot
@@ -21,20 +24,17 @@ class TweetTimeline(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counted = RunningTable(self, "counted", record(id=BIGINT, minute=TIMESTAMP), key=("id",), time="minute")
-        schema = record(minute=TIMESTAMP, ids=BIGINT, deliveries=BIGINT)
-        self.minutes = RunningTable(self, "minutes", schema, key=("minute",), time="minute")
+        self.counted = RunningTable(self, "counted", _COUNTED)
+        self.minutes = RunningTable(self, "minutes", _MINUTES)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        deliveries = stream.select("id", floor_time("received_at", MINUTE).alias("minute"))
-        return deliveries.writeStream.foreachBatch(self.apply)
+    def events(self, stream: DataFrame) -> DataFrame:
+        return stream.select("id", floor_time("received_at", MINUTE).alias("minute"))
 
-    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Take one batch of `(id, minute)` rows into the stored counts."""
+    def apply(self, events: DataFrame, batch_id: int) -> None:
         self.counted.prepare(batch_id)
         self.minutes.prepare(batch_id)
-        lowest, highest = deliveries.select(F.min("id"), F.max("id")).first()
-        earliest = deliveries.groupBy("id").agg(F.min("minute").alias("minute"))
+        lowest, highest = events.select(F.min("id"), F.max("id")).first()
+        earliest = events.groupBy("id").agg(F.min("minute").alias("minute"))
         # Ids are issued in time order, so the range lets the scan skip most of the history by its statistics.
         known = self.counted.before(batch_id, earliest.select("id")).where(F.col("id").between(lowest, highest))
         moves = earliest.join(known.withColumnRenamed("minute", "was"), "id", "left").where(
@@ -43,7 +43,7 @@ class TweetTimeline(StreamJob):
         with cached(moves):
             writes = [
                 partial(self.counted.put, moves, batch_id),
-                partial(self.minutes.put, self._revised_minutes(deliveries, moves, batch_id), batch_id),
+                partial(self.minutes.put, self._revised_minutes(events, moves, batch_id), batch_id),
             ]
             run_together(self.spark, writes)
 

@@ -3,15 +3,22 @@ from pathlib import Path
 
 import pytest
 
-from postpulse.operators import shuffles
+from postpulse.graphs import forests
+from postpulse.operators import engagement, keywords, shuffles
 from postpulse.session import build_session
+from postpulse.sources import keyed
 from tests import awkward
 from tests.support import write_dataset
 
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -Xmn1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -55,6 +62,10 @@ def no_data(tmp_path_factory):
 
 
 @pytest.fixture
-def every_key_can_be_hot(monkeypatch):
-    """Make tiny inputs take the paths meant for keys with millions of rows."""
+def as_if_huge(monkeypatch):
+    """Make tiny inputs take the paths meant for hot keys and for sides too large to broadcast."""
     monkeypatch.setattr(shuffles, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(forests, "BROADCAST_NODES", 3)
+    monkeypatch.setattr(keyed, "BROADCAST_UPSERTS", 0)
+    monkeypatch.setattr(keywords, "SHORT_LIST_TERMS", 0)
+    monkeypatch.setattr(engagement, "BROADCAST_RANKING", 0)
