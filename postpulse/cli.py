@@ -25,6 +25,7 @@ from postpulse.streaming.alerts import ViralAlerts
 from postpulse.streaming.closed_counts import InstantTypeCounts, TypeTimeline
 from postpulse.streaming.collector import DEFAULT_KEYWORDS, collect_feed
 from postpulse.streaming.quotes import QuoteMatches
+from postpulse.streaming.runner import BATCHES_PER_COMPACTION
 from postpulse.streaming.running_counts import CategoryTotals, KeywordCounts
 from postpulse.streaming.sessions import AuthorSessions
 from postpulse.streaming.tweet_timeline import TweetTimeline
@@ -55,7 +56,8 @@ OPTIONS = {
     "--live": {"action": "store_true", "help": "keep running in 10-second batches instead of stopping when caught up"},
     "--reset": {"action": "store_true", "help": "empty the store and replay the log from its start"},
     "--files-per-batch": {"type": int, "help": "most files to read in one batch"},
-    "--compact-every": {"type": int, "metavar": "BATCHES", "help": "compact the tables while running"},
+    "--compact-every": {"type": int, "default": BATCHES_PER_COMPACTION, "metavar": "BATCHES", "help": "0 for never"},
+    "--dashboard": {"help": "folder in which to write a snapshot of the feeds once a minute, between batches"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has a zone (default: now)"},
     "--lookback": {"type": lambda text: float(text) * SECOND, "default": REFRESH_PERIOD, "metavar": "SECONDS"},
     "--per-tweet": {"action": "store_true", "help": "count tweets instead of the milliseconds in which they came"},
@@ -97,7 +99,13 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     """Keep the store's tables up to date from the log."""
     store = Store(spark, args.store, args.namespace)
     consumer.consume(
-        source_log(spark, args), store, args.tables, live=args.live, reset=args.reset, compact_every=args.compact_every
+        source_log(spark, args),
+        store,
+        args.tables,
+        live=args.live,
+        reset=args.reset,
+        compact_every=args.compact_every,
+        after_batch=dashboard.PeriodicRefresh(store, args.dashboard) if args.dashboard else None,
     ).awaitTermination()
 
 
@@ -183,7 +191,7 @@ def parser() -> argparse.ArgumentParser:
 
     streaming = ("--live", "--files-per-batch")
     add(collect, "--feed", "--log", "--progress", "--keywords", *streaming)
-    add(consume, "--log", "--store", "--namespace", "--tables", "--reset", "--compact-every", *streaming)
+    add(consume, "--log", "--store", "--namespace", "--tables", "--reset", "--compact-every", "--dashboard", *streaming)
     add(refresh, "--store", "--output", "--as-of", "--lookback", "--per-tweet")
     add(run_all, "--feed", "--store", "--namespace", "--output", "--keywords", "--as-of")
     add(follow_feed, "--feed", "--output", *streaming, names=list(FEED_JOBS))

@@ -1,4 +1,4 @@
-"""Keywords, hashtags and client names in post texts."""
+"""Keywords, hashtags, links and client names in post texts."""
 
 import re
 import string
@@ -11,18 +11,14 @@ WORD = r"[\p{L}\p{N}_]"
 NON_WORD = r"[^\p{L}\p{N}_]"
 
 # The scripts that are written without spaces: Thai, kana and Han.
-_UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff"
+_UNSPACED = r"[฀-๿぀-ヿ一-鿿]"
 
 # The HTML anchor in a post's source; its group is the client name.
 CLIENT_ANCHOR = "<a href.*?>(.*)</a>"
 
-# Java looks behind by whole characters only in a pattern that itself holds one beyond U+FFFF, hence the bold A.
-_NO_WORD_BEFORE = "(?<![\\p{L}\\p{N}_\N{MATHEMATICAL BOLD CAPITAL A}])"
-
-# These go around a literal to match it as a whole word. The literal is tried first because it fails fastest.
-# Without the Unicode flag, (?i) folds ASCII letters only.
-_MENTION_START = "(?i)(?=(?:"
-_MENTION_END = f")(?!{WORD})){_NO_WORD_BEFORE}"
+# An escaped literal, given twice, as a whole word. It comes first because it fails fastest. Without the Unicode flag,
+# (?i) folds ASCII letters only. Java looks behind by whole characters only if the pattern holds one beyond U+FFFF.
+_MENTION = f"(?i)%s(?!{WORD})(?<![\\p{{L}}\\p{{N}}_\N{MATHEMATICAL BOLD CAPITAL A}]%s)"
 
 
 def platform(source: Column | str) -> Column:
@@ -30,9 +26,10 @@ def platform(source: Column | str) -> Column:
     return F.regexp_extract(source, CLIENT_ANCHOR, 1)
 
 
-def hashtags(text: Column | str) -> Column:
-    """The distinct hashtags of a text, lower-cased and without the #."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(f"#({WORD}+)"), 1), F.lower))
+def hashtags(text: str) -> Column:
+    """The distinct hashtags of a text, lower-cased and without the #; null for a text without a #."""
+    written = F.regexp_extract_all(text, F.lit(f"#({WORD}+)"), 1)
+    return F.when(F.col(text).contains("#"), F.array_distinct(F.transform(written, F.lower)))
 
 
 def has_link(text: Column) -> Column:
@@ -45,34 +42,20 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def fold_ascii(text: Column | str) -> Column:
-    """A text with its ASCII letters lower-cased and all other characters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def folded_words(text: Column | str, among: Iterable[str] | None = None) -> Column:
-    """The runs of word characters in a text, with ASCII letters lower-cased. '' may be among them.
-
-    Asking only for those `among` a short list is several times faster than splitting the text.
-    """
-    if among is None:
-        return F.split(fold_ascii(text), f"{NON_WORD}+")
-    wanted = f"(?i)(?:^|{NON_WORD})({_any_of(word for word in among if word)})(?!{WORD})"
-    return F.transform(F.regexp_extract_all(text, F.lit(wanted), 1), fold_ascii)
-
-
-def _any_of(literals: Iterable[str]) -> str:
-    return "|".join(map(re.escape, literals))
+def folded_words(text: Column | str) -> Column:
+    """The runs of word characters in a text, with ASCII letters lower-cased. '' may be among them."""
+    return F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), f"{NON_WORD}+")
 
 
 def mentions_any(text: Column, keywords: Iterable[str]) -> Column:
     """Whether a text holds one of the keywords literally, ignoring ASCII case, with no word character adjacent."""
-    return text.rlike(_MENTION_START + _any_of(keywords) + _MENTION_END)
+    return text.rlike("|".join(_MENTION % (literal, literal) for literal in map(re.escape, keywords)))
 
 
 def mention_pattern(term: Column) -> Column:
     """The regular expression that applies the rule of `mentions_any` to a term held in a column."""
-    return F.concat(F.lit(_MENTION_START), F.regexp_replace(term, r"\p{Punct}", r"\\$0"), F.lit(_MENTION_END))
+    literal = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
+    return F.format_string(_MENTION, literal, literal)
 
 
 def json_may_mention(json: Column, keywords: Iterable[str]) -> Column:
@@ -82,17 +65,19 @@ def json_may_mention(json: Column, keywords: Iterable[str]) -> Column:
     is looked for. A keyword without any, or an empty list, lets everything pass.
     """
     runs = [max(re.findall("[A-Za-z0-9]*", keyword), key=len) for keyword in keywords]
-    return json.rlike(rf"(?i){_any_of(runs)}|\\u00[3-7]")
+    return json.rlike("(?i)" + "|".join(runs)) | json.rlike(r"\\u00[3-7]")
 
 
 def content_tokens(text: Column | str) -> Column:
     """The distinct lower-cased words and symbols of a text without its links and mentions; none for null.
 
-    Scripts written without spaces have no words to split off, so they give overlapping runs of three characters.
+    Scripts written without spaces have no words to split off, so they also give overlapping runs of three characters.
     """
     plain = F.coalesce(text, F.lit(""))
-    skipped = r"https?://\S++|@\w++|&\w++;"
-    word = rf"(?:[a-z0-9_]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++"
-    words = F.regexp_extract_all(F.lower(plain), F.lit(rf" ?(?:{skipped}|({word}|\p{{So}}))"), 1)
-    triples = F.regexp_extract_all(plain, F.lit(f"(?=([{_UNSPACED}]{{3}}))."), 1)
-    return F.array_union(F.array_remove(words, ""), triples)
+    # Each match passes over a whole run of words and spaces, which is far cheaper than a search at every character.
+    kept = r"\G([a-z ]*+(?:[\p{L}\p{M}\p{N}_]++[a-z ]*+)*+)"
+    spaced = F.regexp_replace(F.lower(plain), kept + r"(?:://\S++|@\w++|&\w++;|(\p{So})|(?s:.))", "$1 $2 ")
+    words = F.array_except(F.split(spaced, " "), F.lit(["", "http", "https"]))
+    may_be_unspaced = F.octet_length(plain) - F.length(plain) >= 6
+    triples = F.regexp_extract_all(F.when(may_be_unspaced, plain).otherwise(""), F.lit(f"(?=({_UNSPACED}{{3}}))."), 1)
+    return F.array_union(words, triples)

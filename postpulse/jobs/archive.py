@@ -36,7 +36,8 @@ def backfill_tweets(statuses: DataFrame, path: str) -> DataFrame:
     """Make the table at `path` hold every status as a flat tweet, from its latest delivery, in one folder per day."""
     day = utc_day("created")
     archive = PartitionedTable(statuses.sparkSession, path, TWEET, "day", day)
-    archive.replace(latest_rows(flatten_statuses(statuses), ["tweet_id"], ["created"]), archive.partitions())
+    tweets = latest_rows(flatten_statuses(statuses), ["tweet_id"], ["created"])
+    archive.replace(archive.gathered(tweets), archive.partitions())
     return archive.scan().withColumn("day", day)
 
 

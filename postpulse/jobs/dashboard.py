@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import as_utc, instant
+from postpulse.functions.times import EPOCH, as_utc, instant
 from postpulse.operators.feeds import FEEDS, REFRESH_PERIOD, feed_rows, lookback_start
 from postpulse.schemas import FEED_ROW, TIMESTAMP, with_fields
 from postpulse.sources.files import Location
@@ -33,12 +33,12 @@ def all_time_feed(store: Store, name: str, totals_path: str) -> DataFrame:
         return unsettled
 
     revisions = {day: f"{day}.{folder.value}" for day, folder in folders.settled.items()}
-    revision_of = F.map_from_arrays(F.lit(list(revisions)), F.lit(list(revisions.values())))
-    totals = PartitionedTable(store.spark, totals_path, FEED_ROW, "revision", revision_of[F.col("day")])
+    totals = PartitionedTable(store.spark, totals_path, FEED_ROW, "revision", F.col("revision"))
     counted = totals.partitions()
-    if new_days := [day for day, revision in revisions.items() if revision not in counted]:
-        rows = scan(folders.compacted[day] for day in new_days).withColumn("day", series.day.cast("string"))
-        totals.replace(feed_rows(name, rows, "day"), [revisions[day] for day in new_days])
+    if new := {day: revision for day, revision in revisions.items() if revision not in counted}:
+        revision = F.map_from_arrays(F.lit(list(new)), F.lit(list(new.values())))[series.day.cast("string")]
+        rows = scan(folders.compacted[day] for day in new).withColumn("revision", revision)
+        totals.replace(totals.gathered(feed_rows(name, rows, "revision")), new.values())
         counted = totals.partitions()
     return (
         totals.scan(counted[revision] for revision in revisions.values())
@@ -79,10 +79,28 @@ def refresh(
     feeds = current_feeds(store, as_of, lookback, totals=f"{results}/daily-totals")
     name = as_of.strftime("%Y%m%dT%H%M%S.%fZ")
     snapshots = _snapshots(feeds.sparkSession, results)
-    snapshots.replace(feeds.withColumns({"as_of": instant(as_of), "snapshot": F.lit(name)}))
+    snapshots.replace(snapshots.gathered(feeds.withColumns({"as_of": instant(as_of), "snapshot": F.lit(name)})))
     return snapshots.scan([snapshots.root / f"snapshot={name}"]).drop("as_of")
 
 
+class PeriodicRefresh:
+    """A callback for the consumer that refreshes the dashboard after the first batch of every `period`.
+
+    Refreshing between batches means that no feed sees half a batch, and that no compaction swaps files under it.
+    """
+
+    def __init__(self, store: Tables, results: str, period: timedelta = REFRESH_PERIOD):
+        self.store, self.results, self.period = store, results, period
+        self.last_period: int | None = None
+
+    def __call__(self, now: datetime | None = None) -> None:
+        now = as_utc(now or datetime.now(UTC))
+        this_period = (now - EPOCH) // self.period
+        if this_period != self.last_period:
+            refresh(self.store, self.results, now, self.period)
+            self.last_period = this_period
+
+
 def read_snapshots(spark: SparkSession, results: str) -> DataFrame:
     """The feed rows of every refresh so far, each with its `as_of`: the points that the time charts have drawn."""
     return _snapshots(spark, results).scan()

@@ -20,7 +20,8 @@ class ReachSummaries:
     def add(self, statuses: DataFrame) -> None:
         """Merge statuses into the sketches. A sketch is a set, so statuses that were added before change nothing."""
         sketches = hourly_author_sketches(statuses).unionByName(self.table.scan())
-        self.table.replace(sketches.groupBy("hour_start").agg(F.hll_union_agg("sketch").alias("sketch")))
+        merged = sketches.groupBy("hour_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+        self.table.replace(self.table.gathered(merged))
 
     def reach(self) -> DataFrame:
         """Distinct accounts over the trailing day and to date, at the end of every stored hour."""

@@ -45,7 +45,7 @@ def retire_tweets(store: Store, cutoff: datetime) -> None:
     summary.compact(keep=_took_effect(store))
     last_day, is_old = as_utc(cutoff).date(), F.col("created") < instant(cutoff)
     days = tweets.days_between(last=last_day)
-    removal = tweets.stage(tweets.versions([last_day]).where(~is_old), days)
+    removal = tweets.stage(tweets.versions([last_day]).where(~is_old), days, gather=False)
     summary.upsert(_hourly_counts(tweets.versions(days).where(is_old)).withColumn("removal", F.lit(removal)))
     tweets.files.commit(removal)
 

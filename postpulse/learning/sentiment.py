@@ -25,7 +25,9 @@ def _with_split(posts: DataFrame) -> DataFrame:
 
 def train(statuses: DataFrame, status_labels: DataFrame, model_path: str) -> None:
     """Fit complement naive Bayes on the training split and save it."""
-    examples = first_deliveries(statuses, "text", "lang").join(training_rows(_with_split(_verdicts(status_labels))), "id")
+    verdicts = training_rows(_with_split(_verdicts(status_labels)))
+    # Spark moves a semi-join with a small side below the shuffle, so that only labelled texts travel.
+    examples = first_deliveries(statuses, "text", "lang").join(verdicts, "id", "left_semi").join(verdicts, "id")
     weighted = _with_tokens(examples).withColumn("weight", F.lit(1.0))
     fit_token_classifier(weighted, "sentiment", SENTIMENTS, model_path, 2**17, modelType="complement", smoothing=3.0)
 

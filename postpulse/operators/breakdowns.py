@@ -7,6 +7,7 @@ from postpulse.functions.labels import type_tests
 from postpulse.functions.numbers import percentage
 from postpulse.functions.text import platform
 from postpulse.functions.times import HOUR, floor_time, utc_day
+from postpulse.operators.ordered import top_per_group
 from postpulse.operators.shuffles import overall, shared
 from postpulse.schemas import NO_COUNTRY, QUOTE, REPLY, RETWEET
 
@@ -95,25 +96,39 @@ def country_share(tweets: DataFrame) -> DataFrame:
 
 
 def top_platforms_per_language(tweets: DataFrame, leaders: int = 5) -> DataFrame:
-    """Each language's leading platforms by `rank`, and one last slice with a null platform for all the others."""
-    counts = tweets.groupBy("language", platform("source").alias("platform")).count()
-    largest_first = Window.partitionBy("language").orderBy(F.desc("count"), F.asc_nulls_last("platform"))
-    rank = F.col("rank")
+    """Each language's leading platforms by `rank`, and one last slice with a null platform for all the others.
+
+    The last slice is the language's total less its leaders, so the long tail of clients is never ranked in one task.
+    """
+    sources = tweets.groupBy("language", "source").count()
+    counts = sources.groupBy("language", platform("source").alias("platform")).agg(F.sum("count").alias("tweet_count"))
+    counts = shared(counts).withColumn("platforms", F.lit(1))
+    leading = top_per_group(counts, ["language"], [F.desc("tweet_count"), F.asc_nulls_last("platform")], leaders)
+    measures = ("platforms", "tweet_count")
+    totals = counts.groupBy("language").agg(F.lit(leaders + 1).alias("rank"), *(F.sum(m).alias(m) for m in measures))
+
+    in_language, leads = Window.partitionBy("language"), F.col("rank") <= leaders
+
+    def own_part(measure: str) -> Column:
+        return F.col(measure) - F.when(leads, 0).otherwise(F.sum(F.when(leads, F.col(measure))).over(in_language))
+
     return (
-        counts.withColumn("rank", F.least(F.row_number().over(largest_first), F.lit(leaders + 1)))
-        .groupBy("language", "rank", F.when(rank <= leaders, F.col("platform")).alias("platform"))
-        .agg(F.count("*").alias("platforms"), F.sum("count").alias("tweet_count"))
-        .withColumn("share", F.col("tweet_count") / F.sum("tweet_count").over(Window.partitionBy("language")))
+        leading.unionByName(totals, allowMissingColumns=True)
+        .select("language", "rank", "platform", *(own_part(measure).alias(measure) for measure in measures))
+        .where(F.col("platforms") > 0)
+        .withColumn("share", F.col("tweet_count") / F.sum("tweet_count").over(in_language))
     )
 
 
 def activity_cube(tweets: DataFrame) -> DataFrame:
     """Counts for every combination of day, platform, language and country, at all 16 levels of detail.
 
-    `rolled_up` adds 8, 4, 2 and 1 for those dimensions when they are left out. Tweets are summed per name first, so
-    that a prolific name is multiplied by 16 once and not for every tweet.
+    `rolled_up` adds 8, 4, 2 and 1 for those dimensions when they are left out.
+
+    A plain cube with a distinct count would shuffle every name 16 times. Here each name's tweets are summed per
+    combination, which also shrinks a prolific name, and rolled up in one task. The names can then simply be counted.
     """
-    dimensions = ["day", "platform", "language", "country_code"]
+    codes = {"day": 8, "platform": 4, "language": 2, "country_code": 1}
     tests = type_tests()
     measures = {
         "tweet_count": F.count("*"),
@@ -121,15 +136,17 @@ def activity_cube(tweets: DataFrame) -> DataFrame:
         "replies": F.count_if(tests[REPLY]),
         "quotes": F.count_if(tests[QUOTE]),
     }
+    sums = [F.sum(name).alias(name) for name in measures]
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(code) == 0, F.col(name)) for name, code in codes.items()}
     return (
         tweets.withColumns({"day": utc_day("created"), "platform": platform("source")})
-        .groupBy(*dimensions, "user")
+        .groupBy(*codes, "user")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(F.sum(name).alias(name) for name in measures),
-            F.count_distinct("user").alias("names"),
-        )
-        .select("rolled_up", *dimensions, *measures, "names")
+        .repartition("user")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(codes.values())))))
+        .withColumns(kept)
+        .groupBy("rolled_up", *codes, "user")
+        .agg(*sums)
+        .groupBy("rolled_up", *codes)
+        .agg(*sums, F.count("user").alias("names"))
     )

@@ -59,9 +59,9 @@ def line_report(classified: DataFrame) -> DataFrame:
 
 
 def withdrawn_ids(lines: DataFrame) -> DataFrame:
-    """The distinct `tweet_id`s that the feed's delete notices name."""
+    """The `tweet_id` of each of the feed's delete notices."""
     line = F.col("line")
     # A notice spells its key out or hides it in a Unicode escape, so no other line needs parsing.
     candidates = lines.where(line.contains('"delete"') | line.contains("\\u00"))
     parsed = with_json_object(candidates, "parsed", line, record(delete=_DELETE))
-    return parsed.select(F.col("parsed.delete.status.id").alias("tweet_id")).dropna().distinct()
+    return parsed.select(F.col("parsed.delete.status.id").alias("tweet_id")).dropna()

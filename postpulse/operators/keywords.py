@@ -1,60 +1,111 @@
-"""Match posts against a table of tracked terms."""
+"""Match posts against a table of tracked terms.
 
-from dataclasses import dataclass
+A term matches a text that holds it literally, ignoring ASCII case, with no letter, number or underscore adjacent.
+"""
 
-from pyspark.sql import DataFrame
+from abc import ABC, abstractmethod
+
+import ahocorasick
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from postpulse.functions.text import NON_WORD, folded_words, mention_pattern
 from postpulse.operators.statuses import first_deliveries
+from postpulse.schemas import TRACK_TERM
+
+# A list of up to this many characters is sent to every task; a longer one is joined.
+SHORT_LIST_CHARACTERS = 500_000
+
+
+class TermList(ABC):
+    """The usable terms of a `(term_id, term)` table of any length, prepared for matching."""
+
+    def __init__(self, terms: DataFrame, characters: int):
+        self.terms = terms
+        self.is_empty = characters == 0
+
+    @staticmethod
+    def of(track_terms: DataFrame) -> "TermList":
+        """Trim the terms, leave out null and empty ones, and choose how to match by the size of the rest."""
+        terms = track_terms.select("term_id", F.trim("term").alias("term")).where(F.col("term") != "")
+        characters = terms.select(F.sum(F.length("term"))).first()[0] or 0
+        return (_ShortList if characters <= SHORT_LIST_CHARACTERS else _LongList)(terms, characters)
+
+    @abstractmethod
+    def clues(self, text: str) -> Column:
+        """All that `resolve` needs to know of a text. Taking it before a shuffle can spare the text the journey."""
+
+    @abstractmethod
+    def resolve(self, posts: DataFrame) -> DataFrame:
+        """Replace the column `clues` by one row per `term_id` and `term` that the text mentions."""
+
+    def match(self, posts: DataFrame, text: str) -> DataFrame:
+        """Replace a text column, of a batch or a stream, by one row per `term_id` and `term` that it mentions."""
+        return self.resolve(posts.withColumn("clues", self.clues(text)).drop(text))
 
-# A list within both limits is short: it is sent to every executor, and texts are searched for its words only.
-SHORT_LIST_TERMS = 200
-SHORT_LIST_CHARACTERS = 100_000
 
+class _ShortList(TermList):
+    """Finds all terms in one pass over each text with an Aho-Corasick automaton, for which Spark has no function."""
 
-@dataclass(frozen=True)
-class TermList:
-    """The usable terms of a keyword table of any length, prepared for matching.
+    def clues(self, text: str) -> Column:
+        terms = self.terms.toArrow()
+        automaton = ahocorasick.Automaton()
+        for position, folded in enumerate(pc.ascii_lower(terms["term"]).to_pylist()):
+            if folded not in automaton:
+                automaton.add_word(folded, (len(folded), []))
+            automaton.get(folded)[1].append(position)
+        automaton.make_automaton()
 
-    A text can only hold a term if the term's longest word is one of the text's words. Matching is therefore an
-    equi-join on that word, whose cost does not grow with the list. Only phrases and terms with punctuation are then
-    checked against the text. A term without any word is filed under '', which every text has.
+        def positions_in(padded: str) -> list[int]:
+            found = set()
+            for end, (length, positions) in automaton.iter(padded) if len(automaton) else ():
+                before, after = padded[end - length], padded[end + 1]
+                if not (before.isalnum() or after.isalnum() or before == "_" or after == "_"):
+                    found.update(positions)
+            return sorted(found)
+
+        @F.arrow_udf(ArrayType(TRACK_TERM))
+        def mentioned(texts: pa.Array) -> pa.Array:
+            folded = pc.ascii_lower(texts).fill_null("").to_numpy(zero_copy_only=False)
+            found = pa.array([positions_in(f" {one} ") for one in folded], pa.list_(pa.int32()))
+            columns = [column.combine_chunks().take(found.values) for column in terms.columns]
+            return pa.ListArray.from_arrays(found.offsets, pa.StructArray.from_arrays(columns, terms.column_names))
+
+        # Marked so that the optimizer does not evaluate it a second time for a filter that it infers.
+        return mentioned.asNondeterministic()(text)
+
+    def resolve(self, posts: DataFrame) -> DataFrame:
+        return posts.select("*", F.inline("clues")).drop("clues")
+
+
+class _LongList(TermList):
+    """Joins the words of the texts to the terms, so neither side has to fit anywhere.
+
+    A text can only hold a term if the term's longest word is one of the text's words. Only phrases and terms with
+    punctuation are then checked against the text. A term without any word is filed under '', which every text has.
     """
 
-    terms: DataFrame
-    # The words that the terms are filed under, if the list is short.
-    words: frozenset[str] | None
+    def clues(self, text: str) -> Column:
+        return F.col(text)
 
-    @classmethod
-    def of(cls, track_terms: DataFrame) -> "TermList":
-        """Trim the terms of a `(term_id, term)` table and leave out null and empty ones."""
+    def resolve(self, posts: DataFrame) -> DataFrame:
         term = F.col("term")
-        usable = track_terms.select("term_id", F.trim(term).alias("term")).where(term != "")
         by_length = F.transform(folded_words(term), lambda word: F.struct(F.length(word), word.alias("word")))
-        terms = usable.withColumns(
+        filed = self.terms.withColumns(
             {"_word": F.array_max(by_length)["word"], "_pattern": F.when(term.rlike(NON_WORD), mention_pattern(term))}
         )
-        probe = terms.select("_word", F.length(term)).take(SHORT_LIST_TERMS + 1)
-        if len(probe) > SHORT_LIST_TERMS or sum(length for _, length in probe) > SHORT_LIST_CHARACTERS:
-            return cls(terms, None)
-        return cls(F.broadcast(terms), frozenset(word for word, _ in probe))
-
-    @property
-    def is_empty(self) -> bool:
-        return self.words == frozenset()
-
-    def match(self, posts: DataFrame, text: str) -> DataFrame:
-        """Repeat each post, from a batch or a stream, once per `term_id` and `term` that its text mentions."""
-        candidates = folded_words(text, among=None if self.words is None else sorted(self.words))
-        words = posts.withColumn("_word", F.explode(F.array_union(candidates, F.array(F.lit("")))))
-        confirmed = F.col("_pattern").isNull() | F.regexp_like(text, "_pattern")
-        return words.join(self.terms, "_word").where(confirmed).select(*posts.columns, "term_id", "term")
+        words = posts.withColumn("_word", F.explode(F.array_union(folded_words("clues"), F.lit([""]))))
+        confirmed = F.col("_pattern").isNull() | F.regexp_like("clues", "_pattern")
+        return words.join(filed, "_word").where(confirmed).drop("clues", "_word", "_pattern")
 
 
 def keyword_hits(statuses: DataFrame, track_terms: DataFrame) -> DataFrame:
     """`(id, term_id, term)` for each status and term it mentions. Without a usable term, every status passes once."""
-    terms, posts = TermList.of(track_terms), first_deliveries(statuses, "text")
+    terms = TermList.of(track_terms)
     if terms.is_empty:
-        return posts.select("id", F.lit(None).cast("bigint").alias("term_id"), F.lit(None).cast("string").alias("term"))
-    return terms.match(posts, "text").select("id", "term_id", "term")
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in TRACK_TERM}
+        return statuses.select("id").distinct().withColumns(absent)
+    return terms.resolve(first_deliveries(statuses, clues=terms.clues("text"))).select("id", "term_id", "term")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -19,7 +19,8 @@ from postpulse.schemas import STRING, WIRE_TWEET
 # One log partition can hold most of the messages, so it is worked on in runs of this many offsets.
 OFFSETS_PER_BLOCK = 16_384
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
+_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALID_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
 
 def offset_gaps(messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
@@ -135,29 +136,38 @@ def collection_outages(statuses: DataFrame, longer_than: timedelta = 5 * MINUTE)
     )
 
 
+def _json_shape(text: str) -> Column:
+    """JSON with its string values emptied and its runs of digits cut to one. Broken JSON stays broken."""
+    structure = rf'\G((?:[^"1-9]++|{_ANY_STRING}\s*+:)*+)'
+    return F.regexp_replace(text, rf'{structure}(?:("){_VALID_STRING_BODY}"|([1-9])\d*+)', "$1$2$2$3")
+
+
 def payload_field_profile(messages: DataFrame) -> DataFrame:
-    """Which top-level fields and kinds of value the log's JSON objects carry, how often, and from when until when."""
-    # Values are read as text, where "1" and 1 look alike. A space put at the start of each string tells them apart;
-    # a field name gets its space after the colon, where it means nothing.
-    marked = F.regexp_replace("msg_value", rf'("{_STRING_BODY}\s*:)|(")({_STRING_BODY})', "$1$2 $3")
-    names, entries = F.map_keys("payload"), F.map_entries("payload")
-    last_of_each_name = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
-        F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"]))
-    )
-    value = F.col("value")
+    """Which top-level fields and kinds of value the log's JSON objects carry, how often, and from when until when.
+
+    Nearly all payloads have one of a few shapes, so messages are counted per shape and only the shapes are parsed.
+    """
+    seen = [F.sum("messages").alias("messages"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    at = F.col("appended_at")
+    single = messages.withColumns({"messages": F.lit(1), "first_at": at, "last_at": at})
+    shapes = single.groupBy(_json_shape("msg_value").alias("shape")).agg(*seen)
+
+    names, value = F.map_keys("payload"), F.col("value")
+
+    def is_last_of_its_name(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
     kind = (
         F.when(value.isNull(), "null")
-        .when(value.startswith(" "), "string")
+        .when(value == "", "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
     return (
-        with_json_object(messages, "payload", marked, MapType(STRING, STRING))
-        .select("appended_at", F.inline(last_of_each_name))
-        .groupBy(F.col("key").alias("field"), kind.alias("kind"))
-        .agg(F.count("*").alias("messages"), F.min("appended_at").alias("first_at"), F.max("appended_at").alias("last_at"))
-        .withColumn("expected", F.col("field").isin(WIRE_TWEET.names))
-        .select("field", "kind", "expected", "messages", "first_at", "last_at")
+        with_json_object(shapes, "payload", F.col("shape"), MapType(STRING, STRING))
+        .select("*", F.inline(F.filter(F.map_entries("payload"), is_last_of_its_name)).alias("field", "value"))
+        .groupBy("field", kind.alias("kind"), F.col("field").isin(WIRE_TWEET.names).alias("expected"))
+        .agg(*seen)
     )

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.functions.times import as_utc, instant, utc_day
+from postpulse.session import cached
 from postpulse.sources.files import Location
 from postpulse.sources.partitioned import PartitionedTable
 
 # The name that Spark gives the partition of rows without a day.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-# The keys of up to this many upserted rows are broadcast, so that a read does not shuffle the compacted rows.
-BROADCAST_UPSERTS = 1_000_000
+# Up to this many upserted or deleted keys are broadcast, so that the rest of the table is not shuffled.
+BROADCAST_KEYS = 1_000_000
 
 _OPEN = "open"
 
@@ -89,18 +90,18 @@ class KeyedTable:
         self.day = utc_day(spec.time) if spec.time else F.lit(None).cast("date")
         self.files = PartitionedTable(spark, path, spec.schema, "day", self.day)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, each replacing any lesser version of its key."""
-        self.files.append(rows, revision=_OPEN)
+    def upsert(self, rows: DataFrame, gather: bool = True) -> None:
+        """Insert rows, each replacing any lesser version of its key. See `PartitionedTable.gathered` for `gather`."""
+        self.files.append(self.files.gathered(rows) if gather else rows, revision=_OPEN)
 
-    def stage(self, rows: DataFrame, days: Iterable[str]) -> str:
+    def stage(self, rows: DataFrame, days: Iterable[str], gather: bool = True) -> str:
         """Write aside current rows that are to be the whole contents of some days, for `files.commit`."""
-        return self.files.stage(rows, days, revision=f"r{uuid.uuid4().hex}")
+        return self.files.stage(self.files.gathered(rows) if gather else rows, days, revision=f"r{uuid.uuid4().hex}")
 
-    def load(self, rows: DataFrame) -> None:
+    def load(self, rows: DataFrame, gather: bool = True) -> None:
         """Make `rows`, whose keys must be unique, the table's whole contents. Columns they lack are null."""
         absent = {f.name: F.lit(None).cast(f.dataType) for f in self.spec.schema if f.name not in rows.columns}
-        self.files.commit(self.stage(rows.withColumns(absent), self.files.partitions()))
+        self.files.commit(self.stage(rows.withColumns(absent), self.files.partitions(), gather))
 
     def folders(self, first_day: date | None = None) -> Folders:
         """Where the table's rows lie, in all days or in those from `first_day` on."""
@@ -126,8 +127,7 @@ class KeyedTable:
     def read(self, since: datetime | None = None) -> DataFrame:
         """The current rows, or with `since` those whose time is at or after it.
 
-        Days before `since` are not read and days without upserts are not shuffled, unless an upsert in one day can
-        supersede a row in another.
+        Days without upserts are not shuffled, unless there are too many upserts to broadcast their keys.
         """
         folders, scan = self.folders(as_utc(since).date() if since else None), self.files.scan
         in_period = F.col(self.spec.time) >= instant(since) if since else F.lit(True)
@@ -139,9 +139,8 @@ class KeyedTable:
         if not (self.folders() if since else folders).upserted:
             return compacted
         if since:
-            candidates = self._keys(compacted.unionByName(upserted))
-            return self.resolve(self._join(self.versions(), candidates, "left_semi")).where(in_period)
-        if not folders.compacted or upserted.count() > BROADCAST_UPSERTS:
+            return self.resolve(self._rivals(compacted.unionByName(upserted), self.versions())).where(in_period)
+        if not folders.compacted or upserted.count() > BROADCAST_KEYS:
             return self.resolve(compacted.unionByName(upserted))
         keys = F.broadcast(self._keys(upserted))
         contested = self._join(compacted, keys, "left_semi").unionByName(upserted)
@@ -161,10 +160,12 @@ class KeyedTable:
     def delete_keys(self, rows: DataFrame) -> None:
         """Remove every version of the keys in `rows`, rewriting only the days that hold one."""
         self.compact()
-        keys = self._keys(rows)
-        days = self.days_of(self._join(self.versions(), keys, "left_semi"))
-        if days:
-            self.files.commit(self.stage(self._join(self.versions(days), keys, "left_anti"), days))
+        with cached(self._keys(rows).distinct()) as doomed:
+            few = doomed.count() <= BROADCAST_KEYS
+            keys = F.broadcast(doomed) if few else doomed
+            days = self.days_of(self._join(self.versions(), keys, "left_semi"))
+            if days:
+                self.files.commit(self.stage(self._join(self.versions(days), keys, "left_anti"), days, gather=not few))
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The partitions that some rows fall in."""
@@ -180,11 +181,21 @@ class KeyedTable:
         days = set(folders.upserted)
         if self.spec.keys_stay_in_day or not days or not folders.settled:
             return days
-        keys = self._keys(scan(folders.upserted.values()))
-        return days | self.days_of(self._join(scan(folders.settled.values()), keys, "left_semi"))
+        return days | self.days_of(self._rivals(scan(folders.upserted.values()), scan(folders.settled.values())))
+
+    def _rivals(self, rows: DataFrame, history: DataFrame) -> DataFrame:
+        """The versions in a long history that share their key with one of `rows`.
+
+        Ids are issued in time order, so the range of the keys lets the scan skip most files by their statistics.
+        """
+        leading = F.col(self.spec.key[0])
+        size, filled, low, high = rows.select(F.count("*"), F.count(leading), F.min(leading), F.max(leading)).first()
+        in_range = history.where(leading.between(low, high)) if filled == size else history
+        keys = self._keys(rows)
+        return self._join(in_range, F.broadcast(keys) if size <= BROADCAST_KEYS else keys.distinct(), "left_semi")
 
     def _keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(name).alias(f"_{name}") for name in self.spec.key)).distinct()
+        return rows.select(*(F.col(name).alias(f"_{name}") for name in self.spec.key))
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.spec.key], how)

@@ -118,6 +118,8 @@ class KafkaLog:
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            # Cuts the offsets into even ranges, so that a partition with most of the traffic is read by many tasks.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

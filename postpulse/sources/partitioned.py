@@ -50,6 +50,14 @@ class PartitionedTable:
             return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(self.schema)))).limit(0)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they are written to few, well-sized files. A busy partition is split over many tasks.
+
+        Every task writes a file for each partition among its rows. Rows that come in about their stored order, like
+        a stretch of a log or the table's own files, are therefore best written as they lie.
+        """
+        return rows.select(*self.schema.names, self.value.alias(self.column)).hint("rebalance", self.column)
+
     def append(self, rows: DataFrame, **inner: str) -> None:
         """Add rows without reading or rewriting any."""
         self.recover()
@@ -91,10 +99,9 @@ class PartitionedTable:
                 logger.info("The files replaced in %s are kept in %s", self.root.path, previous.path)
 
     def _write(self, rows: DataFrame, home: Location, inner: dict[str, str]) -> None:
-        """Gather each partition's rows into well-sized files. Rebalancing splits a busy partition over many tasks."""
-        arranged = rows.select(*self.schema.names, self.value.alias(self.column)).hint("rebalance", self.column)
-        labelled = arranged.withColumns({name: F.lit(value) for name, value in inner.items()})
-        labelled.write.mode("append").partitionBy(self.column, *inner).parquet(home.path)
+        folders = {self.column: self.value} | {name: F.lit(value) for name, value in inner.items()}
+        labelled = rows.select(*self.schema.names, *(value.alias(name) for name, value in folders.items()))
+        labelled.write.mode("append").partitionBy(*folders).parquet(home.path)
 
     def _unfinished_swaps(self) -> list[Location]:
         return [marker.parent for marker in self.staged.glob(f"*/{_READY}")]

@@ -59,7 +59,7 @@ class Store:
 
     Tables and saved progress live together in a numbered generation folder. A reset opens the next generation, so
     both are cleared in one step and a stop can never leave empty tables behind old progress. Earlier generations stay
-    on storage for its owner to dispose of.
+    on storage for its owner to dispose of, unless the store is a temporary one.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "analytics"):
@@ -92,8 +92,8 @@ class Store:
         return self.table(name).read(since).drop(*SPECS[name].version)
 
     def import_table(self, name: str, source: Tables) -> None:
-        """Take over a table's contents from elsewhere. Any message supersedes an imported row."""
-        self.table(name).load(source.read(name))
+        """Copy a table's contents from elsewhere, file by file. Any message supersedes an imported row."""
+        self.table(name).load(source.read(name), gather=False)
 
     def create(self, tables: Sequence[str] = CONSUMED_TABLES) -> None:
         """Create the namespace and its tables where absent, keeping any data.
@@ -122,8 +122,10 @@ class Store:
         for name in CONSUMED_TABLES:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.namespace}.{name}")
             self.spark.sql(f"DROP TABLE IF EXISTS {self.namespace}.{name}_versions")
+        previous = self._home
         self.generation = self._latest_generation() + 1
         self._home.make_folder()
+        scratch.discard(previous)
         self.create()
 
     @property

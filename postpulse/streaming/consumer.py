@@ -14,7 +14,7 @@ from postpulse.schemas import LOG_POSITION
 from postpulse.session import cached, run_together
 from postpulse.sources.logs import MessageSource
 from postpulse.sources.store import CONSUMED_TABLES, QUARANTINE, RECEIPTS, Store
-from postpulse.streaming.runner import LastBatch, compaction_due, start
+from postpulse.streaming.runner import BATCHES_PER_COMPACTION, LastBatch, compaction_due, start
 
 logger = logging.getLogger(__name__)
 
@@ -32,16 +32,19 @@ def store_batch(
     store: Store,
     messages: DataFrame,
     tables: Sequence[str] = CONSUMED_TABLES,
+    *,
     run: int | None = None,
+    gather: bool = False,
     on_stored: Callable[[str], None] | None = None,
 ) -> None:
     """Upsert one batch of messages into the tables, side by side, calling `on_stored` with each that is done.
 
     Raises if any write fails. Storing a batch again changes no table's rows, so a failure is repaired by repeating it.
+    Nothing is shuffled unless `gather` asks for few files, which pays for a short batch over many log partitions.
     """
 
     def write(decoded: DataFrame, table: str) -> None:
-        store.table(table).upsert(_table_rows(decoded, table, run))
+        store.table(table).upsert(_table_rows(decoded, table, run), gather)
         if on_stored:
             on_stored(table)
 
@@ -64,7 +67,8 @@ def consume(
     live: bool = False,
     reset: bool = False,
     run: int | None = None,
-    compact_every: int | None = None,
+    compact_every: int | None = BATCHES_PER_COMPACTION,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start the consumer, creating the store where absent and resuming where it stopped.
 
@@ -76,6 +80,7 @@ def consume(
         reset: Empty the whole store first and replay the log from the start.
         run: A number for this start. If given, every accepted message leaves a receipt for `delivery_report`.
         compact_every: Compact the tables every so many batches, since nothing else may write while this runs.
+        after_batch: Called whenever a batch has reached all the tables.
     """
     if not tables or not set(tables) <= set(CONSUMED_TABLES):
         raise ValueError(f"tables must be some of {CONSUMED_TABLES}, not {tables}")
@@ -93,7 +98,11 @@ def consume(
             run_together(store.spark, [store.table(table).compact for table in targets])
         # A batch that is replayed after a failure is written only to the tables that it had not reached.
         pending = [table for table in targets if not last_batch[table].was(batch_id)]
-        store_batch(store, messages, pending, run, on_stored=lambda table: last_batch[table].advance_to(batch_id))
+        store_batch(
+            store, messages, pending, run=run, gather=live, on_stored=lambda name: last_batch[name].advance_to(batch_id)
+        )
+        if after_batch:
+            after_batch()
 
     return start(log.subscribe().writeStream.foreachBatch(apply), progress, live)
 

@@ -16,9 +16,10 @@ class QuoteMatches(AppendingJob):
 
     Either may arrive first. The time bounds of the join let Spark forget a post once the watermark has passed them.
 
-    The quotes of one post are spread over state partitions by the period they fall in, and further over `lanes`.
-    Every tweet is held once per lane in its own period and the next, so raise `lanes` only if the quotes of one post
-    in one period are too many for a task. It must not change between restarts.
+    A tweet is held once, under its id and its period of length `within`, and a quote looks in its own period and the
+    one before. The quotes of a much quoted post thus move on to another state partition with every period. If even
+    one period's quotes are too many for a task, raise `lanes`, at the price of holding every tweet once per lane.
+    It must not change between restarts.
     """
 
     schema = record(
@@ -31,17 +32,15 @@ class QuoteMatches(AppendingJob):
     def rows(self, stream: DataFrame) -> DataFrame:
         tweets = stream.where(F.col("created").isNotNull()).withWatermark("created", interval(self.lateness))
         first_lane = slot("created", self.within) * self.lanes
+        own_lane = first_lane + F.pmod(F.hash("tweet_id"), F.lit(self.lanes))
         quotes = tweets.where(type_tests()[QUOTE] & (F.col("quoted_status_id") != F.col("tweet_id"))).select(
-            "tweet_id",
-            "quoted_status_id",
-            "created",
-            (first_lane + F.pmod(F.hash("tweet_id"), F.lit(self.lanes))).alias("lane"),
+            "tweet_id", "quoted_status_id", "created", F.explode(F.array(own_lane, own_lane - self.lanes)).alias("lane")
         )
         originals = tweets.select(
             F.col("tweet_id").alias("quoted_id"),
             F.col("user").alias("quoted_user"),
             F.col("created").alias("quoted_created"),
-            F.explode(F.sequence(first_lane, first_lane + (2 * self.lanes - 1))).alias("quoted_lane"),
+            F.explode(F.sequence(first_lane, first_lane + (self.lanes - 1))).alias("quoted_lane"),
         )
         return quotes.join(
             originals,

@@ -66,6 +66,6 @@ def as_if_huge(monkeypatch):
     """Make tiny inputs take the paths meant for hot keys and for sides too large to broadcast."""
     monkeypatch.setattr(shuffles, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(forests, "BROADCAST_NODES", 3)
-    monkeypatch.setattr(keyed, "BROADCAST_UPSERTS", 0)
-    monkeypatch.setattr(keywords, "SHORT_LIST_TERMS", 0)
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keywords, "SHORT_LIST_CHARACTERS", 0)
     monkeypatch.setattr(engagement, "BROADCAST_RANKING", 0)
