@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.functions.times import SECOND
 from postpulse.jobs import archive, dashboard, retention
+from postpulse.jobs.repair import fill_series_gaps
 from postpulse.operators.categories import tweet_types
 from postpulse.operators.feeds import REFRESH_PERIOD
 from postpulse.operators.wire import accepted_tweets
 from postpulse.plans.catalog import QUERIES
 from postpulse.schemas import STATUS, TRACK_TERM
 from postpulse.session import build_session
+from postpulse.sources import scratch
 from postpulse.sources.landing import read_lines, read_statuses
 from postpulse.sources.logs import FileLog, KafkaLog, MessageLog, MessageSource, RecordedLog
 from postpulse.sources.store import CONSUMED_TABLES, PerTweet, Store
@@ -160,6 +162,12 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return retention.daily_sizes(store)
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows that the category series lack for stored tweets. Stop the consumer first."""
+    store = _existing_store(spark, args)
+    fill_series_gaps(store, store.read("tweets"))
+
+
 def withdraw(spark: SparkSession, args: Namespace) -> None:
     """Remove the tweets that the feed's delete notices name. Stop the consumer first."""
     retention.apply_delete_notices(_existing_store(spark, args), read_lines(spark, args.feed))
@@ -170,6 +178,13 @@ def retire(spark: SparkSession, args: Namespace) -> None:
     retention.retire_tweets(_existing_store(spark, args), args.before)
 
 
+def queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries."""
+    width = max(map(len, QUERIES))
+    for name, function in QUERIES.items():
+        print(f"{name:{width}}  {function.__doc__}")
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query over a folder of tables."""
     result = QUERIES[args.name](spark, args.data)
@@ -199,8 +214,10 @@ def parser() -> argparse.ArgumentParser:
     add(backfill, "--statuses", "--output")
     add(republish, "--store", "--log")
     add(compact, "--store", "--tables")
+    add(repair, "--store")
     add(withdraw, "--store", "--feed")
     add(retire, "--store", "--before")
+    add(queries)
     add(query, "--data", "--save", names=list(QUERIES))
     return root
 
@@ -210,6 +227,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("postpulse").setLevel(logging.INFO)
-    result = args.run(spark or build_session(), args)
-    if result is not None:
-        result.show(truncate=60)
+    spark = spark or build_session()
+    with scratch.cleaned_up(spark):
+        result = args.run(spark, args)
+        if result is not None:
+            result.show(truncate=60)

@@ -68,16 +68,17 @@ def json_may_mention(json: Column, keywords: Iterable[str]) -> Column:
     return json.rlike("(?i)" + "|".join(runs)) | json.rlike(r"\\u00[3-7]")
 
 
-def content_tokens(text: Column | str) -> Column:
-    """The distinct lower-cased words and symbols of a text without its links and mentions; none for null.
-
-    Scripts written without spaces have no words to split off, so they also give overlapping runs of three characters.
-    """
-    plain = F.coalesce(text, F.lit(""))
+def content_words(text: Column | str) -> Column:
+    """The distinct lower-cased words and symbols of a text without its links and mentions; none for null."""
     # Each match passes over a whole run of words and spaces, which is far cheaper than a search at every character.
     kept = r"\G([a-z ]*+(?:[\p{L}\p{M}\p{N}_]++[a-z ]*+)*+)"
-    spaced = F.regexp_replace(F.lower(plain), kept + r"(?:://\S++|@\w++|&\w++;|(\p{So})|(?s:.))", "$1 $2 ")
-    words = F.array_except(F.split(spaced, " "), F.lit(["", "http", "https"]))
-    may_be_unspaced = F.octet_length(plain) - F.length(plain) >= 6
-    triples = F.regexp_extract_all(F.when(may_be_unspaced, plain).otherwise(""), F.lit(f"(?=({_UNSPACED}{{3}}))."), 1)
-    return F.array_union(words, triples)
+    between = r"(?:://\S++|@\w++|&\w++;|(\p{So})|(?s:.))"
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), kept + between, "$1 $2 ")
+    return F.array_except(F.split(spaced, " "), F.lit(["", "http", "https"]))
+
+
+def unspaced_triples(text: Column | str) -> Column:
+    """The overlapping runs of three characters in scripts without spaces, which stand in for their words."""
+    has_wide_characters = F.octet_length(text) - F.length(text) >= 6
+    triples = F.regexp_extract_all(text, F.lit(f"(?=({_UNSPACED}{{3}}))."), 1)
+    return F.when(has_wide_characters, triples).otherwise(F.array())

@@ -1,13 +1,18 @@
 """Weighted PageRank of the reply network."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.graphs.network import hubs
-from postpulse.operators.shuffles import lookup
-from postpulse.session import cached
+from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.sources import scratch
 
+# This many steps share one shuffle of the edges, and are all that a lost executor can cost.
+_STEPS_PER_SAVE = 5
+
 
 def _account_totals(edges: DataFrame) -> DataFrame:
     """`(node, sent, received)`: each account's outgoing and incoming weight."""
@@ -16,37 +21,61 @@ def _account_totals(edges: DataFrame) -> DataFrame:
     return edges.select(ends).groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
 
 
+def _routes(edges: DataFrame, accounts: DataFrame, prolific: HotKeys, damping: float) -> DataFrame:
+    """`(node, dst, share)`: the part of a score that goes along each edge. Receivers also get a loop without a share."""
+    sending = lookup(edges.withColumnRenamed("src", "node"), accounts, "node", prolific)
+    shares = sending.select("node", "dst", (damping * F.col("weight") / F.col("sent")).alias("share"))
+    loops = accounts.where(F.col("received") > 0).select("node", F.col("node").alias("dst"))
+    return shares.unionByName(loops, allowMissingColumns=True)
+
+
+def _walk(flows: DataFrame, routes: DataFrame, prolific: HotKeys, steps: Sequence[int]) -> DataFrame:
+    """Each node's `flow_<step>` for some consecutive steps, from that of the step before. The loops carry them along."""
+    for step in steps:
+        arriving = F.sum(F.col("share") * F.col(f"flow_{step - 1}")).alias(f"flow_{step}")
+        earlier = [f"flow_{done}" for done in steps if done < step]
+        carried = [F.sum(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in earlier]
+        flows = lookup(routes, flows, "node", prolific).groupBy(F.col("dst").alias("node")).agg(arriving, *carried)
+    return flows
+
+
+def _bases(totals: Sequence[float]) -> list[float]:
+    """What every account is given at each step so that the scores sum to 1, from the total flow after each step."""
+    bases: list[float] = []
+    for _ in totals:
+        still_flowing = sum(base * total for base, total in zip(reversed(bases), totals[1:]))
+        bases.append((1 - still_flowing) / (totals[0] or 1))
+    return bases
+
+
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """`(account_id, score, replies_received)` after exactly `steps` steps from equal scores. Scores sum to 1.
 
-    A score is a `base` that all accounts get, plus what the account `earned` along its incoming edges. Whatever was
-    not earned, because it was damped or its holder replies to no one, is shared out as the next base. The total that
-    this takes is measured while a step is saved, so a step is one join and one sum.
-
-    The edges are partitioned and sorted once, with prolific repliers salted, and a step moves only the scores.
+    At each step, whatever is damped or held by an account that replies to no one is shared out equally, as a base.
+    Waiting for that sum would end the query at every step. But scores are linear in the bases: if `flow_k` is what
+    reaches an account k steps after every account was given 1, its score is the sum of each `flow_k` times the base
+    of k steps ago. So the flows are walked with one join and one sum per step, and weighted at the end.
     """
     links = scratch.save(edges, "edges")
     accounts = scratch.save(_account_totals(links.rows), "accounts")
-    prolific, sender = hubs(links, "src"), ["node", "lane"]
-    shares = lookup(links.rows.withColumnRenamed("src", "node"), accounts.rows, "node", prolific).select(
-        "node", prolific.own_lane("node", "dst").alias("lane"), "dst", (F.col("weight") / F.col("sent")).alias("share")
-    )
-
-    def score(total_earned):
-        base = (1 - total_earned) / (accounts.size or 1)
-        return base + F.coalesce("earned", F.lit(0.0))
-
-    earnings, total, saved = accounts.rows.select("node", F.lit(0.0).alias("earned")), 0.0, None
-    with cached(shares.repartition(*sender).sortWithinPartitions(*sender)) as shares:
-        for _ in range(steps if links.size else 0):
-            step = (
-                shares.join(earnings.withColumn("lane", prolific.every_lane("node")), sender, "left")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(damping * F.col("share") * score(total)).alias("earned"))
-            )
-            saved = scratch.save(step, "scores", replaces=saved, total=F.sum("earned"))
-            earnings, total = saved.rows, saved.figures["total"]
-    links.discard()
-    return accounts.rows.join(earnings, "node", "left").select(
-        F.col("node").alias("account_id"), score(total).alias("score"), F.col("received").alias("replies_received")
-    )
+    prolific = hubs(links, "src")
+    routes = scratch.save(_routes(links.rows, accounts.rows, prolific, damping), "routes", replaces=links)
+
+    flows, totals = accounts.rows.withColumn("flow_0", F.lit(1.0)), [accounts.size]
+    stretches = [(range(1), flows)]
+    for first in range(1, steps + 1, _STEPS_PER_SAVE):
+        stretch = range(first, min(first + _STEPS_PER_SAVE, steps + 1))
+        sums = {f"flow_{step}": F.sum(f"flow_{step}") for step in stretch}
+        saved = scratch.save(_walk(flows, routes.rows, prolific, stretch), "flows", **sums)
+        flows = saved.rows.withColumn("received", F.lit(0))
+        totals += [saved.figures[name] or 0.0 for name in sums]
+        stretches.append((stretch, flows))
+    routes.discard()
+
+    bases = _bases(totals)
+    parts = [
+        rows.select("node", "received", sum(bases[steps - k] * F.zeroifnull(f"flow_{k}") for k in stretch).alias("part"))
+        for stretch, rows in stretches
+    ]
+    by_account = reduce(DataFrame.unionByName, parts).groupBy(F.col("node").alias("account_id"))
+    return by_account.agg(F.sum("part").alias("score"), F.sum("received").alias("replies_received"))

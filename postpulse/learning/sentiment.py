@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import content_tokens
+from postpulse.functions.text import content_words, unspaced_triples
+from postpulse.functions.times import utc_day
 from postpulse.learning.models import fit_token_classifier, split_by, training_rows, with_prediction
+from postpulse.operators.keywords import TermList
 from postpulse.operators.statuses import first_deliveries
 
 SENTIMENTS = ("negative", "neutral", "positive")
@@ -12,7 +14,8 @@ SENTIMENTS = ("negative", "neutral", "positive")
 
 def _with_tokens(posts: DataFrame) -> DataFrame:
     """Words and emoji, shared between languages so that a small language profits from the others, and the language."""
-    return posts.withColumn("tokens", F.array_append(content_tokens("text"), F.concat_ws(" ", F.lit("lang:"), "lang")))
+    tokens = F.array_union(content_words("text"), unspaced_triples("text"))
+    return posts.withColumn("tokens", F.array_append(tokens, F.concat_ws(" ", F.lit("lang:"), "lang")))
 
 
 def _verdicts(status_labels: DataFrame) -> DataFrame:
@@ -37,6 +40,18 @@ def label(statuses: DataFrame, model_path: str) -> DataFrame:
     return first_deliveries(with_prediction(_with_tokens(statuses), model_path), "predicted").drop("received_at")
 
 
+def daily_mood(statuses: DataFrame, track_terms: DataFrame, model_path: str) -> DataFrame:
+    """Per day and term: the statuses that mention it by predicted sentiment, and their `net` mood from -1 to 1."""
+    terms = TermList.of(track_terms)
+    posts = first_deliveries(with_prediction(_with_tokens(statuses), model_path), "predicted", clues=terms.clues("text"))
+    return (
+        terms.resolve(posts)
+        .groupBy(utc_day("received_at").alias("day"), "term_id", "term")
+        .agg(F.count("*").alias("posts"), *(F.count_if(F.col("predicted") == name).alias(name) for name in SENTIMENTS))
+        .withColumn("net", (F.col("positive") - F.col("negative")) / F.col("posts"))
+    )
+
+
 def classify_sentiment(statuses: DataFrame, status_labels: DataFrame, model_path: str) -> DataFrame:
     """Train, then give `(id, split, predicted)` for the whole archive."""
     train(statuses, status_labels, model_path)

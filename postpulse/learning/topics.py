@@ -1,10 +1,12 @@
 """The themes discussed in each language, with their leading words and daily volume."""
 
+import math
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import content_tokens
+from postpulse.functions.text import content_words
 from postpulse.functions.times import utc_day
 from postpulse.learning import word_matrices
 from postpulse.operators.ordered import top_per_group
@@ -17,10 +19,12 @@ cloudpickle.register_pickle_by_value(word_matrices)
 UNDETERMINED = "und"
 MIN_POSTS_PER_WORD = 5
 LEADING_WORDS = 8
+# A word describes a theme only if it is at least this much likelier there than overall.
+MIN_LIFT = 1.1
 
 
 def _themes(words: DataFrame, vocabulary_size: int, max_themes: int) -> DataFrame:
-    """`(language, word, topic, strength)` from the `(id, language, word)` rows of original posts."""
+    """`(language, word, evidence, topic, salience)` from the `(id, language, word)` rows of original posts."""
     counts = words.groupBy("language", "word").count().where(F.col("count") >= MIN_POSTS_PER_WORD)
     ranked = top_per_group(counts, ["language"], [F.desc("count"), F.asc("word")], vocabulary_size)
     vocabulary = scratch.save(ranked.select("language", "word", (F.col("rank") - 1).alias("number")), "vocabulary")
@@ -39,7 +43,7 @@ def _themes(words: DataFrame, vocabulary_size: int, max_themes: int) -> DataFram
         .groupBy("language")
         .applyInPandas(
             lambda pairs: word_matrices.word_themes(pairs, max_themes),
-            "language string, number int, topic int, strength double",
+            "language string, number int, evidence array<double>, topic int, salience double",
         )
         .join(vocabulary.rows, ["language", "number"])
     )
@@ -51,7 +55,7 @@ def discover_topics(statuses: DataFrame, max_themes: int = 12, vocabulary_size:
 
     Themes are groups of words that occur together in original posts. They are found for all languages at once, in a
     fixed number of passes: tasks add up word-by-word matrices, and only those are factorized. Every post, retweets
-    included, then counts for the theme its words weigh most for, or under a null topic if it has none of their words.
+    included, then counts for its likeliest theme, or under a null topic if it has none of its language's common words.
     `language` is the lower-cased code without its region, and 'und' where there is none.
     """
     code = F.nullif(F.lower(F.substring_index("lang", "-", 1)), F.lit(""))
@@ -59,22 +63,23 @@ def discover_topics(statuses: DataFrame, max_themes: int = 12, vocabulary_size:
         statuses,
         language=F.coalesce(code, F.lit(UNDETERMINED)),
         is_retweet=F.col("retweeted_status").isNotNull(),
-        tokens=content_tokens("text"),
+        tokens=content_words("text"),
     )
     posts = scratch.save(posts.withColumn("day", utc_day("received_at")).drop("received_at"), "post-words").rows
     words = posts.withColumn("word", F.explode_outer("tokens"))
     themes = _themes(words.where(~F.col("is_retweet") & F.col("word").isNotNull()), vocabulary_size, max_themes)
 
-    leading = top_per_group(themes, ["language", "topic"], [F.desc("strength"), F.asc("word")], LEADING_WORDS)
+    telling = themes.where((F.array_max("evidence") >= math.log(MIN_LIFT)) | (F.size("evidence") == 1))
+    leading = top_per_group(telling, ["language", "topic"], [F.desc("salience"), F.asc("word")], LEADING_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
     names = leading.groupBy("language", "topic").agg(F.array_join(in_order["word"], " ").alias("words"))
+    evidence = F.array(*(F.sum(F.get("evidence", index)) for index in range(max_themes)))
+    likeliest = F.array_position("evidence", F.array_max("evidence")).cast("int")
     return (
         words.join(themes, ["language", "word"], "left")
-        .groupBy("id", "language", "day", "topic")
-        .agg(F.sum("strength").alias("strength"))
         .groupBy("id", "language", "day")
-        .agg(F.max_by("topic", "strength").alias("topic"))
-        .groupBy("language", "topic", "day")
+        .agg(evidence.alias("evidence"))
+        .groupBy("language", likeliest.alias("topic"), "day")
         .agg(F.count("*").alias("posts"))
         .withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("language", "day")))
         .join(names, ["language", "topic"], "left")

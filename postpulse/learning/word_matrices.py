@@ -7,7 +7,9 @@ import pandas as pd
 
 # A task hands on its sums as soon as it holds those of this many languages.
 _LANGUAGES_HELD = 64
-_ROTATION_STEPS = 50
+_FITTING_STEPS = 100
+# How much of a word's overall frequency is added to its frequency in each theme, so that no word rules a theme out.
+_SMOOTHING = 0.05
 
 
 def cooccurrence_sums(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
@@ -35,35 +37,53 @@ def cooccurrence_sums(batches: Iterator[pd.DataFrame], words: int) -> Iterator[p
     yield from hand_on()
 
 
-def _varimax(loadings: np.ndarray) -> np.ndarray:
-    """Rotate factors so that each word loads on as few of them as possible (Kaiser, 1958)."""
-    rotated = loadings
-    for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd(loadings.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
-        rotated = loadings @ left @ right
-    return rotated * np.sign((rotated**3).sum(axis=0))
+def _first_guess(together: np.ndarray, max_themes: int) -> np.ndarray:
+    """A word-by-theme matrix to start fitting from, with as many themes as the pairs bear out.
+
+    In how much more often words meet than by chance, n themes show as n - 1 strong eigenvectors; noise and
+    two-word phrases reach as far below zero as above it. Along those vectors, the themes are the corners among the
+    words, each found as the word farthest from the span of the corners so far.
+    """
+    root = np.sqrt(together.sum(axis=1))
+    excess = together / np.outer(root, root) - np.outer(root, root)
+    np.fill_diagonal(excess, 0)
+    values, vectors = np.linalg.eigh(excess)
+    contrasts = min(max_themes - 1, int((values > max(values[-1] / 2, -values[0])).sum()))
+    places = np.column_stack([root, vectors[:, len(root) - contrasts :]])
+
+    corners, rest = [], places
+    for _ in range(contrasts + 1):
+        corners.append(np.linalg.norm(rest, axis=1).argmax())
+        rest = places - places @ np.linalg.pinv(places[corners]) @ places[corners]
+    closeness = np.clip(places @ np.linalg.pinv(places[corners]), 0, None)
+    return root[:, None] * (closeness + _SMOOTHING * root[:, None])
 
 
 def word_themes(pairs: pd.DataFrame, max_themes: int) -> pd.DataFrame:
-    """From one language's summed pairs, give `(language, number, topic, strength)` for each word of a theme.
+    """Fit a biterm topic model (Yan, Guo, Lan and Cheng, 2013) to one language's summed pairs. Nothing is random.
 
-    Themes are the leading eigenvectors of how much more often words meet than their frequencies explain, as far as
-    they are at least half as strong as the first. A word joins the theme it loads on most, if it stands out there.
+    Gives per word `number` its `evidence`, the logarithm of how much likelier it is in each theme than overall, the
+    `topic` for which that is greatest, and its `salience` there. Topics are numbered from 1, the largest first.
     """
     numbers, ends = np.unique(pairs[["a", "b"]].to_numpy(), return_inverse=True)
     together = np.zeros((len(numbers), len(numbers)))
     together[tuple(ends.reshape(-1, 2).T)] = pairs["weight"]
-    together += together.T
-    frequency = together.sum(axis=1)
-    chance = np.outer(frequency, frequency)
-    excess = (together - chance / frequency.sum()) / np.sqrt(chance)
-    np.fill_diagonal(excess, 0)
+    together = (together + together.T) / (2 * together.sum())
 
-    values, vectors = np.linalg.eigh(excess)
-    count = int(np.clip((values >= values[-1] / 2).sum(), 1, max_themes))
-    loadings = _varimax(vectors[:, -count:])
-    themes = pd.DataFrame({"number": numbers, "factor": loadings.argmax(axis=1), "strength": loadings.max(axis=1)})
-    themes = themes[themes["strength"] > 1.5 / np.sqrt(len(numbers))]
-    commonest_word = themes.groupby("factor")["number"].transform("min")
-    themes = themes.assign(language=pairs["language"].iloc[0], topic=commonest_word.rank(method="dense").astype(int))
-    return themes[["language", "number", "topic", "strength"]]
+    joint = _first_guess(together, max_themes)
+    for _ in range(_FITTING_STEPS):
+        joint = joint + np.finfo(np.float32).tiny
+        within_theme = joint / joint.sum(axis=0)
+        joint = joint * (together / (joint @ within_theme.T) @ within_theme)
+
+    within_theme = within_theme[:, np.argsort(-joint.sum(axis=0), kind="stable")]
+    evidence = np.log(within_theme / together.sum(axis=1)[:, None] * (1 - _SMOOTHING) + _SMOOTHING)
+    return pd.DataFrame(
+        {
+            "language": pairs["language"].iloc[0],
+            "number": numbers,
+            "evidence": list(evidence),
+            "topic": evidence.argmax(axis=1) + 1,
+            "salience": (within_theme * evidence).max(axis=1) if evidence.shape[1] > 1 else within_theme[:, 0],
+        }
+    )

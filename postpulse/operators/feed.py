@@ -16,7 +16,8 @@ _LINE = with_fields(STATUS, **dict.fromkeys(_TIMES, STRING), delete=_DELETE, lim
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `kind` (blank, status, notice or bad) and its typed `status`, which is null for other kinds.
 
-    A status is a JSON object with an integer id and an ISO received_at. A notice has a delete or limit object.
+    A status is a JSON object with an integer id and an ISO received_at. A notice has a delete or limit object, and
+    both are added as `notice`.
     """
     parsed = F.col("parsed")
     fields = [(parse_iso(parsed[name]) if name in _TIMES else parsed[name]).alias(name) for name in STATUS.names]
@@ -30,7 +31,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         with_json_object(lines, "parsed", F.col("line"), _LINE)
         .withColumn("status", F.explode(F.array(F.struct(*fields))))
         .withColumn("kind", kind)
-        .select(*lines.columns, "kind", F.when(F.col("kind") == "status", F.col("status")).alias("status"))
+        .select(
+            *lines.columns,
+            "kind",
+            F.when(F.col("kind") == "status", F.col("status")).alias("status"),
+            F.when(F.col("kind") == "notice", F.struct("parsed.delete", "parsed.limit")).alias("notice"),
+        )
     )
 
 
@@ -58,6 +64,25 @@ def line_report(classified: DataFrame) -> DataFrame:
     )
 
 
+def landing_health(lines: DataFrame) -> DataFrame:
+    """Per landed file: its lines by kind, the period that its statuses cover, and how hard the feed was throttled.
+
+    A limit notice says that the service withheld matching posts, so counts for that file's period are too low.
+    """
+    kind = F.col("kind")
+    files = classify_lines(lines).groupBy("file_name")
+    return files.agg(
+        F.count("*").alias("lines"),
+        F.count_if(kind == "status").alias("statuses"),
+        F.count_if(kind == "bad").alias("bad_lines"),
+        F.count("notice.delete").alias("delete_notices"),
+        F.count("notice.limit").alias("limit_notices"),
+        F.max("notice.limit.track").alias("most_withheld"),
+        F.min("status.received_at").alias("first_at"),
+        F.max("status.received_at").alias("last_at"),
+    )
+
+
 def withdrawn_ids(lines: DataFrame) -> DataFrame:
     """The `tweet_id` of each of the feed's delete notices."""
     line = F.col("line")

@@ -1,5 +1,7 @@
 """Strict parsing of a text column that should hold exactly one JSON object."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -8,6 +10,9 @@ from postpulse.schemas import BOOLEAN, record
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The name of the envelope's last field. It cannot be guessed, so no text can close the envelope itself.
+_SEAL = f"s{secrets.token_hex(6)}"
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType | MapType) -> DataFrame:
     """Add column `name` holding the parsed object, or null unless `text` is one complete JSON object.
@@ -19,10 +24,10 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     The envelope passes through a generator, which keeps later filters from being pushed below it and parsing again.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        record(values=ArrayType(schema), closed=BOOLEAN),
+        F.concat(F.lit('{"values":['), text, F.lit(f'],"{_SEAL}":true}}')),
+        record(values=ArrayType(schema), **{_SEAL: BOOLEAN}),
         STANDARD_JSON,
     )
-    values, closed = F.col(name)["values"], F.col(name)["closed"]
+    values, sealed = F.col(name)["values"], F.col(name)[_SEAL]
     parsed = rows.withColumn(name, F.explode(F.array(envelope)))
-    return parsed.withColumn(name, F.when(closed & (F.size(values) == 1), F.get(values, 0)))
+    return parsed.withColumn(name, F.when(sealed & (F.size(values) == 1), F.get(values, 0)))

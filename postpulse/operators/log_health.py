@@ -103,6 +103,23 @@ def lateness_profile(
     )
 
 
+def missed_by_refresh(messages: DataFrame, period: timedelta = MINUTE) -> DataFrame:
+    """Per hour of created: the tweets, how many no live chart point ever counted, and the longest way into the log.
+
+    A refresh at the end of each `period` looks back only as far, so a tweet whose first message is appended in a later
+    period than its own is stored but never charted.
+    """
+    first = F.min(F.struct("appended_at", "created"))
+    tweets = accepted_tweets(messages).groupBy("tweet_id").agg(first.alias("first")).select("first.*")
+    missed = F.count_if(slot("appended_at", period) > slot("created", period))
+    return tweets.groupBy(floor_time("created", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("tweets"),
+        missed.alias("missed"),
+        (missed / F.count("*")).alias("missed_share"),
+        (F.max(micros_between("created", "appended_at")) / micros(SECOND)).alias("longest_delay"),
+    )
+
+
 def silences(times: DataFrame, column: str, longer_than: timedelta) -> DataFrame:
     """`(silent_from, silent_until)` for each two consecutive times in `column` more than `longer_than` apart.
 

@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import log_health, sketches
+from postpulse.operators import feed, log_health, sketches
 from postpulse.sources.dataset import load
 
 
+def landing_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed file's statuses, broken lines and notices, to spot a damaged or throttled hour."""
+    return feed.landing_health(load(spark, folder, "feed_lines"))
+
+
+def missed_by_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the tweets that reached the log too late for the minute refresh that should have shown them."""
+    return log_health.missed_by_refresh(load(spark, folder, "topic_messages"))
+
+
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The ranges of log offsets that were lost."""
     return log_health.offset_gaps(load(spark, folder, "topic_messages"))

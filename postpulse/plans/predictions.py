@@ -26,6 +26,13 @@ def classify_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.classify_sentiment(load(spark, folder, "statuses"), labels, _model_path(spark))
 
 
+def keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """How negative or positive the posts about each tracked term were on each day."""
+    statuses, model_path = load(spark, folder, "statuses"), _model_path(spark)
+    sentiment.train(statuses, load(spark, folder, "status_labels"), model_path)
+    return sentiment.daily_mood(statuses, load(spark, folder, "track_terms"), model_path)
+
+
 def detect_automated_authors(spark: SparkSession, folder: str) -> DataFrame:
     """A score for every account of how likely it is to be automated."""
     labels = load(spark, folder, "author_labels")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.jobs import retention
+from postpulse.jobs.repair import fill_series_gaps
 from postpulse.operators.categories import SERIES, audit_series
 from postpulse.schemas import TWEET
 from postpulse.session import run_together
@@ -86,6 +87,14 @@ def audit_category_tables(spark: SparkSession, folder: str) -> DataFrame:
     return audit_series(load(spark, folder, "tweets"), stored)
 
 
+def repair_category_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the rows that the category series lack for stored tweets, and sum up the mended series per day."""
+    names = [series.table for series in SERIES]
+    store = _store_holding(spark, folder, names)
+    fill_series_gaps(store, load(spark, folder, "tweets"))
+    return retention.daily_sizes(store, names)
+
+
 def apply_delete_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The tweet table after the posts withdrawn by the feed's delete notices are removed from its files."""
     store = _store_holding(spark, folder, ["tweets"])

@@ -83,17 +83,22 @@ class Store:
     def table(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, (self._home / name).path, SPECS[name])
 
-    def progress(self, writer: str) -> str:
+    def progress(self, writer: str) -> Location:
         """Where a writer of this store saves how far it has read."""
-        return (self._home / "progress" / writer).path
+        return self._home / "progress" / writer
 
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         """A table's current rows, or with `since` those created at or after that time."""
         return self.table(name).read(since).drop(*SPECS[name].version)
 
     def import_table(self, name: str, source: Tables) -> None:
-        """Copy a table's contents from elsewhere, file by file. Any message supersedes an imported row."""
-        self.table(name).load(source.read(name), gather=False)
+        """Fill an empty table from elsewhere, file by file. Any message supersedes an imported row.
+
+        Tweet ids must be unique. The rows of a series go in as upserts, so one that the source repeats counts once.
+        """
+        table = self.table(name)
+        write = table.load if table.spec.version else table.upsert
+        write(source.read(name), gather=False)
 
     def create(self, tables: Sequence[str] = CONSUMED_TABLES) -> None:
         """Create the namespace and its tables where absent, keeping any data.

@@ -10,6 +10,7 @@ from postpulse.functions.text import json_may_mention
 from postpulse.operators.feed import parse_statuses
 from postpulse.operators.statuses import flatten_statuses, track_keywords
 from postpulse.operators.wire import encode_tweets
+from postpulse.sources.files import Location
 from postpulse.sources.logs import MessageLog
 from postpulse.streaming.runner import start
 
@@ -24,7 +25,7 @@ def collect_statuses(
     Nothing is shuffled. A batch whose write fails is not recorded in `progress`, so a restart publishes it again.
     """
     messages = encode_tweets(flatten_statuses(track_keywords(source, keywords)))
-    return start(target.publisher(messages), progress, live)
+    return start(target.publisher(messages), Location(source.sparkSession, progress), live)
 
 
 def collect_feed(

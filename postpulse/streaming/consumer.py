@@ -91,7 +91,7 @@ def consume(
 
     progress = store.progress("-".join(sorted(tables)))
     targets = tables if run is None else [*tables, RECEIPTS]
-    last_batch = {table: LastBatch(store.spark, progress, table) for table in targets}
+    last_batch = {table: LastBatch(progress, table) for table in targets}
 
     def apply(messages: DataFrame, batch_id: int) -> None:
         if compaction_due(batch_id, compact_every):

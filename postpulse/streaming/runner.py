@@ -30,11 +30,19 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk and without Hadoop's native library, the default manager starts several processes for every file.
+_LOCAL_PROGRESS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
-def start(writer: DataStreamWriter, progress: str, live: bool) -> StreamingQuery:
+def start(writer: DataStreamWriter, progress: Location, live: bool) -> StreamingQuery:
     """Start a stream that saves its progress: live in 10-second batches, or once over all that is there."""
     trigger = {"processingTime": interval(LIVE_BATCH)} if live else {"availableNow": True}
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    with unless_set(progress.spark, _LOCAL_PROGRESS if progress.qualified().startswith("file:") else {}):
+        return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
 
 
 def compaction_due(batch_id: int, every: int | None) -> bool:
@@ -45,8 +53,8 @@ def compaction_due(batch_id: int, every: int | None) -> bool:
 class LastBatch:
     """The last batch of a stream that reached a table, noted as the name of a file among the stream's progress."""
 
-    def __init__(self, spark: SparkSession, progress: str, table: str):
-        self.folder = Location(spark, progress) / "stored" / table
+    def __init__(self, progress: Location, table: str):
+        self.folder = progress / "stored" / table
 
     def was(self, batch_id: int) -> bool:
         return (self.folder / str(batch_id)).exists()
@@ -85,7 +93,7 @@ class StreamJob(ABC):
             # State partitions are never coalesced, and the default of 200 would swamp a single machine.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with unless_set(self.spark, settings):
-            return start(self.writer(stream), (self.folder / "progress").path, live)
+            return start(self.writer(stream), self.folder / "progress", live)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that is there, stop, and return the result."""

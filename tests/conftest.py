@@ -5,7 +5,7 @@ import pytest
 
 from postpulse.graphs import forests
 from postpulse.operators import engagement, keywords, shuffles
-from postpulse.session import build_session
+from postpulse.session import build_session, unless_set
 from postpulse.sources import keyed
 from tests import awkward
 from tests.support import write_dataset
@@ -62,10 +62,19 @@ def no_data(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch):
+def as_if_huge(spark, monkeypatch):
     """Make tiny inputs take the paths meant for hot keys and for sides too large to broadcast."""
     monkeypatch.setattr(shuffles, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(forests, "BROADCAST_NODES", 3)
     monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
     monkeypatch.setattr(keywords, "SHORT_LIST_CHARACTERS", 0)
     monkeypatch.setattr(engagement, "BROADCAST_RANKING", 0)
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    """Run a test once on each of the two sets of paths."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

@@ -3,7 +3,9 @@
 import json
 import os
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -67,6 +69,11 @@ def feed_line(row):
     return json.dumps(row, default=lambda time: f"{time:%Y-%m-%dT%H:%M:%S.%fZ}")
 
 
+def first_of_each_id(statuses):
+    latest_first = sorted(statuses, key=lambda row: row["received_at"], reverse=True)
+    return list({row["id"]: row for row in latest_first}.values())
+
+
 def numbered(lines):
     return [{"line_id": number, "file_name": "feed.jsonl", "line": line} for number, line in enumerate(lines)]
 
@@ -139,5 +146,26 @@ def assert_same(result, expected):
         assert row == tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in other)
 
 
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stop_at_call(owner, method, number, after_it=False):
+    """Let the call of a method with the given number, from 0, raise `Stopped`: instead of running, or after it."""
+    original, calls = getattr(owner, method), count()
+
+    def stopping(*args, **options):
+        if next(calls) != number:
+            return original(*args, **options)
+        if after_it:
+            original(*args, **options)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, stopping)
+        yield
+
+
 def data_files(folder):
     return sorted(Path(folder.removeprefix("file:")).rglob("*.parquet"))
