@@ -5,7 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +44,7 @@ LOG_JOBS = {
 
 OPTIONS = {
     "--feed": {"required": True, "help": "folder of landed JSON-lines files"},
-    "--log": {"required": True, "help": "a folder, kafka://host:port/topic, or recorded:PATH for a captured log"},
+    "--log": {"required": True, "help": "a folder, kafka://host:port/topic?option=value, or recorded:PATH"},
     "--store": {"required": True, "help": "folder of the store"},
     "--namespace": {"default": "analytics", "help": "catalog namespace of the store (default: %(default)s)"},
     "--progress": {"required": True, "help": "folder in which the job saves how far it has read"},
@@ -73,7 +73,7 @@ def target_log(spark: SparkSession, address: str, files_per_batch: int | None =
     if parts.scheme == "recorded":
         raise SystemExit("a recorded log can only be read")
     if parts.scheme == "kafka":
-        return KafkaLog(spark, parts.netloc, parts.path.strip("/") or KafkaLog.topic)
+        return KafkaLog(spark, parts.netloc, parts.path.strip("/") or KafkaLog.topic, dict(parse_qsl(parts.query)))
     return FileLog(spark, address, files_per_batch)
 
 

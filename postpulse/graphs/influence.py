@@ -22,7 +22,7 @@ def _account_totals(edges: DataFrame) -> DataFrame:
 
 
 def _routes(edges: DataFrame, accounts: DataFrame, prolific: HotKeys, damping: float) -> DataFrame:
-    """`(node, dst, share)`: the part of a score that goes along each edge. Receivers also get a loop without a share."""
+    """`(node, dst, share)`: the part of a score that goes along each edge, and for receivers a loop without one."""
     sending = lookup(edges.withColumnRenamed("src", "node"), accounts, "node", prolific)
     shares = sending.select("node", "dst", (damping * F.col("weight") / F.col("sent")).alias("share"))
     loops = accounts.where(F.col("received") > 0).select("node", F.col("node").alias("dst"))
@@ -30,7 +30,7 @@ def _routes(edges: DataFrame, accounts: DataFrame, prolific: HotKeys, damping: f
 
 
 def _walk(flows: DataFrame, routes: DataFrame, prolific: HotKeys, steps: Sequence[int]) -> DataFrame:
-    """Each node's `flow_<step>` for some consecutive steps, from that of the step before. The loops carry them along."""
+    """Each node's `flow_<step>` for consecutive steps, from that of the step before. The loops carry them along."""
     for step in steps:
         arriving = F.sum(F.col("share") * F.col(f"flow_{step - 1}")).alias(f"flow_{step}")
         earlier = [f"flow_{done}" for done in steps if done < step]
@@ -73,9 +73,9 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     routes.discard()
 
     bases = _bases(totals)
-    parts = [
-        rows.select("node", "received", sum(bases[steps - k] * F.zeroifnull(f"flow_{k}") for k in stretch).alias("part"))
-        for stretch, rows in stretches
-    ]
+    parts = []
+    for stretch, rows in stretches:
+        weighted = sum(bases[steps - step] * F.zeroifnull(f"flow_{step}") for step in stretch)
+        parts.append(rows.select("node", "received", weighted.alias("part")))
     by_account = reduce(DataFrame.unionByName, parts).groupBy(F.col("node").alias("account_id"))
     return by_account.agg(F.sum("part").alias("score"), F.sum("received").alias("replies_received"))

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from postpulse.functions.labels import status_kinds
 from postpulse.functions.text import has_link, platform
 from postpulse.functions.times import SECOND, micros, micros_between
-from postpulse.learning.models import as_features, clock_angle, fit_scorer, log_scale, split_by, training_rows, with_score
+from postpulse.learning.models import (
+    as_features,
+    clock_angle,
+    fit_scorer,
+    log_scale,
+    split_by,
+    training_rows,
+    with_score,
+)
 from postpulse.operators.authors import authored_posts
 from postpulse.operators.shuffles import overall, shared
 from postpulse.sources import scratch

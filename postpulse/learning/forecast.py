@@ -41,7 +41,7 @@ def forecast_hourly_volume(types: DataFrame, day: date, history_days: int = 28)
         (start + F.pmod(F.col("clock") + F.col("offset"), F.lit(24))).alias("hour"),
         (F.col("weight") * F.col("typical")).alias("part"),
     )
-    every_hour = past.select("type").distinct().withColumn("hour", F.explode(F.sequence(F.lit(start), F.lit(start + 23))))
+    every_hour = past.select("type").distinct().withColumn("hour", F.explode(F.lit(list(range(start, start + 24)))))
     return (
         parts.unionByName(every_hour.withColumn("part", F.lit(0.0)))
         .unionByName(counts.where(hour >= start), allowMissingColumns=True)

@@ -75,7 +75,8 @@ def fit_token_classifier(
     prior = one_row.select(F.array().cast("array<string>"), F.explode(names), F.lit(1.0))
     rows = examples.select("tokens", label, "weight").union(prior).where(F.col(label).isin(*classes))
     numbered = rows.withColumn("label", (F.array_position(names, F.col(label)) - 1).cast("double"))
-    NaiveBayes(featuresCol="vector", weightCol="weight", **options).fit(_hashed(numbered, buckets)).save(f"{path}/model")
+    model = NaiveBayes(featuresCol="vector", weightCol="weight", **options).fit(_hashed(numbered, buckets))
+    model.save(f"{path}/model")
     one_row.select(names.alias("classes")).write.parquet(f"{path}/classes")
 
 

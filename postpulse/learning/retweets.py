@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.labels import status_kinds
 from postpulse.functions.text import has_link
-from postpulse.learning.models import as_features, clock_angle, fit_scorer, log_scale, split_by, training_rows, with_score
+from postpulse.learning.models import (
+    as_features,
+    clock_angle,
+    fit_scorer,
+    log_scale,
+    split_by,
+    training_rows,
+    with_score,
+)
 from postpulse.operators.statuses import first_deliveries
 from postpulse.sources import scratch
 

@@ -48,6 +48,6 @@ def segment_authors(statuses: DataFrame, centres_path: str, segments: int = 4) -
     points = authored_posts(statuses, **status_kinds()).groupBy("author_id").agg(*shares)
     authors = scratch.save(points, "author-shares").rows
     segmented = authors.withColumn("segment", _nearest(_centres(authors, segments)))
-    centres = segmented.groupBy("segment").agg(*(F.avg(name).alias(name) for name in SHARES), F.count("*").alias("size"))
-    centres.write.parquet(centres_path)
+    centre = [F.avg(name).alias(name) for name in SHARES]
+    segmented.groupBy("segment").agg(*centre, F.count("*").alias("size")).write.parquet(centres_path)
     return segmented

@@ -59,13 +59,11 @@ def discover_topics(statuses: DataFrame, max_themes: int = 12, vocabulary_size:
     `language` is the lower-cased code without its region, and 'und' where there is none.
     """
     code = F.nullif(F.lower(F.substring_index("lang", "-", 1)), F.lit(""))
-    posts = first_deliveries(
-        statuses,
-        language=F.coalesce(code, F.lit(UNDETERMINED)),
-        is_retweet=F.col("retweeted_status").isNotNull(),
-        tokens=content_words("text"),
+    language, is_retweet = F.coalesce(code, F.lit(UNDETERMINED)), F.col("retweeted_status").isNotNull()
+    posts = first_deliveries(statuses, "text", language=language, is_retweet=is_retweet).withColumns(
+        {"day": utc_day("received_at"), "tokens": content_words("text")}
     )
-    posts = scratch.save(posts.withColumn("day", utc_day("received_at")).drop("received_at"), "post-words").rows
+    posts = scratch.save(posts.drop("received_at", "text"), "post-words").rows
     words = posts.withColumn("word", F.explode_outer("tokens"))
     themes = _themes(words.where(~F.col("is_retweet") & F.col("word").isNotNull()), vocabulary_size, max_themes)
 

@@ -20,12 +20,13 @@ def _count_every_period(rows: DataFrame, period: Column, category: str, before_f
     """
     counts = shared(rows.groupBy(period.alias("period"), category).count(), "period")
     in_time = Window.orderBy("period")
+    all_time = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     periods = (
         counts.groupBy("period")
         .agg(F.sum("count").alias("total"))
         .withColumn("number", F.row_number().over(in_time))
         .withColumn("total_to_date", F.sum("total").over(in_time))
-        .withColumn("last", F.count("*").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("last", F.count("*").over(all_time))
     )
     history, seen_in = Window.partitionBy(category).orderBy("seen_in"), F.col("seen_in")
     first = F.when(F.lit(before_first_seen) & F.lag(seen_in).over(history).isNull(), 1).otherwise(seen_in)

@@ -96,11 +96,8 @@ def retweet_cascades(statuses: DataFrame) -> DataFrame:
     ranked = with_rank_range(arrivals, ["original_id"], "half_at", slot("half_at", MINUTE))
     halfway = ranked.where(_holds_rank(floor_div(F.col("total") + 1, 2))).select("original_id", "half_at")
     originals = posts.select(F.col("id").alias("original_id"), F.col("author_id").alias("original_author_id"))
-    return (
-        reach.join(halfway, "original_id")
-        .join(originals, "original_id", "left")
-        .select("original_id", "original_author_id", "retweets", "authors", "audience", "first_at", "half_at", "last_at")
-    )
+    cascades = reach.join(halfway, "original_id").join(originals, "original_id", "left")
+    return cascades.select(*originals.columns, "retweets", "authors", "audience", "first_at", "half_at", "last_at")
 
 
 def _waits(statuses: DataFrame) -> DataFrame:

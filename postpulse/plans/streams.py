@@ -17,13 +17,13 @@ from postpulse.streaming.tweet_timeline import TweetTimeline
 def stream_watermarked_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per exact time and type, for the groups that the 10-second watermark has closed."""
     job = InstantTypeCounts(spark, scratch.new_folder(spark, "type-counts"))
-    return job.catch_up(tweet_types(accepted_tweets(Dataset(spark, folder).stream("topic_messages"))))
+    return job.catch_up(tweet_types(accepted_tweets(Dataset(spark, folder).replay("topic_messages"))))
 
 
 def stream_type_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per minute and type, for the minutes that the 10-second watermark has closed."""
     job = TypeTimeline(spark, scratch.new_folder(spark, "type-timeline"))
-    return job.catch_up(Dataset(spark, folder).stream("tweet_types"))
+    return job.catch_up(Dataset(spark, folder).replay("tweet_types"))
 
 
 def stream_tweet_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_author_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_quote_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each quote beside the post it quotes, where that was collected within the hour before."""
     job = QuoteMatches(spark, scratch.new_folder(spark, "quote-matches"))
-    return job.catch_up(Dataset(spark, folder).stream("tweets"))
+    return job.catch_up(Dataset(spark, folder).replay("tweets"))
 
 
 def stream_viral_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULTS = {
+# Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
+TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+DEFAULTS = TIME_STATISTICS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line of every column costs several JVM calls each, in every batch of a stream.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,17 +24,21 @@ TABLES = {
     "author_labels": schemas.AUTHOR_LABEL,
 }
 
+# A backlog is worked off in batches of this much per core, so that a batch can be cached and progress is saved often.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+# As a number of files per batch: all that have landed.
+ALL_FILES = 2**31 - 1
+
 
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, kind: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a growing folder, or a single file.
-
-    Without `files_per_batch`, whatever has landed forms one batch, so no row of a replay falls behind a watermark.
-    """
+    """Stream a growing folder, or a single file, in batches of `files_per_batch` or else of a bounded size."""
     reader = spark.readStream.format(kind).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     location = Location(spark, path)
     if location.is_file():
         reader = reader.option("basePath", location.parent.path)
@@ -62,6 +66,10 @@ class Dataset:
         """A table's rows as a stream."""
         return stream_files(self.spark, self.path(name), TABLES[name], files_per_batch=files_per_batch)
 
+    def replay(self, name: str) -> DataFrame:
+        """A table's rows as a stream of one batch, so that none falls behind a watermark whatever their order."""
+        return self.stream(name, ALL_FILES)
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a dataset."""

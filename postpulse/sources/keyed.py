@@ -106,10 +106,10 @@ class KeyedTable:
     def folders(self, first_day: date | None = None) -> Folders:
         """Where the table's rows lie, in all days or in those from `first_day` on."""
         found = Folders({}, {})
-        for day, home in self.files.partitions().items():
+        for folder in self.files.subfolders("revision"):
+            day = folder.parent.value
             if first_day is None or _within(day, first_day, date.max):
-                for folder in home.glob("revision=*"):
-                    (found.upserted if folder.value == _OPEN else found.compacted)[day] = folder
+                (found.upserted if folder.value == _OPEN else found.compacted)[day] = folder
         return found
 
     def versions(self, days: Iterable[date | str] | None = None) -> DataFrame:
@@ -119,6 +119,13 @@ class KeyedTable:
         wanted = set(map(str, days))
         return self.files.scan(folder for day, folder in self.files.partitions().items() if day in wanted)
 
+    def versions_between(self, first: datetime, last: datetime | None = None) -> DataFrame:
+        """Every stored row whose time is from `first` to `last`, or on from `first`. Other days are not listed."""
+        time = F.col(self.spec.time)
+        days = self.days_between(as_utc(first).date(), as_utc(last).date() if last else date.max)
+        from_first = self.versions(days).where(time >= instant(first))
+        return from_first.where(time <= instant(last)) if last else from_first
+
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The current row of each key among some versions."""
         current = latest_rows(versions, self.spec.key, self.spec.version)

@@ -15,6 +15,9 @@ from postpulse.schemas import MESSAGE, STRING, TIMESTAMP, record
 from postpulse.sources.dataset import stream_files
 from postpulse.sources.files import Location
 
+# A backlog in Kafka is worked off in batches of this many messages per core.
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
 _PUBLISHED = record(key=STRING, value=STRING, timestamp=TIMESTAMP)
 
 
@@ -113,13 +116,15 @@ class KafkaLog:
 
     @property
     def read_options(self) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             # Cuts the offsets into even ranges, so that a partition with most of the traffic is read by many tasks.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * BATCH_MESSAGES_PER_CORE),
             **self.options,
         }
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postpulse.session import TIME_STATISTICS, unless_set
 from postpulse.sources import scratch
 from postpulse.sources.files import Location
 
@@ -43,6 +44,12 @@ class PartitionedTable:
         homes = [self.root, *self._unfinished_swaps()]
         return {folder.value: folder for home in homes for folder in home.glob(f"{self.column}=*")}
 
+    def subfolders(self, name: str) -> list[Location]:
+        """The folders `<name>=*` inside all current partitions."""
+        current = set(self.partitions().values())
+        homes = {folder.parent for folder in current}
+        return [inner for home in homes for inner in home.glob(f"{self.column}=*/{name}=*") if inner.parent in current]
+
     def scan(self, folders: Iterable[Location] | None = None) -> DataFrame:
         """The rows in some of the table's folders, by default in all."""
         paths = [folder.pattern for folder in (self.partitions().values() if folders is None else folders)]
@@ -101,7 +108,8 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, home: Location, inner: dict[str, str]) -> None:
         folders = {self.column: self.value} | {name: F.lit(value) for name, value in inner.items()}
         labelled = rows.select(*self.schema.names, *(value.alias(name) for name, value in folders.items()))
-        labelled.write.mode("append").partitionBy(*folders).parquet(home.path)
+        with unless_set(rows.sparkSession, TIME_STATISTICS):
+            labelled.write.mode("append").partitionBy(*folders).parquet(home.path)
 
     def _unfinished_swaps(self) -> list[Location]:
         return [marker.parent for marker in self.staged.glob(f"*/{_READY}")]

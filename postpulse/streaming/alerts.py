@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import HOUR, micros, shift, slot, utc_day
+from postpulse.functions.times import HOUR, micros, slot
 from postpulse.operators.ordered import with_trailing_sums
 from postpulse.schemas import BIGINT, TIMESTAMP, record
 from postpulse.sources.keyed import KeyedTable, TableSpec
-from postpulse.streaming.runner import RevisingJob, compaction_due
+from postpulse.streaming.runner import RevisingJob, compaction_due, time_span
 
 _RETWEET = record(original_id=BIGINT, id=BIGINT, posted_at=TIMESTAMP)
 _ALERT = record(original_id=BIGINT, alert_at=TIMESTAMP, pace=BIGINT)
@@ -49,16 +49,14 @@ class ViralAlerts(RevisingJob):
         if compaction_due(batch_id, self.compact_every):
             self.retweets.compact()
             self.alerts.compact()
-        first_day, last_day = events.select(
-            utc_day(shift(F.min("posted_at"), -self.period)), utc_day(shift(F.max("posted_at"), self.period))
-        ).first()
-        if first_day is None:
+        span = time_span(events, "posted_at")
+        if not span:
             return
         self.retweets.upsert(events)
         period = slot("posted_at", self.period)
         touched = events.select("original_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        stored = self.retweets.versions(self.retweets.days_between(first_day, last_day)).withColumn("period", period)
-        nearby = stored.join(touched.distinct(), touched.columns, "left_semi")
+        stored = self.retweets.versions_between(span[0] - self.period, span[1] + self.period)
+        nearby = stored.withColumn("period", period).join(touched.distinct(), touched.columns, "left_semi")
         self.alerts.upsert(first_alerts(nearby, self.period, self.min_pace))
 
     def read(self) -> DataFrame:

@@ -1,18 +1,17 @@
 """What the streaming jobs share: how they are started, and how they keep a result current."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from postpulse.functions.times import interval
+from postpulse.functions.times import EPOCH, interval
 from postpulse.schemas import BIGINT, with_fields
-from postpulse.session import cached, is_single_machine, unless_set
+from postpulse.session import TIME_STATISTICS, cached, is_single_machine, unless_set
 from postpulse.sources.files import Location
 from postpulse.sources.keyed import KeyedTable, TableSpec
 
@@ -41,7 +40,8 @@ _LOCAL_PROGRESS = {
 def start(writer: DataStreamWriter, progress: Location, live: bool) -> StreamingQuery:
     """Start a stream that saves its progress: live in 10-second batches, or once over all that is there."""
     trigger = {"processingTime": interval(LIVE_BATCH)} if live else {"availableNow": True}
-    with unless_set(progress.spark, _LOCAL_PROGRESS if progress.qualified().startswith("file:") else {}):
+    settings = TIME_STATISTICS | (_LOCAL_PROGRESS if progress.qualified().startswith("file:") else {})
+    with unless_set(progress.spark, settings):
         return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
 
 
@@ -50,6 +50,12 @@ def compaction_due(batch_id: int, every: int | None) -> bool:
     return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[datetime, ...]:
+    """The least and the greatest time in a column, or () if it has none."""
+    ends = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return tuple(EPOCH + timedelta(microseconds=end) for end in ends if end is not None)
+
+
 class LastBatch:
     """The last batch of a stream that reached a table, noted as the name of a file among the stream's progress."""
 
@@ -161,9 +167,13 @@ class RunningTable:
         if compaction_due(batch_id, self.job.compact_every):
             self.table.compact(keep=F.col("batch_id") < batch_id)
 
-    def before(self, batch_id: int, matching: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
-        """The rows that were current before a batch and agree with a row of `matching` in its key columns."""
-        earlier = self.table.versions(days).where(F.col("batch_id") < batch_id)
+    def before(self, batch_id: int, matching: DataFrame, *period: datetime) -> DataFrame:
+        """The rows that were current before a batch and agree with a row of `matching` in its key columns.
+
+        If the table's time is part of its key, `period` can give the first time to look at, and the last.
+        """
+        versions = self.table.versions_between(*period) if period else self.table.versions()
+        earlier = versions.where(F.col("batch_id") < batch_id)
         return self.table.resolve(earlier.join(matching, matching.columns, "left_semi")).drop("batch_id")
 
     def put(self, rows: DataFrame, batch_id: int) -> None:

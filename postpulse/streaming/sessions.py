@@ -1,6 +1,6 @@
 """Sessions of activity per account, kept current as posts stream in, in any order."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +10,7 @@ from postpulse.functions.times import MINUTE, micros, micros_between, slot
 from postpulse.schemas import BIGINT, TIMESTAMP, record
 from postpulse.session import cached, run_together
 from postpulse.sources.keyed import TableSpec
-from postpulse.streaming.runner import RevisingJob, RunningTable
+from postpulse.streaming.runner import RevisingJob, RunningTable, time_span
 
 POST = record(author_id=BIGINT, id=BIGINT, posted_at=TIMESTAMP)
 SESSION = record(author_id=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP, posts=BIGINT)
@@ -57,7 +57,7 @@ class AuthorSessions(RevisingJob):
     """Groups each account's posts into sessions separated by more than `gap`. Open sessions are included.
 
     Spark's session windows would have to drop late posts or emit every session in every batch. Here a batch looks
-    for redeliveries among the stored posts of its own days, and revises just the sessions that its new posts touch.
+    for redeliveries among the stored posts of its own period, and revises just the sessions that its new posts touch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 30 * MINUTE):
@@ -72,13 +72,12 @@ class AuthorSessions(RevisingJob):
     def apply(self, events: DataFrame, batch_id: int) -> None:
         self.posts.prepare(batch_id)
         self.sessions.prepare(batch_id)
-        days = self.posts.table.days_of(events)
-        if not days:
+        span = time_span(events, "posted_at")
+        if not span:
             return
         posts = events.distinct()
-        within_reach = self.sessions.table.days_between((datetime.fromisoformat(min(days)) - self.gap).date())
-        stored = self.sessions.before(batch_id, events.select("author_id").distinct(), within_reach)
-        with cached(posts.join(self.posts.before(batch_id, posts, days), POST.names, "left_anti")) as new_posts:
+        stored = self.sessions.before(batch_id, events.select("author_id").distinct(), span[0] - self.gap)
+        with cached(posts.join(self.posts.before(batch_id, posts, *span), POST.names, "left_anti")) as new_posts:
             revised = revise_sessions(stored, session_pieces(new_posts, self.gap), self.gap)
             writes = [partial(self.posts.put, new_posts, batch_id), partial(self.sessions.put, revised, batch_id)]
             run_together(self.spark, writes)

@@ -16,7 +16,8 @@ COUNTRIES = ["US", "US", "us", "DE", "none", "", None]
 NAMES = ["Ann", "ann", " Ann", "Bö 😀", 'Quo"te\\', "", None]
 SOURCES = [anchor(name) for name in ["Phone"] * 4 + ["phone", "Web", "R&amp;D", "ぬゆ 🐦", "Ｚ", "", "Two\nLines"]]
 SOURCES += [anchor("A") + " " + anchor("B"), "web", "", None]
-WORDS = "iPhone iPhone #IPHONE! iphones my_iphone 𝐀iphone #a #A #b #É #é #z_9#a #𝐀 # c++ xc++ os7.1 os7x1 😀 Ébrulo ébrulo".split()
+WORDS = "iPhone iPhone #IPHONE! iphones my_iphone 𝐀iphone #a #A #b #É #é #z_9#a #𝐀 #".split()
+WORDS += "c++ xc++ os7.1 os7x1 😀 Ébrulo ébrulo".split()
 WORDS += ["two words", "two  words", "a/b\\c", '"', "\n", "\t"]
 TERMS = ["iPhone", " IPHONE ", "c++", "os7.1", "two words", "#a", "😀", "Ébrulo", "a/b\\c", "unused", "", "  ", None]
 BROKEN = [None, "", "  ", "plain text", "[1,2]", "{}", "17", '{"id":1,"tweetId":1,"text":"cut o']
@@ -92,7 +93,8 @@ def tables(seed):
             value = _damaged(pick, value, ["tweetId", "isRetweet", "replyUserId", "quotedStatusId", "created"])
             messages.append(message(offset, value, partition, _time(pick), pick(["a", "A", None])))
 
-    lines = [_damaged(pick, feed_line(row), ["id", "place", "quoted_status_id", "received_at"]) for row in statuses[:150]]
+    typed_fields = ["id", "place", "quoted_status_id", "received_at"]
+    lines = [_damaged(pick, feed_line(row), typed_fields) for row in statuses[:150]]
     lines += [feed_line({"delete": {"status": {"id": pick([*ids, 99999, "3", None])}}}) for _ in range(40)]
     lines += ['{"limit":{"track":3}}', '{"limit":3}', '{"delete":{}}', '{"\\u0064elete":{"status":{"id":4}}}']
 

@@ -61,5 +61,6 @@ def test_maintenance_refuses_a_store_that_does_not_exist(run):
         run("compact --store @/nowhere")
 
 
-def test_kafka_address_names_servers_and_topic(spark):
-    assert cli.target_log(spark, "kafka://broker.example:9092/posts") == KafkaLog(spark, "broker.example:9092", "posts")
+def test_kafka_address_names_servers_topic_and_options(spark):
+    log = cli.target_log(spark, "kafka://broker.example:9092/posts?minPartitions=4")
+    assert log == KafkaLog(spark, "broker.example:9092", "posts", {"minPartitions": "4"})

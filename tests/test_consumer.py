@@ -2,6 +2,7 @@
 
 import pytest
 
+from postpulse.sources import dataset
 from postpulse.sources.dataset import Dataset
 from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.logs import RecordedLog
@@ -57,6 +58,15 @@ def test_restart_reads_only_what_is_new(spark, tmp_path, uninterrupted):
     assert rows(delivery_report(reopened), "tweet_id", "run", "deliveries") == [(1, 2, 2), (2, 1, 1), (3, 2, 1)]
 
 
+def test_backlog_is_cut_into_bounded_batches(spark, tmp_path, monkeypatch, uninterrupted):
+    monkeypatch.setattr(dataset, "BATCH_BYTES_PER_CORE", 1)
+    store = Store.temporary(spark)
+    query = consume(RecordedLog(spark, land(tmp_path, "topic_messages", LATE, EARLY)), store, ["tweets"])
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [len(LATE), len(EARLY)]
+    assert rows(store.read("tweets")) == uninterrupted["tweets"]
+
+
 def test_failure_of_one_table_stops_the_job_and_a_restart_completes_the_batch(spark, tmp_path, uninterrupted):
     store, log = Store.temporary(spark), log_of(spark, tmp_path, EARLY + LATE)
     with stop_at_call(KeyedTable, "upsert", 2), pytest.raises(Exception, match="Stopped"):

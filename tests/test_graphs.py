@@ -17,7 +17,7 @@ from tests.support import first_of_each_id, records, rows
 
 
 def edge_frame(spark, weights):
-    return spark.createDataFrame([(*ends, weight) for ends, weight in weights.items()], "src long, dst long, weight long")
+    return spark.createDataFrame([(*ends, n) for ends, n in weights.items()], "src long, dst long, weight long")
 
 
 @pytest.fixture(scope="module")

@@ -101,5 +101,6 @@ def test_bad_lines_are_quarantined_with_file_name_and_text(spark, tmp_path):
     lines = frame(spark, "feed_lines", numbered([feed_line(status(1)), '{"id":2,"te', " "]))
     for _ in range(2):
         archive.load_lines(lines, str(tmp_path / "t"))
-    assert rows(spark.read.parquet(str(tmp_path / "t/table=bad")), "file_name", "line") == [("feed.jsonl", '{"id":2,"te')]
+    quarantine = spark.read.parquet(str(tmp_path / "t/table=bad"))
+    assert rows(quarantine, "file_name", "line") == [("feed.jsonl", '{"id":2,"te')]
     assert rows(spark.read.parquet(str(tmp_path / "t/table=status")).select("status.id")) == [(1,)]

@@ -34,8 +34,8 @@ def gain_over_commonest(predicted, actual):
 
 
 def test_sentiment_beats_the_commonest_label(spark, large_sample):
-    labels = table(load(spark, large_sample, "status_labels"))
-    test = held_out(predictions.classify_sentiment(spark, large_sample)).merge(labels, left_on="id", right_on="status_id")
+    labels = table(load(spark, large_sample, "status_labels").withColumnRenamed("status_id", "id"))
+    test = held_out(predictions.classify_sentiment(spark, large_sample)).merge(labels)
     assert gain_over_commonest(test.predicted, test.sentiment) >= 0.12
 
 
@@ -72,10 +72,10 @@ def other_test_answers(awkward_tables, tmp_path_factory):
     def changed(name, key, **fields):
         return [row | fields if (row[key] or 0) % 5 == 0 else row for row in awkward_tables[name]]
 
-    statuses = changed("statuses", "author_id", place={"country_code": "ZZ"})
-    for row in statuses:
-        if row["retweeted_status"] == {"id": 99999}:
-            statuses[statuses.index(row)] = row | {"retweeted_status": {"id": row["id"] // 5 * 5}}
+    statuses = [
+        row | {"retweeted_status": {"id": row["id"] // 5 * 5}} if row["retweeted_status"] == {"id": 99999} else row
+        for row in changed("statuses", "author_id", place={"country_code": "ZZ"})
+    ]
     return {
         "classify_sentiment": {"status_labels": changed("status_labels", "status_id", sentiment="neutral")},
         "detect_automated_authors": {"author_labels": changed("author_labels", "author_id", automated=True)},
@@ -106,7 +106,8 @@ def test_every_odd_row_is_scored_and_held_out_answers_change_nothing(
 
 def test_segments_are_tight_and_their_centres_are_written(spark, sample, tmp_path):
     authors = table(segments.segment_authors(load(spark, sample, "statuses"), str(tmp_path / "centres")))
-    points, centres = authors[list(segments.SHARES)].to_numpy(), authors.groupby("segment")[list(segments.SHARES)].mean()
+    shares = list(segments.SHARES)
+    points, centres = authors[shares].to_numpy(), authors.groupby("segment")[shares].mean()
     distances = ((points[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3] and (distances.argmin(axis=1) == authors.segment).mean() >= 0.98
     assert distances[np.arange(len(points)), authors.segment].sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
@@ -114,7 +115,7 @@ def test_segments_are_tight_and_their_centres_are_written(spark, sample, tmp_pat
 
 
 def test_fewer_points_than_segments_get_one_each(spark, tmp_path):
-    posts = [status(1, author_id=1), status(2, author_id=2), status(3, author_id=3, retweet_of=1), status(4, author_id=None)]
+    posts = [status(1), status(2, author_id=2), status(3, author_id=3, retweet_of=1), status(4, author_id=None)]
     segmented = segments.segment_authors(frame(spark, "statuses", posts), str(tmp_path / "centres"))
     assert rows(segmented, "author_id", "retweet_share", "segment") == [(1, 0, 0), (2, 0, 0), (3, 1, 1)]
 
@@ -135,7 +136,7 @@ def test_forecast_does_not_look_at_its_own_day(spark):
 
 
 def test_topics_separate_planted_vocabularies_and_count_every_post(spark):
-    themes = [["battery", "charge", "cable", "power"], ["camera", "photo", "lens", "zoom"], ["price", "deal", "sale", "shop"]]
+    themes = [words.split() for words in ("battery charge cable power", "camera photo lens zoom", "buy deal sale shop")]
     texts = [" ".join(["iPhone", *words[:gap], *words[gap + 1 :]]) for words in themes for gap in range(4)] * 5
     posts = [status(number, text=text, lang=["en", "EN-gb"][number % 2]) for number, text in enumerate(texts)]
     odd = [status(-1, text=None), status(-2, text="", lang=None), posts[0]]

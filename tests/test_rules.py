@@ -24,7 +24,7 @@ def check(spark, function, expected):
 
 
 def test_platform_is_taken_literally(spark):
-    expected = {anchor("R&amp;D "): "R&amp;D ", '<a href="u">A</a> <a href="v">B</a>': 'A</a> <a href="v">B', None: None}
+    expected = {anchor("R&amp;D "): "R&amp;D ", "<a href>A</a> <a href>B</a>": "A</a> <a href>B", None: None}
     unmatched = ["web", '<A HREF="u">X</A>', '<a rel="x" href="u">X</a>', anchor("two\nlines")]
     check(spark, platform, expected | dict.fromkeys(unmatched, ""))
 
@@ -83,7 +83,8 @@ def test_one_pass_labelling_equals_the_four_filters(spark):
     cases = list(product([True, False, None], [5, -1, None], [5, -1, None]))
     fields = [dict(zip(("is_retweeted", "reply_user_id", "quoted_status_id"), case)) for case in cases]
     tweets = frame(spark, "tweets", [tweet(number, at(number), **given) for number, given in enumerate(fields)])
-    assert rows(tweet_types(tweets)) == sorted(row for label in TYPE_ORDER for row in rows(tweets_of_type(tweets, label)))
+    filtered = [row for label in TYPE_ORDER for row in rows(tweets_of_type(tweets, label))]
+    assert rows(tweet_types(tweets)) == sorted(filtered)
 
     def regular(exclusive):
         labelled = with_types(tweets, exclusive).where("type = 'Regular tweet'")

@@ -25,8 +25,8 @@ def exactly(folder, statement):
 
 
 def test_hourly_authors(spark, folder):
-    exact = rows(run_sql(folder, f"SELECT {HOUR_START}, lang, count(DISTINCT author_id) FROM {DELIVERIES} GROUP BY ALL"))
-    expected = [(hour, lang, pytest.approx(authors, rel=0.05, abs=2)) for hour, lang, authors in exact]
+    exact = run_sql(folder, f"SELECT {HOUR_START}, lang, count(DISTINCT author_id) FROM {DELIVERIES} GROUP BY ALL")
+    expected = [(hour, lang, pytest.approx(authors, rel=0.05, abs=2)) for hour, lang, authors in rows(exact)]
     assert rows(audience.approx_hourly_authors(spark, folder)) == expected
 
 
@@ -42,8 +42,9 @@ def test_rolling_reach(spark, folder):
 
 def test_reach_summaries_take_in_new_and_repeated_statuses(spark, tmp_path):
     summaries = ReachSummaries(spark, str(tmp_path / "reach"))
-    summaries.add(frame(spark, "statuses", [status(1, at(0), author_id=1), status(2, at(hours=24), author_id=2)]))
-    summaries.add(frame(spark, "statuses", [status(2, at(hours=24), author_id=2), status(3, at(hours=24), author_id=3)]))
+    first, second, third = (status(i, at(hours=hour), author_id=i) for i, hour in enumerate((0, 24, 24)))
+    summaries.add(frame(spark, "statuses", [first, second]))
+    summaries.add(frame(spark, "statuses", [second, third]))
     assert rows(summaries.reach()) == [(at(0), 1, 1), (at(hours=24), 2, 3)]
 
 

@@ -7,6 +7,8 @@ import pytest
 from postpulse.operators.categories import tweet_types
 from postpulse.operators.wire import accepted_tweets
 from postpulse.plans import plain_sql
+from postpulse.plans.streams import stream_type_timeline
+from postpulse.sources import dataset
 from postpulse.sources.dataset import Dataset, load
 from postpulse.sources.keyed import KeyedTable
 from postpulse.streaming.alerts import ViralAlerts
@@ -36,7 +38,7 @@ def feed(job, folder, table, *batches, prepare=lambda stream: stream):
         ("stream_keyword_counts", KeywordCounts, "tweets"),
     ],
 )
-def test_shuffled_batches_with_a_replay_and_a_compaction(spark, tmp_path, awkward_tables, awkward_data, name, kind, table):
+def test_shuffled_batches_replayed_and_compacted(spark, tmp_path, awkward_tables, awkward_data, name, kind, table):
     def new_job():
         terms = [load(spark, awkward_data, "track_terms")] if kind is KeywordCounts else []
         job = kind(spark, str(tmp_path / "job"), *terms)
@@ -72,6 +74,12 @@ def test_closed_minute_is_appended_once_and_takes_no_more_rows(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_replay_of_files_in_any_order_leaves_no_row_late(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dataset, "BATCH_BYTES_PER_CORE", 1)
+    land(tmp_path, "tweet_types", *([{"created": at(hours=hour), "type": "Reply"}] for hour in (3, 2, 1, 0)))
+    assert rows(stream_type_timeline(spark, str(tmp_path)), "window_start") == [(at(hours=hour),) for hour in range(3)]
+
+
 def test_instant_counts_survive_a_stop_and_drop_rows_for_closed_groups(spark, tmp_path):
     def run(*seconds):
         batch = [message(number, tweet(number, at(second))) for number, second in enumerate(seconds)]
