@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.times import utc_hour_of_day
 from postpulse.learning.models import fit_token_classifier, split_by, training_rows, with_prediction
+from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.operators.statuses import first_deliveries
 from postpulse.sources import scratch
 
-# Twice the number of country codes that exist. It bounds the model if the column holds junk.
+# Twice the number of country codes that exist. It bounds the classifier if the column holds junk.
 MAX_COUNTRIES = 500
 
 
@@ -28,23 +29,38 @@ def _posts(statuses: DataFrame) -> DataFrame:
     return posts.select("id", "author_id", "country_code", split.alias("split"), tokens.alias("tokens"))
 
 
+def _train(examples: DataFrame, model_path: str) -> bool:
+    """Save where each located account mostly posts from, and a classifier for the others. False without examples.
+
+    Every account weighs the same, so one that posts a lot does not define a language.
+    """
+    counts = examples.groupBy("author_id", "country_code", "tokens").count()
+    weight = F.col("count") / F.sum("count").over(Window.partitionBy("author_id"))
+    weighted = scratch.save(counts.withColumn("weight", weight), "country-examples")
+    commonest = weighted.rows.groupBy("country_code").sum("weight").orderBy(F.desc("sum(weight)"), "country_code")
+    countries = [row.country_code for row in commonest.take(MAX_COUNTRIES)]
+    if countries:
+        fit_token_classifier(weighted.rows, "country_code", countries, model_path, 2**12, smoothing=0.001)
+        places = weighted.rows.groupBy("author_id", "country_code").agg(F.sum("count").alias("posts"))
+        homes = places.groupBy("author_id").agg(F.max(F.struct("posts", "country_code"))["country_code"].alias("home"))
+        homes.write.parquet(f"{model_path}/homes")
+    weighted.discard()
+    return bool(countries)
+
+
 def infer_country(statuses: DataFrame, model_path: str) -> DataFrame:
     """Train on the training split, save the model, and give `(id, split, country_code, predicted)` for every status.
 
-    The split is by account, and every account weighs the same, so one that posts a lot does not define a language.
+    The split is by account, so the test rows show how well the country of a never located account is guessed.
     """
-    posts = scratch.save(_posts(statuses), "country-clues").rows
-    examples = (
-        training_rows(posts)
-        .groupBy("author_id", "country_code", "tokens")
-        .count()
-        .withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("author_id")))
-    )
-    commonest = training_rows(posts).groupBy("country_code").count().orderBy(F.desc("count"), "country_code")
-    countries = [row.country_code for row in commonest.limit(MAX_COUNTRIES).collect()]
-    if countries:
-        fit_token_classifier(examples, "country_code", countries, model_path, 2**12, smoothing=0.001)
-        posts = with_prediction(posts, model_path)
-    else:
-        posts = posts.withColumn("predicted", F.lit(None).cast("string"))
-    return posts.select("id", "split", "country_code", "predicted")
+    posts = scratch.save(_posts(statuses), "country-clues")
+    columns = ["id", "split", "country_code"]
+    if not _train(training_rows(posts.rows), model_path):
+        return posts.rows.select(*columns, F.lit(None).cast("string").alias("predicted"))
+
+    homes = statuses.sparkSession.read.schema("author_id bigint, home string").parquet(f"{model_path}/homes")
+    guessed, has_author = with_prediction(posts.rows, model_path).drop("tokens"), F.col("author_id").isNotNull()
+    prolific = HotKeys.among(posts.rows, "author_id", posts.size)
+    authored = lookup(guessed.where(has_author), homes, "author_id", prolific, "left")
+    everyone = authored.unionByName(guessed.where(~has_author), allowMissingColumns=True)
+    return everyone.select(*columns, F.coalesce("home", "predicted").alias("predicted"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import feed, log_health, sketches
-from postpulse.sources.dataset import load
+from postpulse.sources.dataset import load, load_across_cores
 
 
 def landing_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and kinds of value that the log really carries."""
-    return log_health.payload_field_profile(load(spark, folder, "topic_messages"))
+    return log_health.payload_field_profile(load_across_cores(spark, folder, "topic_messages"))
 
 
 def collection_outages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.learning import automation, country, forecast, retweets, segments, sentiment, topics
 from postpulse.sources import scratch
-from postpulse.sources.dataset import load
+from postpulse.sources.dataset import load, load_across_cores
 
 FORECAST_DAY = date(2024, 1, 4)
 
@@ -23,12 +23,12 @@ def forecast_hourly_volume(spark: SparkSession, folder: str, day: date = FORECAS
 def classify_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """A sentiment for every status, learned from the labelled ones."""
     labels = load(spark, folder, "status_labels")
-    return sentiment.classify_sentiment(load(spark, folder, "statuses"), labels, _model_path(spark))
+    return sentiment.classify_sentiment(load_across_cores(spark, folder, "statuses"), labels, _model_path(spark))
 
 
 def keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """How negative or positive the posts about each tracked term were on each day."""
-    statuses, model_path = load(spark, folder, "statuses"), _model_path(spark)
+    statuses, model_path = load_across_cores(spark, folder, "statuses"), _model_path(spark)
     sentiment.train(statuses, load(spark, folder, "status_labels"), model_path)
     return sentiment.daily_mood(statuses, load(spark, folder, "track_terms"), model_path)
 

@@ -28,6 +28,8 @@ TABLES = {
 BATCH_BYTES_PER_CORE = 256 * 2**20
 # As a number of files per batch: all that have landed.
 ALL_FILES = 2**31 - 1
+# Spark gives a task at least 4 MB, so a table with less than this per core leaves most cores idle.
+_SMALL_BYTES_PER_CORE = 2 * 2**20
 
 
 def stream_files(
@@ -74,3 +76,10 @@ class Dataset:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a dataset."""
     return Dataset(spark, folder).read(name)
+
+
+def load_across_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table for costly work on every row. A small one is dealt out to all cores; a large one is not shuffled."""
+    dataset, cores = Dataset(spark, folder), spark.sparkContext.defaultParallelism
+    is_small = Location(spark, dataset.path(name)).size() < cores * _SMALL_BYTES_PER_CORE
+    return dataset.read(name).repartition(cores) if is_small else dataset.read(name)

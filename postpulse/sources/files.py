@@ -53,6 +53,11 @@ class Location:
         system, path = self.hadoop()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self.hadoop()
+        return system.getContentSummary(path).getLength()
+
     def glob(self, pattern: str) -> list["Location"]:
         """The paths below this one that match a pattern, in name order."""
         system, path = Location(self.spark, f"{self.pattern}/{pattern}").hadoop()

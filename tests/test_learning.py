@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from postpulse.learning import segments
+from postpulse.learning.country import infer_country
 from postpulse.learning.forecast import forecast_hourly_volume
 from postpulse.learning.sentiment import SENTIMENTS
 from postpulse.learning.topics import discover_topics
@@ -60,6 +61,16 @@ def test_country_beats_the_commonest_one(spark, large_sample):
     assert gain_over_commonest(test.predicted, test.country_code) >= 0.15
 
 
+def test_account_that_was_located_keeps_its_country_against_its_language(spark, tmp_path):
+    def post(number, author, country=None):
+        return status(number, author_id=author, place=country and {"country_code": country})
+
+    located = [post(1, 1, "US"), post(2, 2, "US"), post(3, 3, "NZ"), post(4, 5, "DE")]
+    statuses = frame(spark, "statuses", [*located, post(5, 3), post(6, 5), post(7, None)])
+    predicted = dict(rows(infer_country(statuses, str(tmp_path / "model")), "id", "predicted"))
+    assert predicted == {1: "US", 2: "US", 3: "NZ", 4: "US", 5: "NZ", 6: "US", 7: "US"}
+
+
 def test_retweeted_posts_score_higher(spark, sample):
     test = held_out(predictions.predict_retweeted(spark, sample))
     assert area_under_curve(test.score, test.retweeted) >= 0.7
