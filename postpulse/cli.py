@@ -42,7 +42,14 @@ LOG_JOBS = {
     "type-timeline": (TypeTimeline, lambda messages: tweet_types(accepted_tweets(messages))),
 }
 
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 OPTIONS = {
+    "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a Spark setting"},
     "--feed": {"required": True, "help": "folder of landed JSON-lines files"},
     "--log": {"required": True, "help": "a folder, kafka://host:port/topic?option=value, or recorded:PATH"},
     "--store": {"required": True, "help": "folder of the store"},
@@ -201,7 +208,7 @@ def parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         if names:
             command.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
-        for option in options:
+        for option in (*options, "--conf"):
             command.add_argument(option, **OPTIONS[option])
 
     streaming = ("--live", "--files-per-batch")
@@ -227,7 +234,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("postpulse").setLevel(logging.INFO)
-    spark = spark or build_session()
+    spark = spark or build_session(settings=dict(args.conf))
     with scratch.cleaned_up(spark):
         result = args.run(spark, args)
         if result is not None:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +55,11 @@ def fit_scorer(examples: DataFrame, label: str, width: int, path: str) -> None:
 
 def with_score(rows: DataFrame, path: str) -> DataFrame:
     """Add the `score`, from 0 to 1, that the scorer saved at `path` gives to each row's `features`."""
-    scored = LogisticRegressionModel.load(path).transform(rows.withColumn("vector", array_to_vector("features")))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    model = LogisticRegressionModel.load(path)
+    # Written out as a sum, which is compiled with the query, instead of converting every row to a vector and back.
+    weights = model.coefficients.toArray().tolist()
+    margin = sum(F.col("features")[index] * weight for index, weight in enumerate(weights))
+    return rows.withColumn("score", 1 / (1 + F.exp(-(margin + model.intercept))))
 
 
 def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
@@ -82,7 +85,7 @@ def fit_token_classifier(
 
 def with_prediction(rows: DataFrame, path: str) -> DataFrame:
     """Add the class `predicted` from each row's `tokens` by the classifier saved at `path`."""
-    model = NaiveBayesModel.load(f"{path}/model")
+    model = NaiveBayesModel.load(f"{path}/model").setRawPredictionCol("").setProbabilityCol("")
     (classes,) = rows.sparkSession.read.schema("classes array<string>").parquet(f"{path}/classes").first()
     predicted = F.lit(classes)[F.col("prediction").cast("int")]
     return model.transform(_hashed(rows, model.numFeatures)).select(*rows.columns, predicted.alias("predicted"))

@@ -35,10 +35,9 @@ def top_authors(statuses: DataFrame, per_day: int = 20) -> DataFrame:
 def platform_switches(statuses: DataFrame) -> DataFrame:
     """How often, and by how many accounts, a post from one named client is followed by a post from another."""
     posts = authored_posts(statuses, platform=platform("source")).where(F.col("platform") != "")
-    steps = neighbours(posts, ["author_id"], ["received_at", "id"], slot("received_at", MINUTE))
     before, after = F.col("before.platform"), F.col("after.platform")
     return (
-        steps.where(before != after)
+        neighbours(posts, ["author_id"], ["received_at", "id"], slot("received_at", MINUTE), before != after)
         .groupBy(before.alias("from_platform"), after.alias("to_platform"))
         .agg(F.count("*").alias("switches"), F.count_distinct("author_id").alias("authors"))
     )

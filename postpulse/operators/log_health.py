@@ -26,9 +26,9 @@ _VALID_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 def offset_gaps(messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """The ranges of offsets missing between two messages of a partition, and when those two were appended."""
     positions = messages.select("partition_id", "msg_offset", "appended_at")
-    pairs = neighbours(positions, ["partition_id"], ["msg_offset"], floor_div(F.col("msg_offset"), block_size))
     lower, higher = F.col("before.msg_offset"), F.col("after.msg_offset")
-    return pairs.where(higher - lower > 1).select(
+    block = floor_div(F.col("msg_offset"), block_size)
+    return neighbours(positions, ["partition_id"], ["msg_offset"], block, higher - lower > 1).select(
         "partition_id",
         (lower + 1).alias("first_missing"),
         (higher - 1).alias("last_missing"),
@@ -126,9 +126,9 @@ def silences(times: DataFrame, column: str, longer_than: timedelta) -> DataFrame
     No such gap fits inside a period of that length, so only the first and last time of each period are ordered.
     """
     periods = times.groupBy(slot(column, longer_than)).agg(F.min(column).alias("first"), F.max(column).alias("last"))
-    pairs = neighbours(periods.select("first", "last"), [], ["first"], slot("first", DAY))
-    gaps = pairs.select(F.col("before.last").alias("silent_from"), F.col("after.first").alias("silent_until"))
-    return gaps.where(micros_between("silent_from", "silent_until") > micros(longer_than))
+    is_long = micros_between("before.last", "after.first") > micros(longer_than)
+    gaps = neighbours(periods.select("first", "last"), [], ["first"], slot("first", DAY), is_long)
+    return gaps.select(F.col("before.last").alias("silent_from"), F.col("after.first").alias("silent_until"))
 
 
 def collection_outages(statuses: DataFrame, longer_than: timedelta = 5 * MINUTE) -> DataFrame:

@@ -15,22 +15,25 @@ from postpulse.functions.numbers import floor_div
 from postpulse.operators.shuffles import shared
 
 
-def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
-    """One row per two consecutive rows of a key: the keys, and the other columns as structs `before` and `after`."""
+def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, wanted: Column) -> DataFrame:
+    """The `wanted` pairs of consecutive rows of a key: the keys, and the other columns as structs `before` and `after`.
+
+    Only the first and last row of each block meet the key's other blocks; the pairs inside a block stay apart.
+    """
     row = F.struct(*(name for name in rows.columns if name not in keys))
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     paired = rows.withColumn("_block", block).select(
         *keys,
         F.lag(row).over(in_block).alias("before"),
         row.alias("after"),
-        F.lead("_block").over(in_block).isNull().alias("ends_block"),
+        F.when(F.lag("_block").over(in_block).isNotNull(), F.lead("_block").over(in_block)).alias("_inside"),
     )
-    starts_block = F.col("before").isNull()
-    in_key = Window.partitionBy(*keys).orderBy(*(f"after.{name}" for name in order))
-    across_blocks = paired.where(starts_block | F.col("ends_block")).select(
-        *keys, F.when(starts_block, F.lag("after").over(in_key)).alias("before"), "after"
+    among_ends = Window.partitionBy(*keys, "_inside").orderBy(*(f"after.{name}" for name in order))
+    return (
+        paired.where(F.col("_inside").isNull() | wanted)
+        .select(*keys, F.coalesce("before", F.lag("after").over(among_ends)).alias("before"), "after")
+        .where(F.col("before").isNotNull() & wanted)
     )
-    return paired.drop("ends_block").unionByName(across_blocks).where(F.col("before").isNotNull())
 
 
 def with_running(

@@ -101,8 +101,9 @@ class PartitionedTable:
                 if live.exists():
                     live.move_to(previous / folder.name)
                 folder.move_to(live)
+            replaced_any = previous.exists()
             stage.move_to(previous / "_stage")
-            if not scratch.discard(previous):
+            if not scratch.discard(previous) and replaced_any:
                 logger.info("The files replaced in %s are kept in %s", self.root.path, previous.path)
 
     def _write(self, rows: DataFrame, home: Location, inner: dict[str, str]) -> None:

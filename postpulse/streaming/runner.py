@@ -20,6 +20,9 @@ ALLOWED_LATENESS = timedelta(seconds=10)
 # An hour of live batches.
 BATCHES_PER_COMPACTION = 360
 
+# A cached batch is of bounded size and short-lived, so compressing it costs more than it saves.
+_EVERY_STREAM = TIME_STATISTICS | {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +43,7 @@ _LOCAL_PROGRESS = {
 def start(writer: DataStreamWriter, progress: Location, live: bool) -> StreamingQuery:
     """Start a stream that saves its progress: live in 10-second batches, or once over all that is there."""
     trigger = {"processingTime": interval(LIVE_BATCH)} if live else {"availableNow": True}
-    settings = TIME_STATISTICS | (_LOCAL_PROGRESS if progress.qualified().startswith("file:") else {})
+    settings = _EVERY_STREAM | (_LOCAL_PROGRESS if progress.qualified().startswith("file:") else {})
     with unless_set(progress.spark, settings):
         return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
 

@@ -31,8 +31,10 @@ def final_plan(result):
 @pytest.mark.parametrize("size", [1, 7, 1000])
 def test_blocks_of_any_size_give_the_result_of_one_window(series, size):
     block = floor_div(F.col("position"), size)
-    pairs = neighbours(series, ["key"], ["position"], block).selectExpr("before.position AS a", "after.position AS b")
-    assert rows(pairs) == list(zip(POSITIONS, POSITIONS[1:]))
+    for step in (0, 4):
+        pairs = neighbours(series, ["key"], ["position"], block, F.expr("after.position - before.position") > step)
+        expected = [(a, b) for a, b in zip(POSITIONS, POSITIONS[1:]) if b - a > step]
+        assert rows(pairs.selectExpr("before.position AS a", "after.position AS b")) == expected
 
     running = with_running(series, ["key"], "position", block, "position", F.sum, operator.add).where("key = 'hot'")
     expected = [(position, so_far, sum(POSITIONS)) for position, so_far in zip(POSITIONS, accumulate(POSITIONS))]
