@@ -1,6 +1,6 @@
 """A table of one small account sketch per hour, from which reach is answered without the statuses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -18,10 +18,17 @@ class ReachSummaries:
         self.table = PartitionedTable(spark, path, schema, "day", utc_day("hour_start"))
 
     def add(self, statuses: DataFrame) -> None:
-        """Merge statuses into the sketches. A sketch is a set, so statuses that were added before change nothing."""
-        sketches = hourly_author_sketches(statuses).unionByName(self.table.scan())
-        merged = sketches.groupBy("hour_start").agg(F.hll_union_agg("sketch").alias("sketch"))
-        self.table.replace(self.table.gathered(merged))
+        """Merge statuses into the sketches, rewriting only their days. Statuses added before change nothing."""
+        new = hourly_author_sketches(statuses).withColumn("is_new", F.lit(True))
+        merged = (
+            new.unionByName(self.table.scan(), allowMissingColumns=True)
+            .withColumn("day", self.table.value)
+            .withColumn("touched", F.max("is_new").over(Window.partitionBy("day")))
+            .where("touched")
+            .groupBy("day", "hour_start")
+            .agg(F.hll_union_agg("sketch").alias("sketch"))
+        )
+        self.table.replace(merged)
 
     def reach(self) -> DataFrame:
         """Distinct accounts over the trailing day and to date, at the end of every stored hour."""

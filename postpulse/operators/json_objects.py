@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from postpulse.schemas import BOOLEAN, record
+from postpulse.schemas import BOOLEAN, STRING, record, with_fields
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only. Where anything in a text could not be read, the whole text is put in the field `faulty`.
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 # The name of the envelope's last field. It cannot be guessed, so no text can close the envelope itself.
 _SEAL = f"s{secrets.token_hex(6)}"
+_SEAL_ONLY = record(**{_SEAL: BOOLEAN})
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType | MapType) -> DataFrame:
@@ -21,13 +23,14 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
 
     On its own, `from_json` ignores whatever follows the first value, and gives the same result for `{}` as for
     garbage. The text is therefore parsed inside an envelope whose last field is reached only if it was well formed.
-    The envelope passes through a generator, which keeps later filters from being pushed below it and parsing again.
+    Passing over a mistyped field can also pass over a syntax error, so the few texts with any fault are read a second
+    time for their syntax alone.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit(f'],"{_SEAL}":true}}')),
-        record(values=ArrayType(schema), **{_SEAL: BOOLEAN}),
-        STANDARD_JSON,
-    )
-    values, sealed = F.col(name)["values"], F.col(name)[_SEAL]
-    parsed = rows.withColumn(name, F.explode(F.array(envelope)))
-    return parsed.withColumn(name, F.when(sealed & (F.size(values) == 1), F.get(values, 0)))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_SEAL}":true}}'))
+    parsed = F.from_json(wrapped, with_fields(_SEAL_ONLY, values=ArrayType(schema), faulty=STRING), _OPTIONS)
+    envelope = F.col(name)
+    sound = envelope["faulty"].isNull() | F.from_json(envelope["faulty"], _SEAL_ONLY, _OPTIONS)[_SEAL]
+    whole = envelope[_SEAL] & (F.size(envelope["values"]) == 1) & sound
+    # The generator keeps later filters from being pushed below the parser, where each would parse again.
+    opened = rows.withColumn(name, F.explode(F.array(parsed)))
+    return opened.withColumn(name, F.when(whole, F.get(envelope["values"], 0)))

@@ -176,7 +176,7 @@ class KeyedTable:
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The partitions that some rows fall in."""
-        return {str(day or UNDATED) for (day,) in rows.select(self.day).distinct().collect()}
+        return {day or UNDATED for (day,) in rows.select(self.day.cast("string")).distinct().collect()}
 
     def days_between(self, first: date = date.min, last: date = date.max) -> set[str]:
         """The partitions from one day to another, both included."""

@@ -49,13 +49,13 @@ class ViralAlerts(RevisingJob):
         if compaction_due(batch_id, self.compact_every):
             self.retweets.compact()
             self.alerts.compact()
-        span = time_span(events, "posted_at")
+        span = time_span(events, "posted_at", self.period)
         if not span:
             return
         self.retweets.upsert(events)
         period = slot("posted_at", self.period)
         touched = events.select("original_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        stored = self.retweets.versions_between(span[0] - self.period, span[1] + self.period)
+        stored = self.retweets.versions_between(*span)
         nearby = stored.withColumn("period", period).join(touched.distinct(), touched.columns, "left_semi")
         self.alerts.upsert(first_alerts(nearby, self.period, self.min_pace))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from postpulse.functions.times import EPOCH, interval
+from postpulse.functions.times import from_micros, interval, shift
 from postpulse.schemas import BIGINT, with_fields
 from postpulse.session import TIME_STATISTICS, cached, is_single_machine, unless_set
 from postpulse.sources.files import Location
@@ -53,10 +53,11 @@ def compaction_due(batch_id: int, every: int | None) -> bool:
     return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
-def time_span(rows: DataFrame, time: str) -> tuple[datetime, ...]:
-    """The least and the greatest time in a column, or () if it has none."""
-    ends = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return tuple(EPOCH + timedelta(microseconds=end) for end in ends if end is not None)
+def time_span(rows: DataFrame, time: str, margin: timedelta) -> tuple[datetime, ...]:
+    """From `margin` before the least time in a column to `margin` after the greatest, or () if it has none."""
+    first, last = shift(F.min(time), -margin), shift(F.max(time), margin)
+    ends = rows.select(F.unix_micros(first), F.unix_micros(last)).first()
+    return tuple(from_micros(end) for end in ends if end is not None)
 
 
 class LastBatch:

@@ -72,11 +72,11 @@ class AuthorSessions(RevisingJob):
     def apply(self, events: DataFrame, batch_id: int) -> None:
         self.posts.prepare(batch_id)
         self.sessions.prepare(batch_id)
-        span = time_span(events, "posted_at")
+        span = time_span(events, "posted_at", self.gap)
         if not span:
             return
         posts = events.distinct()
-        stored = self.sessions.before(batch_id, events.select("author_id").distinct(), span[0] - self.gap)
+        stored = self.sessions.before(batch_id, events.select("author_id").distinct(), span[0])
         with cached(posts.join(self.posts.before(batch_id, posts, *span), POST.names, "left_anti")) as new_posts:
             revised = revise_sessions(stored, session_pieces(new_posts, self.gap), self.gap)
             writes = [partial(self.posts.put, new_posts, batch_id), partial(self.sessions.put, revised, batch_id)]

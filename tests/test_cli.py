@@ -1,5 +1,7 @@
 """The commands, run one after another the way a site would."""
 
+from pathlib import Path
+
 import pytest
 
 from postpulse import cli
@@ -49,10 +51,10 @@ def test_query_result_can_be_saved(spark, tmp_path, run, awkward_data):
     assert spark.read.parquet(str(tmp_path / "pie")).columns == ["language", "count", "percentage"]
 
 
-def test_every_query_is_listed_with_a_description_and_named_in_the_readme(run, capsys, pytestconfig):
+def test_every_query_is_listed_with_a_description_and_named_in_the_readme(run, capsys):
     run("queries")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")] == list(QUERIES)
-    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"`{name}`" not in readme] == []
 
 

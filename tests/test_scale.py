@@ -71,9 +71,9 @@ def test_paths_for_huge_inputs_give_the_same_result(spark, awkward_data, as_if_h
 
 
 @pytest.mark.parametrize("name", ["decode_messages", "flatten_statuses", "label_tweet_types", "track_keywords"])
-def test_row_by_row_steps_scan_once_and_never_shuffle(spark, awkward_data, name):
+def test_row_by_row_steps_scan_and_parse_once_and_never_shuffle(spark, awkward_data, name):
     plan = QUERIES[name](spark, awkward_data)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1 and "Exchange" not in plan and plan.count("from_json") <= 1
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and plan.count('{"values":[') <= 1
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from postpulse.functions.times import DAY
 from postpulse.jobs.reach import ReachSummaries
 from postpulse.operators import sketches
 from postpulse.plans import audience, monitoring, plain_sql
-from tests.support import at, frame, rows, run_sql, status
+from tests.support import at, data_files, frame, rows, run_sql, status
 
 DELIVERIES = f"(FROM ({plain_sql('shared/deliveries')}) WHERE author_id IS NOT NULL)"
 HOUR_START = "date_trunc('hour', received_at)::TIMESTAMP"
@@ -44,7 +44,9 @@ def test_reach_summaries_take_in_new_and_repeated_statuses(spark, tmp_path):
     summaries = ReachSummaries(spark, str(tmp_path / "reach"))
     first, second, third = (status(i, at(hours=hour), author_id=i) for i, hour in enumerate((0, 24, 24)))
     summaries.add(frame(spark, "statuses", [first, second]))
+    (first_day,) = data_files(str(tmp_path / "reach/day=2024-01-01"))
     summaries.add(frame(spark, "statuses", [second, third]))
+    assert first_day.exists()
     assert rows(summaries.reach()) == [(at(0), 1, 1), (at(hours=24), 2, 3)]
 
 

@@ -1,9 +1,11 @@
 """Streaming jobs give their one-batch result however the input is cut, stopped and replayed."""
 
 import random
+from datetime import datetime
 
 import pytest
 
+from postpulse.functions.times import as_utc
 from postpulse.operators.categories import tweet_types
 from postpulse.operators.wire import accepted_tweets
 from postpulse.plans import plain_sql
@@ -62,6 +64,13 @@ def test_late_post_joins_two_sessions_across_midnight(spark, tmp_path):
     assert rows(job.read()) == [(1, before, after, 3)]
 
 
+def test_placeholder_dates_do_not_stop_a_job(spark, tmp_path):
+    ends = [as_utc(datetime.min), as_utc(datetime.max)]
+    job = ViralAlerts(spark, str(tmp_path / "job"), min_pace=1)
+    feed(job, tmp_path, "statuses", [status(i, retweet_of=i, posted_at=end) for i, end in enumerate(ends)])
+    assert rows(job.read()) == [(i, end, 1) for i, end in enumerate(ends)]
+
+
 def test_closed_minute_is_appended_once_and_takes_no_more_rows(spark, tmp_path):
     def replies(*seconds):
         return [{"created": at(second), "type": "Reply"} for second in seconds]
