@@ -185,7 +185,7 @@ def retire(spark: SparkSession, args: Namespace) -> None:
     retention.retire_tweets(_existing_store(spark, args), args.before)
 
 
-def queries(spark: SparkSession, args: Namespace) -> None:
+def queries() -> None:
     """List the ready-made queries."""
     width = max(map(len, QUERIES))
     for name, function in QUERIES.items():
@@ -232,6 +232,9 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and show the first rows of its result, if it has one."""
     args = parser().parse_args(argv)
+    if args.run is queries:
+        queries()
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("postpulse").setLevel(logging.INFO)
     spark = spark or build_session(settings=dict(args.conf))

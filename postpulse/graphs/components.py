@@ -1,5 +1,7 @@
 """Connected components by repeated contraction."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from postpulse.graphs.forests import trace_roots
 from postpulse.graphs.network import contract, hubs, relabel
 from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.sources import scratch
+from postpulse.sources.scratch import Saved
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
@@ -15,6 +18,20 @@ def _downhill(edges: DataFrame) -> DataFrame:
     return ends.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _last_roots(passes: Sequence[tuple[DataFrame, HotKeys]]) -> Saved:
+    """`(node, label)`: where the nodes of all passes ended up, from the roots that each pass gave its own.
+
+    It goes back from the last pass, so the large early passes are joined only once. Every step reads the one before
+    twice, so each is saved; otherwise the plan would double with every pass.
+    """
+    *earlier, (merged, _) = passes
+    saved = None
+    for roots, large_trees in reversed(earlier):
+        saved = scratch.save(relabel(roots, "label", merged, large_trees).unionByName(merged), "roots", replaces=saved)
+        merged = saved.rows
+    return saved or scratch.save(merged, "roots")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(account_id, component_id, component_size)` for every end of an edge. A component is named by its least node.
 
@@ -23,18 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so the graph at least halves every two passes, however long its paths are.
     """
     links = scratch.save(_downhill(edges), "links")
-    merged = links.rows.limit(0).select(F.col("src").alias("node"), F.col("dst").alias("label"))
     passes = []
-    while links.size:
+    while links.size or not passes:
         hooks = links.rows.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
         roots = trace_roots(hooks).select("node", F.col("root").alias("label"))
         passes.append((roots, HotKeys.among(roots, "label", links.size)))
         links = scratch.save(_downhill(contract(links, roots)), "links", replaces=links)
 
-    # Going back from the last pass touches the nodes of each pass only once.
-    for roots, large_trees in reversed(passes):
-        merged = relabel(roots, "label", merged, large_trees).unionByName(merged)
-    members = scratch.save(merged, "components", replaces=links)
+    members = _last_roots(passes)
     sizes = members.rows.groupBy("label").agg((F.count("*") + 1).alias("component_size"))
     least = sizes.withColumn("node", F.col("label"))
     return (

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from postpulse.functions.numbers import floor_div
 from postpulse.operators.ordered import neighbours, with_running, with_trailing_sums
 from postpulse.operators.shuffles import HotKeys, lookup
+from postpulse.operators.statuses import first_deliveries
 from postpulse.plans import plain_sql
 from postpulse.plans.catalog import QUERIES
+from postpulse.sources.dataset import load
 from tests.support import assert_same, rows, run_sql
 
 POSITIONS = sorted(random.Random(5).sample(range(-200, 200), 120))
@@ -97,6 +99,12 @@ def test_queries_with_several_branches_scan_once_and_pair_nothing_blindly(spark,
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_statuses_bucketed_by_id_are_deduplicated_without_a_shuffle(spark, awkward_data, tmp_path):
+    load(spark, awkward_data, "statuses").write.bucketBy(4, "id").saveAsTable("bucketed", path=str(tmp_path / "t"))
+    posts = first_deliveries(spark.table("bucketed"), "text")
+    assert "Exchange" not in posts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookback_reaches_the_scan_and_reads_one_column(spark, awkward_data):
     plan = final_plan(QUERIES["recent_tweet_count"](spark, awkward_data))
     assert "GreaterThanOrEqual(created" in plan and "ReadSchema: struct<created:timestamp>" in plan
