@@ -56,43 +56,52 @@ def _sweep(graph: Saved, busy_nodes: HotKeys, nodes: DataFrame, total: int) -> D
     return choices.select("node", "degree", label.alias("label"))
 
 
-def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """Partition the ends of weighted edges, whose direction is ignored, into densely linked communities.
+def _partition(edges: DataFrame, min_gain: float) -> tuple[Saved, Saved, Saved]:
+    """Every account's community as `(node, label)`, and the nodes and the edges of the graph of those communities.
 
-    Gives `account_id`, `community_id` (its least member), `community_size`, and `cohesion`: the share of the
-    community's replies, sent or received, that stay inside it. Each level moves nodes and then contracts the
-    communities to single nodes, until a level adds less than `min_gain` to the modularity. Nothing is random.
+    Each level moves nodes and then shrinks every community to a node, until a level adds less than `min_gain` to the
+    modularity.
     """
     graph = scratch.save(_summed(both_ways(edges)), "graph")
-    nodes = _lone_nodes(graph)
-    members = nodes
+    members = nodes = _lone_nodes(graph)
     while graph.size:
         busy_nodes, total, moved = hubs(graph, "src"), nodes.figures["total"], None
         for _ in range(_SWEEPS_PER_LEVEL):
             moved = scratch.save(_sweep(graph, busy_nodes, (moved or nodes).rows, total), "moves", replaces=moved)
-        graph = scratch.save(_summed(contract(graph, moved.rows)), "graph", replaces=graph)
-        merged = _lone_nodes(graph)
+        shrunk = scratch.save(_summed(contract(graph, moved.rows)), "graph")
+        merged = _lone_nodes(shrunk)
         gain = _modularity(merged) - _modularity(nodes)
         if gain > 0:
             regrouped = relabel(members.rows.select("node", "label"), "label", moved.rows, hubs(members, "label"))
-            members, nodes = scratch.save(regrouped, "members", replaces=members), merged
+            members = scratch.save(regrouped, "members", replaces=members)
+            graph.discard()
+            nodes, graph = merged, shrunk
         moved.discard()
-        if gain < min_gain:
+        if gain <= 0 or gain < min_gain:
             break
+    return members, nodes, graph
+
+
+def main_conversation_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+    """Split the largest connected component of weighted edges, whose direction is ignored, into dense communities.
+
+    Gives `account_id`, `community_id` (its least member), `community_size`, and `cohesion`: the share of the
+    community's replies, sent or received, that stay inside it. Nothing is random.
 
-    summary = (
+    No community spans two components, so the components are found last, on the far smaller graph of communities.
+    """
+    members, nodes, graph = _partition(edges, min_gain)
+    linked = connected_components(graph.rows).select(F.col("account_id").alias("label"), "component_id")
+    communities = scratch.save(
         members.rows.groupBy("label")
         .agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
         .join(nodes.rows.select("label", (F.col("inside") / F.col("degree")).alias("cohesion")), "label")
-    )
-    described = lookup(members.rows, summary, "label", hubs(members, "label"))
+        .join(linked, "label", "left")
+        .withColumn("component_id", F.coalesce("component_id", "label")),
+        "communities",
+    ).rows
+    largest_first = F.struct(-F.sum("community_size"), F.min("community_id"))
+    components = communities.groupBy("component_id").agg(largest_first.alias("place"))
+    main = communities.where(F.col("component_id") == overall(components, F.min_by("component_id", "place")))
+    described = lookup(members.rows, main, "label", hubs(members, "label"))
     return described.select(F.col("node").alias("account_id"), "community_id", "community_size", "cohesion")
-
-
-def main_conversation_communities(edges: DataFrame) -> DataFrame:
-    """The `communities` of the largest connected component. The small ones are communities as they stand."""
-    links = scratch.save(edges, "edges")
-    components = connected_components(links.rows)
-    largest = overall(components, F.min(F.struct(-F.col("component_size"), "component_id"))["component_id"])
-    main = components.where(F.col("component_id") == largest).select(F.col("account_id").alias("src"))
-    return communities(lookup(links.rows, main, "src", hubs(links, "src"), "left_semi"))
