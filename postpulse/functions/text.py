@@ -11,7 +11,7 @@ WORD = r"[\p{L}\p{N}_]"
 NON_WORD = r"[^\p{L}\p{N}_]"
 
 # The scripts that are written without spaces: Thai, kana and Han.
-_UNSPACED = r"[฀-๿぀-ヿ一-鿿]"
+_UNSPACED = r"[\x{0e00}-\x{0e7f}\x{3040}-\x{30ff}\x{4e00}-\x{9fff}]"
 
 # The HTML anchor in a post's source; its group is the client name.
 CLIENT_ANCHOR = "<a href.*?>(.*)</a>"
