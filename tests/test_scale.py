@@ -99,6 +99,14 @@ def test_queries_with_several_branches_scan_once_and_pair_nothing_blindly(spark,
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize("name", ["author_influence", "reply_communities", "reply_components", "reply_threads"])
+def test_iterative_results_rest_on_the_shared_folder_and_on_nothing_an_executor_holds(spark, awkward_data, name):
+    result = QUERIES[name](spark, awkward_data)
+    files, plan = result.inputFiles(), result._jdf.queryExecution().optimizedPlan().toString()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert "InMemoryRelation" not in plan and "LogicalRDD" not in plan
+
+
 def test_statuses_bucketed_by_id_are_deduplicated_without_a_shuffle(spark, awkward_data, tmp_path):
     load(spark, awkward_data, "statuses").write.bucketBy(4, "id").saveAsTable("bucketed", path=str(tmp_path / "t"))
     posts = first_deliveries(spark.table("bucketed"), "text")
