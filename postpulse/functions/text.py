@@ -11,7 +11,7 @@ WORD = r"[\p{L}\p{N}_]"
 NON_WORD = r"[^\p{L}\p{N}_]"
 
 # The scripts that are written without spaces: Thai, kana and Han.
-_UNSPACED = r"[\x{0e00}-\x{0e7f}\x{3040}-\x{30ff}\x{4e00}-\x{9fff}]"
+UNSPACED = r"[\x{0e00}-\x{0e7f}\x{3040}-\x{30ff}\x{4e00}-\x{9fff}]"
 
 # The HTML anchor in a post's source; its group is the client name.
 CLIENT_ANCHOR = "<a href.*?>(.*)</a>"
@@ -42,9 +42,15 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def folded_words(text: Column | str) -> Column:
-    """The runs of word characters in a text, with ASCII letters lower-cased. '' may be among them."""
-    return F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), f"{NON_WORD}+")
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A-Z and nothing else. Pure ASCII takes Spark's much faster `lower`, which then does the same."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
+def word_runs(text: Column) -> Column:
+    """The runs of word characters in a text."""
+    return F.regexp_extract_all(text, F.lit(f"{WORD}+"), 0)
 
 
 def mentions_any(text: Column, keywords: Iterable[str]) -> Column:
@@ -80,5 +86,5 @@ def content_words(text: Column | str) -> Column:
 def unspaced_triples(text: Column | str) -> Column:
     """The overlapping runs of three characters in scripts without spaces, which stand in for their words."""
     has_wide_characters = F.octet_length(text) - F.length(text) >= 6
-    triples = F.regexp_extract_all(text, F.lit(f"(?=({_UNSPACED}{{3}}))."), 1)
+    triples = F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{3}}))."), 1)
     return F.when(has_wide_characters, triples).otherwise(F.array())

@@ -37,17 +37,19 @@ def _features() -> dict[str, Column]:
 def _originals(statuses: DataFrame) -> DataFrame:
     """The statuses that are no retweets, each with its own traits and whether anyone `retweeted` it."""
     text, kinds = F.col("text"), status_kinds()
-    posts = first_deliveries(
+    described = first_deliveries(
         statuses,
+        original_id=F.col("retweeted_status.id"),
         followers=F.col("user.followers_count"),
         has_link=has_link(text),
         has_hashtag=text.contains("#"),
         length=F.length(text),
         **kinds,
     )
-    retweets = first_deliveries(statuses, original_id=F.col("retweeted_status.id"))
-    retweeted = retweets.select(F.col("original_id").alias("id"), F.lit(True).alias("retweeted")).distinct()
-    return posts.where(~F.col("is_retweet")).join(retweeted, "id", "left").fillna({"retweeted": False})
+    posts = scratch.save(described, "posts").rows
+    retweeted = posts.select(F.col("original_id").alias("id"), F.lit(True).alias("retweeted")).distinct()
+    originals = posts.where(~F.col("is_retweet")).drop("original_id")
+    return originals.join(retweeted, "id", "left").fillna({"retweeted": False})
 
 
 def predict_retweeted(statuses: DataFrame, model_path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Whether a post is negative, neutral or positive, learned from hand-labelled posts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import content_words, unspaced_triples
@@ -35,16 +35,16 @@ def train(statuses: DataFrame, status_labels: DataFrame, model_path: str) -> Non
     fit_token_classifier(weighted, "sentiment", SENTIMENTS, model_path, 2**17, modelType="complement", smoothing=3.0)
 
 
-def label(statuses: DataFrame, model_path: str, **more: Column) -> DataFrame:
-    """Each status's first delivery with its `predicted` sentiment. Texts are scored where they lie, never shuffled."""
-    return first_deliveries(with_prediction(_with_tokens(statuses), model_path), "predicted", **more)
+def label(statuses: DataFrame, model_path: str, *more: str) -> DataFrame:
+    """Each status's first delivery with `more` columns and its sentiment, `predicted` before the shuffle."""
+    return first_deliveries(with_prediction(_with_tokens(statuses), model_path), "predicted", *more)
 
 
 def daily_mood(statuses: DataFrame, track_terms: DataFrame, model_path: str) -> DataFrame:
     """Per day and term: the statuses that mention it by predicted sentiment, and their `net` mood from -1 to 1."""
-    terms = TermList.of(track_terms)
     return (
-        terms.resolve(label(statuses, model_path, clues=terms.clues("text")))
+        TermList(track_terms)
+        .match(label(statuses, model_path, "text"), "text")
         .groupBy(utc_day("received_at").alias("day"), "term_id", "term")
         .agg(F.count("*").alias("posts"), *(F.count_if(F.col("predicted") == name).alias(name) for name in SENTIMENTS))
         .withColumn("net", (F.col("positive") - F.col("negative")) / F.col("posts"))

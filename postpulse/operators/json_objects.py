@@ -15,6 +15,11 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 _SEAL = f"s{secrets.token_hex(6)}"
 _SEAL_ONLY = record(**{_SEAL: BOOLEAN})
 
+# What the parser can make of a number that it finds in a string field, other than the number as it was written.
+_RESPELLED = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+# All up to the next number outside a string, and that number.
+_BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType | MapType) -> DataFrame:
     """Add column `name` holding the parsed object, or null unless `text` is one complete JSON object.
@@ -34,3 +39,14 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     # The generator keeps later filters from being pushed below the parser, where each would parse again.
     opened = rows.withColumn(name, F.explode(F.array(parsed)))
     return opened.withColumn(name, F.when(whole, F.get(envelope["values"], 0)))
+
+
+def as_written(value: Column, text: Column, field: str) -> Column:
+    """The parsed `value` of a top-level string field of `text`, with a number there spelled as the text spells it.
+
+    The parser turns 1.50 into 1.5. The few texts whose value looks like that are read again with their numbers quoted.
+    """
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    # The comparison rules out all values that start with a letter, and costs far less than the pattern.
+    is_suspect = (value < ":") & value.rlike(_RESPELLED)
+    return F.when(is_suspect, F.from_json(quoted, record(**{field: STRING}))[field]).otherwise(value)

@@ -3,109 +3,64 @@
 A term matches a text that holds it literally, ignoring ASCII case, with no letter, number or underscore adjacent.
 """
 
-from abc import ABC, abstractmethod
-
-import ahocorasick
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from postpulse.functions.text import NON_WORD, folded_words, mention_pattern
+from postpulse.functions.text import NON_WORD, lower_ascii, mention_pattern, word_runs
 from postpulse.operators.statuses import first_deliveries
 from postpulse.schemas import TRACK_TERM
 
-# A list of up to this many characters is sent to every task; a longer one is joined.
-SHORT_LIST_CHARACTERS = 500_000
-
-
-class TermList(ABC):
-    """The usable terms of a `(term_id, term)` table of any length, prepared for matching."""
-
-    def __init__(self, terms: DataFrame, characters: int):
-        self.terms = terms
-        self.is_empty = characters == 0
-
-    @staticmethod
-    def of(track_terms: DataFrame) -> "TermList":
-        """Trim the terms, leave out null and empty ones, and choose how to match by the size of the rest."""
-        terms = track_terms.select("term_id", F.trim("term").alias("term")).where(F.col("term") != "")
-        characters = terms.select(F.sum(F.length("term"))).first()[0] or 0
-        return (_ShortList if characters <= SHORT_LIST_CHARACTERS else _LongList)(terms, characters)
-
-    @abstractmethod
-    def clues(self, text: str) -> Column:
-        """All that `resolve` needs to know of a text. Taking it before a shuffle can spare the text the journey."""
-
-    @abstractmethod
-    def resolve(self, posts: DataFrame) -> DataFrame:
-        """Replace the column `clues` by one row per `term_id` and `term` that the text mentions."""
-
-    def match(self, posts: DataFrame, text: str) -> DataFrame:
-        """Replace a text column, of a batch or a stream, by one row per `term_id` and `term` that it mentions."""
-        return self.resolve(posts.withColumn("clues", self.clues(text)).drop(text))
-
+# A list of up to this many characters is broadcast. A longer one is shuffled, with each word spread over `LANES`.
+BROADCAST_CHARACTERS = 5_000_000
+LANES = 16
 
-class _ShortList(TermList):
-    """Finds all terms in one pass over each text with an Aho-Corasick automaton, for which Spark has no function."""
 
-    def clues(self, text: str) -> Column:
-        terms = self.terms.toArrow()
-        automaton = ahocorasick.Automaton()
-        for position, folded in enumerate(pc.ascii_lower(terms["term"]).to_pylist()):
-            if folded not in automaton:
-                automaton.add_word(folded, (len(folded), []))
-            automaton.get(folded)[1].append(position)
-        automaton.make_automaton()
+class TermList:
+    """The trimmed terms of a `(term_id, term)` table of any length, without null and empty ones.
 
-        def positions_in(padded: str) -> list[int]:
-            found = set()
-            for end, (length, positions) in automaton.iter(padded) if len(automaton) else ():
-                before, after = padded[end - length], padded[end + 1]
-                if not (before.isalnum() or after.isalnum() or before == "_" or after == "_"):
-                    found.update(positions)
-            return sorted(found)
-
-        @F.arrow_udf(ArrayType(TRACK_TERM))
-        def mentioned(texts: pa.Array) -> pa.Array:
-            folded = pc.ascii_lower(texts).fill_null("").to_numpy(zero_copy_only=False)
-            found = pa.array([positions_in(f" {one} ") for one in folded], pa.list_(pa.int32()))
-            columns = [column.combine_chunks().take(found.values) for column in terms.columns]
-            return pa.ListArray.from_arrays(found.offsets, pa.StructArray.from_arrays(columns, terms.column_names))
-
-        # Marked so that the optimizer does not evaluate it a second time for a filter that it infers.
-        return mentioned.asNondeterministic()(text)
-
-    def resolve(self, posts: DataFrame) -> DataFrame:
-        return posts.select("*", F.inline("clues")).drop("clues")
-
-
-class _LongList(TermList):
-    """Joins the words of the texts to the terms, so neither side has to fit anywhere.
-
-    A text can only hold a term if the term's longest word is one of the text's words. Only phrases and terms with
-    punctuation are then checked against the text. A term without any word is filed under '', which every text has.
+    A text can only hold a term if the term's longest word is one of the text's words, so the two are joined on that.
+    Only phrases and terms with punctuation are then checked against the text. A term without any word is filed under
+    '', which every text is then given.
     """
 
-    def clues(self, text: str) -> Column:
-        return F.col(text)
-
-    def resolve(self, posts: DataFrame) -> DataFrame:
+    def __init__(self, track_terms: DataFrame):
         term = F.col("term")
-        by_length = F.transform(folded_words(term), lambda word: F.struct(F.length(word), word.alias("word")))
-        filed = self.terms.withColumns(
-            {"_word": F.array_max(by_length)["word"], "_pattern": F.when(term.rlike(NON_WORD), mention_pattern(term))}
+        by_length = F.transform(word_runs(lower_ascii(term)), lambda word: F.struct(F.length(word), word.alias("word")))
+        self._filed = (
+            track_terms.select("term_id", F.trim(term).alias("term"))
+            .where(term != "")
+            .withColumns(
+                {
+                    "_word": F.coalesce(F.array_max(by_length)["word"], F.lit("")),
+                    "_phrase": F.when(term.rlike(NON_WORD), lower_ascii(term)),
+                    "_pattern": mention_pattern(term),
+                }
+            )
         )
-        words = posts.withColumn("_word", F.explode(F.array_union(folded_words("clues"), F.lit([""]))))
-        confirmed = F.col("_pattern").isNull() | F.regexp_like("clues", "_pattern")
-        return words.join(filed, "_word").where(confirmed).drop("clues", "_word", "_pattern")
+        characters, self._has_wordless = self._filed.agg(F.sum(F.length(term)), F.some(F.col("_word") == "")).first()
+        self._is_short = (characters or 0) <= BROADCAST_CHARACTERS
+        self.is_empty = not characters
+
+    def match(self, posts: DataFrame, text: str) -> DataFrame:
+        """Replace a text column, of a batch or a stream, by one row per `term_id` and `term` that it mentions."""
+        folded = F.col("_text")
+        words = F.array_union(word_runs(folded), F.array_repeat(F.lit(""), int(bool(self._has_wordless))))
+        spoken = posts.withColumn("_text", lower_ascii(F.col(text))).drop(text).withColumn("_word", F.explode(words))
+        if self._is_short:
+            candidates = spoken.join(F.broadcast(self._filed), "_word")
+        else:
+            everywhere = self._filed.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+            salted = spoken.withColumn("_lane", F.pmod(F.hash(*spoken.columns), F.lit(LANES)))
+            candidates = salted.join(everywhere, ["_word", "_lane"])
+        # A pattern that changes from row to row is compiled each time, so a plain search comes first.
+        confirmed = F.col("_phrase").isNull() | (folded.contains(F.col("_phrase")) & F.regexp_like(folded, "_pattern"))
+        return candidates.where(confirmed).drop("_text", "_word", "_lane", "_phrase", "_pattern")
 
 
 def keyword_hits(statuses: DataFrame, track_terms: DataFrame) -> DataFrame:
     """`(id, term_id, term)` for each status and term it mentions. Without a usable term, every status passes once."""
-    terms = TermList.of(track_terms)
+    terms = TermList(track_terms)
     if terms.is_empty:
         absent = {field.name: F.lit(None).cast(field.dataType) for field in TRACK_TERM}
         return statuses.select("id").distinct().withColumns(absent)
-    return terms.resolve(first_deliveries(statuses, clues=terms.clues("text"))).select("id", "term_id", "term")
+    return terms.match(first_deliveries(statuses, "text"), "text").select("id", "term_id", "term")

@@ -11,10 +11,11 @@ from postpulse.functions.numbers import floor_div
 from postpulse.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND, floor_time, micros, micros_between, slot
 from postpulse.operators.json_objects import with_json_object
 from postpulse.operators.ordered import neighbours, with_running
-from postpulse.operators.shuffles import overall, shared
+from postpulse.operators.shuffles import HotKeys, lookup, overall, shared
 from postpulse.operators.statuses import first_deliveries
 from postpulse.operators.wire import accepted_tweets
 from postpulse.schemas import STRING, WIRE_TWEET
+from postpulse.sources import scratch
 
 # One log partition can hold most of the messages, so it is worked on in runs of this many offsets.
 OFFSETS_PER_BLOCK = 16_384
@@ -66,17 +67,24 @@ def producer_load(messages: DataFrame, batch: timedelta = 10 * SECOND) -> DataFr
 def redelivered_tweets(messages: DataFrame) -> DataFrame:
     """The tweets with several accepted messages, and in how many payloads, milliseconds and partitions they came.
 
-    Payloads are told apart by SHA-256 digest, so the texts are not shuffled.
+    Payloads are told apart by SHA-256 digest, so the texts are not shuffled. The distinct counts, which copy each row
+    several times, are taken only for the few ids that repeat.
     """
-    tweets = accepted_tweets(messages).groupBy("tweet_id")
-    return tweets.agg(
-        F.count("*").alias("deliveries"),
-        F.count_distinct(F.unhex(F.sha2("msg_value", 256))).alias("payloads"),
-        F.count_distinct(floor_time("created", MILLISECOND)).alias("instants"),
-        F.count_distinct("partition_id").alias("partitions"),
-        F.min("created").alias("first_created"),
-        F.max("created").alias("last_created"),
-    ).where(F.col("deliveries") > 1)
+    payload = F.unhex(F.sha2("msg_value", 256)).alias("payload")
+    sent = scratch.save(accepted_tweets(messages).select("tweet_id", "partition_id", "created", payload), "deliveries")
+    counts = sent.rows.groupBy("tweet_id").agg(F.count("*").alias("deliveries"))
+    repeated = scratch.save(counts.where(F.col("deliveries") > 1), "repeated-ids").rows
+    return (
+        lookup(sent.rows, repeated, "tweet_id", HotKeys.among(repeated, "tweet_id", sent.size, weight="deliveries"))
+        .groupBy("tweet_id", "deliveries")
+        .agg(
+            F.count_distinct("payload").alias("payloads"),
+            F.count_distinct(floor_time("created", MILLISECOND)).alias("instants"),
+            F.count_distinct("partition_id").alias("partitions"),
+            F.min("created").alias("first_created"),
+            F.max("created").alias("last_created"),
+        )
+    )
 
 
 def lateness_profile(

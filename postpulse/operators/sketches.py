@@ -93,7 +93,7 @@ def audience_overlap(statuses: DataFrame, track_terms: DataFrame) -> DataFrame:
     in the list. The intersection adds up the errors of three estimates, hence the finer sketch.
     """
     posts = statuses.where(F.col("author_id").isNotNull()).select("author_id", "text")
-    matches = TermList.of(track_terms).match(posts, "text")
+    matches = TermList(track_terms).match(posts, "text")
     audiences = shared(matches.groupBy("term_id").agg(_author_sketch(SKETCH_BITS + 1)), "term_id")
     numbers = audiences.select("term_id", F.row_number().over(Window.orderBy("term_id")).alias("number"))
     numbered = audiences.join(numbers, "term_id")

@@ -1,12 +1,12 @@
 """Tweets to JSON messages and back. Everything here works on a batch or a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import is_blank
 from postpulse.functions.times import parse_iso
-from postpulse.operators.json_objects import with_json_object
-from postpulse.schemas import STRING, TIMESTAMP, TWEET_FIELDS, WIRE_TWEET, with_fields
+from postpulse.operators.json_objects import as_written, with_json_object
+from postpulse.schemas import STRING, TIMESTAMP, TWEET_FIELDS, WIRE_TWEET, TweetField, with_fields
 
 # The wire format writes nulls out, and gives times in UTC with six fraction digits and no zone.
 WIRE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
@@ -32,10 +32,13 @@ def decode_tweets(messages: DataFrame) -> DataFrame:
     in any other field only makes that field null.
     """
     payload = F.col("payload")
-    stored = [
-        (parse_iso(payload[field.wire]) if field.kind == TIMESTAMP else payload[field.wire]).alias(field.stored)
-        for field in TWEET_FIELDS
-    ]
+
+    def value(field: TweetField) -> Column:
+        if field.kind == STRING:
+            return as_written(payload[field.wire], F.col("msg_value"), field.wire)
+        return parse_iso(payload[field.wire]) if field.kind == TIMESTAMP else payload[field.wire]
+
+    stored = [value(field).alias(field.stored) for field in TWEET_FIELDS]
     reason = (
         F.when(payload.isNull(), F.when(is_blank(F.col("msg_value")), "empty").otherwise("malformed"))
         .when(F.col("tweet_id").isNull(), "bad_id")

@@ -43,7 +43,7 @@ class KeywordCounts(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         dated = stream.where(F.col("created").isNotNull())
         tweets = dated.select(floor_time("created", HOUR).alias("hour_start"), "tweet_text")
-        mentions = TermList.of(self.track_terms).match(tweets, "tweet_text").select("hour_start", "term_id")
+        mentions = TermList(self.track_terms).match(tweets, "tweet_text").select("hour_start", "term_id")
         rows = mentions.unionByName(tweets.select("hour_start"), allowMissingColumns=True)
         return self.counts.follow(rows.groupBy("hour_start", "term_id").agg(F.count("*").alias("mentions")))
 

@@ -67,7 +67,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(shuffles, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(forests, "BROADCAST_NODES", 3)
     monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
-    monkeypatch.setattr(keywords, "SHORT_LIST_CHARACTERS", 0)
+    monkeypatch.setattr(keywords, "BROADCAST_CHARACTERS", 0)
     monkeypatch.setattr(engagement, "BROADCAST_RANKING", 0)
     with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -45,6 +45,21 @@ def test_term_list_follows_the_same_rule(spark, any_size, terms):
     assert rows(keyword_hits(statuses, listed), "id", "term_id") == expected
 
 
+def test_term_list_agrees_with_the_collector_on_recently_added_letters(spark, any_size):
+    texts = [text for code in (0x870, 0x31350, 0x1D400) for text in (f"iphone{chr(code)}", f"{chr(code)}iphone")]
+    statuses = frame(spark, "statuses", [status(number, text=text) for number, text in enumerate(texts)])
+    hits = keyword_hits(statuses, frame(spark, "track_terms", [{"term_id": 1, "term": "iPhone"}]))
+    assert rows(hits, "id") == rows(track_keywords(statuses, ["iPhone"]), "id")
+
+
+def test_number_in_a_string_field_is_decoded_as_written(spark):
+    numbers = ["1.50", "100000000.0", "1e400", "-1E+400", "-0", "0.1234567890123456789012", "12", "2.5e-3"]
+    around = '{"source":"a \\"text\\":7.70 \\\\","x":{"text":-9.90},"text" : %s ,"user":"1.5","tweetId":1}'
+    messages = frame(spark, "topic_messages", [message(place, around % number) for place, number in enumerate(numbers)])
+    decoded = rows(decode_tweets(messages), "msg_offset", "tweet_text", "user", "tweet_id")
+    assert decoded == [(place, number, "1.5", 1) for place, number in enumerate(numbers)]
+
+
 def test_no_usable_keyword_keeps_everything_and_a_bare_string_is_refused(spark):
     statuses = frame(spark, "statuses", [status(1, text=None)])
     assert track_keywords(statuses, [" "]).count() == 1

@@ -13,6 +13,7 @@ from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.operators.statuses import first_deliveries
 from postpulse.plans import plain_sql
 from postpulse.plans.catalog import QUERIES
+from postpulse.sources import scratch
 from postpulse.sources.dataset import load
 from tests.support import assert_same, rows, run_sql
 
@@ -61,6 +62,7 @@ def test_key_with_a_third_of_the_rows_is_spread_and_joins_whole(spark):
         "most_quoted_tweets",
         "most_replied_accounts",
         "quote_chains",
+        "redelivered_tweets",
         "reply_threads",
         "statuses_to_dashboard",
         "stream_keyword_counts",
@@ -95,7 +97,7 @@ def test_row_by_row_steps_scan_and_parse_once_and_never_shuffle(spark, awkward_d
 )
 def test_queries_with_several_branches_scan_once_and_pair_nothing_blindly(spark, awkward_data, name):
     plan = final_plan(QUERIES[name](spark, awkward_data))
-    assert plan.count("FileScan") == 1 and plan.count("EvalPython") <= 1
+    assert plan.count("FileScan") == 1 and "EvalPython" not in plan
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
@@ -107,6 +109,22 @@ def test_iterative_results_rest_on_the_shared_folder_and_on_nothing_an_executor_
     assert "InMemoryRelation" not in plan and "LogicalRDD" not in plan
 
 
+@pytest.mark.parametrize("name", ["approx_audience_overlap", "keyword_sentiment"])
+def test_term_lists_are_matched_by_a_broadcast_join_without_python(spark, awkward_data, name):
+    plan = final_plan(QUERIES[name](spark, awkward_data))
+    assert "BroadcastHashJoin [_word" in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", ["predict_retweeted", "redelivered_tweets"])
+def test_queries_with_intermediate_tables_read_their_input_once(spark, awkward_data, monkeypatch, name):
+    steps, save = [], scratch.save
+    monkeypatch.setattr(scratch, "save", lambda step, *more: steps.append(step) or save(step, *more))
+    steps.append(QUERIES[name](spark, awkward_data))
+    (reading,) = (step for step in steps if any(awkward_data in file for file in step.inputFiles()))
+    plan = reading._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Expand" not in plan
+
+
 def test_statuses_bucketed_by_id_are_deduplicated_without_a_shuffle(spark, awkward_data, tmp_path):
     load(spark, awkward_data, "statuses").write.bucketBy(4, "id").saveAsTable("bucketed", path=str(tmp_path / "t"))
     posts = first_deliveries(spark.table("bucketed"), "text")
