@@ -4,6 +4,9 @@ The rule that keeps two lone nodes from swapping places is that of Lu, Halappana
 heuristics for scalable community detection", 2015.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,16 @@ from postpulse.operators.shuffles import HotKeys, lookup, overall
 from postpulse.sources import scratch
 from postpulse.sources.scratch import Saved
 
-_SWEEPS_PER_LEVEL = 2
+# Sweeps and levels go on until one adds less than this to the modularity.
+TOLERANCE = 0.002
+
+
+class Communities(NamedTuple):
+    """Every node's community as `(node, label)`, and the nodes and the edges of the graph of those communities."""
+
+    members: Saved
+    nodes: Saved
+    graph: Saved
 
 
 def _summed(edges: DataFrame) -> DataFrame:
@@ -24,23 +36,27 @@ def _lone_nodes(graph: Saved) -> Saved:
     """Every node in a community of its own, with the figures from which that partition's modularity follows."""
     weight, degree = F.col("weight"), F.col("degree")
     nodes = graph.rows.groupBy(F.col("src").alias("node")).agg(
-        F.sum(weight).alias("degree"), F.sum(F.when(F.col("src") == F.col("dst"), weight).otherwise(0)).alias("inside")
+        F.sum(weight).alias("degree"),
+        F.sum(F.when(F.col("src") == F.col("dst"), weight).otherwise(0)).alias("inside"),
+        F.count("*").alias("links"),
     )
     figures = {"total": F.sum(degree), "inside": F.sum("inside"), "squares": F.sum(degree.cast("double") * degree)}
     return scratch.save(nodes.withColumn("label", F.col("node")), "nodes", **figures)
 
 
-def _modularity(nodes: Saved) -> float:
-    total = nodes.figures["total"]
-    return nodes.figures["inside"] / total - nodes.figures["squares"] / total**2
+def _modularity(nodes: Saved, total: float) -> float:
+    return (nodes.figures["inside"] - nodes.figures["squares"] / total) / nodes.figures["total"]
+
 
+def _sweep(graph: Saved, busy_nodes: HotKeys, nodes: DataFrame, total: float) -> DataFrame:
+    """Move every node to the neighbouring community that gains most modularity, if any gains more than its own.
 
-def _sweep(graph: Saved, busy_nodes: HotKeys, nodes: DataFrame, total: int) -> DataFrame:
-    """Move every node to the neighbouring community that gains most modularity, if any gains more than its own."""
+    `left` is where the node was. The sum of `score` is the modularity before the move, but for a constant and a factor.
+    """
     to_others = relabel(graph.rows.where(F.col("src") != F.col("dst")), "dst", nodes, busy_nodes)
     staying = nodes.select(F.col("node").alias("src"), F.col("label").alias("dst"), F.lit(0).alias("weight"))
     volumes = nodes.groupBy(F.col("label").alias("dst")).agg(F.sum("degree").alias("volume"), F.count("*").alias("n"))
-    busy_communities = HotKeys.among(nodes, "label", graph.size, weight="degree")
+    busy_communities = HotKeys.among(nodes, "label", graph.size, weight="links")
     options = lookup(_summed(to_others.unionByName(staying)), volumes, "dst", busy_communities)
     options = lookup(options.withColumnRenamed("src", "node"), nodes, "node", busy_nodes)
 
@@ -48,41 +64,61 @@ def _sweep(graph: Saved, busy_nodes: HotKeys, nodes: DataFrame, total: int) -> D
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others_volume / total)
     community = F.struct("n", "volume", "dst")
-    choices = options.groupBy("node", "degree").agg(
-        F.max_by(community, F.struct(gain, is_own, "dst")).alias("best"), F.max(F.when(is_own, community)).alias("own")
+    choices = options.groupBy("node", "degree", "links").agg(
+        F.max_by(community, F.struct(gain, is_own, "dst")).alias("best"),
+        F.max(F.when(is_own, community)).alias("own"),
+        F.max(F.when(is_own, gain)).alias("score"),
     )
     would_swap = (F.col("own.n") == 1) & (F.col("best") < F.col("own"))
     label = F.when(would_swap, F.col("own.dst")).otherwise(F.col("best.dst"))
-    return choices.select("node", "degree", label.alias("label"))
-
-
-def _partition(edges: DataFrame, min_gain: float) -> tuple[Saved, Saved, Saved]:
-    """Every account's community as `(node, label)`, and the nodes and the edges of the graph of those communities.
-
-    Each level moves nodes and then shrinks every community to a node, until a level adds less than `min_gain` to the
-    modularity.
+    return choices.select("node", "degree", "links", label.alias("label"), F.col("own.dst").alias("left"), "score")
+
+
+def _settled(graph: Saved, nodes: Saved, total: float, tolerance: float) -> DataFrame:
+    """`(node, label)`: the best partition met while sweeping until no node moves or a sweep gains under `tolerance`."""
+    busy_nodes, current, best = hubs(graph, "src"), nodes, None
+    figures = {"score": F.sum("score") / nodes.figures["total"], "moves": F.count_if(F.col("label") != F.col("left"))}
+    for moves_so_far in count():
+        swept = _sweep(graph, busy_nodes, current.rows.select("node", "degree", "links", "label"), total)
+        current = scratch.save(swept, "moves", **figures)
+        gain = current.figures["score"] - (best.figures["score"] if best else 0)
+        if gain > 0 or not best:
+            if best:
+                best.discard()
+            best = current
+        # The first move can lose, since nodes join neighbours that leave at the same time.
+        if not current.figures["moves"] or (moves_so_far > 1 and gain < tolerance):
+            return best.rows.select("node", F.col("left").alias("label"))
+
+
+def find_communities(edges: DataFrame, tolerance: float = TOLERANCE, network_weight: int | None = None) -> Communities:
+    """Partition the nodes of weighted edges, whose direction is ignored.
+
+    Each level moves nodes and then shrinks every community to a node, until a level adds less than `tolerance` to the
+    modularity. If the edges are several separate networks that each weigh `network_weight`, every one of them is split
+    as if it were alone.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     graph = scratch.save(_summed(both_ways(edges)), "graph")
     members = nodes = _lone_nodes(graph)
+    total = 2 * network_weight if network_weight else nodes.figures["total"]
     while graph.size:
-        busy_nodes, total, moved = hubs(graph, "src"), nodes.figures["total"], None
-        for _ in range(_SWEEPS_PER_LEVEL):
-            moved = scratch.save(_sweep(graph, busy_nodes, (moved or nodes).rows, total), "moves", replaces=moved)
-        shrunk = scratch.save(_summed(contract(graph, moved.rows)), "graph")
+        labels = _settled(graph, nodes, total, tolerance)
+        shrunk = scratch.save(_summed(contract(graph, labels)), "graph")
         merged = _lone_nodes(shrunk)
-        gain = _modularity(merged) - _modularity(nodes)
+        gain = _modularity(merged, total) - _modularity(nodes, total)
         if gain > 0:
-            regrouped = relabel(members.rows.select("node", "label"), "label", moved.rows, hubs(members, "label"))
+            regrouped = relabel(members.rows.select("node", "label"), "label", labels, hubs(members, "label"))
             members = scratch.save(regrouped, "members", replaces=members)
             graph.discard()
             nodes, graph = merged, shrunk
-        moved.discard()
-        if gain <= 0 or gain < min_gain:
+        if gain < tolerance:
             break
-    return members, nodes, graph
+    return Communities(members, nodes, graph)
 
 
-def main_conversation_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def main_conversation_communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Split the largest connected component of weighted edges, whose direction is ignored, into dense communities.
 
     Gives `account_id`, `community_id` (its least member), `community_size`, and `cohesion`: the share of the
@@ -90,7 +126,7 @@ def main_conversation_communities(edges: DataFrame, min_gain: float = 0.01) -> D
 
     No community spans two components, so the components are found last, on the far smaller graph of communities.
     """
-    members, nodes, graph = _partition(edges, min_gain)
+    members, nodes, graph = find_communities(edges, tolerance)
     linked = connected_components(graph.rows).select(F.col("account_id").alias("label"), "component_id")
     communities = scratch.save(
         members.rows.groupBy("label")

@@ -9,8 +9,8 @@ from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.operators.statuses import first_deliveries
 from postpulse.sources import scratch
 
-# Twice the number of country codes that exist. It bounds the classifier if the column holds junk.
-MAX_COUNTRIES = 500
+# The classifier is held in memory. Ten times as many codes as there are countries mean that the column holds junk.
+MAX_COUNTRIES = 2500
 
 
 def _posts(statuses: DataFrame) -> DataFrame:
@@ -38,7 +38,9 @@ def _train(examples: DataFrame, model_path: str) -> bool:
     weight = F.col("count") / F.sum("count").over(Window.partitionBy("author_id"))
     weighted = scratch.save(counts.withColumn("weight", weight), "country-examples")
     commonest = weighted.rows.groupBy("country_code").sum("weight").orderBy(F.desc("sum(weight)"), "country_code")
-    countries = [row.country_code for row in commonest.take(MAX_COUNTRIES)]
+    countries = [row.country_code for row in commonest.take(MAX_COUNTRIES + 1)]
+    if len(countries) > MAX_COUNTRIES:
+        raise ValueError(f"the training rows have over {MAX_COUNTRIES} different country codes")
     if countries:
         fit_token_classifier(weighted.rows, "country_code", countries, model_path, 2**12, smoothing=0.001)
         places = weighted.rows.groupBy("author_id", "country_code").agg(F.sum("count").alias("posts"))

@@ -2,9 +2,10 @@
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.numbers import floor_div
 from postpulse.functions.times import DAY, EPOCH, HOUR, instant, slot, slot_start
 from postpulse.operators.shuffles import shared
 
@@ -12,11 +13,12 @@ from postpulse.operators.shuffles import shared
 _SMOOTHING = {-1: 0.25, 0: 0.5, 1: 0.25}
 
 
-def forecast_hourly_volume(types: DataFrame, day: date, history_days: int = 28) -> DataFrame:
+def forecast_hourly_volume(types: DataFrame, day: date, half_weight_days: float = 14) -> DataFrame:
     """`(type, hour_start, forecast, actual)` for the 24 UTC hours of `day`, for each type seen before that day.
 
-    An hour's typical count is the median of that clock hour over the earlier days, idle hours counting 0, so that one
-    burst or outage does not repeat in the forecast. Rows from `day` on only supply `actual`.
+    An hour's typical count is the weighted median of that clock hour over all earlier days on which the type had rows,
+    idle hours counting 0, so that one burst or outage does not repeat in the forecast. A day that is `half_weight_days`
+    older than the type's last weighs half as much, and none weighs nothing. Rows from `day` on only supply `actual`.
     """
     midnight = datetime.combine(day, time(), UTC)
     start, hour = (midnight - EPOCH) // HOUR, F.col("hour")
@@ -24,16 +26,18 @@ def forecast_hourly_volume(types: DataFrame, day: date, history_days: int = 28)
     counts = shared(known.groupBy("type", slot("created", HOUR).alias("hour")).count())
     past = counts.where(hour < start)
 
-    history_start = start - 24 * history_days
-    idle = past.groupBy("type").agg(F.greatest(F.min(hour), F.lit(history_start)).alias("first"))
-    idle = idle.select("type", F.explode(F.sequence("first", F.lit(start - 1))).alias("hour"), F.lit(0).alias("count"))
+    of_type, day_start = Window.partitionBy("type"), F.col("day") * 24
+    age = (F.max("day").over(of_type) - F.col("day")) / half_weight_days
+    days = past.groupBy("type", floor_div(hour, 24).alias("day")).agg(F.min(hour).alias("first"))
+    days = days.withColumns({"first": F.min("first").over(of_type), "weight": F.ceil(10_000 / (1 + age * age))})
+    hours = F.sequence(F.greatest("first", day_start), day_start + 23)
     typical = (
-        past.where(hour >= history_start)
-        .unionByName(idle)
+        days.select("type", F.explode(hours).alias("hour"), F.lit(0).alias("count"), "weight")
+        .unionByName(past, allowMissingColumns=True)
         .groupBy("type", "hour")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.max("weight").alias("weight"))
         .groupBy("type", F.pmod(hour, F.lit(24)).alias("clock"))
-        .agg(F.median("count").alias("typical"))
+        .agg(F.percentile("count", 0.5, F.col("weight")).alias("typical"))
     )
     kernel = F.create_map(*(F.lit(number) for entry in _SMOOTHING.items() for number in entry))
     parts = typical.select("*", F.explode(kernel).alias("offset", "weight")).select(

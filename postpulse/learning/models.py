@@ -1,6 +1,7 @@
 """The two kinds of classifier that the learned jobs use. Fitting saves a model, and only a saved model scores."""
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
@@ -15,6 +16,14 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 # One key in this many is held out for testing. Held-out rows are scored like all others.
 HOLD_OUT = 5
+# A solver that has not settled after this many passes is stopped with a warning.
+MOST_ITERATIONS = 200
+
+
+def warn_if_cut_short(solver: str, iterations: int) -> None:
+    """Say so if a solver ended by `MOST_ITERATIONS` instead of by converging."""
+    if iterations >= MOST_ITERATIONS:
+        warnings.warn(f"{solver} had not converged after {iterations} iterations", stacklevel=2)
 
 
 def split_by(key: str, labelled: Column) -> Column:
@@ -50,7 +59,9 @@ def fit_scorer(examples: DataFrame, label: str, width: int, path: str) -> None:
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.array_repeat(F.lit(0.0), width), F.col("id") == 1)
     rows = examples.select("features", label).union(prior)
     vectors = rows.select(array_to_vector("features").alias("vector"), F.col(label).cast("double").alias("label"))
-    LogisticRegression(featuresCol="vector", regParam=0.002, maxIter=30, tol=1e-4).fit(vectors).save(path)
+    model = LogisticRegression(featuresCol="vector", regParam=0.002, maxIter=MOST_ITERATIONS, tol=1e-4).fit(vectors)
+    warn_if_cut_short("logistic regression", model.summary.totalIterations)
+    model.save(path)
 
 
 def with_score(rows: DataFrame, path: str) -> DataFrame:

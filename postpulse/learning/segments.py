@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.labels import status_kinds
+from postpulse.learning.models import MOST_ITERATIONS, warn_if_cut_short
 from postpulse.operators.authors import authored_posts
 from postpulse.session import cached, run_together
 from postpulse.sources import scratch
@@ -25,7 +26,9 @@ def _centres(authors: DataFrame, segments: int) -> list[list[float]]:
     with cached(distinct.rows.select(array_to_vector(F.array(*SHARES)).alias("features"), "count")) as points:
 
         def attempt(start, seed):
-            model = KMeans(k=segments, weightCol="count", initMode=start, seed=seed, maxIter=200, tol=0.0).fit(points)
+            solver = KMeans(k=segments, weightCol="count", initMode=start, seed=seed, maxIter=MOST_ITERATIONS, tol=0.0)
+            model = solver.fit(points)
+            warn_if_cut_short("k-means", model.summary.numIter)
             unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
             return unused, model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 

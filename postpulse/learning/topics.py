@@ -1,85 +1,146 @@
 """The themes discussed in each language, with their leading words and daily volume."""
 
-import math
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import content_words
+from postpulse.functions.text import UNSPACED, content_words, unspaced_triples
 from postpulse.functions.times import utc_day
-from postpulse.learning import word_matrices
+from postpulse.graphs.communities import find_communities
+from postpulse.graphs.network import both_ways
 from postpulse.operators.ordered import top_per_group
+from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.operators.statuses import first_deliveries
 from postpulse.sources import scratch
-
-# The numpy steps travel with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(word_matrices)
+from postpulse.sources.scratch import Saved
 
 UNDETERMINED = "und"
-MIN_POSTS_PER_WORD = 5
 LEADING_WORDS = 8
-# A word describes a theme only if it is at least this much likelier there than overall.
-MIN_LIFT = 1.1
-
-
-def _themes(words: DataFrame, vocabulary_size: int, max_themes: int) -> DataFrame:
-    """`(language, word, evidence, topic, salience)` from the `(id, language, word)` rows of original posts."""
-    counts = words.groupBy("language", "word").count().where(F.col("count") >= MIN_POSTS_PER_WORD)
-    ranked = top_per_group(counts, ["language"], [F.desc("count"), F.asc("word")], vocabulary_size)
-    vocabulary = scratch.save(ranked.select("language", "word", (F.col("rank") - 1).alias("number")), "vocabulary")
-    themes = (
-        words.join(vocabulary.rows, ["language", "word"])
-        .groupBy("id", "language")
-        .agg(F.collect_list("number").alias("numbers"))
-        .where(F.size("numbers") > 1)
-        .select("language", "numbers")
-        .mapInPandas(
-            lambda batches: word_matrices.cooccurrence_sums(batches, vocabulary_size),
-            "language string, a int, b int, weight double",
-        )
-        .groupBy("language", "a", "b")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("language")
-        .applyInPandas(
-            lambda pairs: word_matrices.word_themes(pairs, max_themes),
-            "language string, number int, evidence array<double>, topic int, salience double",
+# Two words are tied only if they meet this many times as often as by chance, which a word found everywhere never does.
+MIN_LIFT = 1.5
+# What the ties of each language weigh together. Whole weights add up to the same in any order, so reruns agree.
+_LANGUAGE_WEIGHT = 10**12
+
+
+def _tokens(text: Column) -> Column:
+    """A text's distinct words. In scripts without spaces, runs of three characters stand in for them."""
+    spaced = F.regexp_replace(text, f"{UNSPACED}{{3,}}", " ")
+    return F.array_union(content_words(spaced), unspaced_triples(text))
+
+
+def _node(word: Column) -> Column:
+    """A number for a word of the row's language."""
+    return F.xxhash64("language", word)
+
+
+def _meetings(posts: DataFrame, reach: int) -> Saved:
+    """`(language, src, dst, met)`: how often two words stand within `reach` of each other, once for each direction."""
+    numbered = posts.select("language", F.transform("tokens", _node).alias("nodes"))
+    ahead = F.transform("nodes", lambda node, place: F.struct(node, F.slice("nodes", place + 2, reach)))
+    pairs = numbered.select("language", F.inline(ahead).alias("src", "dst")).withColumn("dst", F.explode("dst"))
+    counts = pairs.groupBy("language", F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return scratch.save(both_ways(counts.agg(F.count("*").alias("met"))), "word-meetings")
+
+
+def _ties(meetings: Saved) -> DataFrame:
+    """`(src, dst, weight)` for the words that meet more often than chance explains.
+
+    The likelihood ratio of a pair's count must exceed the number of pairs that its language's words could form, so
+    about one chance tie per language gets through, whatever the amount of text.
+    """
+    words = scratch.save(meetings.rows.groupBy("language", "src").agg(F.sum("met").alias("of_src")), "word-totals")
+    languages = words.rows.groupBy("language").agg(F.sum("of_src").alias("total"), F.count("*").alias("words"))
+    wordy = HotKeys.among(words.rows, "language", words.size)
+    described = lookup(words.rows, languages, "language", wordy).drop("language")
+    common = HotKeys.among(meetings.rows, "src", meetings.size)
+    pairs = lookup(meetings.rows.where(F.col("src") < F.col("dst")), described, "src", common)
+    pairs = lookup(pairs, words.rows.select(F.col("src").alias("dst"), F.col("of_src").alias("of_dst")), "dst", common)
+
+    met, by_chance = F.col("met"), F.col("of_src") / F.col("total") * F.col("of_dst")
+    log_ratio = met * F.ln(met / by_chance) - met + by_chance
+    is_tie = (met >= MIN_LIFT * by_chance) & (log_ratio > F.ln(F.col("words") ** 2 / 2))
+    excess = F.ceil(met - by_chance).alias("excess")
+    ties = scratch.save(pairs.where(is_tie).select("language", "src", "dst", excess), "ties")
+    totals = ties.rows.groupBy("language").agg(F.sum("excess").alias("total"))
+    shares = lookup(ties.rows, totals, "language", HotKeys.among(ties.rows, "language", ties.size))
+    return shares.select("src", "dst", F.ceil(F.col("excess") / F.col("total") * _LANGUAGE_WEIGHT).alias("weight"))
+
+
+def _themes(posts: DataFrame, reach: int) -> DataFrame:
+    """`(node, theme, salience)` for the words with ties. A word's salience is the weight of its ties."""
+    meetings = _meetings(posts, reach)
+    ties = _ties(meetings)
+    meetings.discard()
+    saliences = both_ways(ties).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("salience"))
+    members = find_communities(ties, network_weight=_LANGUAGE_WEIGHT).members.rows
+    return scratch.save(members.select("node", F.col("label").alias("theme")).join(saliences, "node"), "themes").rows
+
+
+def _assigned(uses: DataFrame, votes: DataFrame, common: HotKeys) -> DataFrame:
+    """`(id, language, day, theme, nodes)`: each post with the theme that has most `evidence` in it, or null."""
+    return (
+        lookup(uses, votes, "node", common, "left")
+        .repartition("id")
+        .groupBy("id", "language", "day", "theme")
+        .agg(F.sum("evidence").alias("evidence"), F.collect_list("node").alias("nodes"))
+        .groupBy("id", "language", "day")
+        .agg(
+            F.max(F.struct("evidence", "theme"))["theme"].alias("theme"),
+            F.flatten(F.collect_list("nodes")).alias("nodes"),
         )
-        .join(vocabulary.rows, ["language", "number"])
     )
-    return scratch.save(themes.drop("number"), "themes", replaces=vocabulary).rows
 
 
-def discover_topics(statuses: DataFrame, max_themes: int = 12, vocabulary_size: int = 300) -> DataFrame:
+def _leanings(assigned: DataFrame) -> DataFrame:
+    """`(node, theme, evidence)` for every word of a post with a theme: where it is most in excess, and how clearly."""
+    uses = assigned.where(F.col("theme").isNotNull()).withColumn("node", F.explode("nodes"))
+    counts = scratch.save(uses.groupBy("language", "theme", "node").count(), "theme-words")
+    sizes = counts.rows.groupBy("language", "theme").agg(F.sum("count").alias("size"))
+    shares = sizes.select("theme", (F.col("size") / F.sum("size").over(Window.partitionBy("language"))).alias("share"))
+    count, by_chance = F.col("count"), F.col("by_chance")
+    # In thousandths, so that sums do not depend on their order.
+    evidence = F.round(1000 * F.ln((count + 1) / (by_chance + 1))).alias("evidence")
+    leanings = (
+        lookup(counts.rows, shares, "theme", HotKeys.among(counts.rows, "theme", counts.size))
+        .withColumn("by_chance", F.col("share") * F.sum("count").over(Window.partitionBy("node")))
+        .groupBy("node")
+        .agg(F.max(F.struct(count - by_chance, "theme", evidence)).alias("best"))
+    )
+    return scratch.save(leanings.select("node", "best.theme", "best.evidence"), "leanings", replaces=counts).rows
+
+
+def discover_topics(statuses: DataFrame, reach: int = 8) -> DataFrame:
     """`(language, topic, words, day, posts, share)`: how many of a language's posts were about each theme on each day.
 
-    Themes are groups of words that occur together in original posts. They are found for all languages at once, in a
-    fixed number of passes: tasks add up word-by-word matrices, and only those are factorized. Every post, retweets
-    included, then counts for its likeliest theme, or under a null topic if it has none of its language's common words.
+    Themes are the communities in a graph of words, tied where they stand within `reach` words of each other in original
+    posts more often than by chance. Every word takes part, the data decide the number of themes, and all languages are
+    handled at once by joins and sums. The posts with tied words then show which way all other words lean. Every post,
+    retweets included, counts for the theme that its words lean to, or under a null topic if none of them leans at all.
+    Topics are numbered from 1, the largest first.
     `language` is the lower-cased code without its region, and 'und' where there is none.
     """
     code = F.nullif(F.lower(F.substring_index("lang", "-", 1)), F.lit(""))
     language, is_retweet = F.coalesce(code, F.lit(UNDETERMINED)), F.col("retweeted_status").isNotNull()
-    posts = first_deliveries(statuses, "text", language=language, is_retweet=is_retweet).withColumns(
-        {"day": utc_day("received_at"), "tokens": content_words("text")}
+    described = first_deliveries(statuses, "text", language=language, is_retweet=is_retweet).withColumns(
+        {"day": utc_day("received_at"), "tokens": _tokens(F.col("text"))}
     )
-    posts = scratch.save(posts.drop("received_at", "text"), "post-words").rows
-    words = posts.withColumn("word", F.explode_outer("tokens"))
-    themes = _themes(words.where(~F.col("is_retweet") & F.col("word").isNotNull()), vocabulary_size, max_themes)
+    posts = scratch.save(described.drop("received_at", "text"), "post-words", uses=F.sum(F.size("tokens") + 1))
+    themes = _themes(posts.rows.where(~F.col("is_retweet")), reach)
+
+    words = posts.rows.select("id", "language", "day", F.explode_outer("tokens").alias("word"))
+    words = words.withColumn("node", _node(F.col("word")))
+    uses, common = words.drop("word"), HotKeys.among(words, "node", posts.figures["uses"] or 0)
+    by_ties = _assigned(uses, themes.select("node", "theme", F.lit(1).alias("evidence")), common)
+    counted = _assigned(uses, _leanings(by_ties), common).groupBy("language", "theme", "day")
+    volumes = scratch.save(counted.agg(F.count("*").alias("posts")), "theme-volumes").rows
 
-    telling = themes.where((F.array_max("evidence") >= math.log(MIN_LIFT)) | (F.size("evidence") == 1))
-    leading = top_per_group(telling, ["language", "topic"], [F.desc("salience"), F.asc("word")], LEADING_WORDS)
+    spelled = themes.join(words.select("node", "word").distinct(), "node")
+    leading = top_per_group(spelled, ["theme"], [F.desc("salience"), F.asc("word")], LEADING_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
-    names = leading.groupBy("language", "topic").agg(F.array_join(in_order["word"], " ").alias("words"))
-    evidence = F.array(*(F.sum(F.get("evidence", index)) for index in range(max_themes)))
-    likeliest = F.array_position("evidence", F.array_max("evidence")).cast("int")
+    names = leading.groupBy("theme").agg(F.array_join(in_order["word"], " ").alias("words"))
+    sizes = volumes.groupBy("language", "theme").agg(F.sum("posts").alias("size")).join(names, "theme")
+    topic = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("size"), "words"))
     return (
-        words.join(themes, ["language", "word"], "left")
-        .groupBy("id", "language", "day")
-        .agg(evidence.alias("evidence"))
-        .groupBy("language", likeliest.alias("topic"), "day")
-        .agg(F.count("*").alias("posts"))
+        volumes.join(sizes.select("theme", topic.alias("topic"), "words"), "theme", "left")
         .withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("language", "day")))
-        .join(names, ["language", "topic"], "left")
         .select("language", "topic", "words", "day", "posts", "share")
     )

@@ -2,16 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
-from postpulse.graphs.communities import main_conversation_communities
+from postpulse.graphs.communities import find_communities, main_conversation_communities
 from postpulse.graphs.components import connected_components
 from postpulse.graphs.forests import trace_roots
 from postpulse.graphs.influence import page_rank
 from postpulse.graphs.network import reply_edges
 from postpulse.plans import networks
+from postpulse.sources import scratch
 from postpulse.sources.dataset import load
 from tests.support import first_of_each_id, records, rows
 
@@ -77,6 +78,24 @@ def test_communities_find_planted_circles_in_the_largest_component(spark, any_si
     assert rows(found) == expected
 
 
+def test_sweeps_go_on_while_they_gain(spark, monkeypatch):
+    # Each sweep carries the choice of the heavy end only a little further along this path.
+    path = {(node, node + 1): node + 1 for node in range(12)}
+    moves, save = [], scratch.save
+
+    def noting_sweeps(step, purpose, **more):
+        moves.append(purpose == "moves")
+        return save(step, purpose, **more)
+
+    monkeypatch.setattr(scratch, "save", noting_sweeps)
+    sweeps = {}
+    for tolerance in (1, 1e-9):
+        moves.clear()
+        assert find_communities(edge_frame(spark, path), tolerance).members.size == 13
+        sweeps[tolerance] = next(len(list(run)) for is_sweep, run in groupby(moves) if is_sweep)
+    assert sweeps[1e-9] > sweeps[1]
+
+
 def test_communities_of_the_sample_have_high_modularity(spark, sample):
     community = {row["account_id"]: row["community_id"] for row in records(networks.reply_communities(spark, sample))}
     inside, volume = 0, defaultdict(int)

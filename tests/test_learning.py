@@ -1,5 +1,6 @@
 """Learned jobs: accuracy on held-out rows, and no influence of those rows on the model."""
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -7,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from postpulse.learning import segments
+from postpulse.learning import country, models, segments
 from postpulse.learning.country import infer_country
 from postpulse.learning.forecast import forecast_hourly_volume
 from postpulse.learning.sentiment import SENTIMENTS
@@ -146,6 +147,46 @@ def test_forecast_does_not_look_at_its_own_day(spark):
     assert rows(result) == [("Reply", at(days=2, hours=hour), 1.0, 0 if hour else 9) for hour in range(24)]
 
 
+def test_forecast_learns_from_all_history_and_more_from_recent_days(spark):
+    def hourly(kind, days, count):
+        return [{"created": at(days=-day, hours=hour), "type": kind} for day in days for hour in range(24)] * count
+
+    history = hourly("Ended", range(34, 104), 1) + hourly("Grown", range(21, 61), 1) + hourly("Grown", range(1, 21), 2)
+    history += hourly("Resumed", range(31, 61), 3) + hourly("Resumed", [1], 1) + hourly("Resumed", [20_000], 1)
+    result = forecast_hourly_volume(frame(spark, "tweet_types", history), date(2024, 1, 1))
+    assert set(rows(result, "type", "forecast")) == {("Ended", 1.0), ("Grown", 2.0), ("Resumed", 3.0)}
+
+
+def test_the_rarest_of_many_countries_is_predicted_and_too_many_are_refused(spark, tmp_path, monkeypatch):
+    codes = enumerate([*range(500), *range(501)])
+    located = [status(n, author_id=5 * n + 1, lang=f"l{c // 500}", place={"country_code": f"C{c}"}) for n, c in codes]
+    statuses = frame(spark, "statuses", [*located, status(-1, author_id=None, lang="l1")])
+    assert infer_country(statuses, str(tmp_path / "model")).where("id = -1").first().predicted == "C500"
+    monkeypatch.setattr(country, "MAX_COUNTRIES", 500)
+    with pytest.raises(ValueError, match="country codes"):
+        infer_country(statuses, str(tmp_path / "other"))
+
+
+def test_a_solver_that_is_cut_short_says_so(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(models, "MOST_ITERATIONS", 1)
+    with pytest.warns(UserWarning, match="had not converged"):
+        predictions.predict_retweeted(spark, awkward_data)
+
+
+def test_topics_include_one_of_rare_words_and_one_without_spaces(spark):
+    draw = random.Random(1)
+    common = [[f"w{theme}x{word}" for word in range(20)] for theme in range(16)]
+    rare, unspaced = [f"rare{word}" for word in range(6)], [["かきくけ", "さしすせ", "たちつて"], ["なにぬね", "はひふへ", "まみむめ"]]
+    texts = [("en", " ".join(draw.sample(words, 8))) for words in common for _ in range(150)]
+    texts += [("en", " ".join(draw.sample(rare, 4))) for _ in range(30)]
+    texts += [("ja", "".join(draw.sample(words, 3))) for words in unspaced for _ in range(200)]
+    posts = [status(number, lang=lang, text=f"iPhone {text}") for number, (lang, text) in enumerate(texts)]
+    found = records(discover_topics(frame(spark, "statuses", posts)))
+    assert Counter((row["language"], row["posts"]) for row in found) == {("en", 150): 16, ("en", 30): 1, ("ja", 200): 2}
+    assert all(row["topic"] for row in found)
+    assert [sorted(row["words"].split()) for row in found if row["topic"] == 17] == [rare]
+
+
 def test_topics_separate_planted_vocabularies_and_count_every_post(spark):
     themes = [words.split() for words in ("battery charge cable power", "camera photo lens zoom", "buy deal sale shop")]
     texts = [" ".join(["iPhone", *words[:gap], *words[gap + 1 :]]) for words in themes for gap in range(4)] * 5
