@@ -4,13 +4,15 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.functions.times import SECOND
+from postpulse.functions.times import DAY, SECOND
 from postpulse.jobs import archive, dashboard, retention
+from postpulse.jobs.charts import write_charts
+from postpulse.jobs.clock import run_dashboard
 from postpulse.jobs.repair import fill_series_gaps
 from postpulse.operators.categories import tweet_types
 from postpulse.operators.feeds import REFRESH_PERIOD
@@ -26,13 +28,19 @@ from postpulse.streaming import consumer
 from postpulse.streaming.alerts import ViralAlerts
 from postpulse.streaming.closed_counts import InstantTypeCounts, TypeTimeline
 from postpulse.streaming.collector import DEFAULT_KEYWORDS, collect_feed
+from postpulse.streaming.name_history import NameHistory
 from postpulse.streaming.quotes import QuoteMatches
 from postpulse.streaming.runner import BATCHES_PER_COMPACTION
 from postpulse.streaming.running_counts import CategoryTotals, KeywordCounts
 from postpulse.streaming.sessions import AuthorSessions
 from postpulse.streaming.tweet_timeline import TweetTimeline
 
-FEED_JOBS = {"tweet-timeline": TweetTimeline, "author-sessions": AuthorSessions, "viral-alerts": ViralAlerts}
+FEED_JOBS = {
+    "tweet-timeline": TweetTimeline,
+    "author-sessions": AuthorSessions,
+    "name-history": NameHistory,
+    "viral-alerts": ViralAlerts,
+}
 # Each job that follows the log, with what it needs the messages turned into.
 LOG_JOBS = {
     "category-totals": (CategoryTotals, lambda messages: messages),
@@ -66,10 +74,16 @@ OPTIONS = {
     "--reset": {"action": "store_true", "help": "empty the store and replay the log from its start"},
     "--files-per-batch": {"type": int, "help": "most files to read in one batch"},
     "--compact-every": {"type": int, "default": BATCHES_PER_COMPACTION, "metavar": "BATCHES", "help": "0 for never"},
-    "--dashboard": {"help": "folder in which to write a snapshot of the feeds once a minute, between batches"},
+    "--dashboard": {"help": "folder in which to write a snapshot of the feeds for every minute, even an idle one"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has a zone (default: now)"},
     "--lookback": {"type": lambda text: float(text) * SECOND, "default": REFRESH_PERIOD, "metavar": "SECONDS"},
     "--per-tweet": {"action": "store_true", "help": "count tweets instead of the milliseconds in which they came"},
+    "--remember": {
+        "type": lambda text: float(text) * DAY,
+        "default": retention.REDELIVERY_PERIOD,
+        "metavar": "DAYS",
+        "help": "for how long the log can deliver a retired tweet again",
+    },
     "--before": {"type": datetime.fromisoformat, "required": True, "help": "ISO time, UTC unless it has a zone"},
 }
 
@@ -107,15 +121,13 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Keep the store's tables up to date from the log."""
     store = Store(spark, args.store, args.namespace)
-    consumer.consume(
-        source_log(spark, args),
-        store,
-        args.tables,
-        live=args.live,
-        reset=args.reset,
-        compact_every=args.compact_every,
-        after_batch=dashboard.PeriodicRefresh(store, args.dashboard) if args.dashboard else None,
-    ).awaitTermination()
+    if args.reset:
+        store.reset()
+    options = {"tables": args.tables, "live": args.live, "compact_every": args.compact_every}
+    if args.dashboard:
+        run_dashboard(source_log(spark, args), store, args.dashboard, until=datetime.now(UTC), **options)
+    else:
+        consumer.consume(source_log(spark, args), store, **options).awaitTermination()
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,6 +136,12 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return dashboard.refresh(PerTweet(store) if args.per_tweet else store, args.output, args.as_of, args.lookback)
 
 
+def chart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the store's two time charts and two pies."""
+    store = _existing_store(spark, args)
+    return write_charts(PerTweet(store) if args.per_tweet else store, args.output)
+
+
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Collect, consume and refresh once, over whatever has landed since the last time."""
     statuses = read_statuses(spark, args.feed, streaming=True)
@@ -134,7 +152,7 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 def follow_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming report on the landed feed."""
     job = FEED_JOBS[args.name](spark, args.output)
-    job.start(read_statuses(spark, args.feed, True, args.files_per_batch), args.live).awaitTermination()
+    job.follow(read_statuses(spark, args.feed, True, args.files_per_batch), args.live)
     return job.read()
 
 
@@ -147,7 +165,7 @@ def follow_log(spark: SparkSession, args: Namespace) -> DataFrame:
         job = KeywordCounts(spark, args.output, spark.read.schema(TRACK_TERM).parquet(args.terms))
     else:
         raise SystemExit(f"{args.name} needs --terms")
-    job.start(prepare(source_log(spark, args).subscribe()), args.live).awaitTermination()
+    job.follow(prepare(source_log(spark, args).subscribe()), args.live)
     return job.read()
 
 
@@ -182,7 +200,13 @@ def withdraw(spark: SparkSession, args: Namespace) -> None:
 
 def retire(spark: SparkSession, args: Namespace) -> None:
     """Replace old tweets by hourly counts. Stop the consumer first."""
-    retention.retire_tweets(_existing_store(spark, args), args.before)
+    retention.retire_tweets(_existing_store(spark, args), args.before, args.remember)
+
+
+def leftovers(spark: SparkSession, args: Namespace) -> None:
+    """List the store's folders of replaced files. Deleting them frees their space and completes a withdrawal."""
+    for folder in _existing_store(spark, args).leftovers():
+        print(folder.path)
 
 
 def queries() -> None:
@@ -215,6 +239,7 @@ def parser() -> argparse.ArgumentParser:
     add(collect, "--feed", "--log", "--progress", "--keywords", *streaming)
     add(consume, "--log", "--store", "--namespace", "--tables", "--reset", "--compact-every", "--dashboard", *streaming)
     add(refresh, "--store", "--output", "--as-of", "--lookback", "--per-tweet")
+    add(chart, "--store", "--output", "--per-tweet")
     add(run_all, "--feed", "--store", "--namespace", "--output", "--keywords", "--as-of")
     add(follow_feed, "--feed", "--output", *streaming, names=list(FEED_JOBS))
     add(follow_log, "--log", "--output", "--terms", *streaming, names=list(LOG_JOBS))
@@ -223,7 +248,8 @@ def parser() -> argparse.ArgumentParser:
     add(compact, "--store", "--tables")
     add(repair, "--store")
     add(withdraw, "--store", "--feed")
-    add(retire, "--store", "--before")
+    add(retire, "--store", "--before", "--remember")
+    add(leftovers, "--store")
     add(queries)
     add(query, "--data", "--save", names=list(QUERIES))
     return root

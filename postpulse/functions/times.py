@@ -35,12 +35,6 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def from_micros(since_epoch: int) -> datetime:
-    """The moment some microseconds after the epoch, or the nearest one that a datetime can hold."""
-    least, greatest = (as_utc(end) - EPOCH for end in (datetime.min, datetime.max))
-    return EPOCH + min(max(timedelta(microseconds=since_epoch), least), greatest)
-
-
 def instant(moment: datetime) -> Column:
     """A timestamp constant that does not depend on the zone of the machine."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))

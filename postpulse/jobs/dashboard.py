@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import EPOCH, as_utc, instant
+from postpulse.functions.times import as_utc, instant
 from postpulse.operators.feeds import FEEDS, REFRESH_PERIOD, feed_rows, lookback_start
 from postpulse.schemas import FEED_ROW, TIMESTAMP, with_fields
 from postpulse.sources.files import Location
@@ -78,35 +78,18 @@ def refresh(
     as_of = as_utc(as_of or datetime.now(UTC))
     feeds = current_feeds(store, as_of, lookback, totals=f"{results}/daily-totals")
     name = as_of.strftime("%Y%m%dT%H%M%S.%fZ")
-    snapshots = _snapshots(feeds.sparkSession, results)
+    snapshots = snapshot_table(feeds.sparkSession, results)
     snapshots.replace(snapshots.gathered(feeds.withColumns({"as_of": instant(as_of), "snapshot": F.lit(name)})))
     return snapshots.scan([snapshots.root / f"snapshot={name}"]).drop("as_of")
 
 
-class PeriodicRefresh:
-    """A callback for the consumer that refreshes the dashboard after the first batch of every `period`.
-
-    Refreshing between batches means that no feed sees half a batch, and that no compaction swaps files under it.
-    """
-
-    def __init__(self, store: Tables, results: str, period: timedelta = REFRESH_PERIOD):
-        self.store, self.results, self.period = store, results, period
-        self.last_period: int | None = None
-
-    def __call__(self, now: datetime | None = None) -> None:
-        now = as_utc(now or datetime.now(UTC))
-        this_period = (now - EPOCH) // self.period
-        if this_period != self.last_period:
-            refresh(self.store, self.results, now, self.period)
-            self.last_period = this_period
-
-
 def read_snapshots(spark: SparkSession, results: str) -> DataFrame:
     """The feed rows of every refresh so far, each with its `as_of`: the points that the time charts have drawn."""
-    return _snapshots(spark, results).scan()
+    return snapshot_table(spark, results).scan().select("as_of", *FEED_ROW.names)
 
 
-def _snapshots(spark: SparkSession, results: str) -> PartitionedTable:
+def snapshot_table(spark: SparkSession, results: str) -> PartitionedTable:
+    """The table `<results>/snapshots`, with one folder for each write."""
     return PartitionedTable(spark, f"{results}/snapshots", SNAPSHOT, "snapshot", F.col("snapshot"))
 
 

@@ -1,15 +1,18 @@
 """Watching the store grow, and taking tweets out of it: on their author's request, or because they are old."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import HOUR, as_utc, floor_time, instant, utc_day
+from postpulse.functions.times import DAY, HOUR, as_utc, floor_time, instant, utc_day
 from postpulse.operators.feed import withdrawn_ids
-from postpulse.sources.store import DATA_TABLES, RETIRED, Store, Tables
+from postpulse.session import cached
+from postpulse.sources.store import DATA_TABLES, RETIRED, RETIRED_IDS, WITHDRAWN_IDS, Store, Tables
+
+REDELIVERY_PERIOD = 30 * DAY
 
 
 def daily_sizes(store: Tables, tables: Sequence[str] = DATA_TABLES) -> DataFrame:
@@ -20,8 +23,15 @@ def daily_sizes(store: Tables, tables: Sequence[str] = DATA_TABLES) -> DataFrame
 
 
 def apply_delete_notices(store: Store, lines: DataFrame) -> None:
-    """Remove every version of the tweets that the feed's delete notices name from the tweet table's files."""
-    store.table("tweets").delete_keys(withdrawn_ids(lines))
+    """Remove every version of the tweets that the feed's delete notices name from the tweet table's files.
+
+    The ids are remembered for good, so a message that comes later, or again, does not store the tweet.
+    """
+    withdrawn = store.table(WITHDRAWN_IDS)
+    with cached(withdrawn_ids(lines)) as named:
+        withdrawn.upsert(named.withColumn("removed_at", F.current_timestamp()))
+        store.table("tweets").delete_keys(named)
+    withdrawn.compact()
 
 
 def _hourly_counts(tweets: DataFrame) -> DataFrame:
@@ -29,30 +39,35 @@ def _hourly_counts(tweets: DataFrame) -> DataFrame:
     return hours.agg(F.count("*").alias("tweet_count"))
 
 
-def _took_effect(store: Store) -> Column:
-    return ~F.col("removal").isin(store.table("tweets").files.uncommitted())
-
-
-def retire_tweets(store: Store, cutoff: datetime) -> None:
+def retire_tweets(store: Store, cutoff: datetime, remember: timedelta = REDELIVERY_PERIOD) -> None:
     """Replace the tweets created before `cutoff` by counts per hour and language. Undated tweets stay.
 
-    Two tables change, so the removal is staged first, the counts are stored under its name, and the removal is
-    committed last. Counts whose removal was never committed are ignored, and cleared out by the next run. Totals are
+    Their ids are kept for at least `remember`, which must cover the time in which the log can deliver a tweet again.
+    Until then the consumer passes over its messages, so that it is not counted twice.
+
+    Three tables change, so the removal is staged first, counts and ids are stored under its name, and the removal is
+    committed last. Those of a removal that was never committed are ignored, and cleared out by the next run. Totals are
     thus right after a stop at any point, whatever the next cutoff is and whatever arrives in between.
     """
-    tweets, summary = store.table("tweets"), store.table(RETIRED)
+    tweets, summary, ids = map(store.table, ("tweets", RETIRED, RETIRED_IDS))
     tweets.compact()
-    summary.compact(keep=_took_effect(store))
+    summary.compact(keep=store.took_effect())
     last_day, is_old = as_utc(cutoff).date(), F.col("created") < instant(cutoff)
     days = tweets.days_between(last=last_day)
     removal = tweets.stage(tweets.versions([last_day]).where(~is_old), days, gather=False)
-    summary.upsert(_hourly_counts(tweets.versions(days).where(is_old)).withColumn("removal", F.lit(removal)))
+    old = tweets.versions(days).where(is_old)
+    summary.upsert(_hourly_counts(old).withColumn("removal", F.lit(removal)))
+    ids.upsert(old.withColumns({"removal": F.lit(removal), "removed_at": F.current_timestamp()}), gather=False)
     tweets.files.commit(removal)
 
+    ids.compact(keep=store.took_effect())
+    if forgotten := ids.days_between(last=(datetime.now(UTC) - remember - DAY).date()) & ids.folders().compacted.keys():
+        ids.files.commit(ids.stage(ids.versions([]), forgotten))
+
 
 def tiered_counts(store: Store) -> DataFrame:
     """All-time tweets per hour and language, with the `tier` that holds them: summary or detail."""
-    retired = store.table(RETIRED).read().where(_took_effect(store)).groupBy("hour_start", "language")
+    retired = store.table(RETIRED).read().where(store.took_effect()).groupBy("hour_start", "language")
     summary = retired.agg(F.sum("tweet_count").alias("tweet_count")).withColumn("tier", F.lit("summary"))
     detail = _hourly_counts(store.read("tweets")).withColumn("tier", F.lit("detail"))
     return summary.unionByName(detail).select("hour_start", "language", "tier", "tweet_count")

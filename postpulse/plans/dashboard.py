@@ -5,12 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.functions.times import MINUTE
+from postpulse.jobs.charts import write_charts
+from postpulse.jobs.clock import run_dashboard
 from postpulse.jobs.dashboard import current_feeds, refresh, run_all_stages
 from postpulse.operators import timelines
 from postpulse.operators.feeds import REFRESH_PERIOD, expire_stale, latest_counts, pie, recent
 from postpulse.sources import scratch
 from postpulse.sources.dataset import Dataset, load
+from postpulse.sources.logs import RecordedLog
 from postpulse.sources.store import Store
+from postpulse.streaming.consumer import consume
 
 # The moment for which these queries refresh the dashboard unless they are given another.
 AS_OF = datetime(2024, 1, 5, tzinfo=UTC)
@@ -27,6 +31,19 @@ def statuses_to_dashboard(spark: SparkSession, folder: str, as_of: datetime = AS
     return run_all_stages(statuses, Store.temporary(spark), scratch.new_folder(spark, "stages"), as_of=as_of)
 
 
+def refresh_on_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the log and return both last-minute feeds as they stood at every minute, outages included."""
+    log = RecordedLog(spark, Dataset(spark, folder).path("topic_messages"))
+    return run_dashboard(log, Store.temporary(spark), scratch.new_folder(spark, "dashboard"), all_time=False)
+
+
+def chart_live_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the log into an empty store, and write and return its two time charts and two pies."""
+    store = Store.temporary(spark)
+    consume(RecordedLog(spark, Dataset(spark, folder).path("topic_messages")), store).awaitTermination()
+    return write_charts(store, scratch.new_folder(spark, "dashboard"))
+
+
 def expire_stale_feeds(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """One refresh as it would be shown at once, and after one and after two missed refreshes."""
     viewed_at = [as_of + missed * REFRESH_PERIOD for missed in range(3)]

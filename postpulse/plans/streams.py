@@ -8,6 +8,7 @@ from postpulse.sources import scratch
 from postpulse.sources.dataset import Dataset, load
 from postpulse.streaming.alerts import ViralAlerts
 from postpulse.streaming.closed_counts import InstantTypeCounts, TypeTimeline
+from postpulse.streaming.name_history import NameHistory
 from postpulse.streaming.quotes import QuoteMatches
 from postpulse.streaming.running_counts import CategoryTotals, KeywordCounts
 from postpulse.streaming.sessions import AuthorSessions
@@ -17,13 +18,13 @@ from postpulse.streaming.tweet_timeline import TweetTimeline
 def stream_watermarked_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per exact time and type, for the groups that the 10-second watermark has closed."""
     job = InstantTypeCounts(spark, scratch.new_folder(spark, "type-counts"))
-    return job.catch_up(tweet_types(accepted_tweets(Dataset(spark, folder).replay("topic_messages"))))
+    return job.catch_up(tweet_types(accepted_tweets(Dataset(spark, folder).stream("topic_messages"))))
 
 
 def stream_type_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per minute and type, for the minutes that the 10-second watermark has closed."""
     job = TypeTimeline(spark, scratch.new_folder(spark, "type-timeline"))
-    return job.catch_up(Dataset(spark, folder).replay("tweet_types"))
+    return job.catch_up(Dataset(spark, folder).stream("tweet_types"))
 
 
 def stream_tweet_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +54,16 @@ def stream_author_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_quote_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each quote beside the post it quotes, where that was collected within the hour before."""
     job = QuoteMatches(spark, scratch.new_folder(spark, "quote-matches"))
-    return job.catch_up(Dataset(spark, folder).replay("tweets"))
+    return job.catch_up(Dataset(spark, folder).stream("tweets"))
 
 
 def stream_viral_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The first moment at which each post had five retweets within an hour."""
     job = ViralAlerts(spark, scratch.new_folder(spark, "viral-alerts"))
     return job.catch_up(Dataset(spark, folder).stream("statuses"))
+
+
+def account_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The display names that each account has carried, and from when to when."""
+    job = NameHistory(spark, scratch.new_folder(spark, "name-history"))
+    return job.catch_up(Dataset(spark, folder).stream("statuses"))

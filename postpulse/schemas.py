@@ -2,9 +2,18 @@
 
 from typing import NamedTuple
 
-from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-BIGINT, BOOLEAN, STRING, TIMESTAMP = LongType(), BooleanType(), StringType(), TimestampType()
+BIGINT, BOOLEAN, INT, STRING, TIMESTAMP = LongType(), BooleanType(), IntegerType(), StringType(), TimestampType()
 
 # What a flat tweet holds in place of an absent account or post id, and of an absent place.
 NO_ID = -1

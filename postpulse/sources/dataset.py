@@ -28,19 +28,26 @@ TABLES = {
 BATCH_BYTES_PER_CORE = 256 * 2**20
 # As a number of files per batch: all that have landed.
 ALL_FILES = 2**31 - 1
+# By default a stream passes over files dated a week before the newest it has seen, such as those that were moved in.
+_ANY_AGE = "365000d"
 # Spark gives a task at least 4 MB, so a table with less than this per core leaves most cores idle.
 _SMALL_BYTES_PER_CORE = 2 * 2**20
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most that one batch of a backlog may hold."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, kind: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a growing folder, or a single file, in batches of `files_per_batch` or else of a bounded size."""
-    reader = spark.readStream.format(kind).schema(schema)
+    reader = spark.readStream.format(kind).schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     location = Location(spark, path)
     if location.is_file():
         reader = reader.option("basePath", location.parent.path)
@@ -68,10 +75,6 @@ class Dataset:
         """A table's rows as a stream."""
         return stream_files(self.spark, self.path(name), TABLES[name], files_per_batch=files_per_batch)
 
-    def replay(self, name: str) -> DataFrame:
-        """A table's rows as a stream of one batch, so that none falls behind a watermark whatever their order."""
-        return self.stream(name, ALL_FILES)
-
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a dataset."""

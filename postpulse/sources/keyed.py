@@ -1,16 +1,17 @@
 """Primary keys on Parquet: writes append versions, reads pick the winner, compaction makes that permanent."""
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampType
 
-from postpulse.functions.times import as_utc, instant, utc_day
+from postpulse.functions.times import as_utc, instant, shift, utc_day
 from postpulse.session import cached
 from postpulse.sources.files import Location
 from postpulse.sources.partitioned import PartitionedTable
@@ -22,6 +23,7 @@ UNDATED = "__HIVE_DEFAULT_PARTITION__"
 BROADCAST_KEYS = 1_000_000
 
 _OPEN = "open"
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,18 @@ class Folders(NamedTuple):
         return [*self.upserted.values(), *(self.compacted[day] for day in self.upserted if day in self.compacted)]
 
 
+class _Bounds(NamedTuple):
+    """What the name of a compacted folder says of its rows: the range of their ids, and their greatest version."""
+
+    low: int = _LEAST
+    high: int = _GREATEST
+    newest: int = _GREATEST
+
+    @classmethod
+    def of(cls, folder: Location) -> "_Bounds":
+        return cls(*map(int, folder.value.split("_")[1:]))
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's current row, as `TableSpec` defines it.
 
@@ -83,6 +97,9 @@ class KeyedTable:
 
     An upsert costs as much as its batch, whatever the table holds. The winner depends only on the rows, so writing
     a batch twice, in part or out of order changes nothing.
+
+    Where a key can move from day to day, a compacted folder's name gives the range of its ids and its greatest version.
+    Ids are issued in time order, so the other versions of some rows are found without opening the rest of the history.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -96,7 +113,15 @@ class KeyedTable:
 
     def stage(self, rows: DataFrame, days: Iterable[str], gather: bool = True) -> str:
         """Write aside current rows that are to be the whole contents of some days, for `files.commit`."""
-        return self.files.stage(self.files.gathered(rows) if gather else rows, days, revision=f"r{uuid.uuid4().hex}")
+        revision = f"r{uuid.uuid4().hex}"
+        stage = self.files.stage(self.files.gathered(rows) if gather else rows, days, revision=revision)
+        if not self.spec.keys_stay_in_day:
+            home, key = self.files.staged / stage, self._ordinal(self.spec.key[0])
+            bounds = F.min(key), F.max(key), F.max(self._ordinal(self.spec.version[0]))
+            for day, *figures in self.files.scan([home]).groupBy(self.day.cast("string")).agg(*bounds).collect():
+                folder = home / f"day={day or UNDATED}" / f"revision={revision}"
+                folder.move_to(folder.parent / "_".join([folder.name, *map(str, figures)]))
+        return stage
 
     def load(self, rows: DataFrame, gather: bool = True) -> None:
         """Make `rows`, whose keys must be unique, the table's whole contents. Columns they lack are null."""
@@ -119,12 +144,32 @@ class KeyedTable:
         wanted = set(map(str, days))
         return self.files.scan(folder for day, folder in self.files.partitions().items() if day in wanted)
 
-    def versions_between(self, first: datetime, last: datetime | None = None) -> DataFrame:
-        """Every stored row whose time is from `first` to `last`, or on from `first`. Other days are not listed."""
-        time = F.col(self.spec.time)
-        days = self.days_between(as_utc(first).date(), as_utc(last).date() if last else date.max)
-        from_first = self.versions(days).where(time >= instant(first))
-        return from_first.where(time <= instant(last)) if last else from_first
+    def versions_since(self, first: datetime) -> DataFrame:
+        """Every stored row whose time is at or after `first`. Earlier days are not listed."""
+        return self.versions(self.days_between(as_utc(first).date())).where(F.col(self.spec.time) >= instant(first))
+
+    def versions_around(
+        self, times: DataFrame, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
+    ) -> DataFrame:
+        """At least the stored rows that are undated, or from `before` one of some times to `after` it.
+
+        `times` has one column. Only the days that they touch are read, however far apart those lie.
+        """
+        first, last = shift(times.columns[0], -before), shift(times.columns[0], after)
+        spans = times.dropna().groupBy(F.sequence(utc_day(first), utc_day(last)).cast("array<string>"))
+        touched = spans.agg(F.min(F.unix_micros(first)), F.max(F.unix_micros(last))).collect()
+        days, firsts, lasts = zip(*touched) if touched else ((), [0], [0])
+        time, ends = F.col(self.spec.time), (F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts)))
+        return self.versions({UNDATED}.union(*days)).where(time.isNull() | time.between(*ends))
+
+    def versions_of(self, rows: DataFrame, newer_only: bool = False) -> DataFrame:
+        """The stored rows that agree with one of `rows` in the first key column, from the days that can hold any.
+
+        With `newer_only`, days that can hold only lesser versions may be left out too.
+        """
+        folders = self.folders()
+        near = [*folders.upserted.values(), *self._holding(rows, folders.compacted.values(), newer_only)]
+        return self._rivals(rows, self.files.scan(near)) if near else self.files.scan([])
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The current row of each key among some versions."""
@@ -143,10 +188,14 @@ class KeyedTable:
             return unsettled.unionByName(scan(folders.settled.values()).where(in_period))
 
         compacted, upserted = (scan(side.values()).where(in_period) for side in folders)
-        if not (self.folders() if since else folders).upserted:
+        everywhere = self.folders() if since else folders
+        if not everywhere.upserted:
             return compacted
         if since:
-            return self.resolve(self._rivals(compacted.unionByName(upserted), self.versions())).where(in_period)
+            # A compacted row has beaten all others, so only upserts have to be held against other compacted days.
+            older = [folder for day, folder in everywhere.compacted.items() if day not in folders.compacted]
+            near = [*folders.compacted.values(), *everywhere.upserted.values(), *self._holding(upserted, older, True)]
+            return self.resolve(self._rivals(compacted.unionByName(upserted), scan(near))).where(in_period)
         if not folders.compacted or upserted.count() > BROADCAST_KEYS:
             return self.resolve(compacted.unionByName(upserted))
         keys = F.broadcast(self._keys(upserted))
@@ -188,18 +237,38 @@ class KeyedTable:
         days = set(folders.upserted)
         if self.spec.keys_stay_in_day or not days or not folders.settled:
             return days
-        return days | self.days_of(self._rivals(scan(folders.upserted.values()), scan(folders.settled.values())))
+        upserted = scan(folders.upserted.values())
+        return days | self.days_of(self._rivals(upserted, scan(self._holding(upserted, folders.settled.values()))))
+
+    def _ordinal(self, name: str) -> Column:
+        """A key or version column as a number that never falls as it rises. It is constant unless that is simple."""
+        kind = self.spec.schema[name].dataType if name in self.spec.schema.names else None
+        if isinstance(kind, TimestampType):
+            return F.coalesce(F.unix_micros(name), F.lit(_LEAST))
+        return F.coalesce(name, F.lit(_LEAST)) if isinstance(kind, IntegralType) else F.lit(_LEAST)
+
+    def _holding(self, rows: DataFrame, compacted: Iterable[Location], newer_only: bool = False) -> list[Location]:
+        """The compacted folders that can hold the id of one of `rows`; with `newer_only`, in no lesser version."""
+        bounds = {folder: _Bounds.of(folder) for folder in compacted}
+        if not bounds:
+            return []
+        key = self._ordinal(self.spec.key[0])
+        version = self._ordinal(self.spec.version[0]) if newer_only else F.lit(_LEAST)
+        days = F.from_json(F.lit(json.dumps(list(bounds.values()))), "array<array<bigint>>")
+        fitting = F.filter(days, lambda day: key.between(day[0], day[1]) & (version <= day[2]))
+        # Most rows are newer than all that was compacted, and are spared the look at every day.
+        _, high, newest = map(max, zip(*bounds.values()))
+        found = rows.where((key <= high) & (version <= newest)).select(F.explode(fitting)).distinct().collect()
+        return [folder for folder in bounds if (list(bounds[folder]),) in found]
 
     def _rivals(self, rows: DataFrame, history: DataFrame) -> DataFrame:
-        """The versions in a long history that share their key with one of `rows`.
-
-        Ids are issued in time order, so the range of the keys lets the scan skip most files by their statistics.
-        """
-        leading = F.col(self.spec.key[0])
-        size, filled, low, high = rows.select(F.count("*"), F.count(leading), F.min(leading), F.max(leading)).first()
-        in_range = history.where(leading.between(low, high)) if filled == size else history
-        keys = self._keys(rows)
-        return self._join(in_range, F.broadcast(keys) if size <= BROADCAST_KEYS else keys.distinct(), "left_semi")
+        """The versions in `history` with the id of one of `rows`. The ids' range lets the scan skip row groups."""
+        name = self.spec.key[0]
+        size, filled, low, high = rows.select(F.count("*"), F.count(name), F.min(name), F.max(name)).first()
+        in_range = history.where(F.col(name).between(low, high)) if filled == size else history
+        ids = rows.select(F.col(name).alias("_id"))
+        wanted = F.broadcast(ids) if size <= BROADCAST_KEYS else ids.distinct()
+        return in_range.join(wanted, F.col(name).eqNullSafe(F.col("_id")), "left_semi")
 
     def _keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(name).alias(f"_{name}") for name in self.spec.key))

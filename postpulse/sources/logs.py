@@ -60,8 +60,9 @@ class RecordedLog:
 class FileLog:
     """A log of Parquet files, for sites without a broker. It takes one streaming publisher, exactly once.
 
-    Each file is a partition and a row's number in it is its offset. A message is dated by its own timestamp, so the
-    version of a tweet that was received last wins however the feed was cut into batches.
+    Each file is a partition and a row's number in it is its offset. A streamed message is dated by its own
+    timestamp, so the version of a tweet that was received last wins however the feed was cut into batches. A published
+    batch is dated by the time of writing, so the last correction wins whatever time it gives the tweet.
     """
 
     spark: SparkSession
@@ -69,10 +70,12 @@ class FileLog:
     files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
-        self._dated(messages).write.mode("append").parquet(self._folder("bulk"))
+        dated = messages.select("key", "value", F.current_timestamp().alias("timestamp"))
+        dated.write.mode("append").parquet(self._folder("bulk"))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return self._dated(messages).writeStream.format("parquet").option("path", self._folder("live"))
+        dated = messages.select("key", "value", F.coalesce("timestamp", F.current_timestamp()).alias("timestamp"))
+        return dated.writeStream.format("parquet").option("path", self._folder("live"))
 
     def subscribe(self) -> DataFrame:
         return self._both(lambda path: stream_files(self.spark, path, _PUBLISHED, files_per_batch=self.files_per_batch))
@@ -97,10 +100,6 @@ class FileLog:
         )
         return live.unionByName(bulk)
 
-    @staticmethod
-    def _dated(messages: DataFrame) -> DataFrame:
-        return messages.select("key", "value", F.coalesce("timestamp", F.current_timestamp()).alias("timestamp"))
-
 
 @dataclass(frozen=True)
 class KafkaLog:

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.operators.categories import SERIES
-from postpulse.schemas import BIGINT, LOG_POSITION, STRING, TIMESTAMP, record, with_fields
+from postpulse.schemas import BIGINT, BOOLEAN, INT, LOG_POSITION, STRING, TIMESTAMP, record, with_fields
 from postpulse.sources import scratch
 from postpulse.sources.files import Location
 from postpulse.sources.keyed import KeyedTable, TableSpec
 
-QUARANTINE, RECEIPTS, RETIRED = "quarantine", "receipts", "retired"
+QUARANTINE, RECEIPTS, ARRIVALS = "quarantine", "receipts", "arrivals"
+RETIRED, RETIRED_IDS, WITHDRAWN_IDS = "retired", "retired_ids", "withdrawn_ids"
 DATA_TABLES = ("tweets", "tweet_types", "platform_types", "languages")
 CONSUMED_TABLES = (*DATA_TABLES, QUARANTINE)
 
@@ -35,16 +36,41 @@ SPECS = {
     ),
     # One row per accepted message, naming the consumer run that first stored it. Kept only on request.
     RECEIPTS: TableSpec(
-        with_fields(LOG_POSITION, tweet_id=BIGINT, run=IntegerType()),
+        with_fields(LOG_POSITION, tweet_id=BIGINT, run=INT),
         key=tuple(LOG_POSITION.names),
         version=("-run",),
         time="appended_at",
     ),
+    # What the last-minute feeds need of every accepted message, filed under the later of its two times. On request.
+    ARRIVALS: TableSpec(
+        with_fields(
+            LOG_POSITION,
+            tweet_id=BIGINT,
+            is_retweeted=BOOLEAN,
+            reply_user_id=BIGINT,
+            quoted_status_id=BIGINT,
+            created=TIMESTAMP,
+            filed_at=TIMESTAMP,
+        ),
+        key=("tweet_id", "partition_id", "msg_offset"),
+        version=("appended_at",),
+        time="filed_at",
+    ),
     # What is left of retired tweets: their counts, under the name of the removal that took them out.
     RETIRED: TableSpec(
         record(hour_start=TIMESTAMP, language=STRING, removal=STRING, tweet_count=BIGINT),
         key=("hour_start", "language", "removal"),
     ),
+    # The tweets that a message may not bring back.
+    RETIRED_IDS: TableSpec(
+        record(tweet_id=BIGINT, removal=STRING, removed_at=TIMESTAMP),
+        key=("tweet_id", "removal"),
+        version=("removed_at",),
+        time="removed_at",
+    ),
+    WITHDRAWN_IDS: TableSpec(
+        record(tweet_id=BIGINT, removed_at=TIMESTAMP), key=("tweet_id",), version=("-removed_at",), time="removed_at"
+    ),
 }
 
 
@@ -91,6 +117,19 @@ class Store:
         """A table's current rows, or with `since` those created at or after that time."""
         return self.table(name).read(since).drop(*SPECS[name].version)
 
+    def took_effect(self) -> Column:
+        """Whether the `removal` that a row names was committed. One that was stopped earlier removed nothing."""
+        return ~F.col("removal").isin(self.table("tweets").files.uncommitted())
+
+    def without_removed(self, tweets: DataFrame) -> DataFrame:
+        """The rows whose `tweet_id` was neither withdrawn nor is remembered as retired."""
+        for name in (WITHDRAWN_IDS, RETIRED_IDS):
+            if (self._home / name).exists():
+                removed = self.table(name).versions_of(tweets)
+                final = removed.where(self.took_effect()) if name == RETIRED_IDS else removed
+                tweets = tweets.join(final, "tweet_id", "left_anti")
+        return tweets
+
     def import_table(self, name: str, source: Tables) -> None:
         """Fill an empty table from elsewhere, file by file. Any message supersedes an imported row.
 
@@ -133,12 +172,20 @@ class Store:
         scratch.discard(previous)
         self.create()
 
+    def leftovers(self) -> list[Location]:
+        """The folders of replaced files and of earlier generations. Nothing reads them, so their owner may delete them.
+
+        The store never does, and until the owner has, they still hold the tweets that were withdrawn or retired.
+        """
+        earlier = [home for home in self.root.glob("generation-*") if _number(home) < self.generation]
+        return earlier + [stage for name in SPECS for stage in self.table(name).files.superseded.glob("*")]
+
     @property
     def _home(self) -> Location:
         return self.root / f"generation-{self.generation}"
 
     def _latest_generation(self) -> int:
-        return max((int(home.name.rpartition("-")[2]) for home in self.root.glob("generation-*")), default=1)
+        return max(map(_number, self.root.glob("generation-*")), default=1)
 
     def _create_namespace(self) -> None:
         owner = f"Store at {self.root.path}"
@@ -166,6 +213,10 @@ class PerTweet:
         return self.tables.read(name, since)
 
 
+def _number(generation: Location) -> int:
+    return int(generation.name.rpartition("-")[2])
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -9,7 +9,7 @@ from postpulse.functions.times import HOUR, micros, slot
 from postpulse.operators.ordered import with_trailing_sums
 from postpulse.schemas import BIGINT, TIMESTAMP, record
 from postpulse.sources.keyed import KeyedTable, TableSpec
-from postpulse.streaming.runner import RevisingJob, compaction_due, time_span
+from postpulse.streaming.runner import RevisingJob, compaction_due
 
 _RETWEET = record(original_id=BIGINT, id=BIGINT, posted_at=TIMESTAMP)
 _ALERT = record(original_id=BIGINT, alert_at=TIMESTAMP, pace=BIGINT)
@@ -49,13 +49,10 @@ class ViralAlerts(RevisingJob):
         if compaction_due(batch_id, self.compact_every):
             self.retweets.compact()
             self.alerts.compact()
-        span = time_span(events, "posted_at", self.period)
-        if not span:
-            return
         self.retweets.upsert(events)
         period = slot("posted_at", self.period)
         touched = events.select("original_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        stored = self.retweets.versions_between(*span)
+        stored = self.retweets.versions_around(events.select("posted_at"), self.period, self.period)
         nearby = stored.withColumn("period", period).join(touched.distinct(), touched.columns, "left_semi")
         self.alerts.upsert(first_alerts(nearby, self.period, self.min_pace))
 

@@ -6,30 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import MINUTE, interval
-from postpulse.schemas import BIGINT, STRING, TIMESTAMP, record
-from postpulse.streaming.runner import AppendingJob
+from postpulse.schemas import BIGINT, STRING, TIMESTAMP, TWEET_TYPE, record
+from postpulse.streaming.watermarked import AppendingJob
 
 
 class InstantTypeCounts(AppendingJob):
     """Counts a stream of `(created, type)` per exact time and type."""
 
+    reads = TWEET_TYPE
     schema = record(created=TIMESTAMP, type=STRING, count=BIGINT)
     large_state = True
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        return stream.withWatermark("created", interval(self.lateness)).groupBy("created", "type").count()
+        return stream.groupBy("created", "type").count()
 
 
 class TypeTimeline(AppendingJob):
     """Counts a stream of `(created, type)` per minute and type, for the tweets-per-minute chart."""
 
+    reads = TWEET_TYPE
     schema = record(window_start=TIMESTAMP, type=STRING, count=BIGINT, timestamp=TIMESTAMP)
     size: timedelta = MINUTE
 
     def rows(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.withWatermark("created", interval(self.lateness))
-            .groupBy(F.window("created", interval(self.size)), "type")
+            stream.groupBy(F.window("created", interval(self.size)), "type")
             .agg(F.count("*").alias("count"), F.max("created").alias("timestamp"))
             .withColumn("window_start", F.col("window.start"))
         )

@@ -1,7 +1,9 @@
 """The consumer: decode the message log once and keep the store's tables up to date from it."""
 
 import logging
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,19 +15,55 @@ from postpulse.operators.wire import accepted, decode_tweets, rejected
 from postpulse.schemas import LOG_POSITION
 from postpulse.session import cached, run_together
 from postpulse.sources.logs import MessageSource
-from postpulse.sources.store import CONSUMED_TABLES, QUARANTINE, RECEIPTS, Store
+from postpulse.sources.store import ARRIVALS, CONSUMED_TABLES, QUARANTINE, RECEIPTS, Store
 from postpulse.streaming.runner import BATCHES_PER_COMPACTION, LastBatch, compaction_due, start
 
 logger = logging.getLogger(__name__)
 
 
-def _table_rows(decoded: DataFrame, table: str, run: int | None) -> DataFrame:
+class BatchGate:
+    """Lets another thread read the store only while it holds whole batches and no compaction is under way."""
+
+    def __init__(self):
+        self._turn, self._next = threading.Lock(), threading.Lock()
+        self._is_whole = True
+
+    @contextmanager
+    def batch(self) -> Iterator[None]:
+        """Keep readers out for the length of the block, and if it fails, until a later one has succeeded."""
+        with self._in_turn():
+            self._is_whole = False
+            yield
+            self._is_whole = True
+
+    def between_batches(self, read: Callable[[], None]) -> None:
+        """Call `read` once the running batch has ended, unless it failed."""
+        with self._in_turn():
+            if self._is_whole:
+                read()
+
+    @contextmanager
+    def _in_turn(self) -> Iterator[None]:
+        # Whoever waits holds `_next`, so batches that follow each other closely cannot keep a reader out.
+        with self._next:
+            self._turn.acquire()
+        try:
+            yield
+        finally:
+            self._turn.release()
+
+
+def _table_rows(store: Store, decoded: DataFrame, table: str, run: int | None) -> DataFrame:
     if table == QUARANTINE:
         return rejected(decoded)
     tweets = accepted(decoded)
     if table == RECEIPTS:
         return tweets.withColumn("run", F.lit(run))
-    return next((series.rows(tweets) for series in SERIES if series.table == table), tweets)
+    if table == ARRIVALS:
+        return tweets.withColumn("filed_at", F.greatest("created", "appended_at"))
+    if table == "tweets":
+        return store.without_removed(tweets)
+    return next(series.rows(tweets) for series in SERIES if series.table == table)
 
 
 def store_batch(
@@ -44,7 +82,7 @@ def store_batch(
     """
 
     def write(decoded: DataFrame, table: str) -> None:
-        store.table(table).upsert(_table_rows(decoded, table, run), gather)
+        store.table(table).upsert(_table_rows(store, decoded, table, run), gather)
         if on_stored:
             on_stored(table)
 
@@ -68,7 +106,8 @@ def consume(
     reset: bool = False,
     run: int | None = None,
     compact_every: int | None = BATCHES_PER_COMPACTION,
-    after_batch: Callable[[], None] | None = None,
+    keep_arrivals: bool = False,
+    gate: BatchGate | None = None,
 ) -> StreamingQuery:
     """Start the consumer, creating the store where absent and resuming where it stopped.
 
@@ -80,7 +119,8 @@ def consume(
         reset: Empty the whole store first and replay the log from the start.
         run: A number for this start. If given, every accepted message leaves a receipt for `delivery_report`.
         compact_every: Compact the tables every so many batches, since nothing else may write while this runs.
-        after_batch: Called whenever a batch has reached all the tables.
+        keep_arrivals: Also note when each accepted message arrived, for a `DashboardClock`.
+        gate: Held during every batch and compaction.
     """
     if not tables or not set(tables) <= set(CONSUMED_TABLES):
         raise ValueError(f"tables must be some of {CONSUMED_TABLES}, not {tables}")
@@ -90,7 +130,8 @@ def consume(
         store.create(tables)
 
     progress = store.progress("-".join(sorted(tables)))
-    targets = tables if run is None else [*tables, RECEIPTS]
+    on_request = {RECEIPTS: run is not None, ARRIVALS: keep_arrivals}
+    targets = [*tables, *filter(on_request.get, on_request)]
     last_batch = {table: LastBatch(progress, table) for table in targets}
 
     def apply(messages: DataFrame, batch_id: int) -> None:
@@ -101,10 +142,9 @@ def consume(
         store_batch(
             store, messages, pending, run=run, gather=live, on_stored=lambda name: last_batch[name].advance_to(batch_id)
         )
-        if after_batch:
-            after_batch()
 
-    return start(log.subscribe().writeStream.foreachBatch(apply), progress, live)
+    gated = gate.batch()(apply) if gate else apply
+    return start(log.subscribe().writeStream.foreachBatch(gated), progress, live)
 
 
 def delivery_report(store: Store) -> DataFrame:

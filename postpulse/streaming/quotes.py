@@ -8,29 +8,31 @@ from pyspark.sql import functions as F
 from postpulse.functions.labels import type_tests
 from postpulse.functions.times import HOUR, interval, slot
 from postpulse.schemas import BIGINT, QUOTE, STRING, TIMESTAMP, record
-from postpulse.streaming.runner import AppendingJob
+from postpulse.streaming.watermarked import AppendingJob
 
 
 class QuoteMatches(AppendingJob):
     """Matches each quote in a stream of tweets with its original, if that was created at most `within` before it.
 
     Either may arrive first. The time bounds of the join let Spark forget a post once the watermark has passed them.
+    Retried messages, which agree in id and time, count once.
 
-    A tweet is held once, under its id and its period of length `within`, and a quote looks in its own period and the
-    one before. The quotes of a much quoted post thus move on to another state partition with every period. If even
-    one period's quotes are too many for a task, raise `lanes`, at the price of holding every tweet once per lane.
-    It must not change between restarts.
+    A tweet is held under its id and its period of length `within`, and a quote looks in its own period and the
+    one before. The quotes of a much quoted post thus move on to another state partition with every period, and are
+    split over `lanes` within it. More lanes share out a viral post further, at the price of holding every tweet once
+    per lane. Their number must not change between restarts.
     """
 
+    reads = record(tweet_id=BIGINT, quoted_status_id=BIGINT, user=STRING, created=TIMESTAMP)
     schema = record(
         tweet_id=BIGINT, quoted_status_id=BIGINT, created=TIMESTAMP, quoted_user=STRING, quoted_created=TIMESTAMP
     )
     large_state = True
     within: timedelta = HOUR
-    lanes = 1
+    lanes = 4
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        tweets = stream.where(F.col("created").isNotNull()).withWatermark("created", interval(self.lateness))
+        tweets = stream.dropDuplicates(["tweet_id", "created"])
         first_lane = slot("created", self.within) * self.lanes
         own_lane = first_lane + F.pmod(F.hash("tweet_id"), F.lit(self.lanes))
         quotes = tweets.where(type_tests()[QUOTE] & (F.col("quoted_status_id") != F.col("tweet_id"))).select(

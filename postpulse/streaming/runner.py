@@ -2,21 +2,19 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from postpulse.functions.times import from_micros, interval, shift
+from postpulse.functions.times import interval
 from postpulse.schemas import BIGINT, with_fields
 from postpulse.session import TIME_STATISTICS, cached, is_single_machine, unless_set
 from postpulse.sources.files import Location
 from postpulse.sources.keyed import KeyedTable, TableSpec
 
 LIVE_BATCH = timedelta(seconds=10)
-ALLOWED_LATENESS = timedelta(seconds=10)
 # An hour of live batches.
 BATCHES_PER_COMPACTION = 360
 
@@ -40,9 +38,9 @@ _LOCAL_PROGRESS = {
 }
 
 
-def start(writer: DataStreamWriter, progress: Location, live: bool) -> StreamingQuery:
-    """Start a stream that saves its progress: live in 10-second batches, or once over all that is there."""
-    trigger = {"processingTime": interval(LIVE_BATCH)} if live else {"availableNow": True}
+def start(writer: DataStreamWriter, progress: Location, live: bool, every: timedelta = LIVE_BATCH) -> StreamingQuery:
+    """Start a stream that saves its progress: live with a batch `every` so often, or once over all that is there."""
+    trigger = {"processingTime": interval(every)} if live else {"availableNow": True}
     settings = _EVERY_STREAM | (_LOCAL_PROGRESS if progress.qualified().startswith("file:") else {})
     with unless_set(progress.spark, settings):
         return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
@@ -53,13 +51,6 @@ def compaction_due(batch_id: int, every: int | None) -> bool:
     return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
-def time_span(rows: DataFrame, time: str, margin: timedelta) -> tuple[datetime, ...]:
-    """From `margin` before the least time in a column to `margin` after the greatest, or () if it has none."""
-    first, last = shift(F.min(time), -margin), shift(F.max(time), margin)
-    ends = rows.select(F.unix_micros(first), F.unix_micros(last)).first()
-    return tuple(from_micros(end) for end in ends if end is not None)
-
-
 class LastBatch:
     """The last batch of a stream that reached a table, noted as the name of a file among the stream's progress."""
 
@@ -96,42 +87,25 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last batch."""
 
-    def start(self, stream: DataFrame, live: bool = False) -> StreamingQuery:
+    def start(self, stream: DataFrame, live: bool = False, every: timedelta = LIVE_BATCH) -> StreamingQuery:
         """Start or resume the job."""
         settings = dict(_STATE_ON_DISK) if self.large_state else {}
         if is_single_machine(self.spark):
             # State partitions are never coalesced, and the default of 200 would swamp a single machine.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with unless_set(self.spark, settings):
-            return start(self.writer(stream), self.folder / "progress", live)
+            return start(self.writer(stream), self.folder / "progress", live, every)
+
+    def follow(self, stream: DataFrame, live: bool = False) -> None:
+        """Run the job until it has caught up, or if `live` for good."""
+        self.start(stream, live).awaitTermination()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that is there, stop, and return the result."""
-        self.start(stream).awaitTermination()
+        self.follow(stream)
         return self.read()
 
 
-class AppendingJob(StreamJob):
-    """A job whose rows are final once emitted. Spark's file sink appends each of them exactly once."""
-
-    schema: StructType
-
-    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = ALLOWED_LATENESS):
-        super().__init__(spark, folder)
-        self.lateness = lateness
-
-    @abstractmethod
-    def rows(self, stream: DataFrame) -> DataFrame:
-        """The stream of final rows."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = self.rows(stream).select(*self.schema.names)
-        return rows.writeStream.outputMode("append").format("parquet").option("path", (self.folder / "result").path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((self.folder / "result").make_folder().path)
-
-
 class RevisingJob(StreamJob):
     """A job that accepts rows however late they are.
 
@@ -171,12 +145,11 @@ class RunningTable:
         if compaction_due(batch_id, self.job.compact_every):
             self.table.compact(keep=F.col("batch_id") < batch_id)
 
-    def before(self, batch_id: int, matching: DataFrame, *period: datetime) -> DataFrame:
+    def before(self, batch_id: int, matching: DataFrame, versions: DataFrame) -> DataFrame:
         """The rows that were current before a batch and agree with a row of `matching` in its key columns.
 
-        If the table's time is part of its key, `period` can give the first time to look at, and the last.
+        `versions` is the part of the table to look in. It must have all versions of any key that it has.
         """
-        versions = self.table.versions_between(*period) if period else self.table.versions()
         earlier = versions.where(F.col("batch_id") < batch_id)
         return self.table.resolve(earlier.join(matching, matching.columns, "left_semi")).drop("batch_id")
 

@@ -6,17 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.times import MINUTE, micros, micros_between, slot
-from postpulse.schemas import BIGINT, TIMESTAMP, record
+from postpulse.functions.times import DAY, MINUTE, micros, micros_between, slot
+from postpulse.schemas import BIGINT, TIMESTAMP, record, with_fields
 from postpulse.session import cached, run_together
 from postpulse.sources.keyed import TableSpec
-from postpulse.streaming.runner import RevisingJob, RunningTable, time_span
+from postpulse.streaming.runner import RevisingJob, RunningTable
 
 POST = record(author_id=BIGINT, id=BIGINT, posted_at=TIMESTAMP)
 SESSION = record(author_id=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP, posts=BIGINT)
 
 _POSTS = TableSpec(POST, key=tuple(POST.names), time="posted_at")
-_SESSIONS = TableSpec(SESSION, ("author_id", "session_start", "session_end"), time="session_end", deleted="posts = 0")
+# A session is filed under its end, where a post looks for it. The few that last over a day are filed as undated.
+_SESSIONS = TableSpec(
+    with_fields(SESSION, filed_at=TIMESTAMP),
+    key=("author_id", "session_start", "session_end", "filed_at"),
+    time="filed_at",
+    deleted="posts = 0",
+)
 
 
 def session_pieces(posts: DataFrame, gap: timedelta) -> DataFrame:
@@ -72,15 +78,16 @@ class AuthorSessions(RevisingJob):
     def apply(self, events: DataFrame, batch_id: int) -> None:
         self.posts.prepare(batch_id)
         self.sessions.prepare(batch_id)
-        span = time_span(events, "posted_at", self.gap)
-        if not span:
-            return
-        posts = events.distinct()
-        stored = self.sessions.before(batch_id, events.select("author_id").distinct(), span[0])
-        with cached(posts.join(self.posts.before(batch_id, posts, *span), POST.names, "left_anti")) as new_posts:
-            revised = revise_sessions(stored, session_pieces(new_posts, self.gap), self.gap)
+        posts, times = events.distinct(), events.select("posted_at")
+        known = self.posts.before(batch_id, posts, self.posts.table.versions_around(times))
+        nearby = self.sessions.table.versions_around(times, self.gap, self.gap + DAY)
+        stored = self.sessions.before(batch_id, events.select("author_id").distinct(), nearby).drop("filed_at")
+        filed_at = F.when(micros_between("session_start", "session_end") <= micros(DAY), F.col("session_end"))
+        with cached(posts.join(known, POST.names, "left_anti")) as new_posts:
+            pieces = session_pieces(new_posts, self.gap)
+            revised = revise_sessions(stored, pieces, self.gap).withColumn("filed_at", filed_at)
             writes = [partial(self.posts.put, new_posts, batch_id), partial(self.sessions.put, revised, batch_id)]
             run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("filed_at")

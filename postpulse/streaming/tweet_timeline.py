@@ -33,10 +33,8 @@ class TweetTimeline(RevisingJob):
     def apply(self, events: DataFrame, batch_id: int) -> None:
         self.counted.prepare(batch_id)
         self.minutes.prepare(batch_id)
-        lowest, highest = events.select(F.min("id"), F.max("id")).first()
         earliest = events.groupBy("id").agg(F.min("minute").alias("minute"))
-        # Ids are issued in time order, so the range lets the scan skip most of the history by its statistics.
-        known = self.counted.before(batch_id, earliest.select("id")).where(F.col("id").between(lowest, highest))
+        known = self.counted.before(batch_id, earliest.select("id"), self.counted.table.versions_of(events))
         moves = earliest.join(known.withColumnRenamed("minute", "was"), "id", "left").where(
             F.col("was").isNull() | (F.col("minute") < F.col("was"))
         )
@@ -56,7 +54,9 @@ class TweetTimeline(RevisingJob):
 
         moved = moves.select(F.inline(F.array(change("minute", ids=1), change("was", ids=-1)))).dropna()
         changes = add_up(moved.unionByName(deliveries.select(F.inline(F.array(change("minute", rows=1))))))
-        return add_up(changes.unionByName(self.minutes.before(batch_id, changes.select("minute"))))
+        changed = changes.select("minute")
+        stored = self.minutes.before(batch_id, changed, self.minutes.table.versions_around(changed))
+        return add_up(changes.unionByName(stored))
 
     def read(self) -> DataFrame:
         return self.minutes.read().select(

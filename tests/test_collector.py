@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from postpulse.operators.wire import accepted_tweets
 from postpulse.schemas import MESSAGE, TWEET
 from postpulse.sources.landing import read_lines
 from postpulse.sources.logs import FileLog, KafkaLog, key_values
+from postpulse.sources.store import Store
 from postpulse.streaming.collector import collect_feed
-from tests.support import at, feed_line, frame, rows, status
+from postpulse.streaming.consumer import consume
+from tests.support import at, feed_line, frame, rows, status, tweet
 
 
 @pytest.fixture
@@ -37,6 +40,15 @@ def test_restart_neither_loses_nor_repeats_lines(spark, landing):
     assert [key for key, _ in collect(spark, landing)] == ["1", "1", "2"]
 
 
+def test_file_that_lands_with_an_old_date_is_published(spark, landing):
+    (landing / "1.jsonl").write_text(feed_line(status(1)))
+    collect(spark, landing)
+    (landing / "2.jsonl").write_text(feed_line(status(2)))
+    a_year_back = (landing / "1.jsonl").stat().st_mtime - 365 * 86_400
+    os.utime(landing / "2.jsonl", (a_year_back, a_year_back))
+    assert [key for key, _ in collect(spark, landing)] == ["1", "2"]
+
+
 def test_failed_batch_publishes_nothing_and_is_tried_again(spark, landing):
     (landing / "1.jsonl").write_text(feed_line(status(1)))
     failing = read_lines(spark, str(landing), streaming=True).where(F.raise_error(F.col("file_name")).isNull())
@@ -73,6 +85,14 @@ def test_republished_tweets_decode_to_themselves(spark, tmp_path, awkward_tables
     assert log.read().select("partition_id", "msg_offset").distinct().count() == tweets.count()
 
 
+def test_last_republished_correction_wins_whatever_its_time(spark, tmp_path):
+    log, store = FileLog(spark, str(tmp_path)), Store.temporary(spark)
+    for number, second in enumerate([9, 9, 5, 5, 5]):
+        republish(frame(spark, "tweets", [tweet(1, at(second), tweet_text=f"version {number}")]), log)
+    consume(log, store, ["tweets"]).awaitTermination()
+    assert rows(store.read("tweets"), "tweet_text") == [("version 4",)]
+
+
 def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spark):
     log = KafkaLog(spark, "broker.example:9092", options={"maxOffsetsPerTrigger": "9"})
     wanted = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "9"}

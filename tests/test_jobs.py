@@ -1,14 +1,31 @@
 """The dashboard refresh, retention, loading and backfill: what a rerun or a stop does to their tables."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 
 from postpulse.functions.times import HOUR
 from postpulse.jobs import archive, dashboard, retention
+from postpulse.jobs.charts import write_charts
 from postpulse.sources.dataset import Dataset
 from postpulse.sources.partitioned import PartitionedTable
-from postpulse.sources.store import DATA_TABLES, PerTweet, Store
+from postpulse.sources.store import DATA_TABLES, RETIRED_IDS, PerTweet, Store
 from postpulse.streaming.consumer import store_batch
-from tests.support import Stopped, at, feed_line, frame, land, message, numbered, rows, status, stop_at_call, tweet
+from tests.support import (
+    Stopped,
+    at,
+    data_files,
+    feed_line,
+    frame,
+    land,
+    message,
+    numbered,
+    rows,
+    status,
+    stop_at_call,
+    tweet,
+)
 
 
 def add(store, *tweets, tables=DATA_TABLES):
@@ -55,11 +72,58 @@ def test_tweets_of_one_millisecond_count_once_unless_counted_per_tweet(spark):
     assert counts(dashboard.current_feeds(PerTweet(store), at(1)), "language_data") == {"en": 2}
 
 
-def test_periodic_refresh_writes_one_snapshot_a_minute(spark, tmp_path):
-    after_batch = dashboard.PeriodicRefresh(Store.temporary(spark), str(tmp_path))
-    for second in (5, 15, 55, 65):
-        after_batch(at(second))
-    assert rows(dashboard.read_snapshots(spark, str(tmp_path)), "as_of") == [(at(5),), (at(65),)]
+def test_charting_again_updates_the_charts_without_doubling(spark, tmp_path):
+    store = add(Store.temporary(spark), tweet(1, at(0)), tweet(2, at(120)))
+    write_charts(store, str(tmp_path))
+    charts = write_charts(add(store, tweet(3, at(121), language="ja")), str(tmp_path))
+    points = rows(charts.where("chart = 'tweet_count'"), "window_start", "count")
+    assert points == [(at(0), 1), (at(60), 0), (at(120), 2)]
+    assert rows(charts.where("chart = 'languages'"), "category", "percentage") == [("en", 66.7), ("ja", 33.3)]
+
+
+def test_recent_rows_of_a_long_store_come_from_the_days_that_can_matter(spark, any_size):
+    def send(offset, row):
+        store_batch(store, frame(spark, "topic_messages", [message(offset, row)]), ["tweets"])
+
+    def recent():
+        found = store.read("tweets", since=at(days=29))
+        days = {int(day) for day in re.findall(r"day=2024-01-(\d\d)", " ".join(found.inputFiles()))}
+        return [tweet_id for (tweet_id,) in rows(found, "tweet_id")], days
+
+    store = add(Store.temporary(spark), *(tweet(day, at(days=day)) for day in range(30)), tables=["tweets"])
+    store.table("tweets").compact()
+    send(100, tweet(30, at(days=29)))
+    send(101, tweet(2, at(days=29)))
+    assert recent() == ([2, 29, 30], {30})
+    send(102, tweet(29, at(days=4)))
+    assert recent() == ([2, 30], {5, 30})
+    # This message is older in the log than the one that the tenth day holds for its tweet.
+    send(0, tweet(9, at(days=29)))
+    assert recent() == ([2, 30], {5, 10, 30})
+
+
+def test_withdrawn_tweets_stay_out_and_are_left_only_in_the_listed_folders(spark, tmp_path, any_size):
+    store = add(Store(spark, str(tmp_path)), tweet(1), tweet(2), tables=["tweets"])
+    notices = [feed_line({"delete": {"status": {"id": tweet_id}}}) for tweet_id in (1, 3)]
+    for _ in range(2):
+        retention.apply_delete_notices(store, frame(spark, "feed_lines", numbered(notices)))
+        add(store, tweet(1), tweet(3), tweet(4), tables=["tweets"])
+        assert rows(store.read("tweets"), "tweet_id") == [(2,), (4,)]
+    listed = {file for folder in store.leftovers() for file in data_files(folder.path)}
+    others = [pq.ParquetFile(file).read() for file in set(data_files(str(tmp_path))) - listed]
+    assert {row["tweet_id"] for part in others for row in part.to_pylist() if "tweet_text" in row} == {2, 4}
+
+
+def test_retry_of_a_retired_tweet_is_not_counted_again_while_its_id_is_remembered(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for _ in range(2):
+        add(store, tweet(1, at(0)), tables=["tweets"])
+        assert rows(retention.tiered_counts(store), "tweet_count") == [(1,)]
+        retention.retire_tweets(store, at(days=1))
+        assert rows(retention.tiered_counts(store), "tier", "tweet_count") == [("summary", 1)]
+    assert store.table(RETIRED_IDS).versions().count() == 1
+    retention.retire_tweets(store, at(days=1), remember=-48 * HOUR)
+    assert store.table(RETIRED_IDS).versions().count() == 0
 
 
 def test_all_stages_resume_from_their_own_progress(spark, tmp_path):

@@ -1,25 +1,46 @@
 """Streaming jobs give their one-batch result however the input is cut, stopped and replayed."""
 
 import random
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import count
 
 import pytest
 
-from postpulse.functions.times import as_utc
+from postpulse import cli
+from postpulse.functions.times import EPOCH, MINUTE, SECOND, as_utc
 from postpulse.operators.categories import tweet_types
 from postpulse.operators.wire import accepted_tweets
 from postpulse.plans import plain_sql
 from postpulse.plans.streams import stream_type_timeline
 from postpulse.sources import dataset
 from postpulse.sources.dataset import Dataset, load
+from postpulse.sources.files import Location
 from postpulse.sources.keyed import KeyedTable
+from postpulse.sources.partitioned import PartitionedTable
+from postpulse.streaming import watermarked
 from postpulse.streaming.alerts import ViralAlerts
 from postpulse.streaming.closed_counts import InstantTypeCounts, TypeTimeline
+from postpulse.streaming.name_history import NameHistory
 from postpulse.streaming.quotes import QuoteMatches
 from postpulse.streaming.running_counts import CategoryTotals, KeywordCounts
 from postpulse.streaming.sessions import AuthorSessions
 from postpulse.streaming.tweet_timeline import TweetTimeline
-from tests.support import assert_same, at, land, message, rows, run_sql, status, stop_at_call, tweet
+from tests.support import (
+    Stopped,
+    assert_same,
+    at,
+    land,
+    message,
+    rows,
+    run_sql,
+    status,
+    stop_at_call,
+    tweet,
+    write_dataset,
+)
 
 
 def feed(job, folder, table, *batches, prepare=lambda stream: stream):
@@ -30,12 +51,19 @@ def feed(job, folder, table, *batches, prepare=lambda stream: stream):
     return query
 
 
+def limit_slices(spark, monkeypatch, rows_per_slice):
+    """Make a watermarked job cut a backlog into slices of about so many rows."""
+    bytes_per_core = rows_per_slice * watermarked.STATE_BYTES_PER_ROW // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(dataset, "BATCH_BYTES_PER_CORE", max(1, bytes_per_core))
+
+
 @pytest.mark.parametrize(
     ("name", "kind", "table"),
     [
         ("stream_tweet_timeline", TweetTimeline, "statuses"),
         ("stream_author_sessions", AuthorSessions, "statuses"),
         ("stream_viral_alerts", ViralAlerts, "statuses"),
+        ("account_name_history", NameHistory, "statuses"),
         ("stream_category_totals", CategoryTotals, "topic_messages"),
         ("stream_keyword_counts", KeywordCounts, "tweets"),
     ],
@@ -113,3 +141,117 @@ def test_quotes_match_across_stops_and_old_posts_are_forgotten(spark, tmp_path,
     just_in_time, too_late = (tweet(i, at(second), quoted_status_id=1) for i, second in ((3, 5400), (4, 5400.000001)))
     pairs, forgotten = run(tweet(1, at(1800)), just_in_time, too_late, tweet(5, at(hours=9)))
     assert pairs == [(2, 1), (3, 1)] and forgotten >= 4
+
+
+@pytest.mark.parametrize(
+    ("name", "kind", "table", "prepare"),
+    [
+        ("stream_type_timeline", TypeTimeline, "tweet_types", lambda types: types),
+        ("stream_quote_matches", QuoteMatches, "tweets", lambda tweets: tweets),
+        ("stream_watermarked_type_counts", InstantTypeCounts, "topic_messages", cli.LOG_JOBS["type-counts"][1]),
+    ],
+)
+def test_shuffled_backlog_is_worked_off_in_several_slices_of_time(
+    spark, tmp_path, monkeypatch, awkward_tables, awkward_data, name, kind, table, prepare
+):
+    shuffled = random.Random(2).sample(awkward_tables[table], len(awkward_tables[table]))
+    land(tmp_path, table, shuffled[0::2], shuffled[1::2])
+    limit_slices(spark, monkeypatch, prepare(load(spark, awkward_data, table)).count() // 3)
+    result = kind(spark, str(tmp_path / "job")).catch_up(prepare(Dataset(spark, str(tmp_path)).stream(table, 1)))
+    assert_same(result, run_sql(awkward_data, plain_sql(name)))
+    assert len(list((tmp_path / "job/progress/sources/0").glob("[0-9]*"))) >= 3
+
+
+def test_backlog_stopped_at_any_rename_is_counted_once(spark, tmp_path, monkeypatch):
+    limit_slices(spark, monkeypatch, 2)
+    for minutes in ([9, 1], [1, 0]):
+        land(tmp_path, "tweet_types", [{"created": at(minutes=minute), "type": "Reply"} for minute in minutes])
+    job, types = TypeTimeline(spark, str(tmp_path / "job")), Dataset(spark, str(tmp_path)).stream("tweet_types", 1)
+    for stops in count():
+        try:
+            with stop_at_call(Location, "move_to", 0, after_it=True):
+                job.follow(types)
+        except Exception as error:
+            assert isinstance(error, Stopped) or "Stopped" in str(error)
+        else:
+            break
+    assert stops > 5 and rows(job.read(), "window_start", "count") == [(at(0), 1), (at(60), 2)]
+
+
+def test_rows_at_and_before_the_epoch_are_counted(spark, tmp_path):
+    times = [as_utc(datetime.min), EPOCH - MINUTE, EPOCH]
+    land(tmp_path, "tweet_types", [{"created": created, "type": "Reply"} for created in (*times, at(0))])
+    types = Dataset(spark, str(tmp_path)).stream("tweet_types")
+    for kind in (InstantTypeCounts, TypeTimeline):
+        counts = kind(spark, str(tmp_path / kind.__name__)).catch_up(types)
+        assert [row[:3] for row in rows(counts)] == [(created, "Reply", 1) for created in times]
+
+
+def test_following_a_log_pairs_retried_quotes_once_whatever_the_order_of_its_files(spark, tmp_path):
+    files = [[tweet(3, at(days=9))], [tweet(4, at(days=9))], [tweet(2, at(5), quoted_status_id=1), tweet(1, at(0))] * 2]
+    log = land(tmp_path, "topic_messages", *([message(*entry) for entry in enumerate(file)] for file in files))
+    command = f"follow-log quote-matches --log recorded:{log} --output {tmp_path}/job --files-per-batch 1"
+    cli.main(command.split(), spark)
+    assert rows(QuoteMatches(spark, str(tmp_path / "job")).read(), "tweet_id", "quoted_status_id") == [(2, 1)]
+    assert QuoteMatches.lanes > 1
+
+
+def test_live_watermarked_job_takes_what_lands_until_it_is_stopped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(watermarked, "LIVE_BATCH", SECOND)
+    land(tmp_path, "tweet_types", [{"created": at(minutes=minute), "type": "Reply"} for minute in (0, 5)])
+    job = TypeTimeline(spark, str(tmp_path / "job"))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.follow, Dataset(spark, str(tmp_path)).stream("tweet_types"), live=True)
+        try:
+            for closed in (1, 2):
+                while job.read().count() < closed:
+                    assert not running.done()
+                    time.sleep(0.2)
+                land(tmp_path, "tweet_types", [{"created": at(minutes=9), "type": "Reply"}])
+        finally:
+            monkeypatch.delattr(watermarked.TimeOrder, "deliver")
+    assert rows(job.read(), "window_start") == [(at(0),), (at(minutes=5),)] and not spark.streams.active
+
+
+@pytest.mark.parametrize("kind", [TweetTimeline, AuthorSessions, ViralAlerts, NameHistory])
+def test_a_batch_with_one_stale_row_reads_only_the_days_around_its_rows(spark, tmp_path, monkeypatch, kind):
+    def posts(*days):
+        return [status(day, at(days=day, hours=12), retweet_of=0, user={"name": "Ann"}) for day in days]
+
+    job = kind(spark, str(tmp_path / "job"))
+    job.compact_every = 1
+    feed(job, tmp_path, "statuses", posts(*range(30)), [])
+    opened, scan = set(), PartitionedTable.scan
+
+    def noting_days(table, *folders):
+        found = scan(table, *folders)
+        opened.update(int(day) - 1 for day in re.findall(r"day=2024-01-(\d\d)", " ".join(found.inputFiles())))
+        return found
+
+    monkeypatch.setattr(PartitionedTable, "scan", noting_days)
+    feed(job, tmp_path, "statuses", posts(3, 30))
+    assert {3} <= opened <= {3, 4, 30}
+
+
+def test_late_post_finds_a_session_that_ends_days_later(spark, tmp_path):
+    job = AuthorSessions(spark, str(tmp_path / "job"))
+    feed(job, tmp_path, "statuses", [status(n, at(minutes=30 * n)) for n in range(200)], [status(200, at(1))])
+    assert rows(job.read()) == [(1, at(0), at(minutes=30 * 199), 201)]
+
+
+def test_late_sightings_split_rename_and_rejoin_runs_of_names(spark, tmp_path):
+    def seen(status_id, hours, name, author=1):
+        return status(status_id, at(hours=hours), author_id=author, user={"name": name})
+
+    draw = random.Random(4)
+    others = [seen(n, draw.randrange(400) / 8, draw.choice("aaaaaaaB "), draw.randint(2, 9)) for n in range(10, 250)]
+    steps = [[seen(1, 0, "A"), seen(2, 60, "A")], [seen(3, 30, "B")]]
+    steps += [[seen(0, 0, "C"), seen(4, 70, "")], [seen(5, 30, "A")]]
+    job, names = NameHistory(spark, str(tmp_path / "job")), []
+    for number, step in enumerate(steps):
+        feed(job, tmp_path, "statuses", step + others[number::4])
+        names.append([name for _, name in rows(job.read().where("author_id = 1"), "version", "name")])
+    assert names == [["A"], ["A", "B", "A"], ["A", "B", "A", ""], ["A", ""]]
+    (tmp_path / "all").mkdir()
+    everything = write_dataset(tmp_path / "all", statuses=sum(steps, others))
+    assert_same(job.read(), run_sql(everything, plain_sql("account_name_history")))
