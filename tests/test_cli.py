@@ -28,11 +28,17 @@ def test_from_feed_to_dashboard_and_through_maintenance(spark, tmp_path, run, ca
     run("refresh --store @/store --output @/board --as-of 2024-01-02T00:00:30")
     assert "tweet_count_data" in capsys.readouterr().out
 
+    run("chart --store @/store --output @/board")
+    assert spark.read.parquet(str(tmp_path / "board/charts")).where("chart = 'languages'").count() == 2
+
     run("compact --store @/store --tables tweets")
     run("repair --store @/store")
     run("withdraw --store @/store --feed @/feed")
     run("retire --store @/store --before 2024-01-02")
     assert rows(Store(spark, str(tmp_path / "store")).read("tweets"), "tweet_id") == [(3,)]
+    capsys.readouterr()
+    run("leftovers --store @/store")
+    assert {".superseded/" in line for line in capsys.readouterr().out.splitlines()} == {True}
     run("republish --store @/store --log @/copy")
     assert rows(FileLog(spark, str(tmp_path / "copy")).read(), "msg_key") == [("3",)]
 
