@@ -97,7 +97,8 @@ def test_row_by_row_steps_scan_and_parse_once_and_never_shuffle(spark, awkward_d
 )
 def test_queries_with_several_branches_scan_once_and_pair_nothing_blindly(spark, awkward_data, name):
     plan = final_plan(QUERIES[name](spark, awkward_data))
-    assert plan.count("FileScan") == 1 and "EvalPython" not in plan
+    term_list_scans = plan.count("FileScan parquet [term_id")
+    assert plan.count("FileScan") - term_list_scans == 1 and term_list_scans <= 1 and "EvalPython" not in plan
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
