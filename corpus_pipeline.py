@@ -5,6 +5,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 documents give no rows, and a text is always judged as a whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from postpulse.llm.quality import QualityModel, drop_low_quality
 from postpulse.llm.queries import CLEAN, SOURCE_WEIGHTS, benchmark_items, ratings
 from postpulse.llm.simhash import drop_near_duplicates
 from postpulse.llm.tables import load
+from postpulse.session import build_session
 from postpulse.sources import scratch
 
 
@@ -67,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         saved = scratch.save(stage(spark, docs, sf_dir), name, replaces=saved)
         docs = saved.rows
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a corpus folder, and remove the intermediate tables from the shared folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder of <table>.parquet inputs")
+    parser.add_argument("output", help="the new table")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch.cleaned_up(spark):
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,7 @@
 """Operators that turn a crawl or a text corpus into training data for language models.
 
 Documents have a `doc_id` and a `text`; pages have a `page_id`, a `url` and their `html`. An operator reads only the
-columns that it names, so any others may be present under any name. Those that filter return the columns they were given.
+columns that it names, so any others may be present under any name. Those that filter return all given columns.
 """
 
 import sys

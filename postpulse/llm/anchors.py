@@ -5,8 +5,8 @@ anchor. A value within `threshold` bits of another is thus within `threshold + 1
 fingerprint visits all anchors within that reach, and each anchor compares its visitors with those at home there.
 
 Over all 64 bits that would be some 100,000 visits each. The code is therefore laid over segments whose thresholds share
-out the allowed distance, so that a near pair is within the threshold of at least one. A distance of 4 takes two segments
-of 31 bits with thresholds 1 and 2, which makes 2^26 anchors per segment and about 172 visits, and misses no pair.
+out the allowed distance, so that a near pair is within the threshold of at least one. A distance of 4 takes two
+segments of 31 bits with thresholds 1 and 2. That makes 2^26 anchors each and about 172 visits, and misses no pair.
 """
 
 import math
@@ -28,7 +28,7 @@ CROWD = 256
 # The homes and the visitors that one tile of such an anchor takes, about.
 TILE_HOMES = 1024
 TILE_VISITORS = 16_384
-# The table of tiled anchors is broadcast, so only this many, the busiest, are tiled. The rest are compared in one piece.
+# The table of tiled anchors is broadcast, so only this many, the busiest, are tiled. The rest are compared whole.
 MOST_TILED_ANCHORS = 500_000
 # A task reduces its links to a forest whenever it holds this many.
 LINKS_IN_MEMORY = 1_000_000
@@ -105,7 +105,7 @@ def _tilings(values: DataFrame, moves: DataFrame) -> scratch.Saved:
 
 
 def _in_cells(visits: DataFrame, tilings: scratch.Saved) -> DataFrame:
-    """Give every visit its `cell`: the anchor, or one row or column of its tiles, so that all homes meet all visitors."""
+    """Give every visit its `cell`: the anchor, or a row or column of its tiles, so all homes meet all visitors."""
     if not tilings.size:
         return visits.withColumnRenamed("anchor", "cell")
     rows, columns = F.col("home_parts"), F.col("visitor_parts")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import lower_ascii
 from postpulse.llm.rows import row_key
-from postpulse.llm.text import WHITE_SPACE, lower_ascii, or_empty
+from postpulse.llm.text import WHITE_SPACE, or_empty
 from postpulse.operators.shuffles import HotKeys, lookup
 from postpulse.sources import scratch
 

@@ -19,6 +19,7 @@ TOLERANCE = 1e-6
 MOST_NEWTON_STEPS = 60
 # Rates are rounded in lanes of about this many documents of one source, however large the source is.
 LANE_DOCUMENTS = 256
+_ROWS_AT_A_TIME = 100_000
 
 # Adds a `weight` to a table with one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
@@ -188,8 +189,12 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats:
     A null or empty text has size 0 and is never taken. Null is a source like any other. Every row gets a row, and no
     input gives none. Repeated rows each count towards their source and get equal copies. Ids may be null or repeated.
     """
-    repeated = F.explode(F.sequence(F.lit(1), F.col("rows")))
-    planned = _plan(docs, weights, share, max_repeats).withColumn("repeat", repeated)
+    # In two steps, so that the copies of a much repeated row never form one array.
+    planned = (
+        _plan(docs, weights, share, max_repeats)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.col("rows"), F.lit(_ROWS_AT_A_TIME))))
+        .withColumn("repeat", F.explode(F.sequence("first", F.least(F.col("first") + (_ROWS_AT_A_TIME - 1), "rows"))))
+    )
     return planned.select("key.doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 

@@ -120,3 +120,17 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected grade, and whether it is more likely clean than not."""
     docs = load(spark, folder, "documents")
     return grade_documents(docs, QualityModel.fit(docs, ratings(spark, folder)), CLEAN)
+
+
+REPORTS = (
+    deduplicated_lines,
+    document_licenses,
+    source_mix,
+    url_verdicts,
+    exact_copies,
+    near_copies,
+    benchmark_leaks,
+    document_secrets,
+    page_texts,
+    quality_grades,
+)

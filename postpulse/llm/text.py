@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from postpulse.functions.text import lower_ascii
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,13 +20,6 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and nothing else. Pure ASCII takes Spark's much faster `lower`, which then does the same."""
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, letters.upper(), letters))
-
-
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
