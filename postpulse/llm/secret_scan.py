@@ -50,9 +50,13 @@ IDENTIFIER_WORDS = """
 
 # The counts after a context are smoothed as if this many more characters had followed, as after the shorter context.
 SMOOTHING = 30.0
+# This share of a probability comes from the characters' classes alone, which carries over to words never seen.
+CLASS_SHARE = 0.5
 
 _START = "^"
 _SYMBOLS = _START + ALPHABET
+# A symbol is of the first class that holds it.
+_CLASSES = (_START, "aeiouy", string.ascii_lowercase, "AEIOUY", string.ascii_uppercase, string.digits, "+", "/_-")
 _TO_SYMBOLS = bytes.maketrans(_SYMBOLS.encode(), bytes(range(len(_SYMBOLS))))
 _TOKEN = "[A-Za-z0-9+/_-]"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -62,12 +66,22 @@ def _symbols(text: str) -> np.ndarray:
     return np.frombuffer(text.encode().translate(_TO_SYMBOLS), np.uint8)
 
 
+def _by_classes(counts: np.ndarray) -> np.ndarray:
+    """P(class of c | classes of a and b) times P(c | its class), from the counts of triples."""
+    classes = np.array([[symbol in members for members in _CLASSES].index(True) for symbol in _SYMBOLS])
+    every_triple, merged = np.ix_(classes, classes, classes), np.ones([len(_CLASSES)] * 3)
+    np.add.at(merged, every_triple, counts)
+    singles = counts.sum(axis=(0, 1)) + 1
+    within_class = singles / np.bincount(classes, singles)[classes]
+    return (merged / merged.sum(axis=-1, keepdims=True))[every_triple] * within_class
+
+
 def _log_probabilities(counts: np.ndarray) -> np.ndarray:
     """log P(c | a, b) from the counts of triples, backing off to one character of context, to none, and to uniform."""
     probabilities = 1 / len(_SYMBOLS)
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
         probabilities = (seen + SMOOTHING * probabilities) / (seen.sum(axis=-1, keepdims=True) + SMOOTHING)
-    return np.log(probabilities)
+    return np.log((1 - CLASS_SHARE) * probabilities + CLASS_SHARE * _by_classes(counts))
 
 
 @dataclass(frozen=True)
