@@ -77,8 +77,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of `docs` per group of `near_duplicates`: that with the least id, and once if it is repeated."""
-    judged = _with_keepers(docs, shingle_words, max_distance)
-    surplus = scratch.save(judged.where(F.col("key") != F.col("keeper")).select("key").distinct(), "surplus").rows
-    turn = F.row_number().over(Window.partitionBy("key").orderBy(row_order(F.col("row"))))
-    once = docs.select(row_key(), whole_row()).withColumn("turn", turn).where(F.col("turn") == 1)
-    return once.join(surplus, "key", "left_anti").select("row.*")
+    is_surplus = (F.col("key") != F.col("keeper")).alias("is_surplus")
+    grouped = _with_keepers(docs, shingle_words, max_distance).where(F.col("component_size") > 1)
+    counts = grouped.groupBy("key", is_surplus).count().where(F.col("is_surplus") | (F.col("count") > 1))
+    affected = scratch.save(counts, "surplus", repeated_keepers=F.count_if(~F.col("is_surplus")))
+    rows = docs.select(row_key(), whole_row())
+    if affected.figures["repeated_keepers"]:
+        turn = F.row_number().over(Window.partitionBy("key").orderBy(row_order(F.col("row"))))
+        rows = rows.withColumn("turn", turn).where(F.col("turn") == 1)
+    return rows.join(affected.rows.where("is_surplus"), "key", "left_anti").select("row.*")
