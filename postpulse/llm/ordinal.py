@@ -3,6 +3,7 @@
 import warnings
 from collections import deque
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,8 @@ import numpy as np
 # The fit ends once ten steps together lower the loss by less than this share.
 TOLERANCE = 1e-3
 MOST_STEPS = 1000
+# How often the weights that the lasso left are fitted again, each with a penalty that falls with its size.
+REFITS = 1
 
 
 class SparseRows(NamedTuple):
@@ -19,6 +22,11 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def only(self, is_kept: np.ndarray) -> "SparseRows":
+        """The matrix of some of the columns."""
+        entries = is_kept[self.columns]
+        return SparseRows(self.rows[entries], (np.cumsum(is_kept) - 1)[self.columns[entries]], self.values[entries])
+
 
 def _ordered(free: np.ndarray) -> np.ndarray:
     """Rising thresholds from free parameters: the first threshold, and the logarithms of the gaps."""
@@ -98,16 +106,21 @@ def _minimize(loss: Callable, point: np.ndarray, penalty: np.ndarray, scale: np.
 def fit(x: SparseRows, levels: np.ndarray, lasso: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less `lasso` times the weights' absolute sum.
 
-    `levels` holds every number from 0 to its greatest, which is at least 1.
+    The lasso keeps weak evidence at 0 but also shrinks strong evidence, which the refits undo. `levels` holds every
+    number from 0 to its greatest, which is at least 1.
     """
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds = np.log(below / (1 - below))
     free = np.concatenate([thresholds[:1], np.log(np.diff(thresholds))])
     energy = np.bincount(x.columns, x.values**2)
-    fitted = _minimize(
-        lambda parameters: negative_log_likelihood(parameters, x, levels),
-        np.concatenate([free, np.zeros(len(energy))]),
-        np.concatenate([np.zeros(len(free)), np.full(len(energy), lasso)]),
-        1 / np.concatenate([np.full(len(free), len(levels) / 10), energy + 1]),
-    )
-    return fitted[len(free) :], _ordered(fitted[: len(free)])
+    weights, active = np.zeros(len(energy)), np.arange(len(energy))
+    for _ in range(1 + REFITS):
+        fitted = _minimize(
+            partial(negative_log_likelihood, x=x, levels=levels),
+            np.concatenate([free, weights[active]]),
+            np.concatenate([np.zeros(len(free)), lasso / (1 + np.abs(weights[active]))]),
+            1 / np.concatenate([np.full(len(free), len(levels) / 10), energy[active] + 1]),
+        )
+        free, weights[active] = np.split(fitted, [len(free)])
+        x, active = x.only(weights[active] != 0), np.flatnonzero(weights)
+    return weights, _ordered(free)

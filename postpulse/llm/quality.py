@@ -8,16 +8,23 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm import ordinal
 from postpulse.llm.rows import bounded_sample, whole_row
 from postpulse.llm.text import per_text
+from postpulse.sources import scratch
 
 BUCKETS = 2**20
 # A word counts 1 if it occurs. A share of all words counts up to this, as it says far more about the document.
 SHARE_SCALE = 10.0
+# Shares are taken of this many more words and without the first occurrence, so that chance does not sway short texts.
+SHARE_PADDING = 10
+# A word's first bytes count as its stem, so that its inflected forms share their evidence.
+STEM_BYTES = 5
+# A word is fitted only if some grade has it more or less often than by chance, by this many standard deviations.
+MIN_ASSOCIATION = 2.5
 
 _FEATURES = "struct<buckets: array<int>, values: array<float>>"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -28,26 +35,64 @@ _PLAIN_LETTERS = string.ascii_lowercase.encode() + bytes(range(128, 256))
 def hashed_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets and values that describe a whole text. One without words has none.
 
-    The first `BUCKETS` say which words occur. As many more hold shares: of each word shape, which is what remains of a
-    word besides its plain letters, of words that repeat the one before, and of word pairs that were seen before.
+    The first `BUCKETS` say which words and stems occur. As many more hold shares: of each word shape, which is what
+    remains of a word besides its plain letters, of words that repeat the one before, and of word pairs seen before.
     """
     raw = text.encode()
     tokens = raw.split()
     if not tokens:
         return np.empty(0, np.int32), np.empty(0, np.float32)
     words = set(text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
+    words |= {word[:STEM_BYTES] + b"-" for word in words if len(word) > STEM_BYTES}
     counts = Counter(raw.translate(_TO_SHAPE, _PLAIN_LETTERS).split())
     counts[b"stutter"] = sum(map(operator.eq, tokens, tokens[1:]))
     counts[b"echo"] = len(tokens) - 1 - len(set(zip(tokens, tokens[1:])))
+    counts = {name: count - 1 for name, count in counts.items() if count > 1}
     present = np.sort(np.fromiter(map(crc32, words), np.int64, len(words)) % BUCKETS)
     shaped = np.fromiter(map(crc32, counts), np.int64, len(counts)) % BUCKETS + BUCKETS
-    shares = np.fromiter(counts.values(), float, len(counts)) * (SHARE_SCALE / len(tokens))
+    shares = np.fromiter(counts.values(), float, len(counts)) * (SHARE_SCALE / (len(tokens) + SHARE_PADDING))
     return (
         np.concatenate([present, shaped]).astype(np.int32),
         np.concatenate([np.ones(len(present)), shares]).astype(np.float32),
     )
 
 
+def _examples(docs: DataFrame, ratings: DataFrame, max_ratings: int) -> DataFrame:
+    """`(example, grade, prior, features)` for a bounded sample of the ratings. `prior` is the grade's share of it."""
+    rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
+    known = rated.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    numbered = bounded_sample(known, max_ratings, "doc_id").withColumns(
+        {
+            "example": F.row_number().over(Window.orderBy("grade", "doc_id")),
+            "prior": F.count("*").over(Window.partitionBy("grade")) / F.count("*").over(Window.partitionBy()),
+        }
+    )
+    sample = F.broadcast(scratch.save(numbered, "ratings").rows)
+    described = (
+        docs.select("doc_id", "text")
+        .join(sample, "doc_id", "left_semi")
+        .select("doc_id", per_text(hashed_features, _FEATURES, F.col("text")).alias("features"))
+        .where(F.size("features.buckets") > 0)
+        .groupBy("doc_id")
+        .agg(F.max("features").alias("features"))
+    )
+    return scratch.save(described.join(sample, "doc_id"), "rated-features").rows
+
+
+def _telling_entries(examples: DataFrame) -> DataFrame:
+    """`(example, bucket, value)` for all shares, and for the words whose occurrence depends on the grade."""
+    pairs = F.inline(F.arrays_zip("features.buckets", "features.values")).alias("bucket", "value")
+    entries = examples.select("example", "grade", "prior", pairs)
+    by_chance = F.col("prior") * F.sum("count").over(Window.partitionBy("bucket"))
+    # The added quarter keeps a single occurrence in a rare grade from passing.
+    deviations = F.abs(F.col("count") - by_chance) / F.sqrt(by_chance * (1 - F.col("prior")) + 0.25)
+    tested = entries.groupBy("bucket", "grade", "prior").count().withColumn("deviations", deviations)
+    is_telling = (F.col("deviations") >= MIN_ASSOCIATION) | (F.col("bucket") >= BUCKETS)
+    telling = tested.where(is_telling).select("bucket").distinct()
+    # There are at most twice `BUCKETS` of them.
+    return entries.join(F.broadcast(telling), "bucket").select("example", "bucket", "value")
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """One weight per bucket, shared by all grades, and a threshold between each grade and the next.
@@ -60,39 +105,24 @@ class QualityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, ratings: DataFrame, max_ratings: int = 10_000, lasso: float = 2.0) -> "QualityModel":
+    def fit(cls, docs: DataFrame, ratings: DataFrame, max_ratings: int = 10_000, lasso: float = 1.0) -> "QualityModel":
         """Learn from at most `max_ratings` rows of `(doc_id, grade)`, where a higher grade is better.
 
-        Ratings with a null, or without a document that has words, are left out. A document that is rated twice gives
-        two examples, and a repeated document gives one. `lasso` keeps words with little evidence at weight 0.
+        Ratings with a null, or without a document that has words, are left out. A document gives one example for each
+        grade that it got, however often it is repeated. `lasso` keeps words with little evidence at weight 0.
         """
-        rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
-        known = rated.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        sample = bounded_sample(known, max_ratings, "doc_id").toArrow()
-        wanted = docs.sparkSession.createDataFrame(sample.select(["doc_id"]))
-        described = (
-            docs.select("doc_id", "text")
-            .join(F.broadcast(wanted), "doc_id", "left_semi")
-            .select("doc_id", per_text(hashed_features, _FEATURES, F.col("text")).alias("features"))
-            .where(F.size("features.buckets") > 0)
-            .groupBy("doc_id")
-            .agg(F.max("features").alias("features"))
-        )
-        examples = described.join(F.broadcast(docs.sparkSession.createDataFrame(sample)), "doc_id")
-        table = examples.select("doc_id", "grade", "features.*").toArrow()
-        table = table.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-
-        grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
+        examples = _examples(docs, ratings, max_ratings)
+        rated = examples.select("example", "grade").toArrow().sort_by("example")
+        grades, levels = np.unique(rated["grade"].to_numpy(), return_inverse=True)
         weights = np.zeros(2 * BUCKETS, np.float32)
         if len(grades) < 2:
             return cls(grades.tolist(), [], weights)
-        buckets, values = table["buckets"].combine_chunks(), table["values"].combine_chunks().flatten().to_numpy()
-        rows, buckets = buckets.value_parent_indices().to_numpy(), buckets.flatten().to_numpy()
-        # A bucket whose values add up to no more than the penalty can never leave 0.
-        is_used = np.bincount(buckets, values, 2 * BUCKETS) > lasso
-        kept = is_used[buckets]
-        matrix = ordinal.SparseRows(rows[kept], (np.cumsum(is_used) - 1)[buckets[kept]], values[kept])
-        weights[is_used], thresholds = ordinal.fit(matrix, levels, lasso)
+        # Sorted, so that the sums of the fit do not depend on how the input was split.
+        entries = _telling_entries(examples).orderBy("example", "bucket", "value").toArrow()
+        numbers, buckets, values = (column.to_numpy() for column in entries.columns)
+        is_used = np.bincount(buckets, minlength=len(weights)) > 0
+        matrix = ordinal.SparseRows(np.searchsorted(rated["example"].to_numpy(), numbers), buckets, values)
+        weights[is_used], thresholds = ordinal.fit(matrix.only(is_used), levels, lasso)
         return cls(grades.tolist(), thresholds.tolist(), weights)
 
     def tail_probability(self, score: Column, grade: float) -> Column:
