@@ -61,7 +61,7 @@ def _examples(docs: DataFrame, ratings: DataFrame, max_ratings: int) -> DataFram
     """`(example, grade, prior, features)` for a bounded sample of the ratings. `prior` is the grade's share of it."""
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
     known = rated.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    numbered = bounded_sample(known, max_ratings, "doc_id").withColumns(
+    numbered = bounded_sample(known, max_ratings).withColumns(
         {
             "example": F.row_number().over(Window.orderBy("grade", "doc_id")),
             "prior": F.count("*").over(Window.partitionBy("grade")) / F.count("*").over(Window.partitionBy()),

@@ -24,13 +24,11 @@ def row_order(row: Column) -> Column:
     return F.struct(row["doc_id"], row["text"].isNotNull(), F.to_json(row.dropFields("text")))
 
 
-def bounded_sample(rows: DataFrame, most: int, *by: str) -> DataFrame:
-    """At most `most` rows, picked by a hash of the columns `by`, and so the same on every run.
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most `most` distinct rows, picked by their hash, and so the same on every run.
 
-    Rows are thinned out where they lie, so only about twice that many ever meet in one task.
+    Rows are thinned out where they lie, so only about twice that many are ever shuffled.
     """
-    size = rows.count()
-    if size <= most:
-        return rows
-    draw = F.xxhash64(*by) / 2.0**64 + 0.5
-    return rows.where(draw < (2 * most + 20) / size).orderBy(draw, *rows.columns).limit(most)
+    draw = F.xxhash64(*rows.columns)
+    thinned = rows.where(draw / 2.0**64 + 0.5 <= (2 * most + 20) / max(rows.count(), 1))
+    return thinned.distinct().orderBy(draw).limit(most)

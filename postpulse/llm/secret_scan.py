@@ -149,7 +149,7 @@ def starter_samples(docs: DataFrame, max_documents: int = 500, generated: int =
     words = F.regexp_extract_all(
         F.regexp_replace(or_empty("text"), known_forms, " "), F.lit(r"(?<!\w)(?:[A-Za-z][a-z]*|[0-9]+)(?!\w)"), 0
     )
-    texts = bounded_sample(docs.select("doc_id", "text"), max_documents, "doc_id").select(words.alias("all"))
+    texts = bounded_sample(docs.select("doc_id", "text"), max_documents).select(words.alias("all"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.lit(3))
     own = texts.select(F.explode(F.transform(starts, lambda start: F.slice("all", start, 3))).alias("words"))
     identifiers = stock.union(own).select(_spelled(F.col("words"), F.xxhash64("words")))

@@ -121,12 +121,12 @@ class UrlModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_examples: int = 50_000, trees: int = 20, depth: int = 4) -> "UrlModel":
-        """Learn from at most `max_examples` rows of `(url, blocked)`. Rows with a null in either are left out.
+        """Learn from at most `max_examples` distinct rows of `(url, blocked)`. Rows with a null are left out.
 
         Examples of one kind give a model that always says so, and no examples give one that allows everything.
         """
         usable = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
-        sample = bounded_sample(usable, max_examples, "url")
+        sample = bounded_sample(usable, max_examples)
         # One sorted partition, so that the trees do not depend on how the input happens to be split.
         ordered = _with_parts(sample.repartition(1).sortWithinPartitions("url", "label"))
         examples = scratch.save(ordered, "url-examples", block_rate=F.avg("label"))
