@@ -69,11 +69,19 @@ def as_completions(items: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
 
 
 def _pieces(items: DataFrame, matching: Matching) -> DataFrame:
-    """`(shard, item, entry, terms)`: the items' terms, cut into equal pieces of at most half a passage."""
+    """`(shard, item, entry, terms)`: the items' terms, cut into equal pieces of at most half a passage.
+
+    A question and an answer that could each be a leak on their own are cut apart, so that neither hides in the other.
+    """
+    asked, answered = F.col("asked"), F.size("words") - F.col("asked")
+    apart = F.array(F.slice("words", 1, asked), F.slice("words", asked + 1, answered))
+    stand_alone = F.least(asked, answered) >= max(matching.min_words, matching.term_words)
+    parts = items.withColumn("words", F.explode(F.when(stand_alone, apart).otherwise(F.array("words"))))
+
     term_count = F.size("words") - matching.term_words + 1
     longest = matching.passage_words // 2
     length = F.ceil(term_count / F.ceil(term_count / longest)).cast("int")
-    cut = items.withColumn("first", F.explode(F.sequence(F.lit(1), term_count, length)))
+    cut = parts.withColumn("first", F.explode(F.sequence(F.lit(1), term_count, length)))
     starts = F.sequence(F.col("first"), F.least(F.col("first") + length - 1, term_count))
     terms = F.transform(starts, lambda start: F.array_join(F.slice("words", start, matching.term_words), " "))
     return cut.select("shard", "item", F.monotonically_increasing_id().alias("entry"), terms.alias("terms"))

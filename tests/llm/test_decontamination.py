@@ -77,6 +77,11 @@ def test_items_are_found_at_any_offset_in_part_and_edited(spark, monkeypatch, te
     assert rows(drop_contaminated(docs, items, matching), "doc_id") == clean
 
 
+def test_short_answer_to_a_long_question_is_found_on_its_own(spark):
+    items = table(spark, ITEMS, [(1, prose("long question", 55), prose("short answer", 8))])
+    assert leaked(documents(spark, [f"{prose(1)} {prose('short answer', 8)}"]), items) == {0: [(1, 0.0, 1.0)]}
+
+
 def test_odd_documents_and_items(spark):
     given = [(None, QUESTION), (1, None), (2, ""), (3, "yes"), (3, QUESTION), (4, f"{prose(1, 200_000)} {QUESTION}")]
     docs = with_clashing_columns(table(spark, "documents", given))
