@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 
 # Element names by their part in a page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset(
+EMBEDDED = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -59,6 +59,7 @@ class _Element:
     first_block: int = 0
     first_container: int = 0
     path: tuple[str, ...] = ()
+    is_embedded: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
     is_header: bool = False
@@ -83,23 +84,25 @@ class _PageReader(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "head", "body"):
             return
-        if tag in BLOCKS:
+        # What lies inside a button, a drawing or the like does not interrupt the paragraph around it.
+        is_block = tag in BLOCKS and not self._open[-1].is_embedded
+        if is_block:
             self._end_block()
             while (inner := self._open[self._open_blocks[-1]].tag) == "p" or inner in ENDED_BY.get(tag, ()):
                 self._close_from(self._open_blocks[-1])
         if tag == "br":
-            self._pieces.append(" ")
+            self.handle_data(" ")
         if tag not in VOID:
             self._depths[tag].append(len(self._open))
-            if tag in BLOCKS:
+            if is_block:
                 self._open_blocks.append(len(self._open))
             self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
 
     def handle_endtag(self, tag):
-        if tag in BLOCKS:
+        if tag in BLOCKS and not self._open[-1].is_embedded:
             self._end_block()
         depths = self._depths[tag]
-        if depths and (tag in BLOCKS or tag in UNSEEN or depths[-1] > self._open_blocks[-1]):
+        if depths and (tag in BLOCKS or depths[-1] > self._open_blocks[-1]):
             self._close_from(depths[-1])
 
     def handle_data(self, data):
@@ -131,7 +134,8 @@ class _PageReader(HTMLParser):
         element.is_furniture = tag in FURNITURE or not (in_code or words.isdisjoint(FURNITURE_WORDS))
         element.is_header = tag == "header" or "header" in words
         is_inline_furniture = element.is_furniture and tag not in BLOCKS
-        element.is_unseen = parent.is_unseen or tag in UNSEEN or is_hidden or is_inline_furniture
+        element.is_embedded = parent.is_embedded or tag in EMBEDDED
+        element.is_unseen = parent.is_unseen or element.is_embedded or is_hidden or is_inline_furniture
         if tag in CONTAINERS:
             general = sorted({re.sub("[0-9]+", "*", name.lower()) for name in classes})
             element.path = (*parent.path, ".".join([tag, *general]))[-PATH_STEPS:]
@@ -152,7 +156,7 @@ class _PageReader(HTMLParser):
         while len(self._open) > depth:
             element = self._open[-1]
             self._depths[element.tag].pop()
-            if element.tag in BLOCKS:
+            if len(self._open) - 1 == self._open_blocks[-1]:
                 self._end_block()
                 self._open_blocks.pop()
                 self._settle(element, self._open[self._open_blocks[-1]])

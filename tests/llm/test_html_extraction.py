@@ -45,6 +45,7 @@ def test_furniture_goes_and_all_of_the_article_stays(spark):
         f"<div><a href=x>{prose(4, 200)}</a></div><div><h1>Title</h1><div><p>{BODY}</div></div>": f"Title\n\n{BODY}",
         f"<table><tr><td><a href=x>Home</a><td>{BODY}<p>End<tr><td>Imprint</table>": f"{BODY}\n\nEnd",
         "<article>" + f"<section><p>{BODY}</section>" * 3: "\n\n".join([BODY] * 3),
+        "<div><p>one <noscript><div><p>Turn scripts on</p></div></noscript>block</p>more</div>": "one block\n\nmore",
         "plain &lt;text&gt; only": "plain <text> only",
         "</div></b><p>a<![odd]>b <i>c</p>d</i>": "ab c\n\nd",
     }
