@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.times import EPOCH, as_utc, instant
+from postpulse.functions.times import EPOCH, as_utc, instant, micros
 from postpulse.jobs.dashboard import all_time_feed, read_snapshots, snapshot_table
 from postpulse.operators.feeds import LANGUAGE_FEED, PLATFORM_FEED, REFRESH_PERIOD
 from postpulse.operators.ticks import Ticks, recent_feeds_at
@@ -38,14 +38,21 @@ class DashboardClock:
     ):
         self.store, self.results, self.period, self.lookback, self.all_time = store, results, period, lookback, all_time
         self.snapshots = snapshot_table(store.spark, results)
+        # Listed only here, so that a tick costs the same however many came before it.
+        written = [int(name.removeprefix(_THROUGH)) for name in self.snapshots.partitions() if _THROUGH in name]
+        self._next_tick = timedelta(microseconds=max(written)) // period + 1 if written else None
 
     def catch_up(self, until: datetime | None = None) -> None:
         """Write the snapshots that are due by the end of the consumed log, but none after `until`."""
-        self._advance(until, to_log_end=True)
+        if due := self._due_by_log():
+            self._write(due._replace(last=min(due.last, self._tick_by(until))) if until else due)
 
     def advance_to(self, now: datetime) -> None:
-        """Write the snapshots that are due by `now`."""
-        self._advance(now, to_log_end=False)
+        """Write the snapshots that are due by `now`. If the log has no message yet, the clock starts here."""
+        first, last = self._next_tick, self._tick_by(now)
+        if first is None:
+            first = due.first if (due := self._due_by_log()) else last
+        self._write(Ticks(first, last, self.period))
 
     def run_beside(self, consumer: StreamingQuery, gate: BatchGate) -> None:
         """Advance at every tick for as long as a live consumer runs, each time between two of its batches."""
@@ -56,41 +63,35 @@ class DashboardClock:
                 gate.between_batches(lambda: self.advance_to(now))
         consumer.awaitTermination()
 
-    def _advance(self, until: datetime | None, to_log_end: bool) -> None:
-        written = [int(name.removeprefix(_THROUGH)) for name in self.snapshots.partitions() if _THROUGH in name]
-        first = timedelta(microseconds=max(written)) // self.period + 1 if written else None
-        ends = [(as_utc(until) - EPOCH) // self.period] if until else []
-        if first is None or to_log_end:
-            if span := self._log_span(first):
-                first = -(-span[0] // self.period) if first is None else first
-                ends += [span[1] // self.period + TRAILING_TICKS] if to_log_end else []
-            elif to_log_end:
-                return
-        ticks = Ticks(min(ends) if first is None else first, min(ends), self.period)
-        if ticks.first <= ticks.last:
-            self._write(ticks)
-
-    def _log_span(self, next_tick: int | None) -> list[timedelta]:
-        """When, after the epoch, the log took the first and the last of the messages that can make a tick due."""
-        arrivals, unusable = (self.store.table(name) for name in (ARRIVALS, QUARANTINE))
-        if next_tick is None:
-            both = arrivals.versions(), unusable.versions()
+    def _tick_by(self, moment: datetime) -> int:
+        return (as_utc(moment) - EPOCH) // self.period
+
+    def _due_by_log(self) -> Ticks | None:
+        """The unwritten ticks from the log's first message to shortly after its last, unusable messages included."""
+        tables = [self.store.table(name) for name in (ARRIVALS, QUARANTINE)]
+        if self._next_tick is None:
+            both = (table.versions() for table in tables)
         else:
-            since = EPOCH + (next_tick - TRAILING_TICKS) * self.period
-            both = arrivals.versions_since(since), unusable.versions_since(since)
+            both = (table.versions_since(EPOCH + (self._next_tick - TRAILING_TICKS) * self.period) for table in tables)
         times = DataFrame.union(*(rows.select(F.unix_micros("appended_at").alias("time")) for rows in both))
-        ends = times.agg(F.min("time"), F.max("time")).first()
-        return [timedelta(microseconds=end) for end in ends if end is not None]
+        earliest, latest = times.agg(F.min("time"), F.max("time")).first()
+        if earliest is None:
+            return None
+        first = -(-earliest // micros(self.period)) if self._next_tick is None else self._next_tick
+        return Ticks(first, latest // micros(self.period) + TRAILING_TICKS, self.period)
 
     def _write(self, ticks: Ticks) -> None:
+        if ticks.first > ticks.last:
+            return
         arrivals, newest = self.store.table(ARRIVALS), ticks.last * self.period
         recent = arrivals.versions_since(EPOCH + ticks.first * self.period - self.lookback)
         feeds = recent_feeds_at(arrivals.versions_of(recent, newer_only=True), ticks, self.lookback)
         for name in (PLATFORM_FEED, LANGUAGE_FEED) if self.all_time else ():
             totals = all_time_feed(self.store, name, f"{self.results}/daily-totals/{name}")
             feeds = feeds.unionByName(totals.withColumn("as_of", instant(EPOCH + newest)))
-        name = f"{_THROUGH}{newest // timedelta(microseconds=1)}"
-        self.snapshots.replace(self.snapshots.gathered(feeds.withColumn("snapshot", F.lit(name))))
+        name = F.lit(f"{_THROUGH}{micros(newest)}")
+        self.snapshots.replace(self.snapshots.gathered(feeds.withColumn("snapshot", name)))
+        self._next_tick = ticks.last + 1
 
 
 def run_dashboard(
