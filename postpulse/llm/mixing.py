@@ -125,10 +125,11 @@ def _rounded(rated: DataFrame, max_repeats: int) -> DataFrame:
     """Turn each `rate` into whole `copies`.
 
     A lane is walked from its longest document to its shortest, and the words that one rounding gains or loses are owed
-    to the next. So a lane ends within about half its shortest document of its expected words.
+    to the next. So a lane ends within about one short document of its expected words. The lanes of a source round up
+    from evenly spaced points, a half if there is one lane, so what they miss cancels out even if they are all alike.
     """
-    draw = F.xxhash64("key")
-    lane = F.pmod(draw, F.ceil(F.col("documents") / LANE_DOCUMENTS)).alias("lane")
+    draw, lane_count = F.xxhash64("key"), F.ceil(F.col("documents") / LANE_DOCUMENTS)
+    lane = ((F.pmod(draw, lane_count) + 0.5) / lane_count).alias("lane_offset")
     document = F.struct(
         (F.col("size") * F.col("rows")).alias("words"), draw.alias("draw"), "key", "size", "rows", "rate"
     )
@@ -138,7 +139,7 @@ def _rounded(rated: DataFrame, max_repeats: int) -> DataFrame:
 
     def take(state: Column, current: Column) -> Column:
         wanted = current.rate + F.coalesce(F.try_divide(state.owed, current.words), F.lit(0.0))
-        copies = F.greatest(F.lit(0), F.least(F.lit(max_repeats), F.floor(wanted + 0.5)))
+        copies = F.greatest(F.lit(0), F.least(F.lit(max_repeats), F.floor(wanted + F.col("lane_offset"))))
         owed = state.owed + (current.rate - copies) * current.words
         return F.struct(owed.alias("owed"), F.concat(state.copies, F.array(copies)).alias("copies"))
 

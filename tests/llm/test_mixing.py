@@ -60,6 +60,13 @@ def test_hot_tiny_empty_and_null_sources_and_reruns(spark, any_size, monkeypatch
     assert rows(first, "doc_id", "copies") == rows(again, "doc_id", "copies")
 
 
+def test_source_that_shrinks_to_less_than_a_document_per_lane_meets_its_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LANE_DOCUMENTS", 50)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'equal length' AS text", "'only' AS source")
+    planned = plan_mix(docs, cyclic_weights(1), share=0.005)
+    assert sum(copies for (copies,) in rows(planned, "copies")) == pytest.approx(100, abs=5)
+
+
 def test_mix_repeats_whole_rows_with_null_and_repeated_ids_and_extra_columns(spark):
     small = [(None, "a b", None, "small"), (1, "c d", None, "small"), (1, "c d", None, "small")]
     others = [(1, "c d", None, "unwanted"), (2, "w " * 200_000, None, None), (3, None, None, "small")]
