@@ -21,11 +21,12 @@ from postpulse.sources import scratch
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than junk or toxic, as learned from the labelled ones.
+    """Keep the documents that are more likely clean than junk or toxic, as learned from the folder's labelled ones.
 
-    Null and blank texts go. If none of the documents is labelled, all others stay. Repeated rows share their fate.
+    Null and blank texts go. If the folder has no labels, all others stay. Repeated rows share their fate.
     """
-    return drop_low_quality(docs, QualityModel.fit(docs, ratings(spark, sf_dir)), CLEAN)
+    model = QualityModel.fit(load(spark, sf_dir, "documents"), ratings(spark, sf_dir))
+    return drop_low_quality(docs, model, CLEAN)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

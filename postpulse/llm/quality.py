@@ -36,7 +36,8 @@ def hashed_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets and values that describe a whole text. One without words has none.
 
     The first `BUCKETS` say which words and stems occur. As many more hold shares: of each word shape, which is what
-    remains of a word besides its plain letters, of words that repeat the one before, and of word pairs seen before.
+    remains of a word besides its plain letters, of words that repeat the one before, and of runs of four words that
+    were seen before. Shorter runs would recur in any long text.
     """
     raw = text.encode()
     tokens = raw.split()
@@ -46,7 +47,7 @@ def hashed_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     words |= {word[:STEM_BYTES] + b"-" for word in words if len(word) > STEM_BYTES}
     counts = Counter(raw.translate(_TO_SHAPE, _PLAIN_LETTERS).split())
     counts[b"stutter"] = sum(map(operator.eq, tokens, tokens[1:]))
-    counts[b"echo"] = len(tokens) - 1 - len(set(zip(tokens, tokens[1:])))
+    counts[b"echo"] = len(tokens) - 3 - len(set(zip(tokens, tokens[1:], tokens[2:], tokens[3:])))
     counts = {name: count - 1 for name, count in counts.items() if count > 1}
     present = np.sort(np.fromiter(map(crc32, words), np.int64, len(words)) % BUCKETS)
     shaped = np.fromiter(map(crc32, counts), np.int64, len(counts)) % BUCKETS + BUCKETS
@@ -93,6 +94,14 @@ def _telling_entries(examples: DataFrame) -> DataFrame:
     return entries.join(F.broadcast(telling), "bucket").select("example", "bucket", "value")
 
 
+def _matrix(entries: DataFrame, examples: np.ndarray) -> tuple[ordinal.SparseRows, np.ndarray]:
+    """The entries with a row for each of `examples`, and the bucket of each column."""
+    # Sorted, so that the sums of the fit do not depend on how the input was split.
+    numbers, buckets, values = map(np.array, entries.orderBy("example", "bucket", "value").toArrow().columns)
+    used = np.flatnonzero(np.bincount(buckets))
+    return ordinal.SparseRows(np.searchsorted(examples, numbers), np.searchsorted(used, buckets), values), used
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """One weight per bucket, shared by all grades, and a threshold between each grade and the next.
@@ -117,12 +126,8 @@ class QualityModel:
         weights = np.zeros(2 * BUCKETS, np.float32)
         if len(grades) < 2:
             return cls(grades.tolist(), [], weights)
-        # Sorted, so that the sums of the fit do not depend on how the input was split.
-        entries = _telling_entries(examples).orderBy("example", "bucket", "value").toArrow()
-        numbers, buckets, values = (column.to_numpy() for column in entries.columns)
-        is_used = np.bincount(buckets, minlength=len(weights)) > 0
-        matrix = ordinal.SparseRows(np.searchsorted(rated["example"].to_numpy(), numbers), buckets, values)
-        weights[is_used], thresholds = ordinal.fit(matrix.only(is_used), levels, lasso)
+        matrix, buckets = _matrix(_telling_entries(examples), rated["example"].to_numpy())
+        weights[buckets], thresholds = ordinal.fit(matrix, levels, lasso)
         return cls(grades.tolist(), thresholds.tolist(), weights)
 
     def tail_probability(self, score: Column, grade: float) -> Column:
