@@ -209,7 +209,8 @@ def test_live_watermarked_job_takes_what_lands_until_it_is_stopped(spark, tmp_pa
                     time.sleep(0.2)
                 land(tmp_path, "tweet_types", [{"created": at(minutes=9), "type": "Reply"}])
         finally:
-            monkeypatch.delattr(watermarked.TimeOrder, "deliver")
+            with stop_at_call(watermarked.TimeOrder, "deliver", 0):
+                assert isinstance(running.exception(), Stopped)
     assert rows(job.read(), "window_start") == [(at(0),), (at(minutes=5),)] and not spark.streams.active
 
 
