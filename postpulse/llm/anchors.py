@@ -124,14 +124,16 @@ def _near_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
     """Compare visitors with homes, given by cell with the homes first. Only one cell's homes outlive a batch."""
     home_cells = homes = np.empty(0, np.int64)
     for batch in filter(len, batches):
-        cells, prints, is_home = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        seats, prints = (column.to_numpy() for column in batch.columns)
+        cells, is_home = seats >> 1, seats & 1 == 0
         carried = home_cells == cells[0]
         home_cells = np.concatenate([home_cells[carried], cells[is_home]])
         homes = np.concatenate([homes[carried], prints[is_home]])
         visitors = prints[~is_home]
         at, end = (np.searchsorted(home_cells, cells[~is_home], side) for side in ("left", "right"))
         while (waiting := at < end).any():
-            at, end, visitors = at[waiting], end[waiting], visitors[waiting]
+            if not waiting.all():
+                at, end, visitors = at[waiting], end[waiting], visitors[waiting]
             met = homes[at]
             near = (met < visitors) & (np.bitwise_count((met ^ visitors).view(np.uint64)) <= max_distance)
             if near.any():
@@ -175,11 +177,13 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         "segment int, syndrome int, flips bigint, is_home boolean",
     )
     values = fingerprints.select("fingerprint", F.inline(F.array(*(part.of(F.col("fingerprint")) for part in parts))))
+    # One number for the cell and the role, homes first, lets Spark sort by radix instead of comparing rows.
+    seat = F.shiftleft("cell", 1) + (~F.col("is_home")).cast("int")
     return (
         _in_cells(_at_anchors(values, moves), _tilings(values, moves))
-        .select("cell", "fingerprint", "is_home")
-        .repartition("cell")
-        .sortWithinPartitions("cell", F.desc("is_home"))
+        .select(seat.alias("seat"), "fingerprint")
+        .repartition(F.shiftright("seat", 1))
+        .sortWithinPartitions("seat")
         .mapInArrow(
             partial(_link_cells, max_distance=max_distance, most_held=LINKS_IN_MEMORY), "src bigint, dst bigint"
         )
