@@ -3,9 +3,11 @@
 Copies are combined in three stages, and each groups by the whole text, so equal digests alone never merge two rows:
 
 1. Every task reduces the copies that it reads to one winner before anything is shuffled.
-2. The winners of a much-copied digest meet in `SALTS` groups, by the task they come from.
-3. The winners of those groups meet in one. So do the local winners of all other digests, which are too few to need
-   stage 2; leaving it out for them means that the corpus is shuffled once instead of twice.
+2. A digest's local winners meet in `SALTS` groups, by the task they come from.
+3. The winners of those groups meet in one.
+
+Only the most copied digests are given that many salts. Any other has a single one, so its stages 2 and 3 are the same
+group and run as one, and the corpus is shuffled once instead of twice.
 """
 
 from collections.abc import Callable
@@ -28,20 +30,18 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _much_copied(digests: DataFrame) -> list:
-    """The heaviest digests with more rows than there are salts. Any other has under a thousandth of the rows."""
-    counts = digests.groupBy("digest").count().where(F.col("count") > SALTS)
-    return [row.digest for row in counts.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+def _most_copied(digests: DataFrame) -> Column:
+    """Whether a `digest` is among those with the most copies. Any other has under a thousandth of the rows."""
+    counts = digests.groupBy(F.xxhash64("digest").alias("number")).count().where(F.col("count") > 1)
+    numbers = [f"{row.number}L" for row in counts.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+    return F.expr(f"xxhash64(digest) IN ({', '.join(numbers)})") if numbers else F.lit(False)
 
 
-def _combine(rows: DataFrame, salted: list, *merges: Column) -> DataFrame:
+def _combine(rows: DataFrame, is_salted: Column, *merges: Column) -> DataFrame:
     """One row per `digest` and `text`. Each of `merges` must be named like the column that it aggregates."""
-    if salted:
-        is_salted = F.col("digest").isin(salted)
-        salt = F.pmod(F.spark_partition_id(), F.lit(SALTS))
-        salt_winners = rows.where(is_salted).withColumn("salt", salt).groupBy("digest", "salt", "text").agg(*merges)
-        rows = rows.where(~is_salted).unionByName(salt_winners.drop("salt"))
-    return rows.groupBy("digest", "text").agg(*merges)
+    salt = F.pmod(F.spark_partition_id(), F.lit(SALTS))
+    salt_winners = rows.where(is_salted).withColumn("salt", salt).groupBy("digest", "salt", "text").agg(*merges)
+    return salt_winners.drop("salt").unionByName(rows.where(~is_salted)).groupBy("digest", "text").agg(*merges)
 
 
 def exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
@@ -53,11 +53,11 @@ def exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
     """
     texts = docs.select("doc_id", or_empty("text").alias("text")).withColumn("digest", digest(F.col("text")))
     members = scratch.save(texts.drop("text"), "digests")
-    salted = _much_copied(members.rows)
+    is_salted = _most_copied(members.rows)
 
     def groups_of(rows: DataFrame) -> DataFrame:
         singles = rows.withColumnRenamed("doc_id", "keep_id").withColumn("group_size", F.lit(1).cast("bigint"))
-        return _combine(singles, salted, F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        return _combine(singles, is_salted, F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
     groups = scratch.save(groups_of(texts).drop("text"), "copies").rows
     hot = HotKeys.among(groups, "digest", members.size, weight="group_size")
@@ -83,5 +83,5 @@ def drop_exact_duplicates(docs: DataFrame, digest: Digest = F.xxhash64) -> DataF
     # The text travels once, as the key. The row keeps only whether it was null.
     emptied = whole_row().withField("text", F.when(F.col("text").isNotNull(), ""))
     rows = docs.select(digest(text).alias("digest"), text.alias("text"), emptied.alias("row"))
-    winners = _combine(rows, _much_copied(rows), F.max_by("row", row_order(F.col("row"))).alias("row"))
+    winners = _combine(rows, _most_copied(rows), F.max_by("row", row_order(F.col("row"))).alias("row"))
     return winners.select(F.col("row").withField("text", F.concat("row.text", "text")).alias("row")).select("row.*")
