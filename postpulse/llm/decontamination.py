@@ -11,7 +11,9 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,21 @@ class Matching:
     min_words: int = 8
 
 
+class _Shard(NamedTuple):
+    """A part of the index that fits into a task."""
+
+    # Each term's number, and by that number its greatest impact and its entries, impacts and block bounds.
+    terms: dict[str, int]
+    bounds: list[float]
+    lists: list[tuple[np.ndarray, np.ndarray]]
+    # The item of each entry, and each item's id, its words, and how many of these are the question's.
+    item_of: dict[int, int]
+    items: dict[int, tuple[int, list[str], int]]
+
+    def cursor(self, term: int) -> Cursor:
+        return Cursor(self.bounds[term], *(values[starts[term] : starts[term + 1]] for values, starts in self.lists))
+
+
 def words_of(text: str) -> list[str]:
     """The runs of letters and digits in a text, case-folded."""
     return _WORD.findall(text.casefold())
@@ -87,8 +104,8 @@ def _pieces(items: DataFrame, matching: Matching) -> DataFrame:
     return cut.select("shard", "item", F.monotonically_increasing_id().alias("entry"), terms.alias("terms"))
 
 
-def _shards(items: DataFrame, matching: Matching) -> Iterator[dict]:
-    """The index, one shard at a time, as plain values that can be broadcast. There is always at least one."""
+def _shards(items: DataFrame, matching: Matching) -> Iterator[_Shard]:
+    """The index, one shard at a time. There is always at least one."""
     question, answer = (per_text(words_of, "array<string>", F.col(name)).alias(name) for name in ("question", "answer"))
     split = items.select(F.col("item_id").cast("bigint"), question, answer).select(
         F.monotonically_increasing_id().alias("item"),
@@ -106,40 +123,36 @@ def _shards(items: DataFrame, matching: Matching) -> Iterator[dict]:
     for shard in range(count):
         in_shard = F.col("shard") == shard
         lists = posting_lists(postings.where(in_shard)).toArrow()
-        yield {
-            "terms": {term: row for row, term in enumerate(lists["term"].to_pylist())},
-            "bounds": lists["bound"].to_pylist(),
-            "lists": [_flat(lists[name]) for name in ("entries", "impacts", "block_bounds")],
-            "item_of": dict(pieces.where(in_shard).select("entry", "item").collect()),
-            "items": {row.item: (row.item_id, row.words, row.asked) for row in sharded.where(in_shard).collect()},
-        }
+        yield _Shard(
+            terms={term: number for number, term in enumerate(lists["term"].to_pylist())},
+            bounds=lists["bound"].to_pylist(),
+            lists=[_flat(lists[name]) for name in ("entries", "impacts", "block_bounds")],
+            item_of=dict(pieces.where(in_shard).select("entry", "item").collect()),
+            items={row.item: (row.item_id, row.words, row.asked) for row in sharded.where(in_shard).collect()},
+        )
 
 
-def _flat(lists: pa.ChunkedArray) -> tuple:
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A column of lists as all its values, and where each row starts among them."""
     whole = lists.combine_chunks()
     return whole.values.to_numpy(), whole.offsets.to_numpy()
 
 
-def _retrieve(words: list[str], index: dict, matching: Matching) -> Iterator[tuple[int, int, float]]:
+def _retrieve(words: list[str], index: _Shard, matching: Matching) -> Iterator[tuple[int, int, float]]:
     """`(item, first word of the passage, score)` for every piece of an item that a passage retrieves."""
-    stride, bounds = matching.passage_words // 2, index["bounds"]
-    queries = defaultdict(set)
-    for position, row in enumerate(map(index["terms"].get, _runs(words, matching.term_words))):
-        if row is not None:
-            queries[position // stride].add(row)
-            queries[max(0, position // stride - 1)].add(row)
-    for passage, rows in queries.items():
+    stride, queries = matching.passage_words // 2, defaultdict(set)
+    for position, term in enumerate(map(index.terms.get, _runs(words, matching.term_words))):
+        if term is not None:
+            queries[position // stride].add(term)
+            queries[max(0, position // stride - 1)].add(term)
+    for passage, terms in queries.items():
         # Most passages have no pivot at all, which shows before a list is opened.
-        if sum(bounds[row] for row in rows) >= matching.min_score:
-            cursors = (
-                Cursor(bounds[row], *(values[at[row] : at[row + 1]] for values, at in index["lists"])) for row in rows
-            )
-            for entry, score in block_max_wand(cursors, matching.min_score):
-                yield index["item_of"][entry], passage * stride, score
+        if sum(index.bounds[term] for term in terms) >= matching.min_score:
+            for entry, score in block_max_wand(map(index.cursor, terms), matching.min_score):
+                yield index.item_of[entry], passage * stride, score
 
 
-def _leaks(text: str, index: dict, matching: Matching) -> list[tuple]:
+def _leaks(text: str, index: _Shard, matching: Matching) -> list[tuple]:
     """The verified items of a text: their id, best score, and the shares of question and answer that were found."""
     words = words_of(text)
     retrieved = defaultdict(list)
@@ -148,7 +161,7 @@ def _leaks(text: str, index: dict, matching: Matching) -> list[tuple]:
 
     leaks = []
     for item, passages in retrieved.items():
-        item_id, item_words, asked = index["items"][item]
+        item_id, item_words, asked = index.items[item]
         run = min(matching.run_words, len(item_words))
         missing = set(_runs(item_words, run))
         for _, start in passages:
@@ -167,9 +180,10 @@ def _leak_columns(items: DataFrame, matching: Matching) -> Iterator[Column]:
     """For each shard of the index, a column with the leaks in `text`."""
     context = items.sparkSession.sparkContext
 
-    def searching(shard: dict) -> Column:
-        index = context.broadcast(shard)
-        return per_text(lambda text: _leaks(text, index.value, matching), _LEAKS, F.col("text")).alias("leaks")
+    def searching(shard: _Shard) -> Column:
+        # As a plain tuple, which an executor can read without this package.
+        index = context.broadcast(tuple(shard))
+        return per_text(lambda text: _leaks(text, _Shard(*index.value), matching), _LEAKS, F.col("text")).alias("leaks")
 
     return map(searching, _shards(items, matching))
 

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from postpulse.llm import queries
+from postpulse.llm.__main__ import main
 from postpulse.llm.simhash import near_duplicates
 from postpulse.llm.tables import load
 from postpulse.sources import scratch
@@ -36,6 +37,12 @@ def test_every_stage_takes_effect_and_leaves_the_other_rows_alone(spark, sample)
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in whole.inputFiles())
 
 
+def test_a_report_can_be_saved_from_the_command_line(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr("postpulse.llm.__main__.build_session", lambda: spark)
+    main(["exact_copies", sample, str(tmp_path / "report")])
+    assert rows(spark.read.parquet(str(tmp_path / "report"))) == rows(queries.exact_copies(spark, sample))
+
+
 @pytest.mark.parametrize(
     ("stage", "expected"),
     [
