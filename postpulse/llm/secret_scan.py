@@ -98,10 +98,10 @@ class TokenModel:
         samples of both kinds, the model calls nothing random.
         """
         tokens = samples.select("is_random", F.explode(F.regexp_extract_all("token", F.lit(f"{_TOKEN}+"), 0)))
-        padded = tokens.select("is_random", F.concat(F.lit(_START * 2), "col").alias("token"))
-        places = padded.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("token") - 2)))
+        overlapping = F.regexp_extract_all(F.concat(F.lit(_START * 2), "col"), F.lit("(?=(...))."), 1)
         triples = (
-            places.groupBy(F.substring("token", F.col("place"), 3).alias("triple"))
+            tokens.withColumn("triple", F.explode(overlapping))
+            .groupBy("triple")
             .agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
             .toArrow()
         )

@@ -77,7 +77,7 @@ def test_the_labels_decide_what_is_random(spark):
 
 
 def test_nulls_repeats_long_texts_and_extra_columns(spark):
-    long = prose(1, 200_000)
+    long = prose(1, 200_000) + " " + "x" * 1_000_000
     given = [(None, None), (1, ""), (1, ""), (2, f"{long} token={HEX}!")]
     docs = with_clashing_columns(table(spark, "documents", given))
     model, place = TokenModel.fit(starter_samples(docs, generated=500)), (len(long) + 7, len(long) + 39)
