@@ -3,7 +3,8 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from postpulse.llm.html_tokens import END, START, tokens
 
 # Element names by their part in a page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -63,17 +64,17 @@ class _Element:
     is_unseen: bool = False
     is_furniture: bool = False
     is_header: bool = False
+    in_header: bool = False
     bonus: float = 1.0
     score: float = 0.0
     has_title: bool = False
     has_main: bool = False
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     """One pass over a page, in time that is linear in its length however its tags are nested or left open."""
 
     def __init__(self):
-        super().__init__()
         self.blocks: list[tuple[str, bool]] = []
         self.containers: list[tuple[float, str, int, int]] = []
         self._open = [_Element("page")]
@@ -81,7 +82,19 @@ class _PageReader(HTMLParser):
         self._depths = defaultdict(list)
         self._pieces, self._linked = [], 0
 
-    def handle_starttag(self, tag, attrs):
+    def read(self, page: str) -> None:
+        for kind, content, attributes in tokens(page):
+            if kind == START:
+                self._start(content, attributes)
+            elif kind == END:
+                self._end(content)
+            else:
+                self._text(content)
+        self._close_from(1)
+        self._end_block()
+        self._offer(self._open[0])
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
             return
         # What lies inside a button, a drawing or the like does not interrupt the paragraph around it.
@@ -91,35 +104,25 @@ class _PageReader(HTMLParser):
             while (inner := self._open[self._open_blocks[-1]].tag) == "p" or inner in ENDED_BY.get(tag, ()):
                 self._close_from(self._open_blocks[-1])
         if tag == "br":
-            self.handle_data(" ")
+            self._text(" ")
         if tag not in VOID:
             self._depths[tag].append(len(self._open))
             if is_block:
                 self._open_blocks.append(len(self._open))
-            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._element(tag, attributes))
 
-    def handle_endtag(self, tag):
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS and not self._open[-1].is_embedded:
             self._end_block()
         depths = self._depths[tag]
         if depths and (tag in BLOCKS or depths[-1] > self._open_blocks[-1]):
             self._close_from(depths[-1])
 
-    def handle_data(self, data):
+    def _text(self, data: str) -> None:
         if not self._open[-1].is_unseen:
             self._pieces.append(data)
             self._linked += len(data.strip()) if self._depths["a"] else 0
 
-    def parse_marked_section(self, i, report=True):
-        # Browsers read `<![` up to the next `>` as a comment. The base class fails on unknown keywords.
-        return self.parse_bogus_comment(i, report)
-
-    def close(self):
-        super().close()
-        self._close_from(1)
-        self._end_block()
-        self._offer(self._open[0])
-
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._open[-1]
         element = _Element(tag, len(self.blocks), len(self.containers), parent.path)
@@ -131,8 +134,11 @@ class _PageReader(HTMLParser):
             words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
             is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         in_code = self._depths["pre"] or self._depths["code"]
-        element.is_furniture = tag in FURNITURE or not (in_code or words.isdisjoint(FURNITURE_WORDS))
         element.is_header = tag == "header" or "header" in words
+        element.in_header = parent.in_header or parent.is_header
+        # A header inside another goes with that one.
+        if not (element.is_header and element.in_header):
+            element.is_furniture = tag in FURNITURE or not (in_code or words.isdisjoint(FURNITURE_WORDS))
         is_inline_furniture = element.is_furniture and tag not in BLOCKS
         element.is_embedded = parent.is_embedded or tag in EMBEDDED
         element.is_unseen = parent.is_unseen or element.is_embedded or is_hidden or is_inline_furniture
@@ -194,6 +200,5 @@ def read_page(html: str) -> tuple[list[str], list[tuple[float, str, int, int]]]:
     The last container is the page itself, with the empty path.
     """
     reader = _PageReader()
-    reader.feed(html)
-    reader.close()
+    reader.read(html)
     return [text for text, _ in reader.blocks], reader.containers

@@ -69,6 +69,11 @@ def test_deep_nesting_loses_no_text(opening):
     assert " ".join(blocks).count("x") == 20_000
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", '<a href="', "<!--", "</", "<?", "<script>", "<header><p>x"])
+def test_markup_that_never_ends_is_no_text_and_takes_no_time(unfinished):
+    assert read_page("<p>a < b&#" + "9" * 5000 + ";" + unfinished * 50_000)[0] == ["a < b\N{REPLACEMENT CHARACTER}"]
+
+
 TAGS = [f"<{end}{tag}>" for tag in "p div nav header article h1 a b li td svg script".split() for end in ("", "/")]
 
 

@@ -58,7 +58,7 @@ def test_crowded_anchors_are_tiled_without_losing_a_link(spark, monkeypatch):
     for name, size in {"CROWD": 2, "TILE_HOMES": 100, "TILE_VISITORS": 150, "LINKS_IN_MEMORY": 8}.items():
         monkeypatch.setattr(anchors, name, size)
     draw = random.Random(1)
-    # All share their upper segment and differ too much in the lower one, so only the crowded anchors can link them.
+    # All share their upper segment and differ too much in the lower one, so only crowded anchors can link them.
     centres = [0x1234_5678 << 32 | draw.getrandbits(31) for _ in range(250)]
     values = {*centres, *(flipped(draw, centre, 4, range(31)) for centre in centres)}
     with unless_set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2000"}):
