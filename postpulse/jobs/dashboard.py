@@ -1,5 +1,6 @@
 """The minute refresh, and the run that takes raw statuses all the way to it."""
 
+import hashlib
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -11,6 +12,7 @@ from postpulse.functions.times import as_utc, instant
 from postpulse.operators.feeds import FEEDS, REFRESH_PERIOD, feed_rows, lookback_start
 from postpulse.schemas import FEED_ROW, TIMESTAMP, with_fields
 from postpulse.sources.files import Location
+from postpulse.sources.keyed import KeyedTable
 from postpulse.sources.logs import FileLog
 from postpulse.sources.partitioned import PartitionedTable
 from postpulse.sources.store import Store, Tables
@@ -20,32 +22,40 @@ from postpulse.streaming.consumer import consume
 SNAPSHOT = with_fields(FEED_ROW, as_of=TIMESTAMP)
 
 
+def _added_up(feed: DataFrame) -> DataFrame:
+    return feed.groupBy("feed", "category").agg(F.max("timestamp").alias("timestamp"), F.sum("count").alias("count"))
+
+
+def _settled_totals(series: KeyedTable, settled: dict[str, Location], name: str, totals: PartitionedTable) -> DataFrame:
+    """A feed over the `settled` days. It is read from one stored sum, and that is built from stored daily counts."""
+    revisions = {day: f"{day}.{folder.value}" for day, folder in settled.items()}
+    together = f"sum.{hashlib.sha256(' '.join(sorted(revisions.values())).encode()).hexdigest()}"
+    stored = totals.root / f"revision={together}"
+    if not stored.exists():
+        counted = totals.partitions()
+        if new := {day: revision for day, revision in revisions.items() if revision not in counted}:
+            revision = F.map_from_arrays(F.lit(list(new)), F.lit(list(new.values())))[series.day.cast("string")]
+            rows = series.files.scan(settled[day] for day in new).withColumn("revision", revision)
+            totals.replace(totals.gathered(feed_rows(name, rows, "revision")), new.values())
+            counted = totals.partitions()
+        summed = _added_up(totals.scan(counted[revision] for revision in revisions.values()))
+        totals.replace(summed.withColumn("revision", F.lit(together)), [together])
+    return totals.scan([stored])
+
+
 def all_time_feed(store: Store, name: str, totals_path: str) -> DataFrame:
     """The platform or language feed, without reading all of its series at every refresh.
 
-    The files that a compaction wrote for a day never change, so they are counted once, and the counts are kept at
-    `totals_path` under the day and its revision. Only the days with upserts since are counted every time.
+    The files that a compaction wrote for a day never change, so they are counted once, and the counts and their sum are
+    kept at `totals_path` under the days' revisions. Only the days with upserts since are counted every time.
     """
     series = store.table(FEEDS[name].table)
-    folders, scan = series.folders(), series.files.scan
-    unsettled = feed_rows(name, series.resolve(scan(folders.unsettled)))
+    folders = series.folders()
+    unsettled = feed_rows(name, series.resolve(series.files.scan(folders.unsettled)))
     if not folders.settled:
         return unsettled
-
-    revisions = {day: f"{day}.{folder.value}" for day, folder in folders.settled.items()}
     totals = PartitionedTable(store.spark, totals_path, FEED_ROW, "revision", F.col("revision"))
-    counted = totals.partitions()
-    if new := {day: revision for day, revision in revisions.items() if revision not in counted}:
-        revision = F.map_from_arrays(F.lit(list(new)), F.lit(list(new.values())))[series.day.cast("string")]
-        rows = scan(folders.compacted[day] for day in new).withColumn("revision", revision)
-        totals.replace(totals.gathered(feed_rows(name, rows, "revision")), new.values())
-        counted = totals.partitions()
-    return (
-        totals.scan(counted[revision] for revision in revisions.values())
-        .unionByName(unsettled)
-        .groupBy("feed", "category")
-        .agg(F.max("timestamp").alias("timestamp"), F.sum("count").alias("count"))
-    )
+    return _added_up(_settled_totals(series, folders.settled, name, totals).unionByName(unsettled))
 
 
 def current_feeds(

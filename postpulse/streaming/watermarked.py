@@ -128,12 +128,13 @@ class AppendingJob(StreamJob):
 
     def follow(self, stream: DataFrame, live: bool = False) -> None:
         order = TimeOrder(self.folder / "input", self.reads)
-        self._run(order, stream, deliveries=1)
+        self._run(order, stream, deliveries=1, poll=timedelta(0))
         while live:
-            self._run(order, stream, _DELIVERIES_PER_START)
+            self._run(order, stream, _DELIVERIES_PER_START, poll=LIVE_BATCH / 10)
 
-    def _run(self, order: TimeOrder, stream: DataFrame, deliveries: int) -> None:
-        query = self.start(order.stream(), live=True, every=timedelta(0))
+    def _run(self, order: TimeOrder, stream: DataFrame, deliveries: int, poll: timedelta) -> None:
+        """Run the query, looking for a slice every `poll`, for some deliveries that are a live batch apart."""
+        query = self.start(order.stream(), live=True, every=poll)
 
         def process() -> None:
             query.processAllAvailable()

@@ -58,7 +58,7 @@ def test_all_time_totals_follow_compactions_and_late_rows(spark, tmp_path):
     store.table("languages").compact()
     assert totals() == {"en": 2, None: 1}
     feed = dashboard.all_time_feed(store, "language_data", str(tmp_path))
-    assert all(str(tmp_path) in file for file in feed.inputFiles())
+    assert [str(tmp_path) in file for file in feed.inputFiles()] == [True]
 
     add(store, tweet(4, at(0)), tweet(5, at(1)), tables=["languages"])
     assert totals() == {"en": 3, None: 1}
