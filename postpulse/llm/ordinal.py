@@ -13,6 +13,8 @@ TOLERANCE = 1e-3
 MOST_STEPS = 1000
 # How often the weights that the lasso left are fitted again, each with a penalty that falls with its size.
 REFITS = 1
+# At least this many columns join the working set at a time, if as many would lower the loss.
+COLUMNS_AT_A_TIME = 100
 
 
 class SparseRows(NamedTuple):
@@ -103,24 +105,45 @@ def _minimize(loss: Callable, point: np.ndarray, penalty: np.ndarray, scale: np.
     return point
 
 
-def fit(x: SparseRows, levels: np.ndarray, lasso: float) -> tuple[np.ndarray, np.ndarray]:
+def _fit_columns(
+    x: SparseRows, levels: np.ndarray, parameters: np.ndarray, penalty: np.ndarray, is_fitted: np.ndarray
+) -> np.ndarray:
+    """`parameters` with the thresholds and the weights of some columns fitted. The other weights must be 0."""
+    cuts, part = levels.max(), x.only(is_fitted)
+    moves, fitted = np.concatenate([np.ones(cuts, bool), is_fitted]), parameters.copy()
+    energy = np.bincount(part.columns, part.values**2, is_fitted.sum())
+    fitted[moves] = _minimize(
+        partial(negative_log_likelihood, x=part, levels=levels),
+        parameters[moves],
+        np.concatenate([np.zeros(cuts), penalty[is_fitted]]),
+        1 / np.concatenate([np.full(cuts, len(levels) / 10), energy + 1]),
+    )
+    return fitted
+
+
+def fit(
+    x: SparseRows, levels: np.ndarray, lasso: float, evidence: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less `lasso` times the weights' absolute sum.
 
-    The lasso keeps weak evidence at 0 but also shrinks strong evidence, which the refits undo. `levels` holds every
-    number from 0 to its greatest, which is at least 1.
+    A column's penalty is divided by its `evidence`, so that of columns which explain the same rows the best attested
+    gets the weight. Most weights stay at 0, so only a working set is fitted, which grows until no column outside it
+    could lower the loss. The lasso also shrinks strong weights, which the refits undo. `levels` holds every number from
+    0 to its greatest, which is at least 1.
     """
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    thresholds = np.log(below / (1 - below))
-    free = np.concatenate([thresholds[:1], np.log(np.diff(thresholds))])
-    energy = np.bincount(x.columns, x.values**2)
-    weights, active = np.zeros(len(energy)), np.arange(len(energy))
-    for _ in range(1 + REFITS):
-        fitted = _minimize(
-            partial(negative_log_likelihood, x=x, levels=levels),
-            np.concatenate([free, weights[active]]),
-            np.concatenate([np.zeros(len(free)), lasso / (1 + np.abs(weights[active]))]),
-            1 / np.concatenate([np.full(len(free), len(levels) / 10), energy[active] + 1]),
-        )
-        free, weights[active] = np.split(fitted, [len(free)])
-        x, active = x.only(weights[active] != 0), np.flatnonzero(weights)
-    return weights, _ordered(free)
+    thresholds, cuts = np.log(below / (1 - below)), len(below)
+    norms = np.sqrt(np.bincount(x.columns, x.values**2) + 1)
+    parameters = np.concatenate([thresholds[:1], np.log(np.diff(thresholds)), np.zeros(len(norms))])
+    penalty, is_working = np.full(len(norms), lasso / evidence), np.zeros(len(norms), bool)
+    while True:
+        gain = (np.abs(negative_log_likelihood(parameters, x, levels)[1][cuts:]) - penalty) / norms
+        waiting = np.flatnonzero((gain > 0) & ~is_working)
+        if not len(waiting):
+            break
+        is_working[waiting[np.argsort(-gain[waiting])[: max(COLUMNS_AT_A_TIME, is_working.sum())]]] = True
+        parameters = _fit_columns(x, levels, parameters, penalty, is_working)
+    for _ in range(REFITS):
+        sizes = np.abs(parameters[cuts:])
+        parameters = _fit_columns(x, levels, parameters, lasso / (evidence + sizes), sizes > 0)
+    return parameters[cuts:], _ordered(parameters[:cuts])

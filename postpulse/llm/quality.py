@@ -4,6 +4,7 @@ import operator
 import string
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -17,45 +18,71 @@ from postpulse.llm.text import per_text
 from postpulse.sources import scratch
 
 BUCKETS = 2**20
-# A word counts 1 if it occurs. A share of all words counts up to this, as it says far more about the document.
-SHARE_SCALE = 10.0
-# Shares are taken of this many more words and without the first occurrence, so that chance does not sway short texts.
+# A word counts this much if it occurs. A share of all words counts up to `SHARE_SCALE`, as it says far more.
+WORD_VALUE, SHARE_SCALE = 0.5, 10.0
+# Shares are taken of this many more words, so that chance does not sway short texts.
 SHARE_PADDING = 10
-# A word's first bytes count as its stem, so that its inflected forms share their evidence.
-STEM_BYTES = 5
-# A word is fitted only if some grade has it more or less often than by chance, by this many standard deviations.
+# A word's first bytes, at each of these lengths, are its stems, so that related forms share their evidence.
+STEM_BYTES = (4, 5, 6, 7, 8)
+# A word or stem is fitted only if some grade has more or less of it than by chance, by this many standard deviations.
 MIN_ASSOCIATION = 2.5
 
 _FEATURES = "struct<buckets: array<int>, values: array<float>>"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TO_SHAPE = bytes.maketrans((string.ascii_uppercase + string.digits).encode(), b"A" * 26 + b"9" * 10)
 _PLAIN_LETTERS = string.ascii_lowercase.encode() + bytes(range(128, 256))
+_STEM_MASKS = np.array([[256**length - 1] for length in STEM_BYTES], np.uint64)
+# 2^64 divided by the golden ratio, the usual factor of multiplicative hashing.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _stem_counts(words: Counter) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the words' stems, and how often each is used."""
+    stems = np.array(list(words), "S8").view("<u8") & _STEM_MASKS
+    is_complete = stems > _STEM_MASKS >> np.uint64(8)
+    uses = np.broadcast_to(np.fromiter(words.values(), float, len(words)), stems.shape)[is_complete]
+    buckets, places = np.unique(stems[is_complete] * _HASH_FACTOR // np.uint64(2**64 // BUCKETS), return_inverse=True)
+    return buckets.astype(np.int64), np.bincount(places, uses)
+
+
+def _style_counts(raw: bytes, tokens: list[bytes]) -> dict[bytes, int]:
+    """How often each trait of style recurs after its first time.
+
+    The traits are a word's shape, which is what remains of it besides its plain letters, any long shape, a word that
+    repeats the one before, and a run of four words that was seen before. Shorter runs would recur in any long text.
+    """
+    counts = Counter(raw.translate(_TO_SHAPE, _PLAIN_LETTERS).split())
+    counts[b"clutter"] = sum(count for shape, count in counts.items() if len(shape) > 2)
+    counts[b"stutter"] = sum(map(operator.eq, tokens, tokens[1:]))
+    counts[b"echo"] = len(tokens) - 3 - len(set(zip(tokens, tokens[1:], tokens[2:], tokens[3:])))
+    return {name: count - 1 for name, count in counts.items() if count > 1}
+
+
+def _buckets(names: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, names), np.int64, len(names)) % BUCKETS
 
 
 def hashed_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets and values that describe a whole text. One without words has none.
 
-    The first `BUCKETS` say which words and stems occur. As many more hold shares: of each word shape, which is what
-    remains of a word besides its plain letters, of words that repeat the one before, and of runs of four words that
-    were seen before. Shorter runs would recur in any long text.
+    The first `BUCKETS` say which words occur, and hold the square root of each stem's share of the words. So a stem
+    that pervades a text counts for more than one that turns up once in a long text. As many more buckets hold the
+    shares of the traits of style.
     """
     raw = text.encode()
     tokens = raw.split()
     if not tokens:
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    words = set(text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
-    words |= {word[:STEM_BYTES] + b"-" for word in words if len(word) > STEM_BYTES}
-    counts = Counter(raw.translate(_TO_SHAPE, _PLAIN_LETTERS).split())
-    counts[b"stutter"] = sum(map(operator.eq, tokens, tokens[1:]))
-    counts[b"echo"] = len(tokens) - 3 - len(set(zip(tokens, tokens[1:], tokens[2:], tokens[3:])))
-    counts = {name: count - 1 for name, count in counts.items() if count > 1}
-    present = np.sort(np.fromiter(map(crc32, words), np.int64, len(words)) % BUCKETS)
-    shaped = np.fromiter(map(crc32, counts), np.int64, len(counts)) % BUCKETS + BUCKETS
-    shares = np.fromiter(counts.values(), float, len(counts)) * (SHARE_SCALE / (len(tokens) + SHARE_PADDING))
-    return (
-        np.concatenate([present, shaped]).astype(np.int32),
-        np.concatenate([np.ones(len(present)), shares]).astype(np.float32),
-    )
+    words = Counter(text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
+    stems, stem_counts = _stem_counts(words)
+    style, length = _style_counts(raw, tokens), len(tokens) + SHARE_PADDING
+    buckets = [_buckets(words), stems, _buckets(style) + BUCKETS]
+    values = [
+        np.full(len(words), WORD_VALUE),
+        SHARE_SCALE * np.sqrt(stem_counts / (words.total() + SHARE_PADDING)),
+        SHARE_SCALE * np.fromiter(style.values(), float, len(style)) / length,
+    ]
+    return np.concatenate(buckets).astype(np.int32), np.concatenate(values).astype(np.float32)
 
 
 def _examples(docs: DataFrame, ratings: DataFrame, max_ratings: int) -> DataFrame:
@@ -80,26 +107,34 @@ def _examples(docs: DataFrame, ratings: DataFrame, max_ratings: int) -> DataFram
     return scratch.save(described.join(sample, "doc_id"), "rated-features").rows
 
 
-def _telling_entries(examples: DataFrame) -> DataFrame:
-    """`(example, bucket, value)` for all shares, and for the words whose occurrence depends on the grade."""
+def _entries(examples: DataFrame) -> DataFrame:
+    """`(example, grade, prior, bucket, value)` for every feature of every example."""
     pairs = F.inline(F.arrays_zip("features.buckets", "features.values")).alias("bucket", "value")
-    entries = examples.select("example", "grade", "prior", pairs)
-    by_chance = F.col("prior") * F.sum("count").over(Window.partitionBy("bucket"))
+    return examples.select("example", "grade", "prior", pairs)
+
+
+def _telling_buckets(entries: DataFrame) -> DataFrame:
+    """`(bucket, evidence)` for the traits of style, and for the words and stems whose values depend on the grade.
+
+    `evidence` is the association in multiples of `MIN_ASSOCIATION`, and 1 for a trait of style. There are at most twice
+    `BUCKETS` rows.
+    """
+    prior = F.col("prior")
+    by_grade = entries.groupBy("bucket", "grade", "prior").agg(
+        F.count("*").alias("uses"), F.sum("value").alias("total"), F.sum(F.pow("value", 2)).alias("squares")
+    )
+    uses, total, squares = (F.sum(name).over(Window.partitionBy("bucket")) for name in ("uses", "total", "squares"))
     # The added quarter keeps a single occurrence in a rare grade from passing.
-    deviations = F.abs(F.col("count") - by_chance) / F.sqrt(by_chance * (1 - F.col("prior")) + 0.25)
-    tested = entries.groupBy("bucket", "grade", "prior").count().withColumn("deviations", deviations)
-    is_telling = (F.col("deviations") >= MIN_ASSOCIATION) | (F.col("bucket") >= BUCKETS)
-    telling = tested.where(is_telling).select("bucket").distinct()
-    # There are at most twice `BUCKETS` of them.
-    return entries.join(F.broadcast(telling), "bucket").select("example", "bucket", "value")
+    deviations = F.abs(F.col("total") - prior * total) / F.sqrt(squares * (prior * (1 - prior) + 0.25 / uses))
+    # Rounded, so that the order in which the values were summed does not show.
+    evidence = F.when(F.col("bucket") >= BUCKETS, 1.0).otherwise(F.round(deviations / MIN_ASSOCIATION, 2))
+    telling = by_grade.withColumn("evidence", evidence).where(F.col("evidence") >= 1)
+    return scratch.save(telling.groupBy("bucket").agg(F.max("evidence").alias("evidence")), "telling-buckets").rows
 
 
-def _matrix(entries: DataFrame, examples: np.ndarray) -> tuple[ordinal.SparseRows, np.ndarray]:
-    """The entries with a row for each of `examples`, and the bucket of each column."""
-    # Sorted, so that the sums of the fit do not depend on how the input was split.
-    numbers, buckets, values = map(np.array, entries.orderBy("example", "bucket", "value").toArrow().columns)
-    used = np.flatnonzero(np.bincount(buckets))
-    return ordinal.SparseRows(np.searchsorted(examples, numbers), np.searchsorted(used, buckets), values), used
+def _sorted_columns(rows: DataFrame, *names: str) -> list[np.ndarray]:
+    """Columns of the bounded sample, sorted so that the sums of the fit do not depend on how the input was split."""
+    return [np.array(column) for column in rows.select(*names).orderBy(*names).toArrow().columns]
 
 
 @dataclass(frozen=True)
@@ -121,13 +156,17 @@ class QualityModel:
         grade that it got, however often it is repeated. `lasso` keeps words with little evidence at weight 0.
         """
         examples = _examples(docs, ratings, max_ratings)
-        rated = examples.select("example", "grade").toArrow().sort_by("example")
-        grades, levels = np.unique(rated["grade"].to_numpy(), return_inverse=True)
+        numbers, given = _sorted_columns(examples, "example", "grade")
+        grades, levels = np.unique(given, return_inverse=True)
         weights = np.zeros(2 * BUCKETS, np.float32)
         if len(grades) < 2:
             return cls(grades.tolist(), [], weights)
-        matrix, buckets = _matrix(_telling_entries(examples), rated["example"].to_numpy())
-        weights[buckets], thresholds = ordinal.fit(matrix, levels, lasso)
+        telling = _telling_buckets(_entries(examples))
+        fitted, evidence = _sorted_columns(telling, "bucket", "evidence")
+        entries = _entries(examples).join(F.broadcast(telling), "bucket", "left_semi")
+        rows, buckets, values = _sorted_columns(entries, "example", "bucket", "value")
+        matrix = ordinal.SparseRows(np.searchsorted(numbers, rows), np.searchsorted(fitted, buckets), values)
+        weights[fitted], thresholds = ordinal.fit(matrix, levels, lasso, evidence)
         return cls(grades.tolist(), thresholds.tolist(), weights)
 
     def tail_probability(self, score: Column, grade: float) -> Column:

@@ -1,10 +1,12 @@
 """The cumulative-link model on data drawn from it, and the classifier on held-out documents."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.llm import ordinal, queries
+from postpulse.llm import ordinal, quality, queries
 from postpulse.llm.quality import QualityModel, drop_low_quality, grade_documents
 from postpulse.llm.tables import load
 from tests.llm.corpus import documents, plan, prose, table, with_clashing_columns
@@ -41,6 +43,32 @@ def test_fit_recovers_shared_weights_and_ordered_thresholds():
     assert weights == pytest.approx([1.5, -1, 0], abs=0.06) and thresholds == pytest.approx([-2, 0, 0.5, 3], abs=0.08)
 
 
+def test_a_growing_working_set_ends_at_the_fit_of_all_columns(monkeypatch):
+    x, levels = drawn_from([2, -1, 0.5, 0.5, -0.7] + [0] * 45, [-1, 1], 1000)
+    monkeypatch.setattr(ordinal, "TOLERANCE", 1e-10)
+    at_once = np.concatenate(ordinal.fit(x, levels, lasso=10.0))
+    monkeypatch.setattr(ordinal, "COLUMNS_AT_A_TIME", 1)
+    assert np.concatenate(ordinal.fit(x, levels, lasso=10.0)) == pytest.approx(at_once, abs=1e-3)
+    assert at_once[:5].all() and not ordinal.fit(x, levels, lasso=1e6)[0].any()
+
+
+def test_of_two_equal_columns_the_better_attested_gets_the_weight():
+    x, levels = drawn_from([2], [0], 500)
+    twice = ordinal.SparseRows(np.tile(x.rows, 2), np.repeat([0, 1], 500), np.tile(x.values, 2))
+    weights, _ = ordinal.fit(twice, levels, lasso=5.0, evidence=np.array([1.0, 4.0]))
+    assert weights == pytest.approx([0, 2], abs=0.4)
+
+
+@pytest.mark.parametrize("text", [prose(1, 40), "dolt dolts doltish éléphant éléphants", "a an the", "?! ?!"])
+def test_stem_shares_equal_a_plain_count(text):
+    words = [word for word in text.encode().split() if word != b"?!"]
+    stems = Counter(word[:length] for word in words for length in quality.STEM_BYTES if len(word) >= length)
+    shares = [quality.SHARE_SCALE * (count / (len(words) + quality.SHARE_PADDING)) ** 0.5 for count in stems.values()]
+    buckets, values = quality.hashed_features(text)
+    expected = sorted([quality.WORD_VALUE] * len(set(words)) + shares)
+    assert sorted(values[buckets < quality.BUCKETS]) == pytest.approx(expected)
+
+
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, large_sample):
     docs, ratings = load(spark, large_sample, "documents"), queries.ratings(spark, large_sample)
     held_out = F.col("doc_id") % 4 == 0
@@ -48,7 +76,7 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, large_s
     assert "Exchange" not in plan(graded)
     by_grade = graded.join(ratings.where(held_out), "doc_id").groupBy("grade")
     _, kept, expected = zip(*rows(by_grade.agg(F.avg(F.col("keep").cast("int")), F.avg("expected_grade"))))
-    assert kept[queries.JUNK] <= 0.03 and kept[queries.TOXIC] <= 0.25 and kept[queries.CLEAN] >= 0.99
+    assert kept[queries.JUNK] <= 0.03 and kept[queries.TOXIC] <= 0.05 and kept[queries.CLEAN] >= 0.99
     assert expected == pytest.approx([0, 1, 2], abs=0.3)
 
 
