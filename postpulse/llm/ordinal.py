@@ -15,6 +15,7 @@ MOST_STEPS = 1000
 REFITS = 1
 # At least this many columns join the working set at a time, if as many would lower the loss.
 COLUMNS_AT_A_TIME = 100
+_ENTRIES_AT_A_TIME = 2**15
 
 
 class SparseRows(NamedTuple):
@@ -24,6 +25,22 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def times(self, vector: np.ndarray, height: int) -> np.ndarray:
+        """The product with a vector, taken in parts so that it needs little memory beside the matrix."""
+        product = np.zeros(height)
+        for start in range(0, len(self.values), _ENTRIES_AT_A_TIME):
+            rows, columns, values = (whole[start : start + _ENTRIES_AT_A_TIME] for whole in self)
+            product += np.bincount(rows, vector[columns] * values, height)
+        return product
+
+    def transposed(self) -> "SparseRows":
+        return SparseRows(self.columns, self.rows, self.values)
+
+    def energies(self) -> np.ndarray:
+        """The sum of squares of each column."""
+        height, width = self.rows.max(initial=-1) + 1, self.columns.max(initial=-1) + 1
+        return self._replace(values=self.values**2).transposed().times(np.ones(height), width)
+
     def only(self, is_kept: np.ndarray) -> "SparseRows":
         """The matrix of some of the columns."""
         entries = is_kept[self.columns]
@@ -44,7 +61,7 @@ def negative_log_likelihood(parameters: np.ndarray, x: SparseRows, levels: np.nd
     cuts = levels.max()
     free, weights = parameters[:cuts], parameters[cuts:]
     bounds = np.concatenate([[-np.inf], _ordered(free), [np.inf]])
-    scores = np.bincount(x.rows, weights[x.columns] * x.values, len(levels))
+    scores = x.times(weights, len(levels))
     upper, lower = bounds[levels + 1] - scores, bounds[levels] - scores
     # sigmoid(upper) - sigmoid(lower) as a product of three factors, none of which loses digits far out in a tail.
     width = -np.expm1(-np.maximum(upper - lower, 1e-12))
@@ -54,7 +71,7 @@ def negative_log_likelihood(parameters: np.ndarray, x: SparseRows, levels: np.nd
     by_lower = np.exp(_log_sigmoid(lower)) + (1 - width) / width
     by_threshold = np.bincount(levels, by_upper)[:-1] + np.bincount(levels, by_lower)[1:]
     by_free = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.diff(bounds[1:-1])])
-    by_weight = np.bincount(x.columns, -(by_upper + by_lower)[x.rows] * x.values, len(weights))
+    by_weight = x.transposed().times(-(by_upper + by_lower), len(weights))
     return loss, np.concatenate([by_free, by_weight])
 
 
@@ -111,12 +128,11 @@ def _fit_columns(
     """`parameters` with the thresholds and the weights of some columns fitted. The other weights must be 0."""
     cuts, part = levels.max(), x.only(is_fitted)
     moves, fitted = np.concatenate([np.ones(cuts, bool), is_fitted]), parameters.copy()
-    energy = np.bincount(part.columns, part.values**2, is_fitted.sum())
     fitted[moves] = _minimize(
         partial(negative_log_likelihood, x=part, levels=levels),
         parameters[moves],
         np.concatenate([np.zeros(cuts), penalty[is_fitted]]),
-        1 / np.concatenate([np.full(cuts, len(levels) / 10), energy + 1]),
+        1 / np.concatenate([np.full(cuts, len(levels) / 10), part.energies() + 1]),
     )
     return fitted
 
@@ -133,7 +149,7 @@ def fit(
     """
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     thresholds, cuts = np.log(below / (1 - below)), len(below)
-    norms = np.sqrt(np.bincount(x.columns, x.values**2) + 1)
+    norms = np.sqrt(x.energies() + 1)
     parameters = np.concatenate([thresholds[:1], np.log(np.diff(thresholds)), np.zeros(len(norms))])
     penalty, is_working = np.full(len(norms), lasso / evidence), np.zeros(len(norms), bool)
     while True:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,19 +108,14 @@ def _examples(docs: DataFrame, ratings: DataFrame, max_ratings: int) -> DataFram
     return scratch.save(described.join(sample, "doc_id"), "rated-features").rows
 
 
-def _entries(examples: DataFrame) -> DataFrame:
-    """`(example, grade, prior, bucket, value)` for every feature of every example."""
-    pairs = F.inline(F.arrays_zip("features.buckets", "features.values")).alias("bucket", "value")
-    return examples.select("example", "grade", "prior", pairs)
-
-
-def _telling_buckets(entries: DataFrame) -> DataFrame:
+def _telling_buckets(examples: DataFrame) -> DataFrame:
     """`(bucket, evidence)` for the traits of style, and for the words and stems whose values depend on the grade.
 
     `evidence` is the association in multiples of `MIN_ASSOCIATION`, and 1 for a trait of style. There are at most twice
     `BUCKETS` rows.
     """
-    prior = F.col("prior")
+    pairs = F.inline(F.arrays_zip("features.buckets", "features.values")).alias("bucket", "value")
+    entries, prior = examples.select("grade", "prior", pairs), F.col("prior")
     by_grade = entries.groupBy("bucket", "grade", "prior").agg(
         F.count("*").alias("uses"), F.sum("value").alias("total"), F.sum(F.pow("value", 2)).alias("squares")
     )
@@ -129,12 +125,31 @@ def _telling_buckets(entries: DataFrame) -> DataFrame:
     # Rounded, so that the order in which the values were summed does not show.
     evidence = F.when(F.col("bucket") >= BUCKETS, 1.0).otherwise(F.round(deviations / MIN_ASSOCIATION, 2))
     telling = by_grade.withColumn("evidence", evidence).where(F.col("evidence") >= 1)
-    return scratch.save(telling.groupBy("bucket").agg(F.max("evidence").alias("evidence")), "telling-buckets").rows
+    return telling.groupBy("bucket").agg(F.max("evidence").alias("evidence"))
+
+
+def _sorted_columns(rows: DataFrame) -> list[pa.Array]:
+    """The columns of a bounded table, sorted by the first so that the fit does not depend on how it was split."""
+    return [column.combine_chunks() for column in rows.toArrow().sort_by(rows.columns[0]).columns]
+
+
+def _matrix(examples: DataFrame, buckets: np.ndarray) -> ordinal.SparseRows:
+    """A row for each example, in their order, and a column for each of `buckets`. No other feature is collected."""
+    wanted = examples.sparkSession.sparkContext.broadcast(buckets)
 
+    @F.arrow_udf(_FEATURES)
+    def narrowed(features: pa.Array) -> pa.Array:
+        column_of, rows = np.full(2 * BUCKETS, -1, np.int32), []
+        column_of[wanted.value] = np.arange(len(wanted.value))
+        for row in features:
+            columns = column_of[row["buckets"].values.to_numpy()]
+            rows.append((columns[columns >= 0], row["values"].values.to_numpy()[columns >= 0]))
+        return pa.array(rows, features.type)
 
-def _sorted_columns(rows: DataFrame, *names: str) -> list[np.ndarray]:
-    """Columns of the bounded sample, sorted so that the sums of the fit do not depend on how the input was split."""
-    return [np.array(column) for column in rows.select(*names).orderBy(*names).toArrow().columns]
+    _, rows = _sorted_columns(examples.select("example", narrowed("features")))
+    columns, values = rows.flatten()
+    numbers = np.repeat(np.arange(len(rows), dtype=np.int32), columns.value_lengths())
+    return ordinal.SparseRows(numbers, columns.flatten().to_numpy(), values.flatten().to_numpy())
 
 
 @dataclass(frozen=True)
@@ -156,17 +171,13 @@ class QualityModel:
         grade that it got, however often it is repeated. `lasso` keeps words with little evidence at weight 0.
         """
         examples = _examples(docs, ratings, max_ratings)
-        numbers, given = _sorted_columns(examples, "example", "grade")
+        _, given = map(np.asarray, _sorted_columns(examples.select("example", "grade")))
         grades, levels = np.unique(given, return_inverse=True)
         weights = np.zeros(2 * BUCKETS, np.float32)
         if len(grades) < 2:
             return cls(grades.tolist(), [], weights)
-        telling = _telling_buckets(_entries(examples))
-        fitted, evidence = _sorted_columns(telling, "bucket", "evidence")
-        entries = _entries(examples).join(F.broadcast(telling), "bucket", "left_semi")
-        rows, buckets, values = _sorted_columns(entries, "example", "bucket", "value")
-        matrix = ordinal.SparseRows(np.searchsorted(numbers, rows), np.searchsorted(fitted, buckets), values)
-        weights[fitted], thresholds = ordinal.fit(matrix, levels, lasso, evidence)
+        buckets, evidence = map(np.asarray, _sorted_columns(_telling_buckets(examples)))
+        weights[buckets], thresholds = ordinal.fit(_matrix(examples, buckets), levels, lasso, evidence)
         return cls(grades.tolist(), thresholds.tolist(), weights)
 
     def tail_probability(self, score: Column, grade: float) -> Column:

@@ -107,3 +107,9 @@ def test_ratings_without_two_grades_give_one_verdict(spark, grades, expected, ke
     docs = documents(spark, ["some words", ""])
     graded = grade_documents(docs, QualityModel.fit(docs, table(spark, RATINGS, grades)), min_grade=2)
     assert rows(graded, "doc_id", "expected_grade", "keep") == [(0, expected, keep), (1, expected, False)]
+
+
+def test_ratings_that_no_feature_explains_give_every_text_the_mean_grade(spark):
+    docs = documents(spark, ["some words"] * 4)
+    model = QualityModel.fit(docs, table(spark, RATINGS, enumerate([1, 2, 2, 2])))
+    assert rows(grade_documents(docs, model, min_grade=2), "expected_grade") == [(pytest.approx(1.75),)] * 4
