@@ -60,6 +60,8 @@ _CLASSES = (_START, "aeiouy", string.ascii_lowercase, "AEIOUY", string.ascii_upp
 _TO_SYMBOLS = bytes.maketrans(_SYMBOLS.encode(), bytes(range(len(_SYMBOLS))))
 _TOKEN = "[A-Za-z0-9+/_-]"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+# The groups of a form's match. They differ for an assignment, whose match begins with the name.
+_WHOLE_MATCH, _SECRET = 0, 1
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -157,12 +159,14 @@ def starter_samples(docs: DataFrame, max_documents: int = 500, generated: int =
     return labelled.toDF("token", "is_random")
 
 
-def _spans(text: str, model: TokenModel, min_length: int, min_log_ratio: float) -> list[tuple[str, int, int]]:
+def _spans(
+    text: str, model: TokenModel, min_length: int, min_log_ratio: float, group: int = _WHOLE_MATCH
+) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in FORMS.items()
         for match in re.finditer(pattern, text, re.ASCII)
-        if len(match[1]) >= least
+        if len(match[_SECRET]) >= least
     ]
     spans.sort(key=lambda span: span[1])
     starts, reach = [start for _, start, _ in spans], [0, *accumulate((end for _, _, end in spans), max)]
@@ -177,9 +181,9 @@ def find_secrets(docs: DataFrame, model: TokenModel, min_length: int = 16, min_l
     """`(doc_id, spans)` for every row, in one pass without a shuffle.
 
     `spans` lists `(kind, start, end)` in code points, end exclusive, by start and then in the order of `KINDS`. Each of
-    the `FORMS` is matched leftmost and without overlap; an assignment's span is its value. To these come the tokens of
-    at least `min_length` characters that no such span holds and whose log-likelihood ratio is at least `min_log_ratio`
-    per character.
+    the `FORMS` is matched leftmost and without overlap; its span is the whole match, so an assignment's runs from its
+    name to the end of its value. To these come the tokens of at least `min_length` characters that no such span holds
+    and whose log-likelihood ratio is at least `min_log_ratio` per character.
 
     A null text is empty and has no spans. Rows are scanned one by one and to their end, so ids may be null or repeated,
     and no input gives no rows.
@@ -192,12 +196,15 @@ def find_secrets(docs: DataFrame, model: TokenModel, min_length: int = 16, min_l
 
 
 def redact_secrets(docs: DataFrame, model: TokenModel, min_length: int = 16, min_log_ratio: float = 0.7) -> DataFrame:
-    """The rows of `docs` with each stretch that `find_secrets` reports replaced by `[SECRET]`. Null stays null."""
+    """The rows of `docs` with each secret that `find_secrets` reports replaced by `[SECRET]`.
+
+    An assignment keeps its name and loses its value. Null stays null.
+    """
     table = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
 
     def redact(text: str) -> str:
         pieces, done = [], 0
-        for _, start, end in _spans(text, TokenModel(table.value), min_length, min_log_ratio):
+        for _, start, end in _spans(text, TokenModel(table.value), min_length, min_log_ratio, _SECRET):
             if start >= done:
                 pieces.append(text[done:start])
             done = max(done, end)

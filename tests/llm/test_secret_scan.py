@@ -19,7 +19,7 @@ HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 
 
 def known_spans(text):
-    found = [(m.start(2), 0, "assign", m.end(2)) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
     found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
@@ -56,6 +56,15 @@ def test_forms_on_their_edges(spark, model):
     assert [kind for kind, _, _ in found[0]] == ["assign", "hex", "assign", "access"]
 
 
+def test_an_assignment_is_reported_from_its_name_and_redacted_from_its_value(spark, model, tmp_path):
+    docs = documents(spark, [f'😀 Token = "{HEX}" passwd=short api_key:sixsix'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43,assign:58:72"
+    report = queries.document_secrets(spark, str(tmp_path)).drop("doc_id")
+    assert rows(report) == [(2, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)]
+    assert rows(redact_secrets(docs, model), "text") == [('😀 Token = "[SECRET]" passwd=short api_key:[SECRET]',)]
+
+
 def test_models_tell_held_out_keys_from_identifiers(spark, model):
     draw = random.Random(1)
     alphabets = string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789ABCDEF"
@@ -81,7 +90,7 @@ def test_nulls_repeats_long_texts_and_extra_columns(spark):
     given = [(None, None), (1, ""), (1, ""), (2, f"{long} token={HEX}!")]
     docs = with_clashing_columns(table(spark, "documents", given))
     model, place = TokenModel.fit(starter_samples(docs, generated=500)), (len(long) + 7, len(long) + 39)
-    assert spans(docs, model) == [[], [], [], [("assign", *place), ("hex", *place)]]
+    assert spans(docs, model) == [[], [], [], [("assign", len(long) + 1, place[1]), ("hex", *place)]]
     redacted = redact_secrets(docs, model)
     assert redacted.columns == docs.columns
     assert rows(redacted, "text") == [(None,), ("",), ("",), (f"{long} token=[SECRET]!",)]
