@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.graphs.components import connected_components
-from postpulse.graphs.network import both_ways, contract, hubs, relabel
+from postpulse.graphs.network import both_ways, contract, hubs, relabel, shuffled
 from postpulse.operators.shuffles import HotKeys, lookup, overall
 from postpulse.sources import scratch
 from postpulse.sources.scratch import Saved
@@ -57,8 +57,8 @@ def _sweep(graph: Saved, busy_nodes: HotKeys, nodes: DataFrame, total: float) ->
     staying = nodes.select(F.col("node").alias("src"), F.col("label").alias("dst"), F.lit(0).alias("weight"))
     volumes = nodes.groupBy(F.col("label").alias("dst")).agg(F.sum("degree").alias("volume"), F.count("*").alias("n"))
     busy_communities = HotKeys.among(nodes, "label", graph.size, weight="links")
-    options = lookup(_summed(to_others.unionByName(staying)), volumes, "dst", busy_communities)
-    options = lookup(options.withColumnRenamed("src", "node"), nodes, "node", busy_nodes)
+    options = lookup(_summed(to_others.unionByName(staying)), shuffled(volumes), "dst", busy_communities)
+    options = lookup(options.withColumnRenamed("src", "node"), shuffled(nodes), "node", busy_nodes)
 
     is_own = F.col("dst") == F.col("label")
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)

@@ -25,10 +25,18 @@ def hubs(table: Saved, column: str) -> HotKeys:
     return HotKeys.among(table.rows, column, table.size)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """A table that is joined by a shuffle, however small either side is.
+
+    A broadcast passes through the driver. In a loop, it would carry every node there anew for each join of each step.
+    """
+    return table.hint("merge")
+
+
 def relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys) -> DataFrame:
     """Replace the nodes in a column by their entry in `(node, label)`. A node without an entry stays."""
     entries = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    labelled = lookup(rows, entries, column, hot, "left").withColumn(column, F.coalesce("_label", column))
+    labelled = lookup(rows, shuffled(entries), column, hot, "left").withColumn(column, F.coalesce("_label", column))
     return labelled.select(*rows.columns)
 
 

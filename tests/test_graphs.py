@@ -96,6 +96,21 @@ def test_sweeps_go_on_while_they_gain(spark, monkeypatch):
     assert sweeps[1e-9] > sweeps[1]
 
 
+def test_sweeps_and_levels_send_no_table_through_the_driver(spark, monkeypatch):
+    plans, save = defaultdict(str), scratch.save
+
+    def noting_plans(step, purpose, **more):
+        step.collect()
+        plans[purpose] += step._jdf.queryExecution().executedPlan().toString()
+        return save(step, purpose, **more)
+
+    monkeypatch.setattr(scratch, "save", noting_plans)
+    triangles = {pair: 1 for first in (0, 10) for pair in combinations(range(first, first + 3), 2)}
+    assert find_communities(edge_frame(spark, triangles), tolerance=1).nodes.size == 2
+    assert plans.keys() == {"graph", "nodes", "moves", "members"}
+    assert not [purpose for purpose, plan in plans.items() if "Broadcast" in plan]
+
+
 def test_communities_of_the_sample_have_high_modularity(spark, sample):
     community = {row["account_id"]: row["community_id"] for row in records(networks.reply_communities(spark, sample))}
     inside, volume = 0, defaultdict(int)
