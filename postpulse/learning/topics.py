@@ -1,5 +1,11 @@
 """The themes discussed in each language, with their leading words and daily volume."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +23,10 @@ UNDETERMINED = "und"
 LEADING_WORDS = 8
 # Two words are tied only if they meet this many times as often as by chance, which a word found everywhere never does.
 MIN_LIFT = 1.5
+# The figures of up to this many words, one short row each, are broadcast. More are joined by a shuffle.
+BROADCAST_WORDS = 1_000_000
+# A task counts about this many pairs of words at once and then hands the counts on, which bounds its memory.
+PAIRS_AT_ONCE = 8_000_000
 # What the ties of each language weigh together. Whole weights add up to the same in any order, so reruns agree.
 _LANGUAGE_WEIGHT = 10**12
 
@@ -32,28 +42,79 @@ def _node(word: Column) -> Column:
     return F.xxhash64("language", word)
 
 
-def _meetings(posts: DataFrame, reach: int) -> Saved:
-    """`(language, src, dst, met)`: how often two words stand within `reach` of each other, once for each direction."""
-    numbered = posts.select("language", F.transform("tokens", _node).alias("nodes"))
-    ahead = F.transform("nodes", lambda node, place: F.struct(node, F.slice("nodes", place + 2, reach)))
-    pairs = numbered.select("language", F.inline(ahead).alias("src", "dst")).withColumn("dst", F.explode("dst"))
-    counts = pairs.groupBy("language", F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return scratch.save(both_ways(counts.agg(F.count("*").alias("met"))), "word-meetings")
+class _Vocabulary(NamedTuple):
+    """Every word as `(language, word, node, uses, meetings)`, and the nodes that a shuffled join has to spread."""
+
+    words: Saved
+    common: HotKeys
 
+    def join(self, rows: DataFrame, figures: DataFrame, key: str) -> DataFrame:
+        """Join rows to `figures`, which have at most one row per word."""
+        if self.words.size <= BROADCAST_WORDS:
+            return rows.join(F.broadcast(figures), key)
+        return lookup(rows, figures, key, self.common)
 
-def _ties(meetings: Saved) -> DataFrame:
+
+def _vocabulary(posts: Saved, reach: int) -> _Vocabulary:
+    """Count each word's uses and its meetings in original posts, which follow from its places without forming pairs."""
+    length, place = F.size("tokens").alias("length"), F.col("place")
+    uses = posts.rows.select("language", "is_retweet", length, F.posexplode("tokens").alias("place", "word"))
+    neighbours = F.least(place, F.lit(reach)) + F.least(F.col("length") - 1 - place, F.lit(reach))
+    counts = uses.groupBy("language", "word").agg(
+        F.count("*").alias("uses"), F.sum(F.when(F.col("is_retweet"), 0).otherwise(neighbours)).alias("meetings")
+    )
+    words = scratch.save(counts.withColumn("node", _node(F.col("word"))), "words")
+    # A word is joined once per use, and once per different word that it meets.
+    loads = words.rows.withColumn("load", F.greatest("uses", F.least("meetings", F.lit(words.size))))
+    return _Vocabulary(words, HotKeys.among(loads, "node", posts.figures["uses"] or 0, weight="load"))
+
+
+def _meetings(posts: DataFrame, reach: int) -> DataFrame:
+    """`(src, dst, met)`: how often two words stand within `reach` of each other. `src` is the lesser node."""
+    words_at_once = PAIRS_AT_ONCE // max(reach, 1) + 1
+
+    def count_pairs(held: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        lists = pa.concat_arrays(held)
+        nodes, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        lengths = lists.value_lengths().to_numpy()
+        ends = np.repeat(np.cumsum(lengths), lengths)
+        for places in np.array_split(np.arange(len(numbers)), max(len(numbers) // words_at_once, 1)):
+            codes = [numbers[:0]]
+            for gap in range(1, reach + 1):
+                places = places[places + gap < ends[places]]
+                pair = numbers[places], numbers[places + gap]
+                codes.append(np.minimum(*pair) * len(nodes) + np.maximum(*pair))
+            codes, met = np.unique(np.concatenate(codes), return_counts=True)
+            yield pa.record_batch({"src": nodes[codes // len(nodes)], "dst": nodes[codes % len(nodes)], "met": met})
+
+    def count_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, words = [], 0
+        for batch in batches:
+            held.append(batch["nodes"])
+            words += len(batch["nodes"].flatten())
+            if words >= words_at_once:
+                yield from count_pairs(held)
+                held, words = [], 0
+        if words:
+            yield from count_pairs(held)
+
+    counts = posts.select("nodes").mapInArrow(count_in_portions, "src bigint, dst bigint, met bigint")
+    # Shuffling first spares every task a table of all the pairs in its posts.
+    return counts.repartition("src", "dst").groupBy("src", "dst").agg(F.sum("met").alias("met"))
+
+
+def _ties(meetings: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     """`(src, dst, weight)` for the words that meet more often than chance explains.
 
     The likelihood ratio of a pair's count must exceed the number of pairs that its language's words could form, so
     about one chance tie per language gets through, whatever the amount of text.
     """
-    words = scratch.save(meetings.rows.groupBy("language", "src").agg(F.sum("met").alias("of_src")), "word-totals")
-    languages = words.rows.groupBy("language").agg(F.sum("of_src").alias("total"), F.count("*").alias("words"))
-    wordy = HotKeys.among(words.rows, "language", words.size)
-    described = lookup(words.rows, languages, "language", wordy).drop("language")
-    common = HotKeys.among(meetings.rows, "src", meetings.size)
-    pairs = lookup(meetings.rows.where(F.col("src") < F.col("dst")), described, "src", common)
-    pairs = lookup(pairs, words.rows.select(F.col("src").alias("dst"), F.col("of_src").alias("of_dst")), "dst", common)
+    words = vocabulary.words.rows.where(F.col("meetings") > 0)
+    languages = words.groupBy("language").agg(F.sum("meetings").alias("total"), F.count("*").alias("words"))
+    described = lookup(words, languages, "language", HotKeys.among(words, "language", vocabulary.words.size))
+    sources = described.selectExpr("node AS src", "meetings AS of_src", "language", "total", "words")
+    targets = words.selectExpr("node AS dst", "meetings AS of_dst")
+    pairs = vocabulary.join(vocabulary.join(meetings, sources, "src"), targets, "dst")
 
     met, by_chance = F.col("met"), F.col("of_src") / F.col("total") * F.col("of_dst")
     log_ratio = met * F.ln(met / by_chance) - met + by_chance
@@ -65,32 +126,56 @@ def _ties(meetings: Saved) -> DataFrame:
     return shares.select("src", "dst", F.ceil(F.col("excess") / F.col("total") * _LANGUAGE_WEIGHT).alias("weight"))
 
 
-def _themes(posts: DataFrame, reach: int) -> DataFrame:
+def _themes(posts: DataFrame, vocabulary: _Vocabulary, reach: int) -> Saved:
     """`(node, theme, salience)` for the words with ties. A word's salience is the weight of its ties."""
-    meetings = _meetings(posts, reach)
-    ties = _ties(meetings)
-    meetings.discard()
+    ties = _ties(_meetings(posts, reach), vocabulary)
     saliences = both_ways(ties).groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("salience"))
     members = find_communities(ties, network_weight=_LANGUAGE_WEIGHT).members.rows
-    return scratch.save(members.select("node", F.col("label").alias("theme")).join(saliences, "node"), "themes").rows
-
-
-def _assigned(uses: DataFrame, votes: DataFrame, common: HotKeys) -> DataFrame:
-    """`(id, language, day, theme, nodes)`: each post with the theme that has most `evidence` in it, or null."""
-    return (
-        lookup(uses, votes, "node", common, "left")
-        .repartition("id")
-        .groupBy("id", "language", "day", "theme")
-        .agg(F.sum("evidence").alias("evidence"), F.collect_list("node").alias("nodes"))
-        .groupBy("id", "language", "day")
-        .agg(
-            F.max(F.struct("evidence", "theme"))["theme"].alias("theme"),
-            F.flatten(F.collect_list("nodes")).alias("nodes"),
-        )
+    return scratch.save(members.select("node", F.col("label").alias("theme")).join(saliences, "node"), "themes")
+
+
+def _winner(nodes: Column, votes: DataFrame) -> Column:
+    """The theme with most evidence among a post's nodes, by `votes` that are few enough to broadcast."""
+    table = votes.toArrow()
+    themes, numbers = np.unique(table["theme"].to_numpy(), return_inverse=True)
+    columns = table["node"].to_numpy(), numbers, table["evidence"].to_numpy(), themes
+    shared = votes.sparkSession.sparkContext.broadcast(columns)
+
+    @F.arrow_udf("bigint")
+    def tally(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        voters, numbers, evidence, themes = shared.value
+        index, base = pd.Index(voters), max(len(themes), 1)
+        for lists in batches:
+            found = index.get_indexer(lists.flatten().to_numpy())
+            posts = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            posts, found = posts[found >= 0], found[found >= 0]
+            # A theme's number is the last digit of a post's option and of its score, so the greater theme wins a tie.
+            options, chosen = np.unique(posts * base + numbers[found], return_inverse=True)
+            scores = np.bincount(chosen, evidence[found]).astype(np.int64) * base + options % base
+            best = np.full(len(lists), no_vote := np.iinfo(np.int64).min)
+            np.maximum.at(best, options // base, scores)
+            yield pa.array(themes).take(pa.array(best % base, mask=best == no_vote))
+
+    # The mark only keeps the optimizer from copying the call into each filter on its result.
+    return tally.asNondeterministic()(nodes)
+
+
+def _assigned(posts: DataFrame, votes: DataFrame, voters: int, common: HotKeys) -> DataFrame:
+    """Each post with the `theme` that has most `evidence` in it, or null. `votes` has `voters` rows, one per word."""
+    if voters <= BROADCAST_WORDS:
+        return posts.withColumn("theme", _winner(F.col("nodes"), votes))
+    winners = (
+        lookup(posts.select("post", F.explode("nodes").alias("node")), votes, "node", common)
+        .repartition("post")
+        .groupBy("post", "theme")
+        .agg(F.sum("evidence").alias("evidence"))
+        .groupBy("post")
+        .agg(F.max(F.struct("evidence", "theme"))["theme"].alias("theme"))
     )
+    return posts.join(winners.hint("merge"), "post", "left")
 
 
-def _leanings(assigned: DataFrame) -> DataFrame:
+def _leanings(assigned: DataFrame) -> Saved:
     """`(node, theme, evidence)` for every word of a post with a theme: where it is most in excess, and how clearly."""
     uses = assigned.where(F.col("theme").isNotNull()).withColumn("node", F.explode("nodes"))
     counts = scratch.save(uses.groupBy("language", "theme", "node").count(), "theme-words")
@@ -105,7 +190,7 @@ def _leanings(assigned: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.max(F.struct(count - by_chance, "theme", evidence)).alias("best"))
     )
-    return scratch.save(leanings.select("node", "best.theme", "best.evidence"), "leanings", replaces=counts).rows
+    return scratch.save(leanings.select("node", "best.theme", "best.evidence"), "leanings", replaces=counts)
 
 
 def discover_topics(statuses: DataFrame, reach: int = 8) -> DataFrame:
@@ -121,19 +206,19 @@ def discover_topics(statuses: DataFrame, reach: int = 8) -> DataFrame:
     code = F.nullif(F.lower(F.substring_index("lang", "-", 1)), F.lit(""))
     language, is_retweet = F.coalesce(code, F.lit(UNDETERMINED)), F.col("retweeted_status").isNotNull()
     described = first_deliveries(statuses, "text", language=language, is_retweet=is_retweet).withColumns(
-        {"day": utc_day("received_at"), "tokens": _tokens(F.col("text"))}
+        {"post": F.monotonically_increasing_id(), "day": utc_day("received_at"), "tokens": _tokens(F.col("text"))}
     )
-    posts = scratch.save(described.drop("received_at", "text"), "post-words", uses=F.sum(F.size("tokens") + 1))
-    themes = _themes(posts.rows.where(~F.col("is_retweet")), reach)
-
-    words = posts.rows.select("id", "language", "day", F.explode_outer("tokens").alias("word"))
-    words = words.withColumn("node", _node(F.col("word")))
-    uses, common = words.drop("word"), HotKeys.among(words, "node", posts.figures["uses"] or 0)
-    by_ties = _assigned(uses, themes.select("node", "theme", F.lit(1).alias("evidence")), common)
-    counted = _assigned(uses, _leanings(by_ties), common).groupBy("language", "theme", "day")
+    numbered = described.drop("id", "received_at", "text").withColumn("nodes", F.transform("tokens", _node))
+    posts = scratch.save(numbered, "post-words", uses=F.sum(F.size("tokens")))
+    vocabulary = _vocabulary(posts, reach)
+    themes = _themes(posts.rows.where(~F.col("is_retweet")), vocabulary, reach)
+
+    votes = themes.rows.select("node", "theme", F.lit(1).alias("evidence"))
+    leanings = _leanings(_assigned(posts.rows, votes, themes.size, vocabulary.common))
+    counted = _assigned(posts.rows, leanings.rows, leanings.size, vocabulary.common).groupBy("language", "theme", "day")
     volumes = scratch.save(counted.agg(F.count("*").alias("posts")), "theme-volumes").rows
 
-    spelled = themes.join(words.select("node", "word").distinct(), "node")
+    spelled = themes.rows.join(vocabulary.words.rows.select("node", "word"), "node")
     leading = top_per_group(spelled, ["theme"], [F.desc("salience"), F.asc("word")], LEADING_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
     names = leading.groupBy("theme").agg(F.array_join(in_order["word"], " ").alias("words"))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from postpulse.graphs import forests
+from postpulse.learning import topics
 from postpulse.operators import engagement, keywords, shuffles
 from postpulse.session import build_session, unless_set
 from postpulse.sources import keyed
@@ -69,6 +70,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
     monkeypatch.setattr(keywords, "BROADCAST_CHARACTERS", 0)
     monkeypatch.setattr(engagement, "BROADCAST_RANKING", 0)
+    monkeypatch.setattr(topics, "BROADCAST_WORDS", 0)
     with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

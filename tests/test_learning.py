@@ -8,12 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from postpulse.learning import country, models, segments
+from postpulse.learning import country, models, segments, topics
 from postpulse.learning.country import infer_country
 from postpulse.learning.forecast import forecast_hourly_volume
 from postpulse.learning.sentiment import SENTIMENTS
 from postpulse.learning.topics import discover_topics
 from postpulse.plans import plain_sql, predictions
+from postpulse.sources import scratch
 from postpulse.sources.dataset import load
 from tests.support import at, first_of_each_id, frame, records, rows, run_sql, status, write_dataset
 
@@ -195,3 +196,37 @@ def test_topics_separate_planted_vocabularies_and_count_every_post(spark):
     found = records(discover_topics(frame(spark, "statuses", posts + odd)))
     assert sorted(sorted(row["words"].split()) for row in found if row["topic"]) == sorted(map(sorted, themes))
     assert sorted((row["language"], row["posts"]) for row in found) == [("en", 1), *[("en", 20)] * 3, ("und", 1)]
+
+
+def test_topics_store_no_pairs_and_shuffle_no_posts_unless_the_vocabulary_is_huge(spark, monkeypatch, request):
+    # Made-up posts, some of them retweets that mix the themes evenly.
+    draw, themes = random.Random(2), [[f"w{theme}x{word}" for word in range(5)] for theme in range(3)]
+    posts = [status(number, text=" ".join(draw.sample(themes[number % 3], 4))) for number in range(90)]
+    posts += [status(-number, retweet_of=1, text=" ".join(map(draw.choice, themes))) for number in range(1, 9)]
+    statuses = frame(spark, "statuses", [*posts, status(100, text=None), status(101, text="alone")])
+    plans, save = {}, scratch.save
+
+    def noting_plans(step, purpose, **more):
+        plans[purpose] = step._jdf.queryExecution().executedPlan().toString()
+        assert "met" not in step.columns
+        return save(step, purpose, **more)
+
+    monkeypatch.setattr(scratch, "save", noting_plans)
+    found = rows(discover_topics(statuses), "topic", "words", "posts")
+    assert len(found) == 4 and sum(count for *_, count in found) == 100
+    assert plans["theme-words"].count("Exchange") == plans["theme-volumes"].count("Exchange") == 1
+    request.getfixturevalue("as_if_huge")
+    assert rows(discover_topics(statuses), "topic", "words", "posts") == found
+    assert "EvalPython" not in plans["theme-volumes"] and not any("Broadcast" in plan for plan in plans.values())
+
+
+@pytest.mark.parametrize("at_once", [20, 10**6])
+@pytest.mark.parametrize("reach", [0, 2, 8])
+def test_word_pairs_counted_in_portions_equal_brute_force(spark, monkeypatch, reach, at_once):
+    draw = random.Random(4)
+    nodes = [draw.randint(-(2**63), 2**63 - 1) for _ in range(30)]
+    posts = [draw.sample(nodes, length) for length in [0, 1, 2, 5, 12, 30] * 10]
+    pairs = (sorted((a, b)) for post in posts for n, a in enumerate(post, 1) for b in post[n : n + reach])
+    expected = sorted((*pair, met) for pair, met in Counter(map(tuple, pairs)).items())
+    monkeypatch.setattr(topics, "PAIRS_AT_ONCE", at_once)
+    assert rows(topics._meetings(spark.createDataFrame(zip(posts), "nodes array<bigint>"), reach)) == expected
