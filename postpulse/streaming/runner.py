Stop on-disk stream state from reserving space that it does not use

Symptom: stream_quote_matches took 0.31 GB of local disk for 3,500 tweets and was stopped at a limit of 0.3 GB.
Evidence: It opens six RocksDB stores per partition, 72 with 12 partitions, and each reserved 4 MB for a manifest of 116 bytes.
Fix: Turn RocksDB's preallocation off for the jobs that keep their state on disk, unless the session sets it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 520 s, shuffle 0.71 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.24 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9351 -> 1663 s, shuffle 6.83 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.55 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 201 -> 35 MB; with hot keys, at 1 GB of input CPU 946 -> 753 s, shuffle 0.73 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,6 +28,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of state costs a lookup with every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store of every partition reserves 4 MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # On a local disk and without Hadoop's native library, the default manager starts several processes for every file.

@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -143,6 +144,20 @@ def test_quotes_match_across_stops_and_old_posts_are_forgotten(spark, tmp_path,
     assert pairs == [(2, 1), (3, 1)] and forgotten >= 4
 
 
+def test_nearly_empty_state_stores_reserve_no_disk(spark, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    land(tmp_path, "tweets", [tweet(1)])
+    job, others = QuoteMatches(spark, str(tmp_path / "job")), set(local.iterdir())
+    query = job.start(Dataset(spark, str(tmp_path)).stream("tweets"), live=True, every=SECOND)
+    try:
+        query.processAllAvailable()
+        stores = set(local.iterdir()) - others
+        taken = [file.stat().st_blocks * 512 for store in stores for file in store.glob("workingDir*/MANIFEST-*")]
+    finally:
+        query.stop()
+    assert taken and max(taken) < 2**20
+
+
 @pytest.mark.parametrize(
     ("name", "kind", "table", "prepare"),
     [
