Keep tweets that no quote can reach out of the quote stream's state

Symptom: stream_quote_matches took 2,174 CPU seconds a GB to find 12,171 pairs among 350,000 tweets.
Evidence: The stream join took 36 of 47 CPU seconds to store and evict 1,492,484 rows. Every tweet went through two deduplications and four lanes, although about four in five neither quote nor are quoted.
Fix: Screen each backlog with one join against the ids of its quotes and quoted posts, in partitions that grow with it. Tweets of its last hour, and those an earlier quote may wait for, all stay. The stream's plan, lanes and saved state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 520 s, shuffle 0.71 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.24 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9351 -> 1663 s, shuffle 6.83 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.55 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 201 -> 35 MB; with hot keys, at 1 GB of input CPU 946 -> 753 s, shuffle 0.73 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,15 +1,23 @@
 """Pair quotes with the posts they quote while both are on the stream."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.labels import type_tests
-from postpulse.functions.times import HOUR, interval, slot
+from postpulse.functions.times import HOUR, MILLISECOND, interval, micros, slot
 from postpulse.schemas import BIGINT, QUOTE, STRING, TIMESTAMP, record
 from postpulse.streaming.watermarked import AppendingJob
 
+# A backlog is screened in partitions of at most about this many tweets, which bounds the ids that a task holds.
+SCREENED_PER_TASK = 250_000
+
+
+def _quotes_another() -> Column:
+    return type_tests()[QUOTE] & (F.col("quoted_status_id") != F.col("tweet_id"))
+
 
 class QuoteMatches(AppendingJob):
     """Matches each quote in a stream of tweets with its original, if that was created at most `within` before it.
@@ -35,7 +43,7 @@ class QuoteMatches(AppendingJob):
         tweets = stream.dropDuplicates(["tweet_id", "created"])
         first_lane = slot("created", self.within) * self.lanes
         own_lane = first_lane + F.pmod(F.hash("tweet_id"), F.lit(self.lanes))
-        quotes = tweets.where(type_tests()[QUOTE] & (F.col("quoted_status_id") != F.col("tweet_id"))).select(
+        quotes = tweets.where(_quotes_another()).select(
             "tweet_id", "quoted_status_id", "created", F.explode(F.array(own_lane, own_lane - self.lanes)).alias("lane")
         )
         originals = tweets.select(
@@ -53,3 +61,39 @@ class QuoteMatches(AppendingJob):
                 F.col("created") <= F.col("quoted_created") + F.expr(f"INTERVAL {interval(self.within)}"),
             ],
         )
+
+    def needed(self, backlog: DataFrame) -> DataFrame:
+        """Leave out the tweets that neither quote nor are quoted, which the stream would only store and forget.
+
+        Tweets at either end of a backlog all stay, as their quote may be in an earlier or a later one.
+        """
+        moment = F.unix_micros("created")
+        size, first, last = backlog.select(F.count("*"), F.min(moment), F.max(moment)).first()
+        if not size:
+            return backlog
+        start = max(first, self._advance_to(last) + 1)
+        # Spark cuts its watermark down to a whole millisecond.
+        end = last - micros(self.within + self.lateness + MILLISECOND)
+        if start > end:
+            return backlog
+        ids = backlog.where(_quotes_another()).select(F.explode(F.array("tweet_id", "quoted_status_id")).alias("id"))
+        # The hash join holds each id once, however often a post is quoted.
+        involved = ids.repartition(math.ceil(size / SCREENED_PER_TASK), "id").hint("shuffle_hash")
+        return backlog.where(~moment.between(start, end) | F.col("tweet_id").isin(involved))
+
+    def _advance_to(self, last: int) -> float:
+        """Note the end of a backlog as the name of a file, and return a time that no earlier backlog went beyond.
+
+        Times are epoch microseconds. After a stop the answer may be later than need be, which only keeps more rows.
+        """
+        mark = self.folder / f"latest={last}"
+        if earlier := self.folder.glob("latest=*"):
+            latest = int(earlier[0].value)
+            if last > latest:
+                earlier[0].move_to(mark)
+            return latest
+        if self.folder.glob("progress/offsets/[0-9]*"):
+            # The stream has run without this note, so its state may hold quotes of any time.
+            return math.inf
+        mark.touch()
+        return -math.inf

@@ -36,11 +36,11 @@ class TimeOrder:
     A source cuts a backlog by files or offsets, and a watermark that follows one such cut makes the next one late. So
     all that has arrived is first drained to `inbox`, then cut by time in `backlog`, and moved to `ready` slice by
     slice. Every step takes effect by one rename, so a stop anywhere neither loses nor repeats a row. Used files are
-    left in `spent` for the owner of the folder to dispose of.
+    left in `spent` for the owner of the folder to dispose of. `needed` picks the rows of a backlog that are handed on.
     """
 
-    def __init__(self, folder: Location, schema: StructType):
-        self.folder, self.schema, self.spark = folder, schema, folder.spark
+    def __init__(self, folder: Location, schema: StructType, needed: Callable[[DataFrame], DataFrame]):
+        self.folder, self.schema, self.needed, self.spark = folder, schema, needed, folder.spark
 
     def stream(self) -> DataFrame:
         """The slices, one batch each."""
@@ -73,7 +73,7 @@ class TimeOrder:
         slices = backlog / "slices"
         if not slices.exists():
             rows = self.spark.read.schema(self.schema).parquet(*(batch.pattern for batch in backlog.glob("batch-*")))
-            self._write(self._sliced(rows), slices, "slice")
+            self._write(self.needed(self._sliced(rows)), slices, "slice")
         for part in sorted(slices.glob("slice=*"), key=lambda folder: int(folder.value)):
             part.move_to(self.folder / "ready" / uuid.uuid4().hex)
             process()
@@ -119,6 +119,10 @@ class AppendingJob(StreamJob):
     def rows(self, stream: DataFrame) -> DataFrame:
         """The stream of final rows, from one that has a watermark on `created`."""
 
+    def needed(self, backlog: DataFrame) -> DataFrame:
+        """The rows of the next backlog that can affect the result. The latest must stay, as it sets the watermark."""
+        return backlog
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         ahead = stream.select(*self.reads.names).withColumn("created", shift("created", _LEAD))
         final = self.rows(ahead.where(F.col("created").isNotNull()).withWatermark("created", interval(self.lateness)))
@@ -127,7 +131,7 @@ class AppendingJob(StreamJob):
         return rows.writeStream.outputMode("append").format("parquet").option("path", (self.folder / "result").path)
 
     def follow(self, stream: DataFrame, live: bool = False) -> None:
-        order = TimeOrder(self.folder / "input", self.reads)
+        order = TimeOrder(self.folder / "input", self.reads, self.needed)
         self._run(order, stream, deliveries=1, poll=timedelta(0))
         while live:
             self._run(order, stream, _DELIVERIES_PER_START, poll=LIVE_BATCH / 10)

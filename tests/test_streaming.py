@@ -144,6 +144,53 @@ def test_quotes_match_across_stops_and_old_posts_are_forgotten(spark, tmp_path,
     assert pairs == [(2, 1), (3, 1)] and forgotten >= 4
 
 
+def catch_up_quotes(spark, folder, *tweets):
+    """Land some tweets and let a newly started quote job work them off."""
+    land(folder, "tweets", list(tweets))
+    return QuoteMatches(spark, str(folder / "job")).catch_up(Dataset(spark, str(folder)).stream("tweets"))
+
+
+def test_tweets_that_no_quote_can_reach_never_enter_the_stream(spark, tmp_path):
+    plain = [tweet(hour, at(hours=hour)) for hour in range(10)]
+    pairs = catch_up_quotes(spark, tmp_path, *plain, tweet(20, at(hours=3), quoted_status_id=2))
+    assert rows(pairs, "tweet_id", "quoted_status_id") == [(20, 2)]
+    streamed = spark.read.parquet(str(tmp_path / "job/input/spent/*/*.parquet"))
+    assert rows(streamed, "tweet_id") == [(2,), (8,), (9,), (20,)]
+
+
+def test_quotes_find_their_originals_in_earlier_and_later_backlogs(spark, tmp_path):
+    waiting = tweet(3, at(0.0009, hours=5), quoted_status_id=4)
+    catch_up_quotes(spark, tmp_path, tweet(1, at(0)), tweet(2, at(-9.999999, hours=4)), waiting)
+    catch_up_quotes(spark, tmp_path, tweet(7, at(1), quoted_status_id=1))
+    barely_in_time = tweet(5, at(-9.999999, hours=5), quoted_status_id=2)
+    pairs = catch_up_quotes(spark, tmp_path, tweet(4, waiting["created"]), barely_in_time, tweet(6, at(hours=9)))
+    assert rows(pairs, "tweet_id", "quoted_status_id") == [(3, 4), (5, 2)]
+
+
+def test_waiting_quote_is_paired_in_a_folder_without_a_note_of_its_latest_time(spark, tmp_path):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(QuoteMatches, "needed")
+        catch_up_quotes(spark, tmp_path, tweet(2, at(5), quoted_status_id=1))
+    pairs = catch_up_quotes(spark, tmp_path, tweet(1, at(0)), tweet(3, at(hours=9)))
+    assert rows(pairs, "tweet_id", "quoted_status_id") == [(2, 1)]
+
+
+def test_null_and_repeated_tweets_in_a_long_backlog(spark, tmp_path):
+    pairs = catch_up_quotes(
+        spark,
+        tmp_path,
+        *[tweet(1, at(0), user=None, quoted_status_id=None), tweet(2, at(9), quoted_status_id=1)] * 2,
+        tweet(1, at(5)),
+        tweet(None, at(9), quoted_status_id=1),
+        tweet(3, None, quoted_status_id=1),
+        tweet(4, at(9), quoted_status_id=4),
+        tweet(5, at(9)),
+        tweet(5, at(9), quoted_status_id=1),
+        tweet(None, at(hours=9)),
+    )
+    assert rows(pairs) == [(2, 1, at(9), None, at(0)), (2, 1, at(9), "someone", at(5))]
+
+
 def test_nearly_empty_state_stores_reserve_no_disk(spark, tmp_path):
     local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
     land(tmp_path, "tweets", [tweet(1)])
