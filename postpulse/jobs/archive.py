@@ -1,5 +1,7 @@
 """Loading, backfilling, compacting and republishing stored posts."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from postpulse.operators.statuses import flatten_statuses
 from postpulse.operators.wire import encode_tweets
 from postpulse.schemas import FEED_LINE, STATUS, STRING, TWEET, with_fields
 from postpulse.sources import scratch
-from postpulse.sources.keyed import KeyedTable, TableSpec, latest_rows
+from postpulse.sources.keyed import DaySize, KeyedTable, TableSpec, latest_rows, partition_name
 from postpulse.sources.logs import MessageLog
 from postpulse.sources.partitioned import PartitionedTable
 
@@ -42,14 +44,24 @@ def backfill_tweets(statuses: DataFrame, path: str) -> DataFrame:
 
 
 def compact_and_report(table: KeyedTable) -> DataFrame:
-    """Compact a table and give, per day, its stored rows before and after and the times of the first and last left."""
-    day, time = table.day.alias("day"), table.spec.time
-    before = scratch.save(table.versions().groupBy(day).agg(F.count("*").alias("rows_before")), "day-counts")
-    table.compact()
-    after = table.versions().groupBy(day.alias("day_after"))
-    after = after.agg(F.count("*").alias("rows_after"), F.min(time).alias("earliest"), F.max(time).alias("latest"))
-    report = before.rows.join(after, F.col("day").eqNullSafe(F.col("day_after")), "left")
-    return report.drop("day_after").fillna({"rows_after": 0})
+    """Compact a table and give, per day, its stored rows before and after and the times of the first and last left.
+
+    The compaction reads back the days that it stores, and the others stay as they were, so none is read once more.
+    """
+    days = table.versions().groupBy(table.day.alias("day"))
+    before = scratch.save(days.agg(F.struct(*table.size_columns()).alias("size")), "day-counts").rows
+    rewritten: dict[str, DaySize] = {}
+    table.compact(on_sizes=rewritten.update)
+    listed = F.lit(json.dumps({day: size._asdict() for day, size in rewritten.items()}))
+    new_sizes = F.from_json(listed, "map<string, struct<rows: bigint, earliest: bigint, latest: bigint>>")
+    after = F.coalesce(new_sizes[partition_name(F.col("day"))], "size")
+    return before.select(
+        "day",
+        F.col("size.rows").alias("rows_before"),
+        after["rows"].alias("rows_after"),
+        F.timestamp_micros(after["earliest"]).alias("earliest"),
+        F.timestamp_micros(after["latest"]).alias("latest"),
+    )
 
 
 def republish(tweets: DataFrame, log: MessageLog) -> None:

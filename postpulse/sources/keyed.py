@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -68,6 +68,17 @@ class Folders(NamedTuple):
         return [*self.upserted.values(), *(self.compacted[day] for day in self.upserted if day in self.compacted)]
 
 
+class DaySize(NamedTuple):
+    """How many rows a day holds, and their least and greatest time in epoch microseconds."""
+
+    rows: int = 0
+    earliest: int | None = None
+    latest: int | None = None
+
+
+OnSizes = Callable[[dict[str, DaySize]], None]
+
+
 class _Bounds(NamedTuple):
     """What the name of a compacted folder says of its rows: the range of their ids, and their greatest version."""
 
@@ -80,6 +91,11 @@ class _Bounds(NamedTuple):
         return cls(*map(int, folder.value.split("_")[1:]))
 
 
+def partition_name(day: Column) -> Column:
+    """A date, or null, as the name of its partition spells it."""
+    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's current row, as `TableSpec` defines it.
 
@@ -111,16 +127,23 @@ class KeyedTable:
         """Insert rows, each replacing any lesser version of its key. See `PartitionedTable.gathered` for `gather`."""
         self.files.append(self.files.gathered(rows) if gather else rows, revision=_OPEN)
 
-    def stage(self, rows: DataFrame, days: Iterable[str], gather: bool = True) -> str:
-        """Write aside current rows that are to be the whole contents of some days, for `files.commit`."""
-        revision = f"r{uuid.uuid4().hex}"
-        stage = self.files.stage(self.files.gathered(rows) if gather else rows, days, revision=revision)
-        if not self.spec.keys_stay_in_day:
-            home, key = self.files.staged / stage, self._ordinal(self.spec.key[0])
-            bounds = F.min(key), F.max(key), F.max(self._ordinal(self.spec.version[0]))
-            for day, *figures in self.files.scan([home]).groupBy(self.day.cast("string")).agg(*bounds).collect():
-                folder = home / f"day={day or UNDATED}" / f"revision={revision}"
-                folder.move_to(folder.parent / "_".join([folder.name, *map(str, figures)]))
+    def stage(self, rows: DataFrame, days: Iterable[str], gather: bool = True, on_sizes: OnSizes | None = None) -> str:
+        """Write aside current rows that are to be the whole contents of some days, for `files.commit`.
+
+        `on_sizes` is told what each day's new files hold. They are read once, for that and for their folders' names.
+        """
+        revision, sizes = f"r{uuid.uuid4().hex}", dict.fromkeys(days, DaySize())
+        stage = self.files.stage(self.files.gathered(rows) if gather else rows, sizes.keys(), revision=revision)
+        bounds, size = self._bound_columns(), self.size_columns() if on_sizes else []
+        if bounds or size:
+            home, name = self.files.staged / stage, partition_name(self.day)
+            for day, *figures in self.files.scan([home]).groupBy(name).agg(*bounds, *size).collect():
+                sizes[day] = DaySize(*figures[len(bounds) :])
+                if bounds:
+                    folder = home / f"day={day}" / f"revision={revision}"
+                    folder.move_to(folder.parent / "_".join([folder.name, *map(str, figures[: len(bounds)])]))
+        if on_sizes:
+            on_sizes(sizes)
         return stage
 
     def load(self, rows: DataFrame, gather: bool = True) -> None:
@@ -202,16 +225,17 @@ class KeyedTable:
         contested = self._join(compacted, keys, "left_semi").unionByName(upserted)
         return self._join(compacted, keys, "left_anti").unionByName(self.resolve(contested))
 
-    def compact(self, keep: Column | None = None) -> None:
+    def compact(self, keep: Column | None = None, on_sizes: OnSizes | None = None) -> None:
         """Rewrite the days that upserts have touched into few files without superseded rows.
 
-        Versions of those days that fail `keep` are dropped before the winners are chosen.
+        Versions of those days that fail `keep` are dropped before the winners are chosen. See `stage` for `on_sizes`.
         """
         self.files.recover()
         days = self._days_to_compact()
         if days:
             versions = self.versions(days)
-            self.files.commit(self.stage(self.resolve(versions if keep is None else versions.where(keep)), days))
+            current = self.resolve(versions if keep is None else versions.where(keep))
+            self.files.commit(self.stage(current, days, on_sizes=on_sizes))
 
     def delete_keys(self, rows: DataFrame) -> None:
         """Remove every version of the keys in `rows`, rewriting only the days that hold one."""
@@ -231,6 +255,18 @@ class KeyedTable:
         """The partitions from one day to another, both included."""
         return {day for day in self.files.partitions() if _within(day, first, last)}
 
+    def size_columns(self) -> list[Column]:
+        """The aggregates that make up a `DaySize`."""
+        moment = F.unix_micros(self.spec.time)
+        return [F.count("*").alias("rows"), F.min(moment).alias("earliest"), F.max(moment).alias("latest")]
+
+    def _bound_columns(self) -> list[Column]:
+        """The aggregates that make up a compacted folder's `_Bounds`; none if keys cannot move between days."""
+        if self.spec.keys_stay_in_day:
+            return []
+        key = self._ordinal(self.spec.key[0])
+        return [F.min(key), F.max(key), F.max(self._ordinal(self.spec.version[0]))]
+
     def _days_to_compact(self) -> set[str]:
         """The days with upserted rows, and those holding a row that one of them may supersede."""
         folders, scan = self.folders(), self.files.scan

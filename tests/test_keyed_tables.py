@@ -1,10 +1,12 @@
 """Upserts, compaction and deletion on Parquet, including stops at the worst moments."""
 
+from datetime import datetime
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
+from postpulse.functions.times import as_utc
 from postpulse.jobs.archive import compact_and_report, status_archive
 from postpulse.schemas import STATUS
 from postpulse.sources import scratch
@@ -44,6 +46,37 @@ def test_compaction_keeps_the_latest_delivery_in_fewer_files(spark, tmp_path):
     assert data_files(table.files.root.path) == compacted and len(compacted) < files_before
 
 
+def test_report_reads_no_file_again_after_the_compaction(spark, tmp_path, monkeypatch):
+    table = filled(spark, tmp_path / "t")
+    table.compact()
+    table.upsert(frame(spark, "statuses", [status(9, at(days=5))] * 2))
+    opened, scan = [], table.files.scan
+
+    def noting_files(*folders):
+        found = scan(*folders)
+        opened.extend(file.rpartition("/")[2] for file in found.inputFiles() if "revision=open" not in file)
+        return found
+
+    monkeypatch.setattr(table.files, "scan", noting_files)
+    assert rows(compact_and_report(table)) == [
+        (at(0).date(), 1, 1, at(1), at(1)),
+        (at(days=2).date(), 2, 2, at(days=2), at(days=2)),
+        (at(days=5).date(), 2, 1, at(days=5), at(days=5)),
+    ]
+    assert sorted(opened) == sorted(file.name for file in data_files(table.files.root.path))
+
+
+@pytest.mark.parametrize("key", [("id",), ("id", "received_at")])
+def test_report_on_no_rows_null_ids_undated_rows_and_placeholder_dates(spark, tmp_path, key):
+    table = KeyedTable(spark, str(tmp_path / "t"), TableSpec(STATUS, key, ("received_at",), time="received_at"))
+    assert rows(compact_and_report(table)) == []
+    first, last = as_utc(datetime.min), as_utc(datetime.max)
+    table.upsert(frame(spark, "statuses", [status(1, None), status(2, first), status(None), status(3, last)] * 2))
+    for copies in (2, 1):
+        dated = [(time.date(), copies, 1, time, time) for time in (first, at(0), last)]
+        assert rows(compact_and_report(table)) == [(None, copies, 1, None, None), *dated]
+
+
 def test_compaction_stopped_at_any_rename_loses_no_rows(spark, tmp_path):
     for renames in count():
         table = filled(spark, tmp_path / f"t{renames}")
