@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType, TimestampType
 
-from postpulse.functions.times import as_utc, instant, shift, utc_day
+from postpulse.functions.times import EPOCH, as_utc, instant, micros, shift, utc_day
 from postpulse.session import cached
 from postpulse.sources.files import Location
 from postpulse.sources.partitioned import PartitionedTable
@@ -218,7 +218,7 @@ class KeyedTable:
             # A compacted row has beaten all others, so only upserts have to be held against other compacted days.
             older = [folder for day, folder in everywhere.compacted.items() if day not in folders.compacted]
             near = [*folders.compacted.values(), *everywhere.upserted.values(), *self._holding(upserted, older, True)]
-            return self.resolve(self._rivals(compacted.unionByName(upserted), scan(near))).where(in_period)
+            return self.resolve(self._rivals(compacted.unionByName(upserted), scan(near), since)).where(in_period)
         if not folders.compacted or upserted.count() > BROADCAST_KEYS:
             return self.resolve(compacted.unionByName(upserted))
         keys = F.broadcast(self._keys(upserted))
@@ -297,11 +297,20 @@ class KeyedTable:
         found = rows.where((key <= high) & (version <= newest)).select(F.explode(fitting)).distinct().collect()
         return [folder for folder in bounds if (list(bounds[folder]),) in found]
 
-    def _rivals(self, rows: DataFrame, history: DataFrame) -> DataFrame:
-        """The versions in `history` with the id of one of `rows`. The ids' range lets the scan skip row groups."""
-        name = self.spec.key[0]
-        size, filled, low, high = rows.select(F.count("*"), F.count(name), F.min(name), F.max(name)).first()
+    def _rivals(self, rows: DataFrame, history: DataFrame, since: datetime | None = None) -> DataFrame:
+        """The versions in `history` with the id of one of `rows`. The ids' range lets the scan skip row groups.
+
+        If versions are times of writing and none of `rows` is older than `since`, only what was written in that short
+        period can beat one. That is returned instead, so `rows` are not read again and earlier history is skipped.
+        """
+        name, version = self.spec.key[0], self.spec.version[0] if since else None
+        is_dated = (version, "timestamp") in rows.dtypes
+        written = self._ordinal(version) if is_dated else F.lit(_LEAST)
+        figures = F.count("*"), F.count(name), F.min(name), F.max(name), F.min(written)
+        size, filled, low, high, oldest = rows.select(*figures).first()
         in_range = history.where(F.col(name).between(low, high)) if filled == size else history
+        if is_dated and size and oldest >= micros(as_utc(since) - EPOCH):
+            return in_range.where(F.col(version) >= F.timestamp_micros(F.lit(oldest)))
         ids = rows.select(F.col(name).alias("_id"))
         wanted = F.broadcast(ids) if size <= BROADCAST_KEYS else ids.distinct()
         return in_range.join(wanted, F.col(name).eqNullSafe(F.col("_id")), "left_semi")

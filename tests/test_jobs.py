@@ -102,6 +102,18 @@ def test_recent_rows_of_a_long_store_come_from_the_days_that_can_matter(spark, a
     assert recent() == ([2, 30], {5, 10, 30})
 
 
+def test_recent_rows_that_were_written_recently_are_resolved_in_one_scan(spark):
+    sent = [(0, tweet(1, at(0))), (61, tweet(1, at(61))), (62, tweet(2, at(62))), (63, tweet(2, at(5)))]
+    sent += [(64, tweet(3, at(6))), (65, tweet(4, at(65))), (65, tweet(4, at(66)))]
+    messages = [message(offset, row, appended_at=at(second)) for offset, (second, row) in enumerate(sent)]
+    store = Store.temporary(spark)
+    store_batch(store, frame(spark, "topic_messages", messages), ["tweets"])
+    recent = store.read("tweets", since=at(60))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert rows(recent, "tweet_id", "created") == [(1, at(61)), (4, at(66))]
+
+
 def test_withdrawn_tweets_stay_out_and_are_left_only_in_the_listed_folders(spark, tmp_path, any_size):
     store = add(Store(spark, str(tmp_path)), tweet(1), tweet(2), tables=["tweets"])
     notices = [feed_line({"delete": {"status": {"id": tweet_id}}}) for tweet_id in (1, 3)]

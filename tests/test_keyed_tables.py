@@ -111,6 +111,18 @@ def test_upsert_into_an_old_day_takes_a_row_out_of_the_recent_ones(spark, tmp_pa
     assert table.versions().count() == 3
 
 
+@pytest.mark.parametrize("written", [at(70), at(10), None])
+def test_recent_rows_with_null_ids_copies_and_old_or_null_versions(spark, tmp_path, written):
+    table = KeyedTable(spark, str(tmp_path / "t"), TableSpec(STATUS, ("id",), ("received_at",), time="posted_at"))
+    assert current(table, since=at(60)) == []
+    in_period = [status(None, at(61)), status(1, at(60)), *(status(i, written, posted_at=at(70)) for i in (2, 3))]
+    earlier = [status(None, at(0)), status(1, None, posted_at=at(0)), status(3, at(71), posted_at=None)]
+    for _ in range(2):
+        table.upsert(frame(spark, "statuses", (in_period + earlier) * 2))
+        assert current(table, since=at(60)) == [(None, at(61)), (1, at(60)), (2, written)]
+        table.compact()
+
+
 def test_deleted_keys_are_in_no_file_and_other_days_are_not_rewritten(spark, tmp_path, any_size):
     table = filled(spark, tmp_path / "t")
     table.compact()
