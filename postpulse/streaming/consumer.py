@@ -81,8 +81,9 @@ def store_batch(
     Nothing is shuffled unless `gather` asks for few files, which pays for a short batch over many log partitions.
     """
 
-    def write(decoded: DataFrame, table: str) -> None:
-        store.table(table).upsert(_table_rows(store, decoded, table, run), gather)
+    def write(decoded: DataFrame, table: str, has_rows: bool = True) -> None:
+        if has_rows:
+            store.table(table).upsert(_table_rows(store, decoded, table, run), gather)
         if on_stored:
             on_stored(table)
 
@@ -93,7 +94,8 @@ def store_batch(
     with cached(decode_tweets(messages).withColumn("msg_value", only_rejected_payloads).drop("msg_key")) as decoded:
         received, unusable = decoded.select(F.count("*"), F.count("reason")).first()
         if received:
-            run_together(store.spark, [partial(write, decoded, table) for table in tables])
+            writes = [partial(write, decoded, table, has_rows=table != QUARANTINE or unusable > 0) for table in tables]
+            run_together(store.spark, writes)
         logger.info("Consumed %d messages, of which %d were unusable", received, unusable)
 
 

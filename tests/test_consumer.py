@@ -47,6 +47,15 @@ def test_batches_written_twice_and_out_of_order_give_the_same_store(spark, unint
     assert contents(store) == uninterrupted
 
 
+def test_quarantine_is_written_only_for_a_batch_with_unusable_messages(spark):
+    store, done = Store.temporary(spark), []
+    store_batch(store, frame(spark, "topic_messages", [message(1, tweet(1))]), on_stored=done.append)
+    assert sorted(done) == sorted(CONSUMED_TABLES)
+    assert not store.table(QUARANTINE).files.root.exists() and rows(store.read(QUARANTINE)) == []
+    store_batch(store, frame(spark, "topic_messages", [message(2, None), message(3, "")] * 2))
+    assert rows(store.read(QUARANTINE), "msg_offset", "reason") == [(2, "empty"), (3, "empty")]
+
+
 def test_restart_reads_only_what_is_new(spark, tmp_path, uninterrupted):
     store = Store.temporary(spark)
     consume(log_of(spark, tmp_path, EARLY), store, run=1).awaitTermination()
